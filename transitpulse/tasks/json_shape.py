@@ -1,0 +1,54 @@
+"""Walk JSON documents to any depth, which no built-in expression can do."""
+
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+
+def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of `content`: how often, and in how many documents, a member path has a JSON type."""
+    for batch in batches:
+        occurrences, documents = Counter(), Counter()
+        for content in batch["content"]:
+            found = Counter(_members(_parse_object(content.as_py())))
+            occurrences.update(found)
+            documents.update(found.keys())
+        if occurrences:
+            yield pa.record_batch(
+                {
+                    # An escape can name half a surrogate pair, which UTF-8 cannot hold.
+                    "field_path": [path.encode(errors="replace").decode() for path, _ in occurrences],
+                    "json_type": [_JSON_TYPES[kind] for _, kind in occurrences],
+                    "occurrences": list(occurrences.values()),
+                    "documents": [documents[member] for member in occurrences],
+                }
+            )
+
+
+def _parse_object(text: str | None) -> dict:
+    try:
+        value = json.loads(text or "", parse_int=float, parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _members(document: dict) -> Iterator[tuple[str, type]]:
+    pending = list(document.items())
+    while pending:
+        path, value = pending.pop()
+        kind = type(value)
+        yield path, kind
+        if kind is dict:
+            pending += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif kind is list:
+            element_path = f"{path}[]"
+            pending += [(element_path, element) for element in value]
