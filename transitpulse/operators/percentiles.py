@@ -74,7 +74,7 @@ def _values_in_bands(bands: DataFrame, banded: DataFrame, keys: Sequence[str]) -
     """One row per distinct value in the given bands; `_up_to` counts the group's values up to and including it."""
     # Structs with equal nulls are equal, so groups with a null key join like any other.
     place = F.struct(*keys, "_band").alias("_place")
-    fractional = banded.where(F.col("_value") != F.col("_band") / 2)
+    fractional = banded.where(F.col("_value") != F.floor("_value"))
     copies = fractional.groupBy(place, "_value").agg(F.count("*").alias("_copies"))
     so_far = Window.partitionBy("_place").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

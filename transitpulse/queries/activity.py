@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.jobs.backfill import JourneyArchive
+from transitpulse.jobs.hourly_activity import publish_hourly_activity
 from transitpulse.jobs.incremental import HourlyLineTable, runs_by_arrival
 from transitpulse.plans import activity, quality
 from transitpulse.plans.activity import by_dt_and_hr
-from transitpulse.queries.inputs import BACKFILL_DAY, LOAD_CUTS, read_journeys
+from transitpulse.queries.inputs import BACKFILL_DAY, LOAD_CUTS, read_journeys, scratch_sink
 from transitpulse.sources.raw_zone import landed
 from transitpulse.sources.tables import read_located, read_table
 from transitpulse.workspace import scratch_folder
 
 
+def line_mode_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each source's ten busiest lines and all its modes per hour, from raw JSON journeys."""
+    return publish_hourly_activity(read_located(spark, data_dir, "raw_journeys"), scratch_sink(spark)).points
+
+
 def line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey records per hour and line."""
     return by_dt_and_hr(activity.line_counts(read_journeys(spark, data_dir)))

@@ -36,7 +36,8 @@ class StreamJob(ABC):
     def __init__(self, root: str, table: VersionedTable, max_lateness: str | None = None):
         require(output_root=root)
         self.table = table
-        self._checkpoint = f"{root}/checkpoints/{type(self).__name__}"
+        self.name = type(self).__name__
+        self._checkpoint = f"{root}/checkpoints/{self.name}"
         self._max_lateness = max_lateness
 
     def plan(self, source: DataFrame) -> DataFrame:
