@@ -188,6 +188,12 @@ class _Feed(random.Random):
         aimed = EVENING + timedelta(minutes=2 * journey + 2 * order, seconds=self.choice([0, 0, 0, 0.5, -120]))
         polled = self.time() if journey == 0 else aimed - timedelta(minutes=self.choice([0, 2, 4, 10, 15, 40]))
         usual_stop = f"S{journey % 6 * 4 + order}"
+        if journey > 140:
+            stop = f"island {journey % 2} {order}"
+        else:
+            stop = self.choice([usual_stop] * 9 + [self.choice(STOPS)])
+        is_disrupted = journey % 6 == 5 and journey % 50 < 30
+        delay_s = self.choice(DELAYS_S[8:] if is_disrupted else DELAYS_S[: 3 + journey % 13])
         return {
             "report_id": number,
             "source": self.choice(SOURCES),
@@ -197,9 +203,9 @@ class _Feed(random.Random):
             "direction_ref": self.choice(["outbound"] * 6 + ["inbound", "", None]),
             "journey_ref": self.choice([f"j{journey}"] * 20 + ["", None]),
             "stop_order": self.choice([order] * 40 + [None, 2**31 - 1, -(2**31)]),
-            "stop_ref": f"island {journey % 2} {order}" if journey > 140 else self.choice([usual_stop] * 9 + [self.choice(STOPS)]),
+            "stop_ref": stop,
             "aimed_departure": self.or_null(aimed),
-            "expected_departure": self.or_null(aimed + timedelta(seconds=self.choice(DELAYS_S[: 3 + journey % 13]))),
+            "expected_departure": self.or_null(aimed + timedelta(seconds=delay_s)),
             "departure_status": self.choice(STATUSES),
         }
 

@@ -78,13 +78,13 @@ def test_paths_give_their_hour_and_strays_give_none(evaluate):
         "",
     ]
     expected = {raw_path(): START, raw_path(hr="8"): START, raw_path(name="feed_.json"): START} | dict.fromkeys(strays)
-    assert evaluate(lambda path: paths.landing_place(path)["hour_start"], list(expected)) == expected
+    assert evaluate(lambda path: paths.folder_hour_start(paths.landing_folders(path)), list(expected)) == expected
 
 
 def test_any_source_survives_the_trip_through_a_path(evaluate):
     def there_and_back(source):
         path = paths.landing_path(paths.escape_folder_name(source), F.lit(START))
-        return paths.unescape_folder_name(paths.landing_place(path)["source"])
+        return paths.unescape_folder_name(paths.folder_source(paths.landing_folders(path)))
 
     sources = ["north", "a=b c", "../..", "100%", "%2F", "%252F", "%/", "nul\0"]
     assert evaluate(there_and_back, sources) == {source: source for source in sources}

@@ -29,6 +29,7 @@ from transitpulse.jobs.incremental import CurrentCalls, HourlyLineTable
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.probe import probe_documents
 from transitpulse.jobs.silver import SilverJourneys
+from transitpulse.plans.activity import from_raw_lines
 from transitpulse.settings import MissingSetting
 from transitpulse.sinks.points import FolderSink
 from transitpulse.sinks.tables import VersionedTable
@@ -133,7 +134,7 @@ def test_activity_job_reports_and_publishes_once(spark, root):
     texts = [json.dumps(one) for one in (journey_json("B", "bus"), journey_json("A", None), journey_json("", "bus", ""))]
     lines, sink = text_lines(spark, {raw_path(): [*texts, "{"], raw_path(hr="24"): texts[:1]}), FolderSink(spark, root)
     for _ in range(2):
-        run = publish_hourly_activity(lines, sink, top_n=1)
+        run = publish_hourly_activity(from_raw_lines(lines), sink, top_n=1)
         assert (run.rows_read, run.rows_with_line, run.rows_skipped) == (5, 2, 1)
         assert values(run.points, "name", "journeys_count") == [("A", 1), ("UNKNOWN", 1), ("bus", 2)]
         assert values(sink.read(), "point") == values(run.points, "point")

@@ -1,14 +1,17 @@
 """The network queries against brute-force versions."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import at, report, run_sql, table, values
 from transitpulse.plans import network
+from transitpulse.plans.calls import with_next_call
 from transitpulse.queries import delays
 
 HOUR = timedelta(hours=1)
@@ -33,6 +36,13 @@ def consecutive(by_call):
     return [(by_call[journey, order], by_call[journey, order + 1]) for journey, order in by_call if (journey, order + 1) in by_call]
 
 
+def test_calls_are_paired_once_across_the_stretches_of_a_long_journey(spark):
+    orders = [-(2**31), *range(-1_002, 1_500), *range(1_501, 3_002), 2**31 - 2, 2**31 - 1]
+    calls = spark.createDataFrame([("j", order) for order in orders], "journey_ref string, stop_order int")
+    pairs = with_next_call(calls).select("stop_order", F.col("next.stop_order").alias("next_order"))
+    assert values(pairs) == [pair for pair in itertools.pairwise(orders) if pair[1] == pair[0] + 1]
+
+
 def test_stop_components(spark, feed):
     data_dir, rows = feed
     stops_of_call = defaultdict(set)

@@ -13,7 +13,7 @@ from tests.helpers import dicts, values
 from transitpulse.operators.graph import connected_components, shortest_paths
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.operators.percentiles import summarize
-from transitpulse.operators.ranking import latest_per_key, most_frequent
+from transitpulse.operators.ranking import latest_per_key, latest_with_totals, most_frequent
 from transitpulse.operators.sequences import collapse_runs, with_previous
 
 
@@ -98,7 +98,8 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, max_bytes, strategy):
 
 def test_latest_row_keeps_its_nulls(spark):
     rows = spark.createDataFrame([("k", 1, "old"), ("k", 2, None), ("k", 2, None)], "k string, t int, v string")
-    assert values(latest_per_key(rows, ["k"], ["t"], rows_seen=F.count("*"))) == [("k", 2, None, 3)]
+    assert values(latest_per_key(rows, ["k"], ["t"])) == [("k", 2, None)]
+    assert values(latest_with_totals(rows, ["k"], ["t"], rows_seen=F.count("*"))) == [("k", 2, None, 3)]
 
 
 def test_most_frequent_ignores_nulls_and_breaks_ties_by_code_point(spark):

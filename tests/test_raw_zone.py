@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import raw_path, values, write_raw_zone
-from transitpulse.plans.activity import recent_files
+from tests.helpers import document_text, raw_path, values, write_raw_zone
 from transitpulse.sinks.raw_zone import land_documents
 from transitpulse.sources import raw_zone
+from transitpulse.streaming.landing import SilverStream
 
 FILES = {
     raw_path(): "one\r\n\ntwo\n",
@@ -30,13 +30,15 @@ def test_listing_has_every_file_with_its_size(spark, tmp_path):
 
 def test_documents_are_read_whole_except_unfinished_and_marker_files(spark, tmp_path):
     documents = raw_zone.read_documents(spark, write_raw_zone(tmp_path, FILES), with_empty_files=True)
-    assert by_path(documents, tmp_path, "content") == {path: text for path, text in FILES.items() if path.endswith(".json")}
+    finished = {path: text for path, text in FILES.items() if path.endswith(".json")}
+    assert by_path(documents, tmp_path, "content") == finished
 
 
 def test_one_file_can_be_read_and_listed(spark, tmp_path):
     write_raw_zone(tmp_path, FILES)
     file = f"{tmp_path}{raw_path()}"
-    assert values(raw_zone.read_lines(spark, file)) == [(file, 1, "one"), (file, 2, ""), (file, 3, "two")]
+    lines = raw_zone.split_lines(raw_zone.read_documents(spark, file))
+    assert values(lines) == [(file, 1, "one"), (file, 2, ""), (file, 3, "two")]
     assert values(raw_zone.list_files(spark, file), "path") == [file]
 
 
@@ -48,10 +50,28 @@ def test_files_outside_the_recent_hours_are_not_opened(spark, tmp_path):
     base = write_raw_zone(tmp_path, {raw_path(hr="07"): "old", raw_path(hr="8"): "recent", raw_path(hr="09"): ""})
     # A checksum file with made-up content, which makes Hadoop fail as soon as the old file is read.
     Path(f"{tmp_path}{raw_path(hr='07', name='.feed_1.json.crc')}").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")
-    lines, listing = (raw_zone.locate(read(spark, base)) for read in (raw_zone.read_lines, raw_zone.list_files))
-    assert values(recent_files(lines, 2, listing), "content") == ["recent"]
+    lines = raw_zone.locate(raw_zone.split_lines(raw_zone.read_documents(spark, base)))
+    listing = raw_zone.locate(raw_zone.list_files(spark, base))
+    assert values(raw_zone.within_hours(lines, raw_zone.newest_hours(listing, 2)), "content") == ["recent"]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        recent_files(lines, 3, listing).collect()
+        raw_zone.within_hours(lines, raw_zone.newest_hours(listing, 3)).collect()
+
+
+@pytest.mark.parametrize("below_zone", ["", "/source=north"])
+def test_only_the_wanted_days_are_read(spark, tmp_path, below_zone):
+    texts = {raw_path(dt="2026-03-29"): "before", raw_path(): "wanted", raw_path(dt="2026-03-31"): ""}
+    base = write_raw_zone(tmp_path, texts) + below_zone
+    for dates, expected in [(["2026-03-30", "2026-04-01"], ["wanted"]), (["2026-03-31"], [""]), ([], [])]:
+        assert values(raw_zone.read_documents(spark, base, dates, with_empty_files=True), "content") == expected
+
+
+def test_a_stream_takes_each_landed_file_once(spark, root, tmp_path):
+    job = SilverStream(spark, root)
+    for source, lines in [("north", ["A"]), ("a b+c 5%", ["A", "B"])]:
+        base = write_raw_zone(tmp_path, {raw_path(source): document_text(lines[-1])})
+        journeys = job.drain(raw_zone.follow_documents(spark, base))
+        assert values(journeys, "line") == lines
+    assert values(journeys, "source") == ["a b+c 5%", "north"]
 
 
 def test_landing_cannot_leave_the_output_root(spark, root):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import values
 from transitpulse.sinks import tables
-from transitpulse.sinks.tables import KeyedTable, MergingTable, VersionedTable
+from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.upserts import KeyedTable, MergingTable
 
 
 @pytest.fixture

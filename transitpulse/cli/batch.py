@@ -11,7 +11,7 @@ from transitpulse.jobs.incremental import CurrentCalls, HourlyLineTable
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.probe import probe_documents
 from transitpulse.jobs.silver import SilverJourneys
-from transitpulse.plans.activity import by_dt_and_hr, from_raw_lines, line_journey_counts
+from transitpulse.plans.activity import by_dt_and_hr, line_journey_counts
 from transitpulse.plans.stored_points import current_points
 from transitpulse.queries.catalog import all_queries
 from transitpulse.settings import MissingSetting, require
@@ -53,12 +53,12 @@ def volume(call: Invocation) -> None:
 def activity(call: Invocation) -> None:
     """Publish each hour's busiest lines and all modes."""
     sink = call.sink()
-    publish_hourly_activity(call.raw("raw_journeys"), sink, call.arguments.feed, call.arguments.top_n)
+    publish_hourly_activity(call.raw_journeys(), sink, call.arguments.feed, call.arguments.top_n)
 
 
 def lines(call: Invocation) -> None:
     """Count raw journey records and distinct journeys per hour and line."""
-    call.present(by_dt_and_hr(line_journey_counts(from_raw_lines(landed(call.raw("raw_journeys"))))))
+    call.present(by_dt_and_hr(line_journey_counts(landed(call.raw_journeys()))))
 
 
 def dashboard(call: Invocation) -> None:
@@ -158,8 +158,8 @@ COMMANDS = [
     Command(query, ["name", "--tables", "--save-to"]),
     Command(ingest, ["--tables", "--output", "--feed", *TOPIC, *SINK]),
     Command(volume, [*RAW_INPUT, "--feed", *SINK]),
-    Command(activity, [*RAW_INPUT, "--feed", "--top-n", *SINK]),
-    Command(lines, [*RAW_INPUT, "--save-to"]),
+    Command(activity, [*RAW_INPUT, "--nested", "--feed", "--top-n", *SINK]),
+    Command(lines, [*RAW_INPUT, "--nested", "--save-to"]),
     Command(dashboard, ["--tables", "--output", "--feed", *TOPIC, *SINK]),
     Command(probe, [*RAW_INPUT, "--output"]),
     Command(flatten, [*RAW_INPUT, "--output"]),

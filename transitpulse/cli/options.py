@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.plans.activity import RECENT_HOURS, recent_files
+from transitpulse.plans.activity import from_documents, from_raw_lines
 from transitpulse.session import build_session
 from transitpulse.settings import FEED, FILE_PREFIX, POLL_INTERVAL_S, SUMMARY_TOPIC, TOP_N, MissingSetting, require
 from transitpulse.sinks.points import FolderSink, PointSink, StoreSink
@@ -35,7 +35,8 @@ _OPTIONS = {
     "--tables": {"help": "folder that holds the feed tables"},
     "--raw-zone": {"help": "raw-zone folder, or one file, to read in place of the tables"},
     "--file-prefix": {"default": FILE_PREFIX, "help": "how the names of landed files begin"},
-    "--hours": {"type": int, "help": f"read only this many of the newest hours, such as {RECENT_HOURS}"},
+    "--hours": {"type": int, "help": f"read only this many of the newest hours, such as {raw_zone.RECENT_HOURS}"},
+    "--nested": {"action": "store_true", "help": "the files hold nested documents, not one journey to a line"},
     "--output": {"required": True, "help": "folder for the job's tables and checkpoints"},
     "--save-to": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
     "--feed": {"default": FEED, "help": "name of the feed in messages and points"},
@@ -94,14 +95,20 @@ class Invocation:
 
     def raw(self, name: str) -> DataFrame:
         """One of the `raw_` tables, or the same rows from a real folder, located and limited to `--hours`."""
-        rows = self._located(name)
         if self.arguments.hours is None:
-            return rows
-        return recent_files(rows, self.arguments.hours, self._located("raw_files") if self.arguments.raw_zone else None)
+            return self._located(name)
+        listing = self._located("raw_files" if self.arguments.raw_zone else name)
+        hours = raw_zone.newest_hours(listing, self.arguments.hours)
+        return raw_zone.within_hours(self._located(name, sorted({f"{hour:%Y-%m-%d}" for hour in hours})), hours)
+
+    def raw_journeys(self) -> DataFrame:
+        if self.arguments.nested:
+            return from_documents(self.raw("raw_documents"))
+        return from_raw_lines(self.raw("raw_journeys"))
 
     def store(self) -> StoreSink:
-        given = self.arguments
-        return StoreSink(Store(given.store_url, given.store_org, given.store_bucket, os.environ.get(TOKEN_VARIABLE, "")))
+        given, token = self.arguments, os.environ.get(TOKEN_VARIABLE, "")
+        return StoreSink(Store(given.store_url, given.store_org, given.store_bucket, token))
 
     def sink(self, required: bool = True) -> PointSink | None:
         if self.arguments.store_url:
@@ -123,16 +130,16 @@ class Invocation:
         else:
             result.show(SHOWN_ROWS, truncate=False)
 
-    def _located(self, name: str) -> DataFrame:
+    def _located(self, name: str, dates: Sequence[str] | None = None) -> DataFrame:
         base = self.arguments.raw_zone
         if not base:
             rows = self.table(name)
         elif name == "raw_files":
             rows = raw_zone.list_files(self.spark, base)
         elif name == "raw_documents":
-            rows = raw_zone.read_documents(self.spark, base, with_empty_files=True)
+            rows = raw_zone.read_documents(self.spark, base, dates, with_empty_files=True)
         else:
-            rows = raw_zone.read_lines(self.spark, base)
+            rows = raw_zone.split_lines(raw_zone.read_documents(self.spark, base, dates))
         return raw_zone.locate(rows, self.arguments.file_prefix)
 
 

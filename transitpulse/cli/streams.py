@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from transitpulse.cli.options import SINK, STORE, TOPIC, Command, Invocation
 from transitpulse.sinks.points import FolderSink
+from transitpulse.sources.raw_zone import follow_documents
 from transitpulse.streaming.activity import DistinctJourneys, ModeActivity, TopLines
 from transitpulse.streaming.health import RunHealth
 from transitpulse.streaming.job import StreamJob
@@ -20,13 +21,16 @@ def stream_landing(call: Invocation) -> None:
 
 def stream_flatten(call: Invocation) -> None:
     """Flatten documents into the journeys table as they land."""
-    _run(call, SilverStream(call.spark, call.arguments.output), call.table("raw_documents", streaming=True))
+    base = call.arguments.raw_zone
+    documents = follow_documents(call.spark, base) if base else call.table("raw_documents", streaming=True)
+    _run(call, SilverStream(call.spark, call.arguments.output, call.arguments.file_prefix), documents)
 
 
 def stream_volume(call: Invocation) -> None:
     """Publish live files and bytes per hour from the summary topic."""
     sink = call.sink()
-    _run(call, HourlyVolume(call.spark, call.arguments.output, sink, call.arguments.feed), call.messages(streaming=True))
+    job = HourlyVolume(call.spark, call.arguments.output, sink, call.arguments.feed)
+    _run(call, job, call.messages(streaming=True))
 
 
 def stream_modes(call: Invocation) -> None:
@@ -87,7 +91,7 @@ _STREAM = ("--tables", "--output", "--interval", "--once")
 
 COMMANDS = [
     Command(stream_landing, [*_STREAM, "--feed", *TOPIC, *SINK]),
-    Command(stream_flatten, [*_STREAM, *STORE]),
+    Command(stream_flatten, [*_STREAM, "--raw-zone", "--file-prefix", *STORE]),
     Command(stream_volume, [*_STREAM, "--feed", *TOPIC, *SINK]),
     Command(stream_modes, [*_STREAM, "--max-lateness", *STORE]),
     Command(stream_top_lines, [*_STREAM, "--max-lateness", "--top-n", *STORE]),

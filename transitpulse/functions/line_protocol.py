@@ -10,6 +10,9 @@ from transitpulse.functions.text import ColumnOrName, as_column, null_if_empty
 
 Precision = Literal["s", "ns"]
 
+# The fields follow the first unescaped space or, if the last tag happens to end in a backslash, the last space.
+_FIELDS_AND_TIME = r"(?:(?<!\\) (?:\\ |[^ ])++| [^ ]++)( -?\d+)?\z"
+
 
 def point_columns(
     measurement: str | Column,
@@ -48,7 +51,7 @@ def integer_field(name: Column, value: ColumnOrName) -> Column:
 
 def point_identity(point: ColumnOrName) -> Column:
     """A line without its fields. Of two lines with the same identity, a store keeps the later."""
-    return F.regexp_replace(point, r" (?:\\ |[^ ])++(?<=\di)( -?\d+)?\z", "$1")
+    return F.regexp_replace(point, _FIELDS_AND_TIME, "$1")
 
 
 def single_line(point: ColumnOrName) -> Column:

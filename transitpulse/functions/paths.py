@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import file_stamp, hour_from_parts, utc_dt, utc_hr
-from transitpulse.functions.text import ColumnOrName, as_column
+from transitpulse.functions.text import ColumnOrName
 from transitpulse.settings import FILE_PREFIX, RAW_ZONE
 
 
@@ -16,22 +16,28 @@ def landing_path(source: ColumnOrName, ingest_time: ColumnOrName) -> Column:
     return F.format_string(layout, source, utc_dt(ingest_time), utc_hr(ingest_time), file_stamp(ingest_time))
 
 
-def landing_place(path: ColumnOrName, file_prefix: str = FILE_PREFIX) -> dict[str, Column]:
-    """What a path says about its file. All columns are null for a stray, a path that breaks the layout.
+def landing_folders(path: ColumnOrName, file_prefix: str = FILE_PREFIX) -> Column:
+    """The `S/dt=D/hr=H` part of a path that ends as the layout says; '' for any other path."""
+    layout = rf"/source=([^/]+/dt=\d{{4}}-\d\d-\d\d/hr=\d\d?)/{re.escape(file_prefix)}[^/]*\.json\z"
+    return F.regexp_extract(path, layout, 1)
 
-    `hr` always has two digits; `padded_hour` tells whether the folder spelt it so.
-    """
-    layout = rf"/source=[^/]+/dt=\d{{4}}-\d\d-\d\d/hr=\d\d?/{re.escape(file_prefix)}[^/]*\.json\z"
-    source, dt, hr = (_folder_value(path, name, level) for name, level in (("source", 4), ("dt", 3), ("hr", 2)))
-    hour_start = F.when(as_column(path).rlike(layout), hour_from_parts(dt, hr))
-    landed = hour_start.isNotNull()
-    return {
-        "source": F.when(landed, source),
-        "dt": F.when(landed, dt),
-        "hr": F.when(landed, F.lpad(hr, 2, "0")),
-        "hour_start": hour_start,
-        "padded_hour": F.when(landed, F.length(hr) == 2),
-    }
+
+def folder_source(folders: ColumnOrName) -> Column:
+    return F.substring_index(folders, "/", 1)
+
+
+def folder_dt(folders: ColumnOrName) -> Column:
+    return F.left(F.substring_index(folders, "/dt=", -1), F.lit(len("yyyy-MM-dd")))
+
+
+def folder_hr(folders: ColumnOrName) -> Column:
+    """The hour as the folder spells it, in one digit or two."""
+    return F.substring_index(folders, "=", -1)
+
+
+def folder_hour_start(folders: ColumnOrName) -> Column:
+    """Null unless the folders name a real date and hour."""
+    return hour_from_parts(folder_dt(folders), folder_hr(folders))
 
 
 def file_name(path: ColumnOrName) -> Column:
@@ -47,8 +53,3 @@ def escape_folder_name(name: ColumnOrName) -> Column:
 def unescape_folder_name(name: ColumnOrName) -> Column:
     restored = F.replace(F.replace(name, F.lit("%2F"), F.lit("/")), F.lit("%00"), F.lit("\0"))
     return F.replace(restored, F.lit("%25"), F.lit("%"))
-
-
-def _folder_value(path: ColumnOrName, name: str, level: int) -> Column:
-    folder = F.substring_index(F.substring_index(path, "/", -level), "/", 1)
-    return F.substr(folder, F.lit(len(f"{name}=") + 1))

@@ -3,19 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import utc_dt
 from transitpulse.functions.paths import unescape_folder_name
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.plans.dashboard import panel_entries, panel_figures
 from transitpulse.plans.measurements import panel_points
+from transitpulse.session import session_settings
 from transitpulse.settings import FEED, SUMMARY_TOPIC, require
 from transitpulse.sinks.points import PointSink
 from transitpulse.sinks.tables import VersionedTable
 from transitpulse.sinks.topic import FolderTopic, Topic
-from transitpulse.sources.raw_zone import locate, read_documents
-from transitpulse.storage import Folder
+from transitpulse.sources.raw_zone import landed, locate, read_documents
+
+# Spark counts every file as 4 MB when it fills tasks, which gives a quiet feed a task for every few documents.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 class FeedToDashboard:
@@ -42,13 +44,13 @@ class FeedToDashboard:
         return self.figures.read(dates).select("source", "hour_start", "panel", "name", "amount")
 
     def land(self, responses: DataFrame) -> list[str]:
-        Folder(self._spark, self.ingestion.raw_zone).make()
         return self.ingestion.run(responses).dates
 
     def flatten(self, dates: Sequence[str]) -> None:
-        documents = locate(read_documents(self._spark, self.ingestion.raw_zone)).where(F.col("dt").isin(list(dates)))
+        documents = landed(locate(read_documents(self._spark, self.ingestion.raw_zone, dates)))
         entries = panel_entries(documents.withColumn("source", unescape_folder_name("source")))
-        self.entries.replace_partitions(entries, clearing=dates)
+        with session_settings(self._spark, _MANY_SMALL_FILES):
+            self.entries.replace_partitions(entries, clearing=dates)
 
     def measure(self, dates: Sequence[str]) -> None:
         figures = panel_figures(self.entries.read(dates))

@@ -1,4 +1,4 @@
-"""Publish each hour's busiest lines and all modes from raw JSON journeys."""
+"""Publish each hour's busiest lines and all its modes."""
 
 import logging
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.text import null_if_empty
 from transitpulse.operators.ranking import top_per_group
-from transitpulse.plans.activity import counted_modes, from_raw_lines
+from transitpulse.plans.activity import counted_modes
 from transitpulse.plans.measurements import activity_points
 from transitpulse.settings import FEED, TOP_N, require
 from transitpulse.sinks.points import PointSink
@@ -27,13 +27,14 @@ class ActivityRun:
     rows_skipped: int
 
 
-def publish_hourly_activity(located_lines: DataFrame, sink: PointSink, feed: str = FEED, top_n: int = TOP_N) -> ActivityRun:
+def publish_hourly_activity(journeys: DataFrame, sink: PointSink, feed: str = FEED, top_n: int = TOP_N) -> ActivityRun:
     """Write a point for each source's `top_n` lines and for each of its modes in every hour.
 
-    The JSON is parsed once: lines, modes and the run's report all come from the same small table of counts.
+    `journeys` are in any of the forms of `plans.activity`; those without an hour come from strays and are skipped.
+    They are read once: lines, modes and the run's report all come from the same small table of counts.
     """
     require(sink=sink, feed=feed)
-    counts = materialize(_count_lines_and_modes(from_raw_lines(located_lines)))
+    counts = materialize(_count_lines_and_modes(journeys))
     is_line, is_landed = F.col("kind") == "line", F.col("hour_start").isNotNull()
     is_named_line = is_line & is_landed & F.col("name").isNotNull()
 

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.functions.text import non_empty, null_if_empty
-from transitpulse.operators.ranking import latest_per_key
+from transitpulse.operators.ranking import latest_with_totals
 from transitpulse.plans.activity import by_dt_and_hr, from_records
 from transitpulse.plans.calls import CALL_KEY, DEPARTURE_TIMES, REPORT_ORDER, is_call
 from transitpulse.settings import require
-from transitpulse.sinks.tables import MergingTable, VersionedTable
+from transitpulse.sinks.tables import VersionedTable, hours_in
+from transitpulse.sinks.upserts import MergingTable
 from transitpulse.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ class HourlyLineTable:
             return
         with cached(_sightings(records, run_no)) as seen:
             self.sightings.append(seen, run)
-            touched = seen.select("dt", "hr").distinct().collect()
+            touched = hours_in(seen)
         stored = self.sightings.read([dt for dt, _ in touched])
         recounted = (
             stored.where(F.concat("dt", "hr").isin([dt + hr for dt, hr in touched]))
@@ -98,4 +99,4 @@ def _sightings(records: DataFrame, run_no: int) -> DataFrame:
 
 
 def _newest_reports(reports: DataFrame) -> DataFrame:
-    return latest_per_key(reports, CALL_KEY, REPORT_ORDER, reports=F.sum("reports"))
+    return latest_with_totals(reports, CALL_KEY, REPORT_ORDER, reports=F.sum("reports"))

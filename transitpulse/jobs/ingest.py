@@ -78,9 +78,9 @@ class Ingestion:
         return described.withColumn("summary", summary_message())
 
     def _land(self, responses: DataFrame, kept: DataFrame) -> DataFrame:
-        places = kept.select("response_id", _file_path().alias("path"))
-        documents = join_lookup(responses.select("response_id", "body"), places, ["response_id"], "inner")
-        return land_documents(documents.withColumn("content", document_text()), self.root)
+        bodies = responses.select("response_id", "source", "ingest_time", "body")
+        documents = join_lookup(bodies, kept.select("response_id"), ["response_id"], "inner")
+        return land_documents(documents.withColumns({"path": _file_path(), "content": document_text()}), self.root)
 
     def _announce(self, news: DataFrame, batch: Batch) -> None:
         """A response that an earlier run has already superseded changed no file, and is not announced."""

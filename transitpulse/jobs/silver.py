@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.json_values import decode_json
 from transitpulse.operators.barrier import evaluate_once
-from transitpulse.plans.documents import all_numbered_journeys, id_of, line_of, modes_of
+from transitpulse.plans.documents import all_numbered_journeys, journey_columns
 from transitpulse.settings import require
-from transitpulse.sinks.tables import Batch, KeyedTable, VersionedTable
+from transitpulse.sinks.tables import Batch, VersionedTable
+from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.sources.json_schemas import document_schema
-from transitpulse.sources.raw_zone import landed, strays
 from transitpulse.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_PLACE = ["source", "dt", "hr"]
+
 
 @dataclass(frozen=True)
 class SilverRun:
@@ -33,37 +35,38 @@ class SilverJourneys:
         self.quarantine = KeyedTable(spark, f"{root}/unreadable_documents", ["path"])
 
     def rebuild_hours(self, located_documents: DataFrame) -> SilverRun:
-        """Replace the hours that the documents fall in. Pass all sources' files of those hours."""
+        """Replace the hours that the documents fall in, so pass all sources' files of those hours.
+
+        A file that has been repaired since an earlier run leaves the quarantine.
+        """
         with cached(_flatten(located_documents)) as rows:
-            self._update_quarantine(rows, batch=None)
-            self.journeys.replace_partitions(_entries(rows))
-        files_skipped = strays(located_documents).count()
-        log.info("skipped %d files for their path", files_skipped)
+            rows_by_hour = {(dt, hr): count for dt, hr, count in rows.groupBy("dt", "hr").count().collect()}
+            files_skipped = rows_by_hour.pop((None, None), 0)
+            judged_again = self.quarantine.read().join(rows, "path", "left_semi") if self.quarantine.exists else None
+            self.quarantine.upsert(_unreadable(rows), removing=judged_again)
+            self.journeys.replace_partitions(_entries(rows), clearing=list(rows_by_hour))
+        log.info("rebuilt %d hours; skipped %d files for their path", len(rows_by_hour), files_skipped)
         return SilverRun(self.journeys.read(), files_skipped)
 
     def append(self, located_documents: DataFrame, batch: Batch) -> None:
         """Add documents that have not been seen before, also to hours that already have rows."""
         with cached(_flatten(located_documents)) as rows:
-            self._update_quarantine(rows, batch)
+            self.quarantine.upsert(_unreadable(rows), batch)
             self.journeys.append(_entries(rows), batch)
 
-    def _update_quarantine(self, rows: DataFrame, batch: Batch) -> None:
-        """A file that has been repaired since an earlier run leaves the quarantine."""
-        judged_again = self.quarantine.read().join(rows, "path", "left_semi") if self.quarantine.exists else None
-        self.quarantine.upsert(rows.where("NOT readable").select("path", "source", "dt", "hr"), batch, judged_again)
-
 
 def _flatten(located_documents: DataFrame) -> DataFrame:
-    """One row per entry, and one without a branch for a document that has none."""
-    decoded = evaluate_once(landed(located_documents), "document", decode_json("content", document_schema()))
-    readable = F.col("document").isNotNull().alias("readable")
-    entries = decoded.select(
-        "path", "source", "dt", "hr", readable, F.inline_outer(all_numbered_journeys(F.col("document")))
-    )
-    entry = F.col("entry")
-    return entries.withColumns({"line": line_of(entry), "modes": modes_of(entry), "journey": id_of(entry)}).drop("entry")
+    """One row per entry, and one without a branch for a file that has none. Strays are not parsed."""
+    is_landed, document = F.col("hour_start").isNotNull(), F.col("document")
+    decoded = evaluate_once(located_documents, "document", F.when(is_landed, decode_json("content", document_schema())))
+    unreadable = (is_landed & document.isNull()).alias("unreadable")
+    entries = decoded.select("path", *_PLACE, unreadable, F.inline_outer(all_numbered_journeys(document)))
+    return entries.select("path", "branch", "entry_no", *_PLACE, *journey_columns(F.col("entry")), "unreadable")
 
 
 def _entries(rows: DataFrame) -> DataFrame:
-    columns = ["path", "branch", "entry_no", "source", "dt", "hr", "line", "modes", "journey"]
-    return rows.where(F.col("branch").isNotNull()).select(*columns)
+    return rows.where(F.col("branch").isNotNull()).drop("unreadable")
+
+
+def _unreadable(rows: DataFrame) -> DataFrame:
+    return rows.where("unreadable").select("path", *_PLACE).hint("rebalance")

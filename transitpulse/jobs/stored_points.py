@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import utc_date
 from transitpulse.functions.line_protocol import point_identity, single_line
-from transitpulse.plans.stored_points import POINT, current_points, current_values, daily_figures, field_writes
+from transitpulse.plans.stored_points import POINT, current_points, daily_figures, field_writes, merge_values
 from transitpulse.settings import require
 from transitpulse.sinks.points import StoreSink
-from transitpulse.sinks.tables import KeyedTable, MergingTable, VersionedTable, dates_in
+from transitpulse.sinks.tables import VersionedTable, dates_in
+from transitpulse.sinks.upserts import KeyedTable, MergingTable
 from transitpulse.workspace import materialize
 
 DAYS_PER_DELIVERY = 7
@@ -22,7 +23,7 @@ class CurrentValues:
         self.table = MergingTable(spark, path, _merge_by_day, ["day"])
 
     def merge(self, writes: DataFrame, batch_name: str) -> None:
-        self.table.upsert(_merge_by_day(field_writes(writes)), batch_name)
+        self.table.upsert(_merge_by_day(field_writes(writes).withColumn("writes", F.lit(1))), batch_name)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*POINT, "field_name", "field_value", "write_id", "writes")
@@ -85,4 +86,4 @@ class Publisher:
 
 
 def _merge_by_day(fields: DataFrame) -> DataFrame:
-    return current_values(fields.drop("day")).withColumn("day", utc_date("point_time"))
+    return merge_values(fields.drop("day")).withColumn("day", utc_date("point_time"))

@@ -31,7 +31,8 @@ def classify_lines(journeys: DataFrame, reports: DataFrame) -> DataFrame:
     )
     consulted = lines.select("line", "stated_mode", F.inline(_ballots(reach=0)))
     own_vote = F.when(F.col("mode") == F.col("stated_mode"), F.col("weight")).otherwise(0)
-    contested = join_lookup(consulted, _leading_modes(lines), ["bin"]).withColumn("votes", F.col("votes") - own_vote)
+    leading = materialize(_leading_modes(lines))
+    contested = join_lookup(consulted, leading, ["bin"]).withColumn("votes", F.col("votes") - own_vote)
     preference = F.struct(F.col("bin") == _ANY_PACE, -F.col("votes"), "mode")
     best = F.min_by("mode", F.when(F.col("votes") > 0, preference))
     return contested.groupBy("line", "stated_mode").agg(best.alias("predicted_mode"))

@@ -33,7 +33,8 @@ def cluster_lines(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 0)
     if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}).drop("profile")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(vectors)
+    # The block solver fails when there are fewer different profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).drop("features")
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     means = assigned.groupBy("cluster").agg(mean_profile.alias("mean"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.clock import hour_of_day
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.plans.polls import succeeded
+from transitpulse.workspace import materialize
 
 MEASURES = {"payload": "payload_bytes", "fetch": "fetch_ms", "landing": "hdfs_ms"}
 ALERT_SCORE = 5.0
@@ -39,7 +40,7 @@ def score_polls(poll_log: DataFrame, alert_score: float = ALERT_SCORE) -> DataFr
     identity = ["poll_id", "source", "ingest_time", *MEASURES.values()]
     polls = poll_log.where(succeeded()).select(*identity).distinct().withColumn("hour", hour_of_day("ingest_time"))
     deviations = {f"{name}_z": _deviation(column, F.col("normal")[name]) for name, column in MEASURES.items()}
-    compared = join_lookup(polls, normal_levels(polls), ["source", "hour"]).withColumns(deviations)
+    compared = join_lookup(polls, materialize(normal_levels(polls)), ["source", "hour"]).withColumns(deviations)
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in MEASURES}
     score = F.sqrt(sum(size * size for size in sizes.values()))
     largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()])

@@ -6,8 +6,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.workspace import materialize
-
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
@@ -21,9 +19,9 @@ def join_lookup(
 ) -> DataFrame:
     """Broadcast `lookup` if its measured size allows; otherwise salt the join so that a hot key is shared out.
 
-    The salt is a hash of the row and not a random number, so a retried task sends each row to the same place.
+    `lookup` is read twice, so materialize it first if it is costly. The salt is a hash of the row and not a random
+    number, so a retried task sends each row to the same place.
     """
-    lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)

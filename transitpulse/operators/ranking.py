@@ -20,7 +20,12 @@ def top_per_group(
     return numbered.where(F.col(rank) <= limit)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest `order` for each key. Rows that tie must be copies."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+
+
+def latest_with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row with the greatest `order` for each key, with `totals` aggregated over all the key's rows."""
     carried = [name for name in rows.columns if name not in (*keys, *order, *totals)]
     latest = F.max(F.struct(*order, *carried)).alias("_latest")
@@ -31,4 +36,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The commonest non-null `value` of each key; the smaller wins a tie."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("count"), value)).alias(value))
+    return top_per_group(counts, keys, [F.desc("count"), value], 1, "_rank").select(*keys, value)

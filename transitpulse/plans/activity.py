@@ -1,8 +1,8 @@
 """Line and mode activity.
 
 The functions take journeys with the columns `source`, `hour_start`, `line`, `modes` and `journey`, which
-`from_records` and `from_raw_lines` make of the two forms that journeys come in. Everything is counted in each task
-before the shuffle, so a line that dominates the feed costs no more than any other.
+`from_records`, `from_raw_lines` and `from_documents` make of the three forms that journeys come in. Everything is
+counted in each task before the shuffle, so a line that dominates the feed costs no more than any other.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,18 +10,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import HOUR_S, dt_and_hr, start_of_hour
+from transitpulse.functions.clock import dt_and_hr, start_of_hour
 from transitpulse.functions.json_values import decode_json
 from transitpulse.functions.text import ColumnOrName, non_empty, null_if_empty
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.operators.ranking import most_frequent, top_per_group
-from transitpulse.plans.documents import id_of, line_of, modes_of
+from transitpulse.plans.documents import all_journeys, journey_columns
 from transitpulse.settings import TOP_N, UNKNOWN_MODE
-from transitpulse.sources.json_schemas import JOURNEY_SCHEMA
-from transitpulse.sources.raw_zone import landed
+from transitpulse.sources.json_schemas import JOURNEY_SCHEMA, document_schema
+from transitpulse.workspace import materialize
 
-RECENT_HOURS = 24
 _ZOOM_LEVELS = {"hour": ["dt", "hr"], "day": ["dt"], "line_day": ["dt", "line"], "line": ["line"], "total": []}
 _ZOOM_COLUMNS = ("dt", "hr", "line")
 
@@ -40,26 +39,15 @@ def from_records(records: DataFrame) -> DataFrame:
 
 def from_raw_lines(located_lines: DataFrame) -> DataFrame:
     """Raw JSON lines as journeys. A line that is no JSON object has nulls for line, modes and journey."""
-    record = F.col("record")
-    return evaluate_once(located_lines, "record", decode_json("content", JOURNEY_SCHEMA)).select(
-        "source",
-        "hour_start",
-        line_of(record).alias("line"),
-        modes_of(record).alias("modes"),
-        id_of(record).alias("journey"),
-    )
-
+    decoded = evaluate_once(located_lines, "record", decode_json("content", JOURNEY_SCHEMA))
+    return decoded.select("source", "hour_start", *journey_columns(F.col("record")))
 
-def recent_files(located: DataFrame, hours: int = RECENT_HOURS, listing: DataFrame | None = None) -> DataFrame:
-    """Rows of the `hours` clock hours up to the newest one in `listing`, which defaults to the rows themselves.
 
-    The range becomes a filter on the path, so older files are not parsed and, in a real folder, not opened.
-    """
-    files = located if listing is None else listing
-    newest_s = files.agg(F.unix_seconds(F.max("hour_start"))).first()[0]
-    if newest_s is None:
-        return landed(located)
-    return located.where(F.unix_seconds("hour_start") > newest_s - hours * HOUR_S)
+def from_documents(located_documents: DataFrame) -> DataFrame:
+    """The entries of nested documents, from all three branches, as journeys."""
+    decoded = evaluate_once(located_documents, "document", decode_json("content", document_schema()))
+    entries = decoded.select("source", "hour_start", F.explode(all_journeys(F.col("document"))).alias("entry"))
+    return entries.select("source", "hour_start", *journey_columns(F.col("entry")))
 
 
 def counted_modes(modes: ColumnOrName) -> Column:
@@ -168,7 +156,7 @@ def fill_missing_modes(journeys: DataFrame) -> DataFrame:
     records = journeys.select("record_id", "line", own_mode.alias("own_mode")).distinct()
     usual = most_frequent(records.where(non_empty("line")), ["line"], "own_mode").toDF("line", "usual_mode")
     origin = F.when(F.col("own_mode").isNotNull(), "record").when(F.col("usual_mode").isNotNull(), "line")
-    return join_lookup(records, usual, ["line"]).select(
+    return join_lookup(records, materialize(usual), ["line"]).select(
         "record_id",
         "line",
         F.coalesce("own_mode", "usual_mode", F.lit(UNKNOWN_MODE)).alias("mode"),

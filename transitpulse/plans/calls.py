@@ -4,7 +4,7 @@ A call is one journey's departure from one stop: a non-empty `journey_ref` with
 the calls still ahead, so the `stop_calls` table holds several reports of each. The newest is its final report.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import HOUR_S, MINUTE_S, period_number, seconds_between
@@ -20,6 +20,8 @@ DEPARTURE_TIMES = ["aimed_departure", "expected_departure"]
 HORIZON_STEP_MIN = 5
 MAX_HORIZON_MIN = 30
 
+_STRETCH_CALLS = 1_000
+
 
 def is_call() -> Column:
     return non_empty("journey_ref") & F.col("stop_order").isNotNull()
@@ -47,12 +49,18 @@ def final_reports(reports: DataFrame, *columns: str) -> DataFrame:
 def with_next_call(calls: DataFrame) -> DataFrame:
     """The calls that are directly followed in their journey, with the follower's columns in the struct `next`.
 
-    Each side of the join has a key once, so no journey, however long, ends up in a single task.
+    Journeys are cut into stretches, so that none ends up in a single task however long it is. The first call of a
+    stretch is also shown to the stretch before it.
     """
-    followers = calls.select(
-        "journey_ref", F.try_subtract("stop_order", F.lit(1)).alias("stop_order"), F.struct("*").alias("next")
+    order = F.col("stop_order").cast("long")
+    stretches = F.sequence(F.floor((order - 1) / _STRETCH_CALLS), F.floor(order / _STRETCH_CALLS))
+    in_order = Window.partitionBy("journey_ref", "_stretch").orderBy("stop_order")
+    return (
+        calls.withColumn("_stretch", F.explode(stretches))
+        .withColumn("next", F.lead(F.struct(*calls.columns)).over(in_order))
+        .where(F.col("next.stop_order") == order + 1)
+        .drop("_stretch")
     )
-    return calls.join(followers, CALL_KEY)
 
 
 def estimate_history(reports: DataFrame) -> DataFrame:

@@ -38,12 +38,17 @@ def journeys_of(document: Column, branch: str) -> Column:
     return entries if branch == "ETD" else entries["MonitoredVehicleJourney"]
 
 
+def all_journeys(document: Column) -> Column:
+    return F.concat(*[journeys_of(document, branch) for branch in BRANCH_MEMBERS])
+
+
 def numbered_journeys(document: Column, branch: str) -> Column:
     """Structs of `branch`, `entry_no` from 1 and the entry's journey, `entry`."""
-    return F.transform(
-        journeys_of(document, branch),
-        lambda entry, place: F.struct(F.lit(branch).alias("branch"), (place + 1).alias("entry_no"), entry.alias("entry")),
-    )
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(F.lit(branch).alias("branch"), (place + 1).alias("entry_no"), entry.alias("entry"))
+
+    return F.transform(journeys_of(document, branch), numbered)
 
 
 def all_numbered_journeys(document: Column) -> Column:
@@ -68,6 +73,16 @@ def id_of(journey: Column) -> Column:
     return F.coalesce(wrapped_id_of(journey), json_string(journey["DatedVehicleJourneyRef"]))
 
 
+def journey_columns(journey: Column) -> list[Column]:
+    """`line`, `modes` and `journey`, with the id in either form."""
+    return [line_of(journey).alias("line"), modes_of(journey).alias("modes"), id_of(journey).alias("journey")]
+
+
+def monitored_journey_columns(journey: Column) -> list[Column]:
+    """`line`, `modes` and `journey`, with the id only in its standard form."""
+    return [line_of(journey).alias("line"), modes_of(journey).alias("modes"), wrapped_id_of(journey).alias("journey")]
+
+
 def departure_times(call: Column) -> list[Column]:
     return [
         json_instant(call["AimedDepartureTime"]).alias("aimed_departure"),
@@ -90,7 +105,7 @@ def vehicle_activities(documents: DataFrame) -> DataFrame:
         "path",
         "entry_no",
         json_instant(F.col("entry.RecordedAtTime")).alias("recorded_at"),
-        *_monitored_journey_columns(journey),
+        *monitored_journey_columns(journey),
         json_number(journey["VehicleLocation"]["Longitude"]).alias("longitude"),
         json_number(journey["VehicleLocation"]["Latitude"]).alias("latitude"),
     )
@@ -103,7 +118,7 @@ def stop_visits(documents: DataFrame) -> DataFrame:
         "path",
         "entry_no",
         json_string(F.col("entry.MonitoringRef.value")).alias("stop_ref"),
-        *_monitored_journey_columns(journey),
+        *monitored_journey_columns(journey),
         *departure_times(journey["MonitoredCall"]),
     )
 
@@ -136,7 +151,3 @@ def _entry_rows(documents: DataFrame, branch: str) -> DataFrame:
     entries = entries_of(decode_json("content", document_schema([branch], details=True)), branch)
     placed = documents.select("path", F.posexplode(entries).alias("place", "entry"))
     return placed.select("path", (F.col("place") + 1).alias("entry_no"), "entry")
-
-
-def _monitored_journey_columns(journey: Column) -> list[Column]:
-    return [line_of(journey).alias("line"), modes_of(journey).alias("modes"), wrapped_id_of(journey).alias("journey")]

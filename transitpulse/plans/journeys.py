@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import period_number, seconds_between
-from transitpulse.operators.ranking import latest_per_key
+from transitpulse.operators.ranking import latest_with_totals
 from transitpulse.plans.calls import delay_s, is_call
 
 SESSION_GAP_S = 600
@@ -62,7 +62,7 @@ def statuses(reports: DataFrame) -> DataFrame:
 
 
 def merge_statuses(partial: DataFrame) -> DataFrame:
-    return latest_per_key(
+    return latest_with_totals(
         partial,
         ["journey_ref"],
         ["last_seen", "nearness", "report_id"],

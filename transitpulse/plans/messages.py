@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.json_values import decode_json, json_instant, json_integer, json_string
 from transitpulse.operators.barrier import evaluate_once
-from transitpulse.operators.ranking import latest_per_key
+from transitpulse.operators.ranking import latest_with_totals
 from transitpulse.operators.sequences import with_previous
 from transitpulse.settings import FEED_URL
 from transitpulse.sources.json_schemas import SUMMARY_SCHEMA
@@ -48,7 +48,7 @@ def reconcile(located_files: DataFrame, messages: DataFrame) -> DataFrame:
     files = strictly_landed(located_files).select("path", F.col("length").alias("file_bytes"))
     valid = decode_summaries(messages).where("is_valid")
     once = valid.select(F.col("hdfs_path").alias("path"), *SENDING_ORDER, "payload_bytes").distinct()
-    announced = latest_per_key(once, ["path"], SENDING_ORDER, messages=F.count("*"))
+    announced = latest_with_totals(once, ["path"], SENDING_ORDER, messages=F.count("*"))
     status = (
         F.when(F.col("file_bytes").isNull(), "no_file")
         .when(F.col("messages").isNull(), "no_summary")

@@ -80,14 +80,19 @@ def _stop_links(reports: DataFrame) -> DataFrame:
     stand for consecutive calls are linked, and the other stops of such calls are linked to their own.
     """
     visits = reports.where(is_call()).select(*CALL_KEY, "stop_ref")
-    calls = visits.groupBy(*CALL_KEY).agg(
-        F.min("stop_ref").alias("anchor"), (F.min("stop_ref") != F.max("stop_ref")).alias("disputed")
-    )
-    pairs = with_next_call(calls)
-    ends = pairs.select(F.inline(F.array(F.struct(*calls.columns), "next"))).where("disputed")
-    return pairs.select(F.col("anchor").alias("src"), F.col("next.anchor").alias("dst")).unionByName(
-        visits.join(ends, CALL_KEY).select(F.col("anchor").alias("src"), F.col("stop_ref").alias("dst"))
+    calls = visits.groupBy(*CALL_KEY).agg(F.min("stop_ref").alias("anchor"), F.max("stop_ref").alias("rival"))
+    ends = F.array(F.struct(*calls.columns), "next")
+    links = materialize(
+        with_next_call(calls)
+        .select(
+            F.col("anchor").alias("src"),
+            F.col("next.anchor").alias("dst"),
+            F.filter(ends, lambda call: call["anchor"] != call["rival"]).alias("disputed"),
+        )
+        .distinct()
     )
+    rivals = visits.join(links.select(F.inline("disputed")), CALL_KEY).select("anchor", "stop_ref")
+    return links.select("src", "dst").union(rivals)
 
 
 def _touching_cells(cells: DataFrame, neighbours: DataFrame) -> DataFrame:

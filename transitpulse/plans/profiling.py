@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.json_values import decode_json
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.ranking import top_per_group
-from transitpulse.plans.documents import entries_of, line_of, modes_of, numbered_journeys, wrapped_id_of
+from transitpulse.plans.documents import entries_of, monitored_journey_columns, numbered_journeys
 from transitpulse.plans.validation import has_branch, with_document
 from transitpulse.sources.json_schemas import BRANCH_MEMBERS, document_schema
 from transitpulse.sources.raw_zone import landed
@@ -37,15 +37,8 @@ def first_journeys(documents: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     decoded = evaluate_once(documents, "document", decode_json("content", document_schema(_SAMPLED_BRANCHES)))
     leading = F.concat(*[F.slice(numbered_journeys(F.col("document"), name), 1, size) for name in _SAMPLED_BRANCHES])
     entries = decoded.select("path", F.inline(leading))
-    entry = F.col("entry")
-    return top_per_group(entries, ["branch"], ["path", "entry_no"], size, "sample_no").select(
-        "branch",
-        "sample_no",
-        "path",
-        line_of(entry).alias("line"),
-        modes_of(entry).alias("modes"),
-        wrapped_id_of(entry).alias("journey"),
-    )
+    sample = top_per_group(entries, ["branch"], ["path", "entry_no"], size, "sample_no")
+    return sample.select("branch", "sample_no", "path", *monitored_journey_columns(F.col("entry")))
 
 
 def member_profile(documents: DataFrame) -> DataFrame:

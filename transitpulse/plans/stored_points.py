@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import utc_date
 from transitpulse.functions.line_protocol import Precision, integer_field, point_columns, same_names
-from transitpulse.operators.ranking import latest_per_key
+from transitpulse.operators.ranking import latest_per_key, latest_with_totals
 
 TAGS = ["source", "feed", "dt", "hr", "line", "mode"]
 SERIES = ["measurement", *TAGS]
 POINT = [*SERIES, "point_time"]
+_FIELD = ["point_time", *SERIES, "field_name"]
+_WRITE_ORDER = ["received_at", "write_id"]
 _LEAN_SERIES = [name for name in SERIES if name not in ("dt", "hr")]
 
 
 def field_writes(writes: DataFrame) -> DataFrame:
-    """Writes with '' for absent tags and a time for every point, each standing for one of `writes`."""
-    return writes.fillna("", TAGS).withColumns(
-        {"point_time": F.coalesce("point_time", "received_at"), "writes": F.lit(1).cast("long")}
-    )
+    """Writes with '' for absent tags and a time for every point."""
+    return writes.fillna("", TAGS).withColumn("point_time", F.coalesce("point_time", "received_at"))
 
 
 def current_values(fields: DataFrame) -> DataFrame:
-    """The winning write of each point and field. Results of this function can be merged by it again."""
-    key = ["point_time", *SERIES, "field_name"]
-    return latest_per_key(fields, key, ["received_at", "write_id"], writes=F.sum("writes"))
+    """The winning write of each point and field."""
+    return latest_per_key(fields, _FIELD, _WRITE_ORDER)
+
+
+def merge_values(counted_fields: DataFrame) -> DataFrame:
+    """The winning write of each point and field, with the sum of `writes`. Results can be merged again."""
+    return latest_with_totals(counted_fields, _FIELD, _WRITE_ORDER, writes=F.sum("writes"))
 
 
 def current_points(writes: DataFrame, precision: Precision = "s") -> DataFrame:
@@ -66,5 +70,5 @@ def series_growth(writes: DataFrame) -> DataFrame:
             F.count_distinct(*_LEAN_SERIES[1:]).alias("lean_series"),
         )
     )
-    total_series = F.sum("new_series").over(Window.partitionBy("measurement").orderBy("day"))
-    return days.select(*keys, "writes", "active_series", "new_series", total_series.alias("total_series"), "lean_series")
+    total_series = F.sum("new_series").over(Window.partitionBy("measurement").orderBy("day")).alias("total_series")
+    return days.select(*keys, "writes", "active_series", "new_series", total_series, "lean_series")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.json_values import is_stated, json_string, parse_strictly, read_json
 from transitpulse.functions.text import non_empty, utf8_size
 from transitpulse.operators.barrier import evaluate_once
-from transitpulse.plans.documents import deliveries_of, id_of, journeys_of, line_of, modes_of
+from transitpulse.plans.documents import all_journeys, deliveries_of, id_of, line_of, modes_of
 from transitpulse.sources.json_schemas import BRANCH_MEMBERS, JOURNEY_SCHEMA, document_schema
 
 OK = "ok"
@@ -39,8 +39,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, mistyped), "wrong_type")
         .otherwise(OK)
     )
-    journeys = F.concat(*[journeys_of(document, branch) for branch in BRANCH_MEMBERS])
-    judged = with_document(documents).select(*documents.columns, verdict.alias("verdict"), journeys.alias("journeys"))
+    journeys = all_journeys(document).alias("journeys")
+    judged = with_document(documents).select(*documents.columns, verdict.alias("verdict"), journeys)
     usable = F.when(F.col("verdict") == OK, F.col("journeys"))
     return judged.withColumns(
         {

@@ -8,15 +8,29 @@ from transitpulse.jobs.hourly_activity import publish_hourly_activity
 from transitpulse.jobs.incremental import HourlyLineTable, runs_by_arrival
 from transitpulse.plans import activity, quality
 from transitpulse.plans.activity import by_dt_and_hr
-from transitpulse.queries.inputs import BACKFILL_DAY, LOAD_CUTS, read_journeys, scratch_sink
-from transitpulse.sources.raw_zone import landed
+from transitpulse.queries.inputs import (
+    BACKFILL_DAY,
+    LOAD_CUTS,
+    read_journeys,
+    read_raw_documents,
+    read_raw_lines,
+    scratch_sink,
+)
+from transitpulse.sources.raw_zone import landed, locate, newest_hours, within_hours
 from transitpulse.sources.tables import read_located, read_table
 from transitpulse.workspace import scratch_folder
 
 
 def line_mode_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each source's ten busiest lines and all its modes per hour, from raw JSON journeys."""
-    return publish_hourly_activity(read_located(spark, data_dir, "raw_journeys"), scratch_sink(spark)).points
+    journeys = activity.from_raw_lines(read_raw_lines(spark, data_dir))
+    return publish_hourly_activity(journeys, scratch_sink(spark)).points
+
+
+def document_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the same hourly line and mode points straight from the nested documents, as the pollers land them."""
+    journeys = activity.from_documents(locate(read_raw_documents(spark, data_dir)))
+    return publish_hourly_activity(journeys, scratch_sink(spark)).points
 
 
 def line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +40,14 @@ def line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_activity_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw journeys per hour and line in the raw zone's newest 24 hours, without parsing older files."""
-    lines = activity.recent_files(read_located(spark, data_dir, "raw_journeys"))
+    hours = newest_hours(read_located(spark, data_dir, "raw_journeys"))
+    lines = within_hours(read_raw_lines(spark, data_dir), hours)
     return by_dt_and_hr(activity.line_counts(activity.from_raw_lines(lines)))
 
 
 def line_distinct_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw journey records and distinct journeys per hour and line."""
-    journeys = activity.from_raw_lines(landed(read_located(spark, data_dir, "raw_journeys")))
+    journeys = activity.from_raw_lines(landed(read_raw_lines(spark, data_dir)))
     return by_dt_and_hr(activity.line_journey_counts(journeys))
 
 

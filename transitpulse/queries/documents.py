@@ -6,58 +6,59 @@ from transitpulse.jobs.probe import probe_documents
 from transitpulse.jobs.silver import SilverJourneys
 from transitpulse.jobs.validation import validate_documents, validate_journeys
 from transitpulse.plans import documents, profiling
-from transitpulse.sources.tables import read_located, read_table
+from transitpulse.queries.inputs import read_raw_documents, read_raw_lines
+from transitpulse.sources.raw_zone import locate
 from transitpulse.workspace import scratch_folder
 
 
 def schema_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe all documents, and return how many hold each delivery branch."""
-    return probe_documents(read_table(spark, data_dir, "raw_documents"), scratch_folder(spark, "probe")).branches
+    return probe_documents(read_raw_documents(spark, data_dir), scratch_folder(spark, "probe")).branches
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member path in the documents, with its JSON types and how often they occur."""
-    return profiling.member_profile(read_table(spark, data_dir, "raw_documents"))
+    return profiling.member_profile(read_raw_documents(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey members and types that appear in or vanish from a source's feed from one day to the next."""
-    return profiling.member_drift(read_located(spark, data_dir, "raw_journeys"))
+    return profiling.member_drift(read_raw_lines(spark, data_dir))
 
 
 def journey_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five journeys of the vehicle-monitoring and of the stop-monitoring branch."""
-    return profiling.first_journeys(read_table(spark, data_dir, "raw_documents"))
+    return profiling.first_journeys(read_raw_documents(spark, data_dir))
 
 
 def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a verdict, and quarantine the unusable ones."""
-    validated = validate_documents(read_table(spark, data_dir, "raw_documents"), scratch_folder(spark, "documents"))
+    validated = validate_documents(read_raw_documents(spark, data_dir), scratch_folder(spark, "documents"))
     return validated.everything().drop("content")
 
 
 def journey_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw journey line a verdict, and split the lines into typed records and a quarantine."""
-    validated = validate_journeys(read_located(spark, data_dir, "raw_journeys"), scratch_folder(spark, "journeys"))
+    validated = validate_journeys(read_raw_lines(spark, data_dir), scratch_folder(spark, "journeys"))
     return validated.everything().select("path", "line_no", "verdict", "line")
 
 
 def silver_journeys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all three branches into the partitioned journeys table, and return what it holds."""
     silver = SilverJourneys(spark, scratch_folder(spark, "silver"))
-    return silver.rebuild_hours(read_located(spark, data_dir, "raw_documents")).journeys
+    return silver.rebuild_hours(locate(read_raw_documents(spark, data_dir))).journeys
 
 
 def vehicle_activity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per vehicle activity, with line, modes, journey and position."""
-    return documents.vehicle_activities(read_table(spark, data_dir, "raw_documents"))
+    return documents.vehicle_activities(read_raw_documents(spark, data_dir))
 
 
 def stop_visit_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stop visit, with line, modes, journey and departure times."""
-    return documents.stop_visits(read_table(spark, data_dir, "raw_documents"))
+    return documents.stop_visits(read_raw_documents(spark, data_dir))
 
 
 def estimated_call_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per call of the estimated timetable, with its delay."""
-    return documents.estimated_calls(read_table(spark, data_dir, "raw_documents"))
+    return documents.estimated_calls(read_raw_documents(spark, data_dir))

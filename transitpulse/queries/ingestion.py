@@ -9,7 +9,7 @@ from transitpulse.plans import messages, polls
 from transitpulse.queries.inputs import scratch_sink
 from transitpulse.settings import SUMMARY_TOPIC
 from transitpulse.sinks.topic import FolderTopic
-from transitpulse.sources.tables import read_located, read_table
+from transitpulse.sources.tables import read_for_parsing, read_located, read_table
 from transitpulse.workspace import scratch_folder
 
 
@@ -17,13 +17,13 @@ def ingest_polls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every good response, announce it and write its health point; one row per success."""
     root = scratch_folder(spark, "ingestion")
     ingestion = Ingestion(spark, root, FolderTopic(spark, root, SUMMARY_TOPIC), health_sink=scratch_sink(spark))
-    return ingestion.run(read_table(spark, data_dir, "feed_responses")).successes
+    return ingestion.run(read_for_parsing(spark, data_dir, "feed_responses")).successes
 
 
 def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take responses through the raw zone to the published hourly figures of all six panels."""
     flow = FeedToDashboard(spark, scratch_folder(spark, "dashboard"), scratch_sink(spark))
-    return flow.run(read_table(spark, data_dir, "feed_responses"))
+    return flow.run(read_for_parsing(spark, data_dir, "feed_responses"))
 
 
 def ingest_summary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def ingest_summary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files never announced, announced files that are gone, and sizes that differ."""
     files = read_located(spark, data_dir, "raw_files")
-    return messages.reconcile(files, read_table(spark, data_dir, "summary_messages"))
+    return messages.reconcile(files, read_for_parsing(spark, data_dir, "summary_messages"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.plans.activity import from_records
 from transitpulse.sinks.points import FolderSink
-from transitpulse.sources.tables import read_table
+from transitpulse.sources.raw_zone import locate
+from transitpulse.sources.tables import read_for_parsing, read_table
 from transitpulse.workspace import scratch_folder
 
 # The jobs and models take these as arguments; the ready-made queries need a fixed choice.
@@ -19,5 +20,13 @@ def read_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(read_table(spark, data_dir, "journey_records"))
 
 
+def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locate(read_for_parsing(spark, data_dir, "raw_journeys"))
+
+
+def read_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "raw_documents")
+
+
 def scratch_sink(spark: SparkSession) -> FolderSink:
     return FolderSink(spark, scratch_folder(spark, "points"))

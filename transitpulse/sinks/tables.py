@@ -1,4 +1,4 @@
-"""Output tables that change atomically and take each batch once.
+"""Output tables that change in one step and take each batch once.
 
 Overwriting a folder in place loses data when a job stops halfway, and appending to one doubles rows when a batch is
 replayed. So Spark writes every change into a new folder, and a small manifest then names the folders that are live:
@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from transitpulse.operators.ranking import latest_per_key
 from transitpulse.session import session_settings
 from transitpulse.storage import Folder
 
 # A stream's batch number, which only grows; or the name of a run; or None for a change that may always be applied.
 Batch = int | str | None
 
+# A date, or a date and an hour: the values of a table's leading partition columns.
+Period = str | tuple[str, str]
+
 # For each partition folder ('' in an unpartitioned table), the commits that hold its rows.
 Parts = dict[str, list[str]]
 
@@ -74,8 +76,8 @@ class VersionedTable:
         manifest = self._manifest()
         return batch <= manifest.last_batch_number if isinstance(batch, int) else batch in manifest.batch_names
 
-    def read(self, within: Sequence[str] | None = None) -> DataFrame:
-        """The current rows. `within` limits the first partition column to these dates before any file is listed."""
+    def read(self, within: Sequence[Period] | None = None) -> DataFrame:
+        """The current rows, or only those `within` some periods, in which case no other folder is listed."""
         manifest = self._manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -93,8 +95,8 @@ class VersionedTable:
     def replace_all(self, rows: DataFrame) -> None:
         self._publish(self._manifest(), self._write(rows), rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, batch: Batch = None, clearing: Sequence[str] = ()) -> None:
-        """Replace the partitions that `rows` fall in, and empty all others under the dates in `clearing`."""
+    def replace_partitions(self, rows: DataFrame, batch: Batch = None, clearing: Sequence[Period] = ()) -> None:
+        """Replace the partitions that `rows` fall in, and empty all others in the periods of `clearing`."""
         if self.has_applied(batch):
             return
         before = self._manifest()
@@ -137,7 +139,7 @@ class VersionedTable:
         return rows
 
     def _compact(self, parts: Parts, schema: StructType) -> Parts:
-        """Fold a partition's commits whenever enough of one tier pile up, so that a row is rarely rewritten."""
+        """Keep a stream's small files from piling up: fold commits of like size, so that a row is rarely rewritten."""
         for tier in itertools.count():
             alike = {name: [one for one in commits if one.startswith(f"{tier}-")] for name, commits in parts.items()}
             crowded = {name: commits for name, commits in alike.items() if len(commits) >= COMPACTION_FAN_IN}
@@ -170,9 +172,10 @@ class VersionedTable:
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.load(folders).select(*schema.names)
 
-    def _select(self, parts: Parts, dates: Sequence[str]) -> Parts:
-        wanted = {f"{self.partition_by[0]}={date}" for date in dates}
-        return {name: commits for name, commits in parts.items() if name.partition("/")[0] in wanted}
+    def _select(self, parts: Parts, periods: Sequence[Period]) -> Parts:
+        values = [(period,) if isinstance(period, str) else period for period in periods]
+        wanted = {"/".join(f"{column}={value}" for column, value in zip(self.partition_by, one)) for one in values}
+        return {name: commits for name, commits in parts.items() if name in wanted or name.partition("/")[0] in wanted}
 
     def _folders_of(self, parts: Parts) -> list[str]:
         pairs = [(name, commit) for name, commits in sorted(parts.items()) for commit in commits]
@@ -203,52 +206,15 @@ class VersionedTable:
         self._known = manifest
 
 
-class MergingTable(VersionedTable):
-    """A table of current values, into which an upsert costs only as much as the rows it brings.
-
-    `merge` reduces rows to one per key and must give the same result however they are grouped or ordered. It is
-    applied when the table is read and when commits are compacted. Partition columns must be part of the key.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, path, partition_by)
-        self._merge = merge
-
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        self.append(rows, batch)
-
-    def read(self, within: Sequence[str] | None = None) -> DataFrame:
-        return self._reduce(super().read(within))
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows).select(*rows.columns)
-
-
-class KeyedTable(MergingTable):
-    """A table in which the row written last for a key replaces the earlier ones."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
-        self._keys = list(dict.fromkeys([*partition_by, *keys]))
-        super().__init__(spark, path, lambda rows: latest_per_key(rows, self._keys, ["_version", "_live"]), partition_by)
-
-    def upsert(self, rows: DataFrame, batch: Batch = None, removing: DataFrame | None = None) -> None:
-        """In one step, remove the keys found in `removing` and then write `rows`, which hold each key once."""
-        changes = rows.withColumn("_live", F.lit(True))
-        if removing is not None:
-            removals = removing.select(*self._keys, F.lit(False).alias("_live"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.append(changes.withColumn("_version", F.lit(self._manifest().version + 1)), batch)
-
-    def read(self, within: Sequence[str] | None = None) -> DataFrame:
-        return super().read(within).where("_live").drop("_version", "_live")
-
-
 def dates_in(rows: DataFrame, column: str = "dt") -> list[str]:
     """The dates that a batch touches, to read a table `within` them. The calendar bounds their number."""
     return sorted(str(date) for (date,) in rows.select(column).distinct().collect())
 
 
+def hours_in(rows: DataFrame) -> list[tuple[str, str]]:
+    """The `dt` and `hr` pairs that a batch touches."""
+    return sorted(tuple(hour) for hour in rows.select("dt", "hr").distinct().collect())
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -1,22 +1,41 @@
 """Read a real raw-zone folder in the shapes of the `raw_files`, `raw_documents` and `raw_journeys` tables."""
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.functions.paths import landing_place
+from transitpulse.functions.paths import folder_dt, folder_hour_start, folder_hr, folder_source, landing_folders
+from transitpulse.operators.barrier import evaluate_once
 from transitpulse.settings import FILE_PREFIX
 from transitpulse.storage import Folder
 from transitpulse.tasks.files import list_folders
 
+RECENT_HOURS = 24
+MAX_DOCUMENTS_PER_BATCH = 10_000
+
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = "path string, modification_time timestamp, length long, is_folder boolean"
 _HIDDEN_FROM_READERS = r"/[._][^/]*\z|\._COPYING_\z"
 
 
 def locate(files: DataFrame, file_prefix: str = FILE_PREFIX) -> DataFrame:
-    """Add `source`, `dt`, `hr`, `hour_start` and `padded_hour` from `path`. Strays stay, with nulls."""
-    return files.withColumns(landing_place("path", file_prefix))
+    """Add the `source`, `dt`, `hr` and `hour_start` that `path` names; all null for a stray, which breaks the layout.
+
+    `hr` always has two digits, and `padded_hour` tells whether the folder spelt it so.
+    """
+    shaped = files.withColumn("_folders", landing_folders("path", file_prefix))
+    dated = evaluate_once(shaped, "hour_start", folder_hour_start("_folders"))
+    place = {
+        "source": folder_source("_folders"),
+        "dt": folder_dt("_folders"),
+        "hr": F.lpad(folder_hr("_folders"), 2, "0"),
+        "padded_hour": F.length(folder_hr("_folders")) == 2,
+    }
+    is_landed = F.col("hour_start").isNotNull()
+    return dated.withColumns({name: F.when(is_landed, value) for name, value in place.items()}).drop("_folders")
 
 
 def landed(located: DataFrame) -> DataFrame:
@@ -33,6 +52,24 @@ def strays(located: DataFrame) -> DataFrame:
     return located.where(F.col("hour_start").isNull())
 
 
+def newest_hours(located: DataFrame, hours: int = RECENT_HOURS) -> list[datetime]:
+    """The `hours` clock hours up to the newest one that has a landed file, oldest first; none without such files."""
+    newest_s = located.agg(F.unix_seconds(F.max("hour_start"))).first()[0]
+    if newest_s is None:
+        return []
+    newest = datetime.fromtimestamp(newest_s, timezone.utc)
+    return [newest - timedelta(hours=back) for back in reversed(range(hours))]
+
+
+def within_hours(located: DataFrame, hours: Sequence[datetime]) -> DataFrame:
+    """Rows of the files landed in these hours.
+
+    The condition is on the path itself, so it reaches the scan: other files are neither parsed nor, in a real
+    folder, opened.
+    """
+    return landed(located).where(folder_hour_start(landing_folders("path", file_prefix="")).isin(list(hours)))
+
+
 def list_files(spark: SparkSession, base: str) -> DataFrame:
     """`path`, `modification_time` and `length` of every file under `base`, without opening one.
 
@@ -51,27 +88,48 @@ def list_files(spark: SparkSession, base: str) -> DataFrame:
     return entries.where(~F.col("is_folder")).select(full_path.alias("path"), "modification_time", "length")
 
 
-def read_documents(spark: SparkSession, base: str, with_empty_files: bool = False) -> DataFrame:
+def read_documents(
+    spark: SparkSession, base: str, dates: Sequence[str] | None = None, with_empty_files: bool = False
+) -> DataFrame:
     """`path`, `modification_time` and `content` of one file, or of each file under a folder.
 
-    A filter on anything derived from `path` is applied to the listing, so files that fail it are never opened.
-    Empty files cost a second listing, and are only included on request.
+    With `dates`, only the folders of those days are listed. Empty files cost a listing of the whole folder, and are
+    only included on request.
     """
-    texts = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
-    encoded_path = F.regexp_replace("_metadata.file_path", r"^\w+:(//[^/]*)?", "")
-    documents = texts.select(
-        F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modification_time"),
-        F.col("value").alias("content"),
-    )
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    documents = _as_documents(reader.load(base if dates is None else _day_folders(spark, base, dates)))
     if not with_empty_files:
         return documents
     empty = list_files(spark, base).where((F.col("length") == 0) & ~F.col("path").rlike(_HIDDEN_FROM_READERS))
+    if dates is not None:
+        empty = empty.where(F.regexp_extract("path", "/dt=([^/]*)/", 1).isin(list(dates)))
     return documents.unionByName(empty.select("path", "modification_time", F.lit("").alias("content")))
 
 
-def read_lines(spark: SparkSession, base: str) -> DataFrame:
-    """`path`, `line_no` from 1 and `content` of every text line under `base`."""
+def follow_documents(spark: SparkSession, base: str, max_files: int = MAX_DOCUMENTS_PER_BATCH) -> DataFrame:
+    """The rows of `read_documents` as a stream, in which each file appears once, soon after it has landed."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _as_documents(reader.load(base, recursiveFileLookup=True, maxFilesPerTrigger=max_files))
+
+
+def split_lines(documents: DataFrame) -> DataFrame:
+    """`path`, `line_no` from 1 and `content` of every text line of the files."""
     lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
-    numbered = read_documents(spark, base).select("path", F.posexplode(lines).alias("place", "content"))
+    numbered = documents.select("path", F.posexplode(lines).alias("place", "content"))
     return numbered.select("path", (F.col("place") + 1).cast("long").alias("line_no"), "content")
+
+
+def _day_folders(spark: SparkSession, base: str, dates: Sequence[str]) -> list[str]:
+    """Patterns for the days that have files, whether `base` is the whole zone or the folder of one source."""
+    patterns = [f"{above}dt={date}" for date in dates for above in ("source=*/", "")]
+    zone = Folder(spark, base)
+    return [f"{base}/{pattern}" for pattern in patterns if zone.count(pattern)]
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
+    encoded_path = F.regexp_replace("_metadata.file_path", r"^\w+:(//[^/]*)?", "")
+    return files.select(
+        F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        F.col("content").cast("string").alias("content"),
+    )

@@ -40,3 +40,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_located(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the `raw_` tables, with the source and hour that each path names."""
     return locate(read_table(spark, data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose JSON is about to be parsed, in at least as many partitions as there are cores.
+
+    JSON compresses so well that a file of a few megabytes can keep one core busy for long while all others wait.
+    Only such small tables are shuffled; a large one is parsed where it is read.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows

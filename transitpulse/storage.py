@@ -19,9 +19,6 @@ class Folder:
         """The folder's full address, with scheme and percent-encoding."""
         return self._location.toUri().toASCIIString()
 
-    def make(self) -> None:
-        self._file_system.mkdirs(self._location)
-
     def contains(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 

@@ -1,13 +1,17 @@
 """Live hourly activity from a stream of journey records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import HOUR_S, dt_and_hr, seconds_between, utc_dt
+from transitpulse.functions.clock import HOUR_S, dt_and_hr, seconds_between, start_of_hour, utc_dt
 from transitpulse.functions.text import non_empty
 from transitpulse.plans.activity import busiest_lines, by_dt_and_hr, from_records, line_counts, mode_events
 from transitpulse.settings import TOP_N
-from transitpulse.sinks.tables import KeyedTable, MergingTable, VersionedTable, dates_in
+from transitpulse.sinks.tables import VersionedTable, dates_in
+from transitpulse.sinks.upserts import KeyedTable, MergingTable, add_up
+from transitpulse.streaming.first_sightings import first_sightings
 from transitpulse.streaming.job import StreamJob
 from transitpulse.workspace import cached
 
@@ -21,23 +25,29 @@ class ModeActivity(StreamJob):
     Lateness is judged by a record's own `arrived_at` and not by a watermark, so a replay gives the same answer.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, grace_s: int = GRACE_S, max_lateness: str | None = None):
-        super().__init__(root, MergingTable(spark, f"{root}/mode_activity", _add_up, ["dt"]), max_lateness)
+        counts = MergingTable(spark, f"{root}/mode_activity", partial(add_up, keys=[*_HOUR, "mode"]), ["dt"])
+        super().__init__(root, counts, max_lateness)
         self.late_records = VersionedTable(spark, f"{root}/late_records", ["dt"])
         self._grace_s = grace_s
 
     def plan(self, records: DataFrame) -> DataFrame:
-        return self._with_watermark(records).dropDuplicates(["record_id", "ingest_time"])
+        """Only late records are carried whole, so that the state holds little more than ids and modes."""
+        is_late = seconds_between(start_of_hour("ingest_time"), "arrived_at") >= HOUR_S + self._grace_s
+        marked = records.withColumn("late_record", F.when(is_late, F.struct(*records.columns)))
+        wanted = marked.select("record_id", "ingest_time", F.col("vehicle_mode").alias("modes"), "late_record")
+        return first_sightings(self._with_watermark(wanted))
 
     def apply(self, records: DataFrame, batch: int) -> None:
-        is_late = seconds_between("hour_start", "arrived_at") >= HOUR_S + self._grace_s
+        is_late = F.col("late_record").isNotNull()
         with cached(records):
-            journeys = from_records(records)
-            late = journeys.where(is_late).select(*records.columns, utc_dt("ingest_time").alias("dt"))
+            late = records.where(is_late).select("late_record.*", utc_dt("ingest_time").alias("dt"))
             self.late_records.append(late, batch)
-            counts = mode_events(journeys).groupBy("hour_start", "mode")
-            tallies = F.count_if(~is_late).alias("events_count"), F.count_if(is_late).alias("late_count")
-            self.table.upsert(by_dt_and_hr(counts.agg(*tallies)), batch)
+            events = mode_events(records).groupBy(start_of_hour("ingest_time").alias("hour_start"), "mode")
+            counts = events.agg(F.count_if(~is_late).alias("events_count"), F.count_if(is_late).alias("late_count"))
+            self.table.upsert(by_dt_and_hr(counts), batch)
 
 
 class TopLines(StreamJob):
@@ -68,27 +78,18 @@ class TopLines(StreamJob):
 
 
 class DistinctJourneys(StreamJob):
-    """The exact number of journeys per hour and line, however many polls repeat them."""
+    """The exact number of journeys per hour and line. Each batch adds those that it is the first to report."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
-        super().__init__(root, KeyedTable(spark, f"{root}/distinct_journeys", [*_HOUR, "line"], ["dt"]), max_lateness)
+        counts = MergingTable(spark, f"{root}/distinct_journeys", partial(add_up, keys=[*_HOUR, "line"]), ["dt"])
+        super().__init__(root, counts, max_lateness)
 
     def plan(self, records: DataFrame) -> DataFrame:
-        return (
-            from_records(self._with_watermark(records))
-            .where(non_empty("line", "journey"))
-            .select(F.window("ingest_time", "1 hour"), "line", "journey")
-            .dropDuplicates()
-            .groupBy("window", "line")
-            .agg(F.count("*").alias("distinct_journeys"))
-            .select(*dt_and_hr("window.start"), "line", "distinct_journeys")
-        )
-
-    def apply(self, changed_counts: DataFrame, batch: int) -> None:
-        self.table.upsert(changed_counts, batch)
-
+        journeys = from_records(self._with_watermark(records)).where(non_empty("line", "journey"))
+        return first_sightings(journeys.select(F.window("ingest_time", "1 hour"), "line", "journey"))
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_HOUR, "mode").agg(*[F.sum(name).alias(name) for name in ("events_count", "late_count")])
+    def apply(self, new_journeys: DataFrame, batch: int) -> None:
+        by_line = new_journeys.groupBy(F.col("window.start").alias("hour_start"), "line")
+        self.table.upsert(by_dt_and_hr(by_line.agg(F.count("*").alias("distinct_journeys"))), batch)

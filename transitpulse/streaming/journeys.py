@@ -9,7 +9,8 @@ from transitpulse.plans.activity import from_records
 from transitpulse.plans.calls import delay_s, has_delay
 from transitpulse.plans.delays import LATE_ABOVE_S
 from transitpulse.plans.journeys import SESSION_GAP_S, merge_spans, merge_statuses, sighting_spans, statuses
-from transitpulse.sinks.tables import KeyedTable, MergingTable
+from transitpulse.sinks.upserts import KeyedTable, MergingTable
+from transitpulse.streaming.first_sightings import first_sightings
 from transitpulse.streaming.job import StreamJob
 from transitpulse.workspace import cached
 
@@ -52,6 +53,8 @@ class JourneySessions(StreamJob):
     is merged with the stored sessions that it can reach, and replaces them; so a late record can join two.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S, max_lateness: str | None = None):
         table = KeyedTable(spark, f"{root}/journey_sessions", ["journey", "first_seen"], ["end_dt"])
         super().__init__(root, table, max_lateness)
@@ -59,7 +62,7 @@ class JourneySessions(StreamJob):
 
     def plan(self, records: DataFrame) -> DataFrame:
         journeys = from_records(self._with_watermark(records)).where(non_empty("journey"))
-        return journeys.select("record_id", "ingest_time", "journey").dropDuplicates(["record_id", "ingest_time"])
+        return first_sightings(journeys.select("record_id", "ingest_time", "journey"))
 
     def apply(self, journeys: DataFrame, batch: int) -> None:
         with cached(sighting_spans(journeys, self._gap_s)) as spans:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.silver import SilverJourneys
 from transitpulse.plans.responses import hourly_counts
-from transitpulse.settings import FEED, SUMMARY_TOPIC
+from transitpulse.settings import FEED, FILE_PREFIX, SUMMARY_TOPIC
 from transitpulse.sinks.points import PointSink
 from transitpulse.sinks.tables import VersionedTable
 from transitpulse.sinks.topic import FolderTopic, Topic
@@ -36,9 +36,10 @@ class RawLanding(StreamJob):
 class SilverStream(StreamJob):
     """Appends the entries of each landed document to the journeys table, exactly once."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_prefix: str = FILE_PREFIX):
         self.silver = SilverJourneys(spark, root)
         super().__init__(root, self.silver.journeys)
+        self._file_prefix = file_prefix
 
     def apply(self, documents: DataFrame, batch: int) -> None:
-        self.silver.append(locate(documents), batch)
+        self.silver.append(locate(documents, self._file_prefix), batch)

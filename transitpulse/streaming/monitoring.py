@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import period_number, seconds_between, start_of_hour, utc_dt
-from transitpulse.functions.paths import landing_place
+from transitpulse.functions.paths import folder_hour_start, landing_folders
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.operators.ranking import latest_per_key
 from transitpulse.plans.measurements import volume_points
@@ -16,7 +16,8 @@ from transitpulse.plans.messages import SENDING_ORDER, decode_summaries
 from transitpulse.plans.polls import ALERT_AFTER_FAILURES, failure_runs, poll_position
 from transitpulse.settings import FEED, require
 from transitpulse.sinks.points import PointSink
-from transitpulse.sinks.tables import KeyedTable, MergingTable, VersionedTable, dates_in
+from transitpulse.sinks.tables import VersionedTable, dates_in
+from transitpulse.sinks.upserts import KeyedTable, MergingTable, add_up
 from transitpulse.sources.raw_zone import locate, strictly_landed
 from transitpulse.streaming.job import StreamJob
 from transitpulse.workspace import cached, materialize
@@ -87,7 +88,8 @@ class UnannouncedFiles(StreamJob):
             related = self.sightings.read(dates).join(seen, "path", "left_semi")
             files = related.where(F.col("period").isNull()).select(*file_columns)
             notices = related.select(F.col("path").alias("announced_path"), "first_sent", "last_sent")
-            announces = (F.col("path") == F.col("announced_path")) & (self._near("first_sent") | self._near("last_sent"))
+            in_time = self._near("first_sent") | self._near("last_sent")
+            announces = (F.col("path") == F.col("announced_path")) & in_time
             judged_again = self.table.read(dates).join(seen, "path", "left_semi") if self.table.exists else None
             self.table.upsert(files.join(notices, announces, "left_anti"), batch, removing=judged_again)
 
@@ -123,6 +125,7 @@ class FailureAlerts(StreamJob):
             outdated = materialize(recent.join(restarts, "source").where(is_reached))
             candidates = restarts.union(outdated.select("source", "first"))
             restarts = candidates.groupBy("source").agg(F.min("restart").alias("restart"))
+        restarts = materialize(restarts)
         stored = self.polls.read().where(F.col("dt") >= _earliest_dt(restarts))
         stretch = join_lookup(stored, restarts, ["source"], "inner").where(poll_position() >= F.col("restart"))
         runs = failure_runs(materialize(stretch.drop("restart", "dt").distinct()), self._alert_after)
@@ -147,7 +150,7 @@ class FailureAlerts(StreamJob):
 
 def _announced_files(decoded: DataFrame) -> DataFrame:
     """Files are partitioned by the date in their path, so every message about one looks in the same place."""
-    path_dt = F.coalesce(landing_place("hdfs_path")["dt"], F.lit("stray"))
+    path_dt = F.coalesce(utc_dt(folder_hour_start(landing_folders("hdfs_path"))), F.lit("stray"))
     hour_start = start_of_hour("ingest_time").alias("hour_start")
     return decoded.where("is_valid").select(
         path_dt.alias("path_dt"), "hdfs_path", *SENDING_ORDER, "source", hour_start, "payload_bytes"
@@ -159,8 +162,8 @@ def _newest_per_file(files: DataFrame) -> DataFrame:
 
 
 def _add_up_hours(amounts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("files_count", "total_bytes")]
-    return amounts.groupBy("dt", "source", "hour_start").agg(*sums)
+    keys = ["dt", "source", "hour_start"]
+    return add_up(amounts.select(*keys, "files_count", "total_bytes"), keys)
 
 
 def _earliest_dt(restarts: DataFrame) -> str | None:
