@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import dicts, values
+from transitpulse.operators import hot_keys
 from transitpulse.operators.graph import connected_components, shortest_paths
+from transitpulse.operators.hot_keys import HotKeys
 from transitpulse.operators.lookup import join_lookup
-from transitpulse.operators.percentiles import summarize
+from transitpulse.operators.percentiles import summarize, summarize_columns
 from transitpulse.operators.ranking import latest_per_key, latest_with_totals, most_frequent
 from transitpulse.operators.sequences import collapse_runs, with_previous
+from transitpulse.session import session_settings
 
 
 def test_percentiles_equal_numpy(spark):
@@ -45,6 +48,15 @@ def test_a_group_without_values_keeps_its_totals(spark):
     ]
 
 
+def test_each_column_gets_its_own_percentile_and_totals_count_once(spark):
+    rows = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("a", 6, None), ("b", 4, None)], "k string, x int, y int")
+    summary = summarize_columns(rows, ["k"], {"x": 0.5, "y": 0.9}, {"rows": F.lit(1), "large": F.col("x") > 1})
+    assert values(summary) == [
+        ("a", 3, 2, {"percentile": 2, "mean": 3}, {"percentile": 19, "mean": 15}),
+        ("b", 1, 1, {"percentile": 4, "mean": 4}, {"percentile": None, "mean": None}),
+    ]
+
+
 @pytest.fixture(scope="module")
 def sequences(spark):
     chance = random.Random(5)
@@ -74,7 +86,7 @@ def test_previous_value_is_carried_across_blocks(sequences, block_size):
     assert values(found, "k", "p", "previous") == sorted(expected)
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1_000])
+@pytest.mark.parametrize("block_size", [1, 7, 1_000, None])
 def test_runs_are_joined_across_blocks(sequences, block_size):
     by_key, rows = sequences
     expected = []
@@ -83,7 +95,8 @@ def test_runs_are_joined_across_blocks(sequences, block_size):
         followers = [positions[0] for _, positions in runs[1:]] + [None]
         for number, ((value, positions), following) in enumerate(zip(runs, followers), start=1):
             expected.append((key, number, value, len(positions), positions[0], positions[-1], following))
-    found = collapse_runs(rows, ["k"], F.col("p"), F.floor(F.col("p") / block_size), F.col("v"))
+    block = F.floor(F.col("p") / block_size) if block_size else None
+    found = collapse_runs(rows, ["k"], F.col("p"), block, F.col("v"))
     assert values(found, "k", "run_no", "value", "length", "first", "last", "following") == sorted(expected)
 
 
@@ -96,6 +109,28 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, max_bytes, strategy):
     assert values(joined, "n", "found") == [(n, 1 if n < 90 else 2 if n == 95 else None) for n in range(101)]
 
 
+@pytest.fixture
+def lopsided(spark):
+    """Rows of which a third share one key, a third have none and the rest have one each."""
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    return spark.range(30 * hot_keys.MAX_KEY_ROWS).withColumn("k", key)
+
+
+def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, lopsided):
+    lookup = spark.range(-1, 1_000).toDF("k").withColumn("found", F.lit(True))
+    joined = HotKeys(lopsided, ["k"]).join(lopsided, lookup, "left").withColumn("task", F.spark_partition_id())
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        rows, found = zip(*values(joined.groupBy("task").agg(F.count("*"), F.count("found")).drop("task")))
+    assert (sum(rows), sum(found)) == (lopsided.count(), lopsided.where("k < 1000").count())
+    assert max(rows) < sum(rows) / 6
+
+
+def test_rows_are_only_gathered_if_no_key_is_hot(lopsided):
+    assert HotKeys(lopsided, ["k"]).gather(lopsided) is lopsided
+    even = lopsided.where("k > 0")
+    assert HotKeys(even, ["k"]).gather(even).sameSemantics(even.repartition("k"))
+
+
 def test_latest_row_keeps_its_nulls(spark):
     rows = spark.createDataFrame([("k", 1, "old"), ("k", 2, None), ("k", 2, None)], "k string, t int, v string")
     assert values(latest_per_key(rows, ["k"], ["t"])) == [("k", 2, None)]

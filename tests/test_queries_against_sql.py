@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_matches_sql
+from transitpulse.operators import hot_keys
 from transitpulse.queries.catalog import all_queries, equivalent_sql
 
 
@@ -11,3 +12,11 @@ from transitpulse.queries.catalog import all_queries, equivalent_sql
 def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(all_queries()[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["call_estimate_history", "delay_by_mode", "estimate_error_by_horizon", "latest_call_estimates"]
+)
+def test_the_plan_for_hot_keys_gives_the_same_result(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 3)
+    assert_matches_sql(all_queries()[name](spark, awkward_tables), name, awkward_tables)

@@ -9,7 +9,6 @@ readers below accept only the JSON type they are named for.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import parse_instant
 from transitpulse.functions.text import ColumnOrName
 
 
@@ -50,7 +49,3 @@ def json_integer(leaf: Column, data_type: str = "long") -> Column:
 
 def json_number(leaf: Column) -> Column:
     return F.when(F.schema_of_variant(leaf).rlike("^(BIGINT|DECIMAL|DOUBLE)"), leaf.try_cast("double"))
-
-
-def json_instant(leaf: Column) -> Column:
-    return parse_instant(json_string(leaf))

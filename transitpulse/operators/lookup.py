@@ -6,8 +6,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitpulse.operators.hot_keys import HotKeys
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
 
 
 def join_lookup(
@@ -17,14 +18,11 @@ def join_lookup(
     how: Literal["left", "inner"] = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Broadcast `lookup` if its measured size allows; otherwise salt the join so that a hot key is shared out.
+    """Broadcast `lookup` if its measured size allows; otherwise shuffle both sides and salt the hot keys.
 
-    `lookup` is read twice, so materialize it first if it is costly. The salt is a hash of the row and not a random
-    number, so a retried task sends each row to the same place.
+    `lookup` is read twice, so materialize it first if it is costly.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return HotKeys(rows, keys).join(rows, lookup, how)

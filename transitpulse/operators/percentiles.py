@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.text import ColumnOrName, as_column
+from transitpulse.workspace import materialize
 
 
 def summarize(
@@ -25,7 +26,8 @@ def summarize(
     Spark's `percentile` holds every distinct value of a group in one task's memory. Here values are first counted
     in bands: one for each whole number and one for the open interval between two neighbours. A group's bands are
     limited by the range of its values (seconds of delay, say) and not by its rows. Running counts tell which bands
-    hold the wanted ranks, and only the fractional values in those few bands are ever sorted.
+    hold the wanted ranks. If those are all whole numbers, one pass over `rows` is enough; otherwise a second pass
+    sorts just the values inside the wanted intervals.
     """
     totals = dict(totals or {})
     number = as_column(value).cast("double")
@@ -42,7 +44,7 @@ def summarize(
     ]
     bands = _ranked_bands(banded, keys, list(totals)).where(reduce(operator.or_, wanted, F.col("value_count") == 0))
     return (
-        _values_in_bands(bands, banded, keys)
+        _values_in_bands(materialize(bands), banded, keys)
         .groupBy(*keys)
         .agg(
             *[F.max(name).alias(name) for name in (*totals, "value_count", "mean")],
@@ -51,6 +53,20 @@ def summarize(
     )
 
 
+def summarize_columns(
+    rows: DataFrame, keys: Sequence[str], shares: Mapping[str, float], totals: Mapping[str, Column]
+) -> DataFrame:
+    """`summarize` for several columns at once, each with the percentile at its own share.
+
+    In the result, each column has become a struct of its `percentile` and its `mean`.
+    """
+    summed = rows.select(*keys, *shares, *[total.alias(name) for name, total in totals.items()])
+    stacked = summed.unpivot([*keys, *totals], list(shares), "_column", "_number")
+    summaries = summarize(stacked, [*keys, "_column"], "_number", shares, {name: F.col(name) for name in totals})
+    own = {name: F.when(F.col("_column") == name, F.struct(F.col(name).alias("percentile"), "mean")) for name in shares}
+    return summaries.withColumns(own).groupBy(*keys).agg(*[F.max(name).alias(name) for name in (*totals, *shares)])
+
+
 def _ranked_bands(banded: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """One row per group and band: its size, the number of values below it and the whole group's sums."""
     types = dict(banded.dtypes)
@@ -72,17 +88,21 @@ def _ranked_bands(banded: DataFrame, keys: Sequence[str], totals: Sequence[str])
 
 def _values_in_bands(bands: DataFrame, banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct value in the given bands; `_up_to` counts the group's values up to and including it."""
+    is_interval = F.col("_band") % 2 != 0
+    whole_number = {"_value": F.col("_band") / 2, "_up_to": F.col("_below") + F.col("_size")}
+    wholes = bands.where(~is_interval.eqNullSafe(True)).withColumns(whole_number)
+    if bands.where(is_interval).isEmpty():
+        return wholes
     # Structs with equal nulls are equal, so groups with a null key join like any other.
     place = F.struct(*keys, "_band").alias("_place")
-    fractional = banded.where(F.col("_value") != F.floor("_value"))
-    copies = fractional.groupBy(place, "_value").agg(F.count("*").alias("_copies"))
+    copies = banded.where(is_interval).groupBy(place, "_value").agg(F.count("*").alias("_copies"))
     so_far = Window.partitionBy("_place").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    fractions = (
         bands.select("*", place)
-        .join(copies, "_place", "left")
-        .withColumn("_up_to", F.col("_below") + F.coalesce(F.sum("_copies").over(so_far), F.col("_size")))
-        .withColumn("_value", F.coalesce(F.col("_value"), F.col("_band") / 2))
+        .join(copies.hint("merge"), "_place")
+        .withColumn("_up_to", F.col("_below") + F.sum("_copies").over(so_far))
     )
+    return wholes.unionByName(fractions.drop("_place", "_copies"))
 
 
 def _interpolate(position: Column) -> Column:

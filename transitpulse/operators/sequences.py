@@ -29,14 +29,18 @@ def with_previous(
     )
 
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], position: Column, block: Column, value: Column) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, keys: Sequence[str], position: Column, block: Column | None, value: Column
+) -> DataFrame:
     """One row per maximal run of neighbours with an equal `value`, where null equals null.
 
     Beside the keys: `run_no` from 1, the `value`, its `length` in rows, the positions `first` and `last`, and
-    `following`, the position at which the next run starts.
+    `following`, the position at which the next run starts. Keys that are known to be small need no `block`.
     """
-    blocked = rows.select(*keys, block.alias("_block"), position.alias("first"), value.alias("value"))
-    pieces = _runs_within_blocks(blocked, keys)
+    ordered = [*keys, position.alias("first"), value.alias("value")]
+    if block is None:
+        return _runs_within(rows.select(*ordered), keys).withColumnRenamed("_piece", "run_no")
+    pieces = _runs_within(rows.select(*ordered, block.alias("_block")), [*keys, "_block"])
     return (
         pieces.join(_block_seams(pieces, keys), [*keys, "_block"], "left")
         .groupBy(*keys, (F.coalesce("_runs_before", F.lit(0)) + F.col("_piece")).alias("run_no"), "value")
@@ -54,11 +58,11 @@ def _last_value_before(partition: Sequence[str], order: str) -> Column:
     return F.last("_value", ignorenulls=True).over(earlier)
 
 
-def _runs_within_blocks(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the row that starts each run of a block; the next such row tells where the run ends."""
-    in_order = Window.partitionBy(*keys, "_block").orderBy("first")
+def _runs_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Keep the row that starts each run of a group; the next such row tells where the run ends."""
+    in_order = Window.partitionBy(*group).orderBy("first")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = blocked.select(
+    starts = rows.select(
         "*",
         F.row_number().over(in_order).alias("_row"),
         F.lag("value").over(in_order).alias("_previous_value"),
@@ -67,7 +71,7 @@ def _runs_within_blocks(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.last("first").over(whole).alias("_block_end"),
     ).where((F.col("_row") == 1) | ~F.col("value").eqNullSafe(F.col("_previous_value")))
     return starts.select(
-        *blocked.columns,
+        *rows.columns,
         F.row_number().over(in_order).alias("_piece"),
         (F.coalesce(F.lead("_row").over(in_order), F.col("_block_rows") + 1) - F.col("_row")).alias("length"),
         F.coalesce(F.lead("_previous_position").over(in_order), "_block_end").alias("last"),

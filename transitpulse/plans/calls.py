@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import HOUR_S, MINUTE_S, period_number, seconds_between
 from transitpulse.functions.text import non_empty
+from transitpulse.operators.hot_keys import HotKeys
 from transitpulse.operators.percentiles import summarize
 from transitpulse.operators.ranking import latest_per_key
 from transitpulse.operators.sequences import collapse_runs
@@ -67,11 +68,12 @@ def estimate_history(reports: DataFrame) -> DataFrame:
     """Each version of a call's estimate and status, with the time in which it was valid."""
     estimate = ["expected_departure", "departure_status"]
     wanted = reports.where(is_call()).select(*CALL_KEY, *REPORT_ORDER, *estimate)
+    hot_calls = HotKeys(wanted, CALL_KEY)
     versions = collapse_runs(
-        latest_per_key(wanted, [*CALL_KEY, "ingest_time"], ["report_id"]),
+        latest_per_key(hot_calls.gather(wanted), [*CALL_KEY, "ingest_time"], ["report_id"]),
         keys=CALL_KEY,
         position=F.col("ingest_time"),
-        block=period_number("ingest_time", HOUR_S),
+        block=period_number("ingest_time", HOUR_S) if hot_calls.found else None,
         value=F.struct(*estimate),
     )
     return versions.select(
@@ -87,6 +89,8 @@ def estimate_history(reports: DataFrame) -> DataFrame:
 def estimate_errors(reports: DataFrame) -> DataFrame:
     """How far each source's estimates lay from the final one, by how many minutes ahead they were made."""
     estimated = reports.where(is_call() & F.col("expected_departure").isNotNull())
+    hot_calls = HotKeys(estimated, CALL_KEY)
+    estimates = hot_calls.gather(estimated.select(*CALL_KEY, *REPORT_ORDER, "source", "expected_departure")).distinct()
     finals = final_reports(estimated, "expected_departure", "departure_status").where(~is_cancelled())
     outcomes = finals.select(
         *CALL_KEY, F.col("ingest_time").alias("final_time"), F.col("expected_departure").alias("final_departure")
@@ -94,9 +98,7 @@ def estimate_errors(reports: DataFrame) -> DataFrame:
     minutes_ahead = seconds_between("ingest_time", "expected_departure") / MINUTE_S
     step = F.floor(minutes_ahead / HORIZON_STEP_MIN) * HORIZON_STEP_MIN
     errors = (
-        estimated.select(*CALL_KEY, *REPORT_ORDER, "source", "expected_departure")
-        .distinct()
-        .join(outcomes, CALL_KEY)
+        hot_calls.join(estimates, outcomes)
         .where(F.col("ingest_time") < F.col("final_time"))
         .select(
             "source",

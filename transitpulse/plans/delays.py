@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import HOUR_S, period_number, seconds_between, start_of_hour, utc_date
 from transitpulse.functions.text import non_empty
+from transitpulse.operators.hot_keys import HotKeys
 from transitpulse.operators.percentiles import summarize
 from transitpulse.operators.ranking import latest_per_key, top_per_group
-from transitpulse.plans.calls import DEPARTURE_TIMES, delay_s, final_reports, has_delay, is_cancelled, with_next_call
+from transitpulse.plans.calls import (
+    CALL_KEY,
+    DEPARTURE_TIMES,
+    delay_s,
+    final_reports,
+    has_delay,
+    is_call,
+    is_cancelled,
+    with_next_call,
+)
 from transitpulse.settings import TOP_N, UNKNOWN_MODE
+from transitpulse.workspace import materialize
 
 EARLY_BELOW_S = -60
 LATE_ABOVE_S = 300
@@ -43,12 +54,9 @@ def daily_delay_by_mode(reports: DataFrame, journeys: DataFrame) -> DataFrame:
         F.get(F.filter("modes", lambda mode: non_empty(mode)), 0).alias("mode"),
     ).where(non_empty("journey_ref", "mode"))
     modes = latest_per_key(stated, ["journey_ref"], ["ingest_time", "record_id"]).select("journey_ref", "mode")
-    calls = (
-        departed_calls(reports)
-        .select("journey_ref", utc_date("aimed_departure").alias("day"), "delay")
-        .join(modes, "journey_ref", "left")
-        .fillna(UNKNOWN_MODE, ["mode"])
-    )
+    departed = departed_calls(reports).select(*CALL_KEY, utc_date("aimed_departure").alias("day"), "delay")
+    hot_journeys = HotKeys(reports.where(is_call()), ["journey_ref"])
+    calls = materialize(hot_journeys.join(departed, modes, "left").fillna(UNKNOWN_MODE, ["mode"]))
     keys = ["day", "mode"]
     journey_counts = calls.groupBy(*keys).agg(F.count_distinct("journey_ref").alias("journeys"))
     return (
@@ -98,7 +106,7 @@ def segment_gains(reports: DataFrame) -> DataFrame:
     """The delay that each line gains between one stop and the next."""
     calls = departed_calls(reports, "line_ref", "stop_ref").where(non_empty("line_ref", "stop_ref"))
     passages = (
-        with_next_call(calls)
+        with_next_call(calls.select(*CALL_KEY, "line_ref", "stop_ref", "aimed_departure", "delay"))
         .where(F.col("next.line_ref") == F.col("line_ref"))
         .select(
             "line_ref",

@@ -9,8 +9,8 @@ rows, and wrongly typed members count as missing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import seconds_between
-from transitpulse.functions.json_values import decode_json, json_instant, json_integer, json_number, json_string
+from transitpulse.functions.clock import parse_instant, seconds_between
+from transitpulse.functions.json_values import decode_json, json_integer, json_number, json_string
 from transitpulse.sources.json_schemas import BRANCH_MEMBERS, document_schema
 
 _LISTS_TO_ENTRIES = {
@@ -85,8 +85,8 @@ def monitored_journey_columns(journey: Column) -> list[Column]:
 
 def departure_times(call: Column) -> list[Column]:
     return [
-        json_instant(call["AimedDepartureTime"]).alias("aimed_departure"),
-        json_instant(call["ExpectedDepartureTime"]).alias("expected_departure"),
+        parse_instant(call["AimedDepartureTime"]).alias("aimed_departure"),
+        parse_instant(call["ExpectedDepartureTime"]).alias("expected_departure"),
     ]
 
 
@@ -104,7 +104,7 @@ def vehicle_activities(documents: DataFrame) -> DataFrame:
     return _entry_rows(documents, "VMD").select(
         "path",
         "entry_no",
-        json_instant(F.col("entry.RecordedAtTime")).alias("recorded_at"),
+        parse_instant(F.col("entry.RecordedAtTime")).alias("recorded_at"),
         *monitored_journey_columns(journey),
         json_number(journey["VehicleLocation"]["Longitude"]).alias("longitude"),
         json_number(journey["VehicleLocation"]["Latitude"]).alias("latitude"),

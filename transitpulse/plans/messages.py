@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.functions.json_values import decode_json, json_instant, json_integer, json_string
+from transitpulse.functions.clock import parse_instant
+from transitpulse.functions.json_values import decode_json, json_integer, json_string
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.ranking import latest_with_totals
 from transitpulse.operators.sequences import with_previous
@@ -29,7 +30,7 @@ def decode_summaries(messages: DataFrame) -> DataFrame:
     summary = F.col("summary")
     typed = F.struct(
         *[json_string(summary[name]).alias(name) for name in ("source", "feed", "hdfs_path", "url")],
-        json_instant(summary["ingest_time_utc"]).alias("ingest_time"),
+        parse_instant(summary["ingest_time_utc"]).alias("ingest_time"),
         json_integer(summary["payload_bytes"]).alias("payload_bytes"),
     )
     parsed = evaluate_once(messages, "summary", decode_json("message", SUMMARY_SCHEMA))

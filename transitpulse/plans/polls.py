@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import HOUR_S, period_number, seconds_between, start_of_hour
-from transitpulse.operators.percentiles import summarize
+from transitpulse.operators.percentiles import summarize_columns
 from transitpulse.operators.ranking import top_per_group
 from transitpulse.operators.sequences import with_previous
 from transitpulse.settings import POLL_INTERVAL_S
@@ -36,16 +36,14 @@ def hourly_health(polls: DataFrame) -> DataFrame:
     }
     keys = ["source", "hour_start"]
     totals = {**outcomes, "total_bytes": F.col("payload_bytes")}
-    fetching = summarize(once, keys, "fetch_ms", {"p95_fetch_ms": 0.95}, totals)
-    landing = summarize(once, keys, "hdfs_ms", {"p95_hdfs_ms": 0.95}).select(*keys, "p95_hdfs_ms")
-    return fetching.join(landing, keys).select(
+    return summarize_columns(once, keys, {"fetch_ms": 0.95, "hdfs_ms": 0.95}, totals).select(
         *keys,
         *outcomes,
         (F.col("ok_polls") / F.col("polls")).alias("success_rate"),
         "total_bytes",
-        F.col("mean").alias("avg_fetch_ms"),
-        "p95_fetch_ms",
-        "p95_hdfs_ms",
+        F.col("fetch_ms.mean").alias("avg_fetch_ms"),
+        F.col("fetch_ms.percentile").alias("p95_fetch_ms"),
+        F.col("hdfs_ms.percentile").alias("p95_hdfs_ms"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.clock import HOUR_S, seconds_between, utc_date
 from transitpulse.functions.paths import file_name
 from transitpulse.functions.text import non_empty, utf8_size
-from transitpulse.operators.percentiles import summarize
+from transitpulse.operators.percentiles import summarize_columns
 from transitpulse.operators.sequences import collapse_runs
 from transitpulse.settings import FILE_PREFIX
 from transitpulse.sources.raw_zone import landed
@@ -46,18 +46,18 @@ def freshness(records: DataFrame) -> DataFrame:
         seconds_between("recorded_at", "ingest_time").alias("age"),
         seconds_between("ingest_time", "arrived_at").alias("lag"),
     ).distinct()
-    keys = ["source", "day"]
-    age_counts = {"stale_records": F.col("age") > STALE_AFTER_S, "future_records": F.col("age") < 0}
-    ages = summarize(timed, keys, "age", {"median_age_s": 0.5}, age_counts).drop("value_count", "mean")
-    lags = summarize(timed, keys, "lag", {"p99_lag_s": 0.99}, {"late_records": F.col("lag") > LATE_AFTER_S})
-    return ages.join(lags, keys).select(
+    counts = {
+        "record_count": F.lit(1),
+        "stale_records": F.col("age") > STALE_AFTER_S,
+        "future_records": F.col("age") < 0,
+        "late_records": F.col("lag") > LATE_AFTER_S,
+    }
+    return summarize_columns(timed, ["source", "day"], {"age": 0.5, "lag": 0.99}, counts).select(
         "source",
         F.col("day").cast("string").alias("dt"),
-        F.col("value_count").alias("record_count"),
-        *age_counts,
-        "late_records",
-        "median_age_s",
-        "p99_lag_s",
+        *counts,
+        F.col("age.percentile").alias("median_age_s"),
+        F.col("lag.percentile").alias("p99_lag_s"),
     )
 
 

@@ -22,8 +22,10 @@ def _objects(**members: str) -> str:
 
 
 _LEAF = "variant"
+# No other JSON type reads as an ISO instant, so a time needs no check of its type.
+_TIME = "string"
 _REF = _object(value=_LEAF)
-_CALL = {"StopPointRef": _REF, "Order": _LEAF, "AimedDepartureTime": _LEAF, "ExpectedDepartureTime": _LEAF}
+_CALL = {"StopPointRef": _REF, "Order": _LEAF, "AimedDepartureTime": _TIME, "ExpectedDepartureTime": _TIME}
 _JOURNEY = {"LineRef": _REF, "VehicleMode": f"array<{_LEAF}>", "DatedVehicleJourneyRef": _LEAF}
 _JOURNEY_DETAILS = {
     "VehicleLocation": _object(Longitude=_LEAF, Latitude=_LEAF),
@@ -33,7 +35,7 @@ _JOURNEY_DETAILS = {
 
 JOURNEY_SCHEMA = _object(**_JOURNEY)
 SUMMARY_SCHEMA = _object(
-    source=_LEAF, feed=_LEAF, ingest_time_utc=_LEAF, payload_bytes=_LEAF, hdfs_path=_LEAF, url=_LEAF
+    source=_LEAF, feed=_LEAF, ingest_time_utc=_TIME, payload_bytes=_LEAF, hdfs_path=_LEAF, url=_LEAF
 )
 
 
@@ -42,7 +44,7 @@ def document_schema(branches: Iterable[str] = tuple(BRANCH_MEMBERS), details: bo
     journey = _JOURNEY | _JOURNEY_DETAILS if details else _JOURNEY
     monitored = {"MonitoredVehicleJourney": _object(**journey)}
     if details:
-        monitored |= {"RecordedAtTime": _LEAF, "MonitoringRef": _REF}
+        monitored |= {"RecordedAtTime": _TIME, "MonitoringRef": _REF}
     deliveries = {
         "VMD": _objects(VehicleActivity=_objects(**monitored)),
         "SMD": _objects(MonitoredStopVisit=_objects(**monitored)),

@@ -13,7 +13,7 @@ from transitpulse.sinks.tables import VersionedTable, dates_in
 from transitpulse.sinks.upserts import KeyedTable, MergingTable, add_up
 from transitpulse.streaming.first_sightings import first_sightings
 from transitpulse.streaming.job import StreamJob
-from transitpulse.workspace import cached
+from transitpulse.workspace import materialize
 
 GRACE_S = 2 * HOUR_S
 _HOUR = ["dt", "hr"]
@@ -42,12 +42,12 @@ class ModeActivity(StreamJob):
 
     def apply(self, records: DataFrame, batch: int) -> None:
         is_late = F.col("late_record").isNotNull()
-        with cached(records):
-            late = records.where(is_late).select("late_record.*", utc_dt("ingest_time").alias("dt"))
-            self.late_records.append(late, batch)
-            events = mode_events(records).groupBy(start_of_hour("ingest_time").alias("hour_start"), "mode")
-            counts = events.agg(F.count_if(~is_late).alias("events_count"), F.count_if(is_late).alias("late_count"))
-            self.table.upsert(by_dt_and_hr(counts), batch)
+        records = materialize(records)
+        late = records.where(is_late).select("late_record.*", utc_dt("ingest_time").alias("dt"))
+        self.late_records.append(late, batch)
+        events = mode_events(records).groupBy(start_of_hour("ingest_time").alias("hour_start"), "mode")
+        counts = events.agg(F.count_if(~is_late).alias("events_count"), F.count_if(is_late).alias("late_count"))
+        self.table.upsert(by_dt_and_hr(counts), batch)
 
 
 class TopLines(StreamJob):
@@ -69,12 +69,13 @@ class TopLines(StreamJob):
 
         Rows are keyed by their place, so a line that falls out is overwritten by the one that takes it.
         """
-        with cached(busiest_lines(changed_counts, _HOUR, self._top_n)) as risers:
-            contenders = risers
-            if self.table.exists:
-                contenders = risers.unionByName(self.table.read(dates_in(risers)).join(risers, _HOUR, "left_semi"))
+        ranking = busiest_lines(changed_counts, _HOUR, self._top_n)
+        if self.table.exists:
+            risers = materialize(ranking)
+            contenders = risers.unionByName(self.table.read(dates_in(risers)).join(risers, _HOUR, "left_semi"))
             counts = contenders.groupBy(*_HOUR, "line").agg(F.max("events_count").alias("events_count"))
-            self.table.upsert(busiest_lines(counts, _HOUR, self._top_n), batch)
+            ranking = busiest_lines(counts, _HOUR, self._top_n)
+        self.table.upsert(ranking, batch)
 
 
 class DistinctJourneys(StreamJob):

@@ -12,7 +12,7 @@ from transitpulse.plans.journeys import SESSION_GAP_S, merge_spans, merge_status
 from transitpulse.sinks.upserts import KeyedTable, MergingTable
 from transitpulse.streaming.first_sightings import first_sightings
 from transitpulse.streaming.job import StreamJob
-from transitpulse.workspace import cached
+from transitpulse.workspace import materialize
 
 
 class SlidingDelays(StreamJob):
@@ -65,11 +65,13 @@ class JourneySessions(StreamJob):
         return first_sightings(journeys.select("record_id", "ingest_time", "journey"))
 
     def apply(self, journeys: DataFrame, batch: int) -> None:
-        with cached(sighting_spans(journeys, self._gap_s)) as spans:
-            reached = self._sessions_near(spans) if self.table.exists else None
-            pieces = spans if reached is None else spans.unionByName(reached.drop("end_dt"))
-            sessions = merge_spans(pieces, self._gap_s).withColumn("end_dt", utc_dt("last_seen"))
-            self.table.upsert(sessions, batch, removing=reached)
+        spans, reached = sighting_spans(journeys, self._gap_s), None
+        if self.table.exists:
+            spans = materialize(spans)
+            reached = materialize(self._sessions_near(spans))
+            spans = spans.unionByName(reached.drop("end_dt"))
+        sessions = merge_spans(spans, self._gap_s).withColumn("end_dt", utc_dt("last_seen"))
+        self.table.upsert(sessions, batch, removing=reached)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("end_dt")
