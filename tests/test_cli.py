@@ -11,8 +11,12 @@ from transitpulse.cli import batch, main, streams
 from transitpulse.sinks.points import FolderSink
 from transitpulse.sources.tables import TABLE_SCHEMAS, table_path
 
+# These two write to the folder that the others read, and are run together in test_intake.
+FILL_THE_FEED_TABLES = ("stream-fetch", "stream-table")
 WRITING_COMMANDS = [
-    command for command in (*batch.COMMANDS, *streams.COMMANDS) if {"--tables", "--output"} <= set(command.options)
+    command
+    for command in (*batch.COMMANDS, *streams.COMMANDS)
+    if {"--tables", "--output"} <= set(command.options) and command.name not in FILL_THE_FEED_TABLES
 ]
 
 
@@ -90,6 +94,7 @@ def test_queries_can_be_listed_and_run(spark, table_folders, root, capsys):
         (["volume", "--raw-zone", "nowhere"], "no points sink"),
         (["activity", "--store-url", "https://store.example", "--store-org", "o", "--store-bucket", "b"], "token"),
         (["ingest", "--tables", "nowhere"], "--output"),
+        (["stream-fetch", "--output", "nowhere", "--poll", "https://feed.example?line=all"], "expected SOURCE=URL"),
         (["query", "no_such_query", "--tables", "nowhere"], "no query called"),
     ],
 )

@@ -2,6 +2,7 @@
 
 import argparse
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.plans.activity import from_documents, from_raw_lines
+from transitpulse.plans.flat_tables import FLAT_TABLES
 from transitpulse.session import build_session
 from transitpulse.settings import FEED, FILE_PREFIX, POLL_INTERVAL_S, SUMMARY_TOPIC, TOP_N, MissingSetting, require
 from transitpulse.sinks.points import FolderSink, PointSink, StoreSink
@@ -19,9 +21,11 @@ from transitpulse.sources import raw_zone
 from transitpulse.sources.tables import read_table
 from transitpulse.sources.topic import read_topic
 from transitpulse.streaming.sources import follow_table
+from transitpulse.tasks.feed import Feed
 from transitpulse.tasks.store import Store
 
 TOKEN_VARIABLE = "TRANSITPULSE_STORE_TOKEN"
+FEED_KEY_VARIABLE = "TRANSITPULSE_FEED_KEY_{source}"
 SHOWN_ROWS = 50
 
 
@@ -30,9 +34,26 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def _feed(text: str) -> Feed:
+    source, _, url = text.partition("=")
+    if not source or "/" in source or "://" not in url:
+        raise argparse.ArgumentTypeError("expected SOURCE=URL")
+    variable = FEED_KEY_VARIABLE.format(source=re.sub(r"\W", "_", source).upper())
+    return Feed(source, url, os.environ.get(variable, ""))
+
+
 _OPTIONS = {
     "name": {"help": "a name from the list-queries command"},
     "--tables": {"help": "folder that holds the feed tables"},
+    "--table": {"required": True, "choices": list(FLAT_TABLES), "help": "the flat table to fill"},
+    "--poll": {
+        "type": _feed,
+        "action": "append",
+        "required": True,
+        "dest": "feeds",
+        "metavar": "SOURCE=URL",
+        "help": f"a feed to poll, with its key in {FEED_KEY_VARIABLE.format(source='<SOURCE>')}; may be repeated",
+    },
     "--raw-zone": {"help": "raw-zone folder, or one file, to read in place of the tables"},
     "--file-prefix": {"default": FILE_PREFIX, "help": "how the names of landed files begin"},
     "--hours": {"type": int, "help": f"read only this many of the newest hours, such as {raw_zone.RECENT_HOURS}"},
@@ -78,6 +99,10 @@ class Invocation:
     def spark(self) -> SparkSession:
         return SparkSession.getActiveSession() or build_session()
 
+    @property
+    def interval_s(self) -> int | None:
+        return None if self.arguments.once else self.arguments.interval
+
     def table(self, name: str, streaming: bool = False) -> DataFrame:
         require(tables=self.arguments.tables)
         return (follow_table if streaming else read_table)(self.spark, self.arguments.tables, name)

@@ -3,16 +3,29 @@
 from pyspark.sql import DataFrame
 
 from transitpulse.cli.options import SINK, STORE, TOPIC, Command, Invocation
+from transitpulse.plans.flat_tables import FLAT_TABLES
 from transitpulse.sinks.points import FolderSink
 from transitpulse.sources.raw_zone import follow_documents
 from transitpulse.streaming.activity import DistinctJourneys, ModeActivity, TopLines
 from transitpulse.streaming.health import RunHealth
+from transitpulse.streaming.intake import poll_stream, start_appending
 from transitpulse.streaming.job import StreamJob
 from transitpulse.streaming.journeys import JourneySessions, JourneyStatus, SlidingDelays
 from transitpulse.streaming.landing import RawLanding, SilverStream
 from transitpulse.streaming.monitoring import FailureAlerts, HourlyVolume, UnannouncedFiles
 
 
+def stream_fetch(call: Invocation) -> None:
+    """Poll the feeds and append their responses to the feed_responses table."""
+    _fill(call, "feed_responses", poll_stream(call.spark, call.arguments.feeds))
+
+
+def stream_table(call: Invocation) -> None:
+    """Flatten responses, as they come, into the journey_records or the stop_calls table."""
+    name = call.arguments.table
+    _fill(call, name, FLAT_TABLES[name](call.table("feed_responses", streaming=True)))
+
+
 def stream_landing(call: Invocation) -> None:
     """Land responses as they come."""
     job = RawLanding(call.spark, call.arguments.output, call.topic(), call.arguments.feed, call.sink(required=False))
@@ -80,16 +93,29 @@ def stream_alerts(call: Invocation) -> None:
 
 
 def _run(call: Invocation, job: StreamJob, *sources: DataFrame) -> None:
-    """Run until stopped. The job's own health goes to the store if there is one, else to a folder of its own."""
+    """Run until stopped or, with `--once`, until done; then show what the job has published."""
+    _health(call, job.name).watch(job.start(*sources, interval_s=call.interval_s))
+    if job.table.exists:
+        call.present(job.result())
+
+
+def _fill(call: Invocation, name: str, rows: DataFrame) -> None:
+    given = call.arguments
+    _health(call, name).watch(start_appending(rows, given.tables, name, given.output, call.interval_s))
+
+
+def _health(call: Invocation, name: str) -> RunHealth:
+    """A stream's own health goes to the store if there is one, else to a folder of its own."""
     given = call.arguments
-    sink = call.store() if given.store_url else FolderSink(call.spark, f"{given.output}/run_health_points/{job.name}")
-    health = RunHealth(call.spark, given.output, job.name, sink)
-    health.watch(job.start(*sources, interval_s=None if given.once else given.interval))
+    sink = call.store() if given.store_url else FolderSink(call.spark, f"{given.output}/run_health_points/{name}")
+    return RunHealth(call.spark, given.output, name, sink)
 
 
 _STREAM = ("--tables", "--output", "--interval", "--once")
 
 COMMANDS = [
+    Command(stream_fetch, [*_STREAM, "--poll", *STORE]),
+    Command(stream_table, [*_STREAM, "--table", *STORE]),
     Command(stream_landing, [*_STREAM, "--feed", *TOPIC, *SINK]),
     Command(stream_flatten, [*_STREAM, "--raw-zone", "--file-prefix", *STORE]),
     Command(stream_volume, [*_STREAM, "--feed", *TOPIC, *SINK]),

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.functions.text import non_empty, null_if_empty
-from transitpulse.operators.hot_keys import HotKeys
-from transitpulse.operators.ranking import latest_with_totals
+from transitpulse.operators.ranking import latest_with_count, latest_with_totals
 from transitpulse.plans.activity import by_dt_and_hr, from_records
 from transitpulse.plans.calls import CALL_KEY, DEPARTURE_TIMES, REPORT_ORDER, is_call
 from transitpulse.settings import require
@@ -82,8 +81,7 @@ class CurrentCalls:
     def load(self, run_no: int, reports: DataFrame) -> int:
         """Upsert a run's reports, and return how many rows were left out because they belong to no call."""
         calls = reports.where(is_call()).select(*self._COLUMNS)
-        once = HotKeys(calls, CALL_KEY).gather(calls).distinct().withColumn("reports", F.lit(1))
-        self.table.upsert(_newest_reports(once), f"run {run_no}")
+        self.table.upsert(latest_with_count(calls, CALL_KEY, REPORT_ORDER, "reports"), f"run {run_no}")
         left_out = reports.where(~is_call()).count()
         log.info("run %d left out %d rows that belong to no call", run_no, left_out)
         return left_out

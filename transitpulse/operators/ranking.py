@@ -1,4 +1,4 @@
-"""The first few, the latest and the commonest of each group, reduced in every task before the shuffle."""
+"""The first few, the latest and the commonest of each group, however large the group is."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.text import ColumnOrName
+from transitpulse.operators.hot_keys import HotKeys
 
 
 def top_per_group(
@@ -33,6 +34,18 @@ def latest_with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return merged.select(*keys, "_latest.*", *totals)
 
 
+def latest_with_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str) -> DataFrame:
+    """The row with the greatest `order` for each key, and in `count` the number of its rows without their copies.
+
+    One sort finds both, unless a key is hot. Rows that tie must be copies, and `order` must not be null.
+    """
+    if HotKeys(rows, keys).found:
+        return latest_with_totals(rows.distinct(), keys, order, **{count: F.count("*")}).select(*rows.columns, count)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    ranks = {count: F.dense_rank().over(in_order).cast("long"), "_is_last": F.lead(order[0]).over(in_order).isNull()}
+    return rows.withColumns(ranks).where("_is_last").drop("_is_last")
+
+
 def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The commonest non-null `value` of each key; the smaller wins a tie."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()

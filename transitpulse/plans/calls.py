@@ -47,6 +47,22 @@ def final_reports(reports: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(wanted, CALL_KEY, REPORT_ORDER)
 
 
+def with_final_report(reports: DataFrame, *columns: str) -> DataFrame:
+    """Each report of a call once, with the named columns of the call's final report as `final_NAME`.
+
+    One sort per call does it all. If some call is hot, the final reports are found apart and joined with a salt.
+    """
+    hot_calls = HotKeys(reports, CALL_KEY)
+    if hot_calls.found:
+        renamed = [F.col(name).alias(f"final_{name}") for name in columns]
+        finals = latest_per_key(reports, CALL_KEY, REPORT_ORDER).select(*CALL_KEY, *renamed)
+        return hot_calls.join(reports.distinct(), finals)
+    newest_first = Window.partitionBy(*CALL_KEY).orderBy(*map(F.desc, REPORT_ORDER))
+    is_copy = F.lag("report_id").over(newest_first).eqNullSafe(F.col("report_id"))
+    from_newest = {f"final_{name}": F.first(name).over(newest_first) for name in columns}
+    return reports.withColumns({**from_newest, "_is_copy": is_copy}).where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def with_next_call(calls: DataFrame) -> DataFrame:
     """The calls that are directly followed in their journey, with the follower's columns in the struct `next`.
 
@@ -89,21 +105,17 @@ def estimate_history(reports: DataFrame) -> DataFrame:
 def estimate_errors(reports: DataFrame) -> DataFrame:
     """How far each source's estimates lay from the final one, by how many minutes ahead they were made."""
     estimated = reports.where(is_call() & F.col("expected_departure").isNotNull())
-    hot_calls = HotKeys(estimated, CALL_KEY)
-    estimates = hot_calls.gather(estimated.select(*CALL_KEY, *REPORT_ORDER, "source", "expected_departure")).distinct()
-    finals = final_reports(estimated, "expected_departure", "departure_status").where(~is_cancelled())
-    outcomes = finals.select(
-        *CALL_KEY, F.col("ingest_time").alias("final_time"), F.col("expected_departure").alias("final_departure")
-    )
+    cancelled = is_cancelled().alias("cancelled")
+    estimates = estimated.select(*CALL_KEY, *REPORT_ORDER, "source", "expected_departure", cancelled)
     minutes_ahead = seconds_between("ingest_time", "expected_departure") / MINUTE_S
     step = F.floor(minutes_ahead / HORIZON_STEP_MIN) * HORIZON_STEP_MIN
     errors = (
-        hot_calls.join(estimates, outcomes)
-        .where(F.col("ingest_time") < F.col("final_time"))
+        with_final_report(estimates, "ingest_time", "expected_departure", "cancelled")
+        .where(~F.col("final_cancelled") & (F.col("ingest_time") < F.col("final_ingest_time")))
         .select(
             "source",
             F.least(F.greatest(step, F.lit(0)), F.lit(MAX_HORIZON_MIN)).cast("int").alias("horizon_min"),
-            seconds_between("final_departure", "expected_departure").alias("error"),
+            seconds_between("final_expected_departure", "expected_departure").alias("error"),
         )
     )
     totals = {"error_sum": F.col("error"), "close": F.abs("error") <= MINUTE_S}

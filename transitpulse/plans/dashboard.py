@@ -12,9 +12,9 @@ from transitpulse.operators.percentiles import summarize
 from transitpulse.operators.ranking import most_frequent
 from transitpulse.plans import activity
 from transitpulse.plans.delays import hourly_delays
-from transitpulse.plans.documents import all_numbered_journeys, call_delays, line_of, modes_of
+from transitpulse.plans.documents import all_numbered_journeys, call_delays, calls_of, line_of, modes_of
 from transitpulse.plans.volume import hourly_volume
-from transitpulse.sources.json_schemas import document_schema
+from transitpulse.sources.json_schemas import CALL_LISTS, document_schema
 
 _KEYS = ["source", "hour_start"]
 
@@ -40,7 +40,7 @@ def panel_entries(landed_documents: DataFrame) -> DataFrame:
     Each document has exactly one row with its size in `file_bytes`, even if it has no entries.
     """
     sized = landed_documents.withColumn("file_bytes", utf8_size("content"))
-    decoded = evaluate_once(sized, "document", decode_json("content", document_schema(details=True)))
+    decoded = evaluate_once(sized, "document", decode_json("content", document_schema(*CALL_LISTS)))
     entries = decoded.select(
         *_KEYS, "dt", "file_bytes", F.posexplode_outer(all_numbered_journeys(F.col("document"))).alias("place", "item")
     )
@@ -51,7 +51,7 @@ def panel_entries(landed_documents: DataFrame) -> DataFrame:
         F.when(F.coalesce("place", F.lit(0)) == 0, F.col("file_bytes")).alias("file_bytes"),
         line_of(entry).alias("line"),
         modes_of(entry).alias("modes"),
-        call_delays(F.col("item.branch"), entry).alias("delays"),
+        call_delays(calls_of(F.col("item.branch"), entry)).alias("delays"),
     )
 
 

@@ -55,8 +55,12 @@ def all_numbered_journeys(document: Column) -> Column:
     return F.concat(*[numbered_journeys(document, branch) for branch in BRANCH_MEMBERS])
 
 
+def value_of(reference: Column) -> Column:
+    return json_string(reference["value"])
+
+
 def line_of(journey: Column) -> Column:
-    return json_string(journey["LineRef"]["value"])
+    return value_of(journey["LineRef"])
 
 
 def modes_of(journey: Column) -> Column:
@@ -90,18 +94,22 @@ def departure_times(call: Column) -> list[Column]:
     ]
 
 
-def call_delays(branch: Column, journey: Column) -> Column:
-    """The delays in seconds of an entry's calls that have both times; null in a branch without calls."""
-    calls = F.when(branch == "SMD", F.array(journey["MonitoredCall"])).when(
-        branch == "ETD", journey["EstimatedCalls"]["EstimatedCall"]
-    )
+def calls_of(branch: Column, journey: Column) -> Column:
+    """A stop visit's one call, or an estimated journey's calls in text order. Never null."""
+    monitored = F.when(branch == "SMD", F.array(journey["MonitoredCall"]))
+    estimated = F.when(branch == "ETD", journey["EstimatedCalls"]["EstimatedCall"])
+    return F.array_compact(F.coalesce(monitored, estimated, F.array()))
+
+
+def call_delays(calls: Column) -> Column:
+    """The delays in seconds of the calls that have both times."""
     return F.array_compact(F.transform(calls, lambda call: seconds_between(*departure_times(call))))
 
 
 def vehicle_activities(documents: DataFrame) -> DataFrame:
     """One row per vehicle activity, with its journey and position."""
     journey = F.col("entry.MonitoredVehicleJourney")
-    return _entry_rows(documents, "VMD").select(
+    return _entry_rows(documents, "VMD", "RecordedAtTime", "VehicleLocation").select(
         "path",
         "entry_no",
         parse_instant(F.col("entry.RecordedAtTime")).alias("recorded_at"),
@@ -114,10 +122,10 @@ def vehicle_activities(documents: DataFrame) -> DataFrame:
 def stop_visits(documents: DataFrame) -> DataFrame:
     """One row per monitored stop visit, with its journey and departure times."""
     journey = F.col("entry.MonitoredVehicleJourney")
-    return _entry_rows(documents, "SMD").select(
+    return _entry_rows(documents, "SMD", "MonitoringRef", "MonitoredCall").select(
         "path",
         "entry_no",
-        json_string(F.col("entry.MonitoringRef.value")).alias("stop_ref"),
+        value_of(F.col("entry.MonitoringRef")).alias("stop_ref"),
         *monitored_journey_columns(journey),
         *departure_times(journey["MonitoredCall"]),
     )
@@ -126,7 +134,7 @@ def stop_visits(documents: DataFrame) -> DataFrame:
 def estimated_calls(documents: DataFrame) -> DataFrame:
     """One row per estimated call of the timetable branch, with its delay."""
     entry = F.col("entry")
-    journeys = _entry_rows(documents, "ETD").select(
+    journeys = _entry_rows(documents, "ETD", "EstimatedCalls", "StopPointRef", "Order").select(
         "path",
         "entry_no",
         line_of(entry).alias("line"),
@@ -141,13 +149,13 @@ def estimated_calls(documents: DataFrame) -> DataFrame:
         (F.col("place") + 1).alias("call_no"),
         "line",
         "journey",
-        json_string(F.col("call.StopPointRef.value")).alias("stop_ref"),
+        value_of(F.col("call.StopPointRef")).alias("stop_ref"),
         json_integer(F.col("call.Order"), "int").alias("stop_order"),
         *departure_times(F.col("call")),
     ).withColumn("delay_s", seconds_between("aimed_departure", "expected_departure"))
 
 
-def _entry_rows(documents: DataFrame, branch: str) -> DataFrame:
-    entries = entries_of(decode_json("content", document_schema([branch], details=True)), branch)
+def _entry_rows(documents: DataFrame, branch: str, *details: str) -> DataFrame:
+    entries = entries_of(decode_json("content", document_schema(*details, branches=[branch])), branch)
     placed = documents.select("path", F.posexplode(entries).alias("place", "entry"))
     return placed.select("path", (F.col("place") + 1).alias("entry_no"), "entry")

@@ -34,7 +34,7 @@ def branch_presence(documents: DataFrame) -> DataFrame:
 
 def first_journeys(documents: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """The first `size` journeys of the vehicle and stop branches, by path and then by place in the text."""
-    decoded = evaluate_once(documents, "document", decode_json("content", document_schema(_SAMPLED_BRANCHES)))
+    decoded = evaluate_once(documents, "document", decode_json("content", document_schema(branches=_SAMPLED_BRANCHES)))
     leading = F.concat(*[F.slice(numbered_journeys(F.col("document"), name), 1, size) for name in _SAMPLED_BRANCHES])
     entries = decoded.select("path", F.inline(leading))
     sample = top_per_group(entries, ["branch"], ["path", "entry_no"], size, "sample_no")

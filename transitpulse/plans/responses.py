@@ -14,6 +14,10 @@ FAILURE_EXCERPT_CHARS = 300
 _FIRST_ERROR_STATUS = 400
 
 
+def is_answered() -> Column:
+    return F.col("http_status") < _FIRST_ERROR_STATUS
+
+
 def document_text() -> Column:
     """A response's body on one line. In well-formed JSON, line breaks are only ever white space."""
     return F.replace(F.replace("body", F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
@@ -21,8 +25,7 @@ def document_text() -> Column:
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """One small row per response, without its body. `hdfs_path` and `payload_bytes` are null if it failed."""
-    answered = F.col("http_status") < _FIRST_ERROR_STATUS
-    judged = evaluate_once(responses, "ok", F.when(answered, parse_strictly("body").isNotNull()).otherwise(False))
+    judged = evaluate_once(responses, "ok", F.when(is_answered(), parse_strictly("body").isNotNull()).otherwise(False))
     ok = F.col("ok")
     return judged.select(
         "response_id",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitpulse.jobs.dashboard import FeedToDashboard
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.validation import validate_summaries
-from transitpulse.plans import messages, polls
+from transitpulse.plans import flat_tables, messages, polls
 from transitpulse.queries.inputs import scratch_sink
 from transitpulse.settings import SUMMARY_TOPIC
 from transitpulse.sinks.topic import FolderTopic
@@ -26,6 +26,16 @@ def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.run(read_for_parsing(spark, data_dir, "feed_responses"))
 
 
+def response_journey_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the fetched responses into journey records, the rows that the activity queries read."""
+    return flat_tables.journey_records(read_for_parsing(spark, data_dir, "feed_responses"))
+
+
+def response_stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the fetched responses into reports of calls, the rows that the delay queries read."""
+    return flat_tables.stop_calls(read_for_parsing(spark, data_dir, "feed_responses"))
+
+
 def ingest_summary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each summary message into typed columns, and quarantine the invalid ones."""
     validated = validate_summaries(read_table(spark, data_dir, "summary_messages"), scratch_folder(spark, "summaries"))

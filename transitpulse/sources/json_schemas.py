@@ -11,6 +11,7 @@ BRANCH_MEMBERS = {
     "SMD": "StopMonitoringDelivery",
     "ETD": "EstimatedTimetableDelivery",
 }
+CALL_LISTS = ("MonitoredCall", "EstimatedCalls")
 
 
 def _object(**members: str) -> str:
@@ -25,13 +26,8 @@ _LEAF = "variant"
 # No other JSON type reads as an ISO instant, so a time needs no check of its type.
 _TIME = "string"
 _REF = _object(value=_LEAF)
-_CALL = {"StopPointRef": _REF, "Order": _LEAF, "AimedDepartureTime": _TIME, "ExpectedDepartureTime": _TIME}
+_CALL = {"AimedDepartureTime": _TIME, "ExpectedDepartureTime": _TIME}
 _JOURNEY = {"LineRef": _REF, "VehicleMode": f"array<{_LEAF}>", "DatedVehicleJourneyRef": _LEAF}
-_JOURNEY_DETAILS = {
-    "VehicleLocation": _object(Longitude=_LEAF, Latitude=_LEAF),
-    "MonitoredCall": _object(**_CALL),
-    "EstimatedCalls": _object(EstimatedCall=_objects(**_CALL)),
-}
 
 JOURNEY_SCHEMA = _object(**_JOURNEY)
 SUMMARY_SCHEMA = _object(
@@ -39,16 +35,32 @@ SUMMARY_SCHEMA = _object(
 )
 
 
-def document_schema(branches: Iterable[str] = tuple(BRANCH_MEMBERS), details: bool = False) -> str:
-    """A nested document with the given branches; positions and calls, the bulk of it, only with `details`."""
-    journey = _JOURNEY | _JOURNEY_DETAILS if details else _JOURNEY
-    monitored = {"MonitoredVehicleJourney": _object(**journey)}
-    if details:
-        monitored |= {"RecordedAtTime": _TIME, "MonitoringRef": _REF}
+def document_schema(*details: str, branches: Iterable[str] = tuple(BRANCH_MEMBERS)) -> str:
+    """A nested document with the given branches.
+
+    Journeys always have their line, modes and id, and calls their times. Everything else, the bulk of a document,
+    is only there if `details` names it.
+    """
+
+    def if_wanted(**members: str) -> dict[str, str]:
+        return {name: schema for name, schema in members.items() if name in details}
+
+    call = _CALL | if_wanted(StopPointRef=_REF, Order=_LEAF, DepartureStatus=_LEAF)
+    journey = _JOURNEY | if_wanted(
+        RecordedAtTime=_TIME,
+        DirectionRef=_REF,
+        OperatorRef=_REF,
+        DestinationName=_objects(value=_LEAF),
+        JourneyNote=_objects(value=_LEAF),
+        VehicleLocation=_object(Longitude=_LEAF, Latitude=_LEAF),
+        MonitoredCall=_object(**call),
+        EstimatedCalls=_object(EstimatedCall=_objects(**call)),
+    )
+    monitored = {"MonitoredVehicleJourney": _object(**journey)} | if_wanted(RecordedAtTime=_TIME, MonitoringRef=_REF)
     deliveries = {
         "VMD": _objects(VehicleActivity=_objects(**monitored)),
         "SMD": _objects(MonitoredStopVisit=_objects(**monitored)),
         "ETD": _objects(EstimatedJourneyVersionFrame=_objects(EstimatedVehicleJourney=_objects(**journey))),
     }
-    wanted = {BRANCH_MEMBERS[branch]: deliveries[branch] for branch in branches}
-    return _object(Siri=_object(ServiceDelivery=_object(**wanted)))
+    chosen = {BRANCH_MEMBERS[branch]: deliveries[branch] for branch in branches}
+    return _object(Siri=_object(ServiceDelivery=_object(**chosen)))

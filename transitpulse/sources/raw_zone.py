@@ -67,7 +67,9 @@ def within_hours(located: DataFrame, hours: Sequence[datetime]) -> DataFrame:
     The condition is on the path itself, so it reaches the scan: other files are neither parsed nor, in a real
     folder, opened.
     """
-    return landed(located).where(folder_hour_start(landing_folders("path", file_prefix="")).isin(list(hours)))
+    wanted = {f"dt={hour.date()}/hr={spelling}" for hour in hours for spelling in (hour.hour, f"{hour:%H}")}
+    innermost_folders = F.substring_index(F.substring_index("path", "/", -3), "/", 2)
+    return landed(located).where(innermost_folders.isin(sorted(wanted)))
 
 
 def list_files(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from transitpulse.session import session_settings
 from transitpulse.settings import POLL_INTERVAL_S, require
@@ -21,6 +21,15 @@ _STATE_SETTINGS = {
 }
 
 
+def stream_writer(rows: DataFrame, root: str, name: str, interval_s: int | None) -> DataStreamWriter:
+    """A writer that resumes from the checkpoint `name` under `root`, with a batch every `interval_s` seconds.
+
+    With None, it works through what is there and stops.
+    """
+    trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
+    return rows.writeStream.option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(**trigger)
+
+
 class StreamJob(ABC):
     """A streaming `plan` whose batches `apply` stores in tables under `root`.
 
@@ -37,7 +46,7 @@ class StreamJob(ABC):
         require(output_root=root)
         self.table = table
         self.name = type(self).__name__
-        self._checkpoint = f"{root}/checkpoints/{self.name}"
+        self._root = root
         self._max_lateness = max_lateness
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -54,18 +63,11 @@ class StreamJob(ABC):
 
     def start(self, *sources: DataFrame, interval_s: int | None = POLL_INTERVAL_S) -> StreamingQuery:
         """Run a batch every `interval_s` seconds; with None, work through what is there and stop."""
-        trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-        writer = (
-            self.plan(*sources)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(self._take_batch)
-        )
+        writer = stream_writer(self.plan(*sources), self._root, self.name, interval_s)
         spark = sources[0].sparkSession
         unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
         with session_settings(spark, unset):
-            return writer.start()
+            return writer.outputMode(self.output_mode).foreachBatch(self._take_batch).start()
 
     def drain(self, *sources: DataFrame) -> DataFrame:
         """Process everything that the sources hold now and return the result."""

@@ -1,7 +1,7 @@
 """Walk JSON documents to any depth, which no built-in expression can do."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         occurrences, documents = Counter(), Counter()
         for content in batch["content"]:
-            found = Counter(_members(_parse_object(content.as_py())))
+            found = _count_in(_parse_object(content.as_py()))
             occurrences.update(found)
             documents.update(found.keys())
         if occurrences:
@@ -41,14 +41,26 @@ def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _members(document: dict) -> Iterator[tuple[str, type]]:
-    pending = list(document.items())
+def _count_in(document: dict) -> Counter[tuple[str, type]]:
+    """All values of a path are taken together, so a long document costs little more than parsing it."""
+    found = Counter()
+    pending = [(name, [value]) for name, value in document.items()]
     while pending:
-        path, value = pending.pop()
-        kind = type(value)
-        yield path, kind
-        if kind is dict:
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif kind is list:
-            element_path = f"{path}[]"
-            pending += [(element_path, element) for element in value]
+        path, values = pending.pop()
+        kinds = list(map(type, values))
+        for kind in set(kinds):
+            found[path, kind] += kinds.count(kind)
+        if dict in kinds:
+            pending += [(f"{path}.{name}", members) for name, members in _members_by_name(values).items()]
+        if list in kinds:
+            pending.append((f"{path}[]", [element for value in values if type(value) is list for element in value]))
+    return found
+
+
+def _members_by_name(values: list) -> dict[str, list]:
+    members = defaultdict(list)
+    for value in values:
+        if type(value) is dict:
+            for name, member in value.items():
+                members[name].append(member)
+    return members
