@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import parse_instant
-from transitpulse.functions.json_values import decode_json, json_integer, json_string
+from transitpulse.functions.json_values import decode_json, json_integer, json_string, parse_strictly, read_json
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.ranking import latest_with_totals
 from transitpulse.operators.sequences import with_previous
@@ -25,6 +25,12 @@ def summary_message() -> Column:
     return F.to_json(F.struct(*members))
 
 
+def announced_paths(messages: DataFrame) -> DataFrame:
+    """The `path` that each message names, whatever its other members hold, with its `sent_at`."""
+    parsed = evaluate_once(messages, "named", read_json(parse_strictly("message"), member="hdfs_path"))
+    return parsed.select(json_string(F.col("named")).alias("path"), "sent_at")
+
+
 def decode_summaries(messages: DataFrame) -> DataFrame:
     """Add each message's typed members and `is_valid`. A bad member is null and leaves the others intact."""
     summary = F.col("summary")

@@ -12,7 +12,7 @@ from transitpulse.functions.paths import folder_hour_start, landing_folders
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.operators.ranking import latest_per_key
 from transitpulse.plans.measurements import volume_points
-from transitpulse.plans.messages import SENDING_ORDER, decode_summaries
+from transitpulse.plans.messages import SENDING_ORDER, announced_paths, decode_summaries
 from transitpulse.plans.polls import ALERT_AFTER_FAILURES, failure_runs, poll_position
 from transitpulse.settings import FEED, require
 from transitpulse.sinks.points import PointSink
@@ -20,10 +20,12 @@ from transitpulse.sinks.tables import VersionedTable, dates_in
 from transitpulse.sinks.upserts import KeyedTable, MergingTable, add_up
 from transitpulse.sources.raw_zone import locate, strictly_landed
 from transitpulse.streaming.job import StreamJob
-from transitpulse.workspace import cached, materialize
+from transitpulse.workspace import materialize
 
 ANNOUNCE_WITHIN_S = 600
 
+_NOTICE_COLUMNS = ["path", "first_sent", "last_sent", "dt"]
+
 # The partition of failure runs that no success has ended yet. It sorts after every date.
 _STILL_OPEN = "open"
 
@@ -40,9 +42,10 @@ class HourlyVolume(StreamJob):
         self._feed = feed
 
     def apply(self, messages: DataFrame, batch: int) -> None:
-        with cached(decode_summaries(messages)) as decoded:
-            self.quarantine.upsert(decoded.where("NOT is_valid").select(*messages.columns), batch)
-            announced = materialize(_newest_per_file(_announced_files(decoded)))
+        invalid_text = F.when(~F.col("is_valid"), F.col("message"))
+        decoded = materialize(decode_summaries(messages).withColumn("message", invalid_text))
+        self.quarantine.upsert(decoded.where("NOT is_valid").select(*messages.columns), batch)
+        announced = _announced_files(decoded)
         changes = materialize(self._changes_to_hours(announced))
         self.hours.upsert(changes, batch)
         changed_hours = self.hours.read(dates_in(changes)).join(changes, ["source", "hour_start"], "left_semi")
@@ -56,7 +59,8 @@ class HourlyVolume(StreamJob):
         """Each announced file is added as it is now and taken away as it was known, perhaps in another hour."""
         known = announced.limit(0)
         if self.table.exists:
-            known = self.table.read(dates_in(announced, "path_dt")).join(announced, "hdfs_path", "left_semi")
+            paths = announced.select("hdfs_path").distinct()
+            known = materialize(self.table.read(dates_in(announced, "path_dt")).join(paths, "hdfs_path", "left_semi"))
         current = _newest_per_file(announced.unionByName(known))
         signed = current.withColumn("files_count", F.lit(1)).unionByName(known.withColumn("files_count", F.lit(-1)))
         amounts = {"total_bytes": F.col("files_count") * F.col("payload_bytes"), "dt": utc_dt("hour_start")}
@@ -71,27 +75,24 @@ class UnannouncedFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, within_s: int = ANNOUNCE_WITHIN_S):
         super().__init__(root, KeyedTable(spark, f"{root}/unannounced_files", ["path"], ["dt"]))
-        self.sightings = VersionedTable(spark, f"{root}/path_sightings", ["dt"])
+        self.notices = VersionedTable(spark, f"{root}/file_notices", ["dt"])
         self._within_s = within_s
 
     def plan(self, files: DataFrame, messages: DataFrame) -> DataFrame:
-        notices = decode_summaries(messages).select(F.col("hdfs_path").alias("path"), "sent_at")
-        return strictly_landed(locate(files.unionByName(notices, allowMissingColumns=True)))
+        return strictly_landed(locate(files.unionByName(announced_paths(messages), allowMissingColumns=True)))
 
     def apply(self, sightings: DataFrame, batch: int) -> None:
         file_columns = ["path", "source", "modification_time", "length", "dt"]
         # If any message of a period this short is in time, then so is its first or its last.
         periods = sightings.groupBy(*file_columns, period_number("sent_at", self._within_s).alias("period"))
-        with cached(periods.agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))) as seen:
-            self.sightings.append(seen, batch)
-            dates = dates_in(seen)
-            related = self.sightings.read(dates).join(seen, "path", "left_semi")
-            files = related.where(F.col("period").isNull()).select(*file_columns)
-            notices = related.select(F.col("path").alias("announced_path"), "first_sent", "last_sent")
-            in_time = self._near("first_sent") | self._near("last_sent")
-            announces = (F.col("path") == F.col("announced_path")) & in_time
-            judged_again = self.table.read(dates).join(seen, "path", "left_semi") if self.table.exists else None
-            self.table.upsert(files.join(notices, announces, "left_anti"), batch, removing=judged_again)
+        seen = materialize(periods.agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")))
+        files = seen.where(F.col("period").isNull()).select(*file_columns)
+        self.notices.append(seen.where(F.col("period").isNotNull()).select(*_NOTICE_COLUMNS), batch)
+        dates = dates_in(seen)
+        notices = self.notices.read(dates).drop("dt").withColumnRenamed("path", "announced_path")
+        announces = (F.col("path") == F.col("announced_path")) & (self._near("first_sent") | self._near("last_sent"))
+        withdrawn = self.table.read(dates).join(notices, announces, "left_semi") if self.table.exists else None
+        self.table.upsert(files.join(notices, announces, "left_anti"), batch, removing=withdrawn)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("dt")

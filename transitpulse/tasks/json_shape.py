@@ -1,22 +1,30 @@
 """Walk JSON documents to any depth, which no built-in expression can do."""
 
+import itertools
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_DOCUMENTS_PER_WALK = 32
+
+# A member path with a type, and the values found there, each with the number of its document.
+Member = tuple[str, type]
+Found = list[tuple[int, object]]
 
 
 def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch of `content`: how often, and in how many documents, a member path has a JSON type."""
     for batch in batches:
         occurrences, documents = Counter(), Counter()
-        for content in batch["content"]:
-            found = _count_in(_parse_object(content.as_py()))
-            occurrences.update(found)
-            documents.update(found.keys())
+        for contents in itertools.batched(batch["content"], _DOCUMENTS_PER_WALK):
+            holders = defaultdict(set)
+            for member, found in _walk(_parse_object(content.as_py()) for content in contents):
+                occurrences[member] += len(found)
+                holders[member].update([number for number, _ in found])
+            documents.update({member: len(numbers) for member, numbers in holders.items()})
         if occurrences:
             yield pa.record_batch(
                 {
@@ -41,26 +49,29 @@ def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _count_in(document: dict) -> Counter[tuple[str, type]]:
-    """All values of a path are taken together, so a long document costs little more than parsing it."""
-    found = Counter()
-    pending = [(name, [value]) for name, value in document.items()]
+def _walk(documents: Iterable[dict]) -> Iterator[tuple[Member, Found]]:
+    """Visit all values of a member together, so that its path is spelt once and not once for every value."""
+    pending = _members_of(list(enumerate(documents)), prefix="")
     while pending:
-        path, values = pending.pop()
-        kinds = list(map(type, values))
-        for kind in set(kinds):
-            found[path, kind] += kinds.count(kind)
-        if dict in kinds:
-            pending += [(f"{path}.{name}", members) for name, members in _members_by_name(values).items()]
-        if list in kinds:
-            pending.append((f"{path}[]", [element for value in values if type(value) is list for element in value]))
-    return found
-
-
-def _members_by_name(values: list) -> dict[str, list]:
-    members = defaultdict(list)
-    for value in values:
-        if type(value) is dict:
-            for name, member in value.items():
-                members[name].append(member)
-    return members
+        (path, kind), found = pending.pop()
+        yield (path, kind), found
+        if kind is dict:
+            pending += _members_of(found, f"{path}.")
+        elif kind is list:
+            pending += _elements_of(found, f"{path}[]")
+
+
+def _members_of(objects: Found, prefix: str) -> list[tuple[Member, Found]]:
+    grouped = defaultdict(list)
+    for number, members in objects:
+        for name, value in members.items():
+            grouped[name, type(value)].append((number, value))
+    return [((prefix + name, kind), found) for (name, kind), found in grouped.items()]
+
+
+def _elements_of(lists: Found, path: str) -> list[tuple[Member, Found]]:
+    grouped = defaultdict(list)
+    for number, elements in lists:
+        for value in elements:
+            grouped[path, type(value)].append((number, value))
+    return list(grouped.items())
