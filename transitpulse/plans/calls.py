@@ -7,7 +7,7 @@ the calls still ahead, so the `stop_calls` table holds several reports of each.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import HOUR_S, MINUTE_S, period_number, seconds_between
+from transitpulse.functions.clock import MINUTE_S, period_number, seconds_between
 from transitpulse.functions.text import non_empty
 from transitpulse.operators.hot_keys import HotKeys
 from transitpulse.operators.percentiles import summarize
@@ -89,7 +89,7 @@ def estimate_history(reports: DataFrame) -> DataFrame:
         latest_per_key(hot_calls.gather(wanted), [*CALL_KEY, "ingest_time"], ["report_id"]),
         keys=CALL_KEY,
         position=F.col("ingest_time"),
-        block=period_number("ingest_time", HOUR_S) if hot_calls.found else None,
+        block=period_number("ingest_time", MINUTE_S) if hot_calls.found else None,
         value=F.struct(*estimate),
     )
     return versions.select(

@@ -16,7 +16,7 @@ MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 SENDING_ORDER = ["sent_at", *MESSAGE_KEY]
 SUMMARY_COLUMNS = ["source", "feed", "ingest_time", "payload_bytes", "hdfs_path", "url"]
 
-_OFFSETS_PER_BLOCK = 100_000
+_OFFSETS_PER_BLOCK = 10_000
 
 
 def summary_message() -> Column:

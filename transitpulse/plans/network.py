@@ -91,7 +91,8 @@ def _stop_links(reports: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    rivals = visits.join(links.select(F.inline("disputed")), CALL_KEY).select("anchor", "stop_ref")
+    disputed = links.select(F.inline("disputed")).distinct()
+    rivals = join_lookup(visits, disputed, CALL_KEY, "inner").select("anchor", "stop_ref")
     return links.select("src", "dst").union(rivals)
 
 

@@ -50,7 +50,7 @@ class HourlyVolume(StreamJob):
         self.hours.upsert(changes, batch)
         changed_hours = self.hours.read(dates_in(changes)).join(changes, ["source", "hour_start"], "left_semi")
         self._sink.write(volume_points(changed_hours, self._feed))
-        self.table.upsert(announced, batch)
+        self.table.upsert(_newest_per_file(announced), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read().where("files_count > 0").drop("dt")
