@@ -21,6 +21,7 @@ MODES = ["bus", "bus", "tram", "BUS", "UNKNOWN", "night bus", "", None]
 STOPS = [f"S{n}" for n in range(24)] + ["Ｓ", "🚏", "", None]
 STATUSES = ["onTime", "onTime", "delayed", "delayed", "cancelled", "Cancelled", None]
 DELAYS_S = [0, 0, 30, 30.25, 30.5, -0.5, -60, -60.000001, 300, 300.000001, 420, 610.75, 900, 1_500, 86_400]
+FILE_SIZES = [0, 100, 100, 200, 5_000_000_000]
 WRONG_VALUES = [None, None, 7, 1.5, True, "text", "", [], [None], ["x"], {}, {"value": 3}, [{"value": "x"}]]
 BAD_TIMES = ["soon", "2026-02-30T10:00:00Z", "2026-03-30T21:00:00", "2026-03-30 21:00:00Z", "2026-03-30T24:00:00Z"]
 
@@ -126,7 +127,8 @@ class _Feed(random.Random):
 
     def activity(self) -> dict:
         place = {"Longitude": self.choice([2, 2.3522, "2.3", 1e-7]), "Latitude": 48.8566}
-        return {"RecordedAtTime": self.time_text(self.time()), "MonitoredVehicleJourney": self.journey(VehicleLocation=place)}
+        recorded_at = self.time_text(self.time())
+        return {"RecordedAtTime": recorded_at, "MonitoredVehicleJourney": self.journey(VehicleLocation=place)}
 
     def visit(self) -> dict:
         journey = self.journey(MonitoredCall=self.call())
@@ -136,11 +138,14 @@ class _Feed(random.Random):
         journeys = self.several(lambda: self.journey(EstimatedCalls={"EstimatedCall": self.several(self.call)}))
         return {"EstimatedVehicleJourney": journeys}
 
+    def timetable(self) -> dict:
+        return {"EstimatedJourneyVersionFrame": self.several(self.frame)}
+
     def document(self) -> dict:
         branches = {
             "VehicleMonitoringDelivery": self.several(lambda: {"VehicleActivity": self.several(self.activity)}),
             "StopMonitoringDelivery": self.several(lambda: {"MonitoredStopVisit": self.several(self.visit)}),
-            "EstimatedTimetableDelivery": self.several(lambda: {"EstimatedJourneyVersionFrame": self.several(self.frame)}),
+            "EstimatedTimetableDelivery": self.several(self.timetable),
             "odd.member": [[1, [None]], {"": "x"}],
         }
         return {"Siri": {"ServiceDelivery": dict(self.sample(list(branches.items()), self.randint(1, 4)))}}
@@ -156,7 +161,7 @@ class _Feed(random.Random):
         }
 
     def raw_file(self, path: str) -> dict:
-        return {"path": path, "modification_time": self.time(), "length": self.choice([0, 100, 100, 200, 5_000_000_000])}
+        return {"path": path, "modification_time": self.time(), "length": self.choice(FILE_SIZES)}
 
     def raw_documents(self, count: int) -> list[dict]:
         stale = [self.json_text(self.document())] * 3 + [""]

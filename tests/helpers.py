@@ -85,7 +85,7 @@ def dicts(frame: DataFrame) -> list[dict]:
 
 def values(frame: DataFrame, *columns: str) -> list:
     """The sorted tuples of the columns, or the sorted values of a single one."""
-    rows = sorted((tuple(row.values()) for row in dicts(frame.select(*columns or "*"))), key=_order)
+    rows = _sorted_tuples(dicts(frame.select(*columns or "*")))
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
@@ -100,7 +100,7 @@ def assert_matches_sql(result: DataFrame, query_name: str, data_dir: str) -> Non
     """The same columns, types and rows as the query's SQL gives, in any order."""
     actual, expected = _with_utc_times(result.toArrow()), run_sql(data_dir, equivalent_sql()[query_name])
     assert [(one.name, one.type.id) for one in actual.schema] == [(one.name, one.type.id) for one in expected.schema]
-    found, wanted = (sorted((tuple(row.values()) for row in rows.to_pylist()), key=_order) for rows in (actual, expected))
+    found, wanted = _sorted_tuples(actual.to_pylist()), _sorted_tuples(expected.to_pylist())
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_same, found_row, wanted_row)), f"{found_row} is not {wanted_row}"
     assert len(found) == len(wanted)
@@ -108,7 +108,12 @@ def assert_matches_sql(result: DataFrame, query_name: str, data_dir: str) -> Non
 
 def _with_utc_times(rows: pa.Table) -> pa.Table:
     instant = pa.timestamp("us", "UTC")
-    return rows.cast(pa.schema(one.with_type(instant) if pa.types.is_timestamp(one.type) else one for one in rows.schema))
+    fields = [one.with_type(instant) if pa.types.is_timestamp(one.type) else one for one in rows.schema]
+    return rows.cast(pa.schema(fields))
+
+
+def _sorted_tuples(rows: list[dict]) -> list[tuple]:
+    return sorted((tuple(row.values()) for row in rows), key=_order)
 
 
 def _order(row: tuple) -> list:

@@ -52,10 +52,12 @@ def test_volume_and_activity_of_a_real_raw_zone_with_its_own_file_names(spark, r
     text = json.dumps(journey_json("A", "bus"))
     names = {"city_1.json": text, "city_2.json": "", "feed_3.json": text}
     base = write_raw_zone(tmp_path, {raw_path(name=name): content for name, content in names.items()})
+    settings = ["--raw-zone", f"{base}/source=north", "--file-prefix", "city_", "--feed", "f", "--points-folder", root]
     for command in ("volume", "activity"):
-        main([command, "--raw-zone", f"{base}/source=north", "--file-prefix", "city_", "--feed", "f", "--points-folder", root])
+        main([command, *settings])
+    volume = f"files_count=2i,total_bytes={len(text)}i"
     assert values(FolderSink(spark, root).read(), "point") == [
-        f"pt_analytics_hourly,dt=2026-03-30,feed=f,hr=08,source=north files_count=2i,total_bytes={len(text)}i {START_S}",
+        f"pt_analytics_hourly,dt=2026-03-30,feed=f,hr=08,source=north {volume} {START_S}",
         f"pt_line_hourly,dt=2026-03-30,feed=f,hr=8,line=A,source=north journeys_count=1i {START_S}",
         f"pt_line_hourly,dt=2026-03-30,feed=f,hr=8,mode=bus,source=north journeys_count=1i {START_S}",
     ]

@@ -87,7 +87,8 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_heavy_hitters_among_far_more_names_than_counters(spark):
-    name = "CASE WHEN id % 200 = 0 THEN 'just heavy' WHEN id % 3 = 0 THEN 'hot' WHEN id % 199 = 0 THEN 'light' ELSE id || '' END"
+    name = """CASE WHEN id % 200 = 0 THEN 'just heavy' WHEN id % 3 = 0 THEN 'hot'
+                   WHEN id % 199 = 0 THEN 'light' ELSE id || '' END"""
     reports = spark.range(300_000).selectExpr(f"{name} AS line_ref", "string(NULL) AS stop_ref")
     exact = Counter(("line", line) for line in reports.toArrow()["line_ref"].to_pylist())
     assert_heavy_hitters(sketches.heavy_hitters(reports), exact)
@@ -120,6 +121,7 @@ def test_samples_depend_on_the_seed_and_not_on_row_order(spark, awkward_tables,
 
 
 def test_hourly_sample_favours_no_place_in_a_group(spark):
-    journeys = spark.range(20_000).selectExpr("id AS record_id", "id DIV 10 AS source", "0 hour_start", "0 line", "0 journey")
+    columns = ["id AS record_id", "id DIV 10 AS source", "0 hour_start", "0 line", "0 journey"]
+    journeys = spark.range(20_000).selectExpr(*columns)
     times_drawn = Counter(row["record_id"] % 10 for row in dicts(sampling.hourly_sample(journeys)))
     assert all(900 < times_drawn[place] < 1_100 for place in range(10))

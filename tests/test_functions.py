@@ -15,7 +15,8 @@ def evaluate(spark):
 
     def run(expression, inputs, data_type="string"):
         frame = spark.createDataFrame([(value,) for value in inputs], f"value {data_type}")
-        return dict(zip(inputs, (row["result"] for row in dicts(frame.select(expression(frame.value).alias("result"))))))
+        results = dicts(frame.select(expression(frame.value).alias("result")))
+        return {value: row["result"] for value, row in zip(inputs, results)}
 
     return run
 
@@ -73,7 +74,8 @@ def test_paths_give_their_hour_and_strays_give_none(evaluate):
     strays = [
         *[raw_path(hr=hr) for hr in ("24", "008", "", "٠٨")],
         *[raw_path(dt=dt) for dt in ("2026-02-30", "latest")],
-        *[raw_path(name=name) for name in ("feed_1.json._COPYING_", "old feed_1.json", "a/feed_1.json", "feed_.json\n")],
+        *[raw_path(name=name) for name in ("feed_1.json._COPYING_", "old feed_1.json")],
+        *[raw_path(name=name) for name in ("a/feed_1.json", "feed_.json\n")],
         raw_path(source=""),
         "",
     ]

@@ -118,7 +118,8 @@ def test_volume_job_reports_and_replaces_its_points(spark, root):
     def run(*paths):
         files = table(spark, "raw_files", [{"path": path, "length": 5} for path in paths])
         result = publish_hourly_volume(locate(files), sink, feed="f")
-        return result.files_read, result.files_skipped, result.points_written, [row.hr for row in result.points.collect()]
+        hours = [row.hr for row in result.points.collect()]
+        return result.files_read, result.files_skipped, result.points_written, hours
 
     sink = FolderSink(spark, root)
     assert run(raw_path(hr="8")) == (1, 1, 0, []) and not Path(root).exists()
@@ -131,7 +132,8 @@ def test_volume_job_reports_and_replaces_its_points(spark, root):
 
 
 def test_activity_job_reports_and_publishes_once(spark, root):
-    texts = [json.dumps(one) for one in (journey_json("B", "bus"), journey_json("A", None), journey_json("", "bus", ""))]
+    journeys = [journey_json("B", "bus"), journey_json("A", None), journey_json("", "bus", "")]
+    texts = [json.dumps(journey) for journey in journeys]
     lines, sink = text_lines(spark, {raw_path(): [*texts, "{"], raw_path(hr="24"): texts[:1]}), FolderSink(spark, root)
     for _ in range(2):
         run = publish_hourly_activity(from_raw_lines(lines), sink, top_n=1)
@@ -152,9 +154,11 @@ def test_dashboard_flow_can_be_restarted_at_any_stage(spark, root, monkeypatch,
         patch.setattr(FeedToDashboard, stopped_at, stop)
         FeedToDashboard(spark, root, sink, feed="f").run(later)
     FeedToDashboard(spark, root, sink, feed="f").run(later)
-    figures = {"name=A,panel=top_line": 2, "name=bus,panel=mode": 2, "panel=bytes": 2 * len(document_text("A")), "panel=files": 2}
+    size = len(document_text("A"))
+    figures = {"name=A,panel=top_line": 2, "name=bus,panel=mode": 2, "panel=bytes": 2 * size, "panel=files": 2}
     assert values(sink.read(), "point") == [
-        f"pt_dashboard_hourly,feed=f,{tags},source=north amount={amount}.0 {START_S}" for tags, amount in figures.items()
+        f"pt_dashboard_hourly,feed=f,{tags},source=north amount={amount}.0 {START_S}"
+        for tags, amount in figures.items()
     ]
 
 
@@ -168,15 +172,16 @@ def test_probe_reports_schema_and_samples_despite_missing_parts(spark, root):
 
 def test_silver_rerun_replaces_its_hours_and_updates_the_quarantine(spark, root):
     silver, other_hour = SilverJourneys(spark, root), raw_path(hr="09")
-    texts = {FIRST_FILE: document_text("A"), SECOND_FILE: "{", other_hour: document_text("Z"), "stray": document_text("S")}
-    run = silver.rebuild_hours(documents(spark, texts))
+    texts = {FIRST_FILE: document_text("A"), SECOND_FILE: "{", other_hour: document_text("Z")}
+    run = silver.rebuild_hours(documents(spark, {**texts, "stray": document_text("S")}))
     assert (values(run.journeys, "line"), run.files_skipped) == (["A", "Z"], 1)
     assert values(silver.quarantine.read(), "path") == [SECOND_FILE]
 
     run = silver.rebuild_hours(documents(spark, {FIRST_FILE: document_text("A"), SECOND_FILE: document_text("B")}))
     assert values(run.journeys, "line") == ["A", "B", "Z"]
     assert silver.quarantine.read().count() == 0
-    assert [folder.split("/")[-2:] for folder in silver.journeys.folders()] == [["dt=2026-03-30", f"hr={hr}"] for hr in ("08", "09")]
+    partitions = [folder.split("/")[-2:] for folder in silver.journeys.folders()]
+    assert partitions == [["dt=2026-03-30", f"hr={hr}"] for hr in ("08", "09")]
 
     assert values(silver.rebuild_hours(documents(spark, {other_hour: "{"})).journeys, "line") == ["A", "B"]
 
@@ -185,7 +190,10 @@ def test_validation_keeps_the_text_of_everything_it_rejects(spark, root):
     lines = text_lines(spark, {raw_path(): [json.dumps(journey_json("A", "bus")), '{"a": NaN}', '{"LineRef": "A"}']})
     journeys = validation.validate_journeys(lines, f"{root}/journeys")
     assert values(journeys.accepted(), "line_no", "line", "modes") == [(1, "A", ["bus"])]
-    assert values(journeys.quarantined(), "verdict", "content") == [("malformed", '{"a": NaN}'), ("wrong_type", '{"LineRef": "A"}')]
+    assert values(journeys.quarantined(), "verdict", "content") == [
+        ("malformed", '{"a": NaN}'),
+        ("wrong_type", '{"LineRef": "A"}'),
+    ]
 
     files = validation.validate_documents(documents(spark, {"a": document_text("A"), "b": "[]"}), f"{root}/documents")
     assert values(files.quarantined(), "path", "verdict", "content") == [("b", "no_root", "[]")]

@@ -16,7 +16,8 @@ from transitpulse.queries.inputs import TRAINING_ENDS, read_journeys
 from transitpulse.sources.tables import read_table
 
 FINAL_DELAYS = """
-    SELECT journey_ref, stop_order, aimed_departure, (epoch_us(expected_departure) - epoch_us(aimed_departure)) / 1e6 AS delay
+    SELECT journey_ref, stop_order, aimed_departure,
+           (epoch_us(expected_departure) - epoch_us(aimed_departure)) / 1e6 AS delay
     FROM stop_calls WHERE journey_ref <> '' AND stop_order IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY journey_ref, stop_order ORDER BY ingest_time DESC, report_id DESC) = 1
         AND delay IS NOT NULL"""
@@ -64,7 +65,8 @@ def test_delay_predictions_do_not_see_the_outcomes(spark, awkward_tables):
     shift = F.when(F.col("aimed_departure") >= F.lit(TRAINING_ENDS), 5_000).otherwise(0)
     worse = reports.withColumn("expected_departure", F.col("expected_departure") + F.make_dt_interval(secs=shift))
     columns = ["journey_ref", "stop_order", "predicted_delay_s"]
-    assert values(delay.backtest(reports, TRAINING_ENDS), *columns) == values(delay.backtest(worse, TRAINING_ENDS), *columns)
+    before, after = (values(delay.backtest(rows, TRAINING_ENDS), *columns) for rows in (reports, worse))
+    assert before == after
 
 
 def test_without_training_calls_the_prediction_is_zero(spark):
@@ -84,7 +86,8 @@ def test_a_line_does_not_vote_for_itself(spark, sample_tables):
     journeys, reports = read_journeys(spark, sample_tables), read_table(spark, sample_tables, "stop_calls")
     is_trunk = F.col("line") == "TRUNK:Line:A"
     relabelled = journeys.withColumn("modes", F.when(is_trunk, F.array(F.lit("airship"))).otherwise(F.col("modes")))
-    before, after = (line_modes.classify_lines(rows, reports).where(is_trunk).first() for rows in (journeys, relabelled))
+    before = line_modes.classify_lines(journeys, reports).where(is_trunk).first()
+    after = line_modes.classify_lines(relabelled, reports).where(is_trunk).first()
     assert (after["stated_mode"], after["predicted_mode"]) == ("airship", before["predicted_mode"])
 
 
@@ -94,7 +97,8 @@ def test_the_only_line_with_a_mode_has_nothing_to_learn_from(spark):
         record(2, line="B", vehicle_mode=["UNKNOWN"]),
         record(3, line="", vehicle_mode=["ferry"]),
     ]
-    classified = line_modes.classify_lines(from_records(table(spark, "journey_records", rows)), table(spark, "stop_calls", []))
+    journeys = from_records(table(spark, "journey_records", rows))
+    classified = line_modes.classify_lines(journeys, table(spark, "stop_calls", []))
     assert values(classified) == [("A", "bus", None), ("B", None, "bus")]
 
 
@@ -103,7 +107,8 @@ def test_line_clusters_are_tight_and_consistent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     hours_by_line = """
         SELECT line, list(hour) AS hours
-        FROM (SELECT DISTINCT record_id, line_ref.value AS line, hour(timezone('UTC', ingest_time)) AS hour FROM journey_records)
+        FROM (SELECT DISTINCT record_id, line_ref.value AS line, hour(timezone('UTC', ingest_time)) AS hour
+              FROM journey_records)
         WHERE line <> '' GROUP BY line HAVING count(*) >= 20 ORDER BY line"""
     lines = run_sql(data_dir, hours_by_line).to_pydict()
     counts = np.array([np.bincount(hours, minlength=24) for hours in lines["hours"]])
@@ -147,14 +152,16 @@ def test_volume_forecast_falls_back_and_skips_new_sources(spark):
 def test_planted_anomalies_are_found_with_their_cause(spark):
     def poll(poll_id, source="small", **changes):
         usual = {"payload_bytes": 1_000 + poll_id % 50, "fetch_ms": 100 + poll_id % 30, "hdfs_ms": 40 + poll_id % 9}
-        return {"poll_id": poll_id, "source": source, "ingest_time": at(minutes=poll_id), "outcome": "ok"} | usual | changes
+        success = {"poll_id": poll_id, "source": source, "ingest_time": at(minutes=poll_id), "outcome": "ok"}
+        return success | usual | changes
 
     normal = [poll(n) for n in range(100)] + [poll(n, "large", payload_bytes=90_000) for n in range(100, 200)]
     planted = [poll(200, payload_bytes=90_000), poll(201, fetch_ms=9_000), poll(202, hdfs_ms=2_000, fetch_ms=None)]
     ignored = [poll(203, outcome="error", fetch_ms=90_000), poll(204, payload_bytes=None, fetch_ms=None, hdfs_ms=None)]
     scored = poll_anomalies.score_polls(table(spark, "poll_log", normal + planted * 2 + ignored))
     assert scored.count() == 204
-    assert values(scored.where("is_anomaly"), "poll_id", "cause") == [(200, "payload"), (201, "fetch"), (202, "landing")]
+    causes = values(scored.where("is_anomaly"), "poll_id", "cause")
+    assert causes == [(200, "payload"), (201, "fetch"), (202, "landing")]
 
 
 def test_anomalies_are_rare_in_an_ordinary_log(spark, large_tables):

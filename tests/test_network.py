@@ -1,7 +1,6 @@
 """The network queries against brute-force versions."""
 
 import itertools
-import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -14,6 +13,7 @@ from transitpulse.plans import network
 from transitpulse.plans.calls import with_next_call
 from transitpulse.queries import delays
 
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 
 
@@ -33,7 +33,8 @@ def final_reports(rows, *needed):
 
 
 def consecutive(by_call):
-    return [(by_call[journey, order], by_call[journey, order + 1]) for journey, order in by_call if (journey, order + 1) in by_call]
+    pairs = [((journey, order), (journey, order + 1)) for journey, order in by_call]
+    return [(by_call[call], by_call[following]) for call, following in pairs if following in by_call]
 
 
 def test_calls_are_paired_once_across_the_stretches_of_a_long_journey(spark):
@@ -68,7 +69,7 @@ def test_hub_travel_times(spark, feed):
     data_dir, rows = feed
     counts = Counter(row["stop_ref"] for row in rows if row["stop_ref"])
     links = {
-        (here["stop_ref"], there["stop_ref"], math.floor((there["aimed_departure"] - here["aimed_departure"]).total_seconds()))
+        (here["stop_ref"], there["stop_ref"], (there["aimed_departure"] - here["aimed_departure"]) // SECOND)
         for here, there in consecutive(final_reports(rows, "stop_ref", "aimed_departure"))
     }
     hub = min(counts, key=lambda stop: (-counts[stop], stop), default=None)
@@ -97,9 +98,9 @@ def test_delay_incidents(spark, feed):
         if (one[0] + HOUR, one[1]) == other or (one[0] == other[0] and (one[1], other[1]) in neighbours)
     ]
     expected = [
-        (*min(incident), max(incident)[0], len(incident), len({stop for _, stop in incident}), sum(map(cells.get, incident)))
-        for incident in brute_force.components(touching)
-        if len(incident) > 1
+        (*min(group), max(group)[0], len(group), len({stop for _, stop in group}), sum(map(cells.get, group)))
+        for group in brute_force.components(touching)
+        if len(group) > 1
     ]
     assert expected or not rows
     assert values(delays.delay_incident_clusters(spark, data_dir)) == sorted(expected)

@@ -31,7 +31,8 @@ def test_percentiles_equal_numpy(spark):
         "two values": [-86_400.0, 0.25],
         None: [0.5, 0.75, 1.0, None],
     }
-    rows = spark.createDataFrame([(key, value) for key, group in groups.items() for value in group], "k string, v double")
+    pairs = [(key, value) for key, group in groups.items() for value in group]
+    rows = spark.createDataFrame(pairs, "k string, v double")
     shares = {"least": 0.0, "median": 0.5, "p95": 0.95, "most": 1.0}
     found = {row["k"]: row for row in dicts(summarize(rows, ["k"], "v", shares, {"positive": F.col("v") > 0}))}
     for key, group in groups.items():
@@ -102,7 +103,8 @@ def test_runs_are_joined_across_blocks(sequences, block_size):
 
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_lookup_is_broadcast_only_while_it_is_small(spark, max_bytes, strategy):
-    rows = spark.createDataFrame([(n, "hot" if n < 90 else f"k{n}") for n in range(100)] + [(100, None)], "n int, k string")
+    keyed = [(n, "hot" if n < 90 else f"k{n}") for n in range(100)]
+    rows = spark.createDataFrame([*keyed, (100, None)], "n int, k string")
     lookup = spark.createDataFrame([("hot", 1), ("k95", 2), ("unused", 3)], "k string, found int")
     joined = join_lookup(rows, lookup, ["k"], max_broadcast_bytes=max_bytes)
     assert strategy in joined._jdf.queryExecution().executedPlan().toString()
@@ -150,7 +152,8 @@ def test_components_do_not_depend_on_the_slicing(spark, slice_edges):
     scattered = [(f"r{chance.randrange(150)}", f"r{chance.randrange(150)}") for _ in range(70)]
     edges = [*itertools.pairwise(chain), *star, *star, *scattered, ("loop", "loop")]
     members = defaultdict(set)
-    for node, leader in values(connected_components(spark.createDataFrame(edges, "src string, dst string"), slice_edges)):
+    graph = spark.createDataFrame(edges, "src string, dst string")
+    for node, leader in values(connected_components(graph, slice_edges)):
         members[leader].add(node)
     expected = [component for component in brute_force.components(edges) if len(component) > 1]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
@@ -161,7 +164,6 @@ def test_shortest_paths_do_not_depend_on_the_slicing(spark, slice_edges):
     chance = random.Random(11)
     edges = [(f"n{chance.randrange(40)}", f"n{chance.randrange(45)}", chance.randint(1, 3)) for _ in range(110)]
     origin = edges[0][0]
-    found = shortest_paths(
-        spark.createDataFrame(edges, "src string, dst string, cost int"), spark.createDataFrame([(origin,)]), slice_edges
-    )
+    graph = spark.createDataFrame(edges, "src string, dst string, cost int")
+    found = shortest_paths(graph, spark.createDataFrame([(origin,)]), slice_edges)
     assert {node: (cost, hops) for node, cost, hops in values(found)} == brute_force.shortest_routes(edges, origin)

@@ -37,8 +37,9 @@ def test_documents_are_read_whole_except_unfinished_and_marker_files(spark, tmp_
 def test_one_file_can_be_read_and_listed(spark, tmp_path):
     write_raw_zone(tmp_path, FILES)
     file = f"{tmp_path}{raw_path()}"
-    lines = raw_zone.split_lines(raw_zone.read_documents(spark, file))
+    lines = raw_zone.read_numbered_lines(spark, file)
     assert values(lines) == [(file, 1, "one"), (file, 2, ""), (file, 3, "two")]
+    assert values(raw_zone.read_lines(spark, file)) == values(lines, "path", "content")
     assert values(raw_zone.list_files(spark, file), "path") == [file]
 
 
@@ -46,11 +47,12 @@ def test_an_empty_zone_has_no_rows(spark, tmp_path):
     assert raw_zone.read_documents(spark, str(tmp_path), with_empty_files=True).count() == 0
 
 
-def test_files_outside_the_recent_hours_are_not_opened(spark, tmp_path):
+@pytest.mark.parametrize("read", [raw_zone.read_lines, raw_zone.read_numbered_lines])
+def test_files_outside_the_recent_hours_are_not_opened(spark, tmp_path, read):
     base = write_raw_zone(tmp_path, {raw_path(hr="07"): "old", raw_path(hr="8"): "recent", raw_path(hr="09"): ""})
     # A checksum file with made-up content, which makes Hadoop fail as soon as the old file is read.
     Path(f"{tmp_path}{raw_path(hr='07', name='.feed_1.json.crc')}").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")
-    lines = raw_zone.locate(raw_zone.split_lines(raw_zone.read_documents(spark, base)))
+    lines = raw_zone.locate(read(spark, base))
     listing = raw_zone.locate(raw_zone.list_files(spark, base))
     assert values(raw_zone.within_hours(lines, raw_zone.newest_hours(listing, 2)), "content") == ["recent"]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -63,6 +65,7 @@ def test_only_the_wanted_days_are_read(spark, tmp_path, below_zone):
     base = write_raw_zone(tmp_path, texts) + below_zone
     for dates, expected in [(["2026-03-30", "2026-04-01"], ["wanted"]), (["2026-03-31"], [""]), ([], [])]:
         assert values(raw_zone.read_documents(spark, base, dates, with_empty_files=True), "content") == expected
+        assert values(raw_zone.read_lines(spark, base, dates), "content") == [text for text in expected if text]
 
 
 def test_a_stream_takes_each_landed_file_once(spark, root, tmp_path):

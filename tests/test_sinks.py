@@ -25,7 +25,8 @@ STORE = Store("https://store.example/", "my org", "metrics", token="made-up-toke
 @pytest.fixture
 def points(spark):
     def make(*given):
-        rows = spark.createDataFrame([(line, n, at(days=day)) for line, n, day in given], "line string, n int, t timestamp")
+        timed = [(line, n, at(days=day)) for line, n, day in given]
+        rows = spark.createDataFrame(timed, "line string, n int, t timestamp")
         return rows.withColumns(point_columns("m", same_names("line"), same_names("n"), "t"))
 
     return make

@@ -19,10 +19,15 @@ from transitpulse.streaming.landing import RawLanding, SilverStream
 from transitpulse.streaming.monitoring import FailureAlerts, HourlyVolume, UnannouncedFiles
 from transitpulse.streaming.sources import follow_table, replay_table
 
+
+def hourly_volume(spark, root):
+    return HourlyVolume(spark, root, FolderSink(spark, root))
+
+
 JOBS = {
     "stream_raw_landing": (RawLanding, ["feed_responses"]),
     "silver_journeys_job": (SilverStream, ["raw_documents"]),
-    "stream_hourly_volume": (lambda spark, root: HourlyVolume(spark, root, FolderSink(spark, root)), ["summary_messages"]),
+    "stream_hourly_volume": (hourly_volume, ["summary_messages"]),
     "stream_hourly_activity": (ModeActivity, ["journey_records"]),
     "stream_top_lines": (TopLines, ["journey_records"]),
     "stream_distinct_journeys": (DistinctJourneys, ["journey_records"]),
@@ -117,8 +122,9 @@ def test_late_polls_raise_clear_and_withdraw_an_alert(spark, root, arriving):
 
 def test_a_file_announced_again_moves_to_its_new_hour(spark, root, arriving):
     def message(offset, hour, size):
-        summary = {"source": "s", "hdfs_path": raw_path(), "payload_bytes": size, "ingest_time_utc": at(hours=hour).isoformat()}
-        return {"topic": "t", "kafka_partition": 0, "kafka_offset": offset, "sent_at": at(), "message": json.dumps(summary)}
+        polled = at(hours=hour).isoformat()
+        summary = json.dumps({"source": "s", "hdfs_path": raw_path(), "payload_bytes": size, "ingest_time_utc": polled})
+        return {"topic": "t", "kafka_partition": 0, "kafka_offset": offset, "sent_at": at(), "message": summary}
 
     sink = FolderSink(spark, f"{root}/points")
     job, invalid = HourlyVolume(spark, root, sink, feed="f"), message(9, 0, "not a number")

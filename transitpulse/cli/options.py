@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ TOKEN_VARIABLE = "TRANSITPULSE_STORE_TOKEN"
 FEED_KEY_VARIABLE = "TRANSITPULSE_FEED_KEY_{source}"
 SHOWN_ROWS = 50
 
+Dates = Sequence[str] | None
+FolderReader = Callable[[SparkSession, str, Dates], DataFrame]
+
+_FOLDER_READERS: dict[str, FolderReader] = {
+    "raw_files": raw_zone.list_files,
+    "raw_documents": partial(raw_zone.read_documents, with_empty_files=True),
+    "raw_journeys": raw_zone.read_numbered_lines,
+}
+
 
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -118,18 +127,19 @@ class Invocation:
             return read_topic(self.spark, self.arguments.kafka, self.arguments.topic, streaming)
         return self.table("summary_messages", streaming)
 
-    def raw(self, name: str) -> DataFrame:
+    def raw(self, name: str, read_folder: FolderReader | None = None) -> DataFrame:
         """One of the `raw_` tables, or the same rows from a real folder, located and limited to `--hours`."""
         if self.arguments.hours is None:
-            return self._located(name)
+            return self._located(name, read_folder)
         listing = self._located("raw_files" if self.arguments.raw_zone else name)
         hours = raw_zone.newest_hours(listing, self.arguments.hours)
-        return raw_zone.within_hours(self._located(name, sorted({f"{hour:%Y-%m-%d}" for hour in hours})), hours)
+        dates = sorted({hour.date().isoformat() for hour in hours})
+        return raw_zone.within_hours(self._located(name, read_folder, dates), hours)
 
     def raw_journeys(self) -> DataFrame:
         if self.arguments.nested:
-            return from_documents(self.raw("raw_documents"))
-        return from_raw_lines(self.raw("raw_journeys"))
+            return from_documents(self.raw("raw_documents", raw_zone.read_documents))
+        return from_raw_lines(self.raw("raw_journeys", raw_zone.read_lines))
 
     def store(self) -> StoreSink:
         given, token = self.arguments, os.environ.get(TOKEN_VARIABLE, "")
@@ -155,16 +165,9 @@ class Invocation:
         else:
             result.show(SHOWN_ROWS, truncate=False)
 
-    def _located(self, name: str, dates: Sequence[str] | None = None) -> DataFrame:
-        base = self.arguments.raw_zone
-        if not base:
-            rows = self.table(name)
-        elif name == "raw_files":
-            rows = raw_zone.list_files(self.spark, base)
-        elif name == "raw_documents":
-            rows = raw_zone.read_documents(self.spark, base, dates, with_empty_files=True)
-        else:
-            rows = raw_zone.split_lines(raw_zone.read_documents(self.spark, base, dates))
+    def _located(self, name: str, read_folder: FolderReader | None = None, dates: Dates = None) -> DataFrame:
+        base, read_folder = self.arguments.raw_zone, read_folder or _FOLDER_READERS[name]
+        rows = read_folder(self.spark, base, dates) if base else self.table(name)
         return raw_zone.locate(rows, self.arguments.file_prefix)
 
 

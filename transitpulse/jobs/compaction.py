@@ -10,7 +10,7 @@ from transitpulse.functions.text import utf8_size
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.settings import require
 from transitpulse.sinks.tables import VersionedTable
-from transitpulse.sources.raw_zone import landed, strays
+from transitpulse.sources.raw_zone import landed
 from transitpulse.workspace import materialize
 
 TARGET_CONTENT_BYTES = 512_000_000
@@ -39,18 +39,21 @@ def compact_raw_zone(located_lines: DataFrame, root: str, target_bytes: int = TA
     require(output_root=root)
     spark = located_lines.sparkSession
     lines = landed(located_lines).select("path", "line_no", "content", *_HOUR)
-    expected = materialize(_sizes(lines, *_HOUR))
+    stray_path = F.when(F.col("hour_start").isNull(), F.col("path"))
+    sizes = materialize(_sizes(located_lines.withColumn("path", stray_path), *_HOUR, "path"))
+    expected = sizes.where(F.col("path").isNull()).drop("path")
     copy = VersionedTable(spark, f"{root}/lines", _HOUR, gather=False)
     with copy.replacing_partitions(_arrange_in_files(lines, expected, target_bytes)) as written:
         hours = materialize(_describe(written))
         _check(hours.select(*expected.columns), expected)
     skipped = VersionedTable(spark, f"{root}/skipped_paths")
-    skipped.replace_all(strays(located_lines).select("path").distinct())
+    skipped.replace_all(sizes.select("path").dropna())
     return CompactionRun(copy, hours, skipped.read())
 
 
 def _sizes(lines: DataFrame, *keys: str) -> DataFrame:
-    return lines.groupBy(*keys).agg(F.count("*").alias("line_count"), F.sum(utf8_size("content")).alias("content_bytes"))
+    content_bytes = F.sum(utf8_size("content")).alias("content_bytes")
+    return lines.groupBy(*keys).agg(F.count("*").alias("line_count"), content_bytes)
 
 
 def _arrange_in_files(lines: DataFrame, sizes: DataFrame, target_bytes: int) -> DataFrame:

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from transitpulse.plans.profiling import branch_presence, first_journeys, member_profile, schema_tree
+from transitpulse.plans.profiling import branch_presence, first_journeys, member_profile, outlines, schema_tree
 from transitpulse.settings import require
 from transitpulse.sinks.tables import VersionedTable
+from transitpulse.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -27,9 +28,15 @@ class ProbeReport:
 def probe_documents(documents: DataFrame, report_root: str) -> ProbeReport:
     """Probe all `documents` and keep the findings as tables. A missing root or branch is a finding, not an error."""
     require(output_root=report_root)
-    findings = {}
-    for name, finding in (("branches", branch_presence), ("members", member_profile), ("samples", first_journeys)):
-        table = VersionedTable(documents.sparkSession, f"{report_root}/{name}")
-        table.replace_all(finding(documents))
-        findings[name] = table.read()
-    return ProbeReport(**findings)
+    outlined = materialize(outlines(documents))
+    return ProbeReport(
+        branches=_keep(branch_presence(outlined), f"{report_root}/branches"),
+        members=_keep(member_profile(documents), f"{report_root}/members"),
+        samples=_keep(first_journeys(outlined), f"{report_root}/samples"),
+    )
+
+
+def _keep(finding: DataFrame, path: str) -> DataFrame:
+    table = VersionedTable(finding.sparkSession, path)
+    table.replace_all(finding)
+    return table.read()

@@ -8,7 +8,7 @@ from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.ranking import top_per_group
 from transitpulse.plans.documents import entries_of, monitored_journey_columns, numbered_journeys
 from transitpulse.plans.validation import has_branch, with_document
-from transitpulse.sources.json_schemas import BRANCH_MEMBERS, document_schema
+from transitpulse.sources.json_schemas import BRANCH_MEMBERS
 from transitpulse.sources.raw_zone import landed
 from transitpulse.tasks.json_shape import count_members
 from transitpulse.workspace import materialize
@@ -17,26 +17,36 @@ SAMPLE_SIZE = 5
 _SAMPLED_BRANCHES = ("VMD", "SMD")
 
 
-def branch_presence(documents: DataFrame) -> DataFrame:
+def outlines(documents: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """One small row per document: whether it is `readable`, what each branch holds, and its `leading` journeys."""
+    document = F.col("document")
+    branches = {
+        name: F.struct(has_branch(name).alias("present"), F.array_size(entries_of(document, name)).alias("entries"))
+        for name in BRANCH_MEMBERS
+    }
+    leading = F.concat(*[F.slice(numbered_journeys(document, name), 1, sample_size) for name in _SAMPLED_BRANCHES])
+    outline = {"readable": document.isNotNull(), **branches, "leading": leading}
+    return with_document(documents).withColumns(outline).select("path", *outline)
+
+
+def branch_presence(document_outlines: DataFrame) -> DataFrame:
     """For each of the three branches, in one pass: the documents that hold it and the entries in it."""
     branches = [
         F.struct(
             F.lit(branch).alias("branch"),
             F.count("*").alias("documents"),
-            F.count_if(F.col("document").isNotNull()).alias("readable"),
-            F.count_if(has_branch(branch)).alias("present"),
-            F.coalesce(F.sum(F.array_size(entries_of(F.col("document"), branch))), F.lit(0)).alias("entries"),
+            F.count_if("readable").alias("readable"),
+            F.count_if(f"{branch}.present").alias("present"),
+            F.coalesce(F.sum(f"{branch}.entries"), F.lit(0)).alias("entries"),
         )
         for branch in BRANCH_MEMBERS
     ]
-    return with_document(documents).agg(F.array(*branches).alias("branches")).select(F.inline("branches"))
+    return document_outlines.agg(F.array(*branches).alias("branches")).select(F.inline("branches"))
 
 
-def first_journeys(documents: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+def first_journeys(document_outlines: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """The first `size` journeys of the vehicle and stop branches, by path and then by place in the text."""
-    decoded = evaluate_once(documents, "document", decode_json("content", document_schema(branches=_SAMPLED_BRANCHES)))
-    leading = F.concat(*[F.slice(numbered_journeys(F.col("document"), name), 1, size) for name in _SAMPLED_BRANCHES])
-    entries = decoded.select("path", F.inline(leading))
+    entries = document_outlines.select("path", F.inline_outer("leading")).where(F.col("branch").isNotNull())
     sample = top_per_group(entries, ["branch"], ["path", "entry_no"], size, "sample_no")
     return sample.select("branch", "sample_no", "path", *monitored_journey_columns(F.col("entry")))
 

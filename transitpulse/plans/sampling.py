@@ -15,7 +15,9 @@ CHECK_SAMPLE_SIZE = 5
 DEFAULT_SEED = 0
 
 
-def estimated_line_counts(journeys: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
+def estimated_line_counts(
+    journeys: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each line's records, scaled up from a sample. Only the sampled rows are shuffled."""
     sampled = journeys.where(non_empty("line") & (_lot(seed) < fraction))
     counts = sampled.groupBy("line").agg(F.count_distinct("record_id").alias("sampled_records"))

@@ -40,8 +40,9 @@ def headways(reports: DataFrame) -> DataFrame:
         )
     )
     span = seconds_between(F.min("first"), F.max("last"))
+    by_quarter = Window.partitionBy(*keys).orderBy("first")
     return (
-        quarters.withColumn("gap", _gap_since(F.col("last"), F.col("first"), Window.partitionBy(*keys).orderBy("first")))
+        quarters.withColumn("gap", _gap_since(F.col("last"), F.col("first"), by_quarter))
         .groupBy(*keys)
         .agg(
             F.sum("departures").alias("departures"),

@@ -74,7 +74,8 @@ def alerts(volume: DataFrame, factor: float = ALERT_FACTOR) -> DataFrame:
         .orderBy(F.unix_seconds("hour_start"))
         .rangeBetween(-BASELINE_HOURS * HOUR_S, -HOUR_S)
     )
-    baseline = F.when(F.count("*").over(preceding) >= MIN_BASELINE_HOURS, F.percentile("total_bytes", 0.5).over(preceding))
+    has_history = F.count("*").over(preceding) >= MIN_BASELINE_HOURS
+    baseline = F.when(has_history, F.percentile("total_bytes", 0.5).over(preceding))
     state = (
         F.when(F.col("baseline_bytes").isNull(), "unknown")
         .when(F.col("total_bytes") < F.col("baseline_bytes") / factor, "low")

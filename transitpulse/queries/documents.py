@@ -28,7 +28,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five journeys of the vehicle-monitoring and of the stop-monitoring branch."""
-    return profiling.first_journeys(read_raw_documents(spark, data_dir))
+    return profiling.first_journeys(profiling.outlines(read_raw_documents(spark, data_dir)))
 
 
 def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ marked AS (
     FROM kept WINDOW polls AS (PARTITION BY journey_ref, stop_order ORDER BY polled_at)
 ),
 numbered AS (
-    SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY journey_ref, stop_order ORDER BY polled_at))::INTEGER AS version_no
+    SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY journey_ref, stop_order ORDER BY polled_at))::INTEGER
+               AS version_no
     FROM marked
 ),
 versions AS (
@@ -16,5 +17,6 @@ versions AS (
            min(polled_at) AS valid_from, count(*) AS polls
     FROM numbered GROUP BY ALL
 )
-SELECT * EXCLUDE (polls), lead(valid_from) OVER (PARTITION BY journey_ref, stop_order ORDER BY version_no) AS valid_to, polls
+SELECT * EXCLUDE (polls),
+       lead(valid_from) OVER (PARTITION BY journey_ref, stop_order ORDER BY version_no) AS valid_to, polls
 FROM versions

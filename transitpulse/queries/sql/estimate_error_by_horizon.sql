@@ -7,7 +7,8 @@ finals AS (
 ),
 errors AS (
     SELECT e.source, (epoch_us(e.expected) - epoch_us(f.expected)) / 1e6 AS error,
-           least(greatest(floor((epoch_us(e.expected) - epoch_us(e.polled_at)) / 3e8) * 5, 0), 30)::INTEGER AS horizon_min
+           least(greatest(floor((epoch_us(e.expected) - epoch_us(e.polled_at)) / 3e8) * 5, 0), 30)::INTEGER
+               AS horizon_min
     FROM estimated e JOIN finals f USING (journey_ref, stop_order)
     WHERE e.polled_at < f.polled_at AND NOT f.is_cancelled
 )

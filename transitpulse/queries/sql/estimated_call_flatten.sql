@@ -5,8 +5,10 @@ listed AS (
 )
 SELECT path, entry_no, call_no, line, journey,
        CASE WHEN json_type(c, '$.StopPointRef.value') = 'VARCHAR' THEN c ->> '$.StopPointRef.value' END AS stop_ref,
-       CASE WHEN json_type(c, '$.Order') IN ('BIGINT', 'UBIGINT') THEN try_cast(c ->> '$.Order' AS INTEGER) END AS stop_order,
+       CASE WHEN json_type(c, '$.Order') IN ('BIGINT', 'UBIGINT') THEN try_cast(c ->> '$.Order' AS INTEGER)
+       END AS stop_order,
        $call_times, (epoch_us(expected_departure) - epoch_us(aimed_departure)) / 1e6 AS delay_s
 FROM (
-    SELECT path, entry_no, line, journey, unnest(calls) AS c, generate_subscripts(calls, 1)::INTEGER AS call_no FROM listed
+    SELECT path, entry_no, line, journey, unnest(calls) AS c, generate_subscripts(calls, 1)::INTEGER AS call_no
+    FROM listed
 )

@@ -3,7 +3,8 @@ records AS ($entries),
 calls AS (
     SELECT source, hour_start, json_extract(j, '$.MonitoredCall') AS c FROM records WHERE branch = 'SMD'
     UNION ALL
-    SELECT source, hour_start, unnest(json_extract(j, '$.EstimatedCalls.EstimatedCall[*]')) FROM records WHERE branch = 'ETD'
+    SELECT source, hour_start, unnest(json_extract(j, '$.EstimatedCalls.EstimatedCall[*]'))
+    FROM records WHERE branch = 'ETD'
 ),
 delays AS (
     SELECT source, hour_start, (epoch_us(expected_departure) - epoch_us(aimed_departure)) / 1e6 AS delay

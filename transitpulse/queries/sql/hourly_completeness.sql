@@ -8,5 +8,6 @@ counted AS (
     FROM clock LEFT JOIN files USING (source, hour_start) GROUP BY ALL
 )
 SELECT *, greatest(30 - (files_count - empty_files), 0) AS missing_files,
-       max(CASE WHEN files_count > 0 THEN hour_start END) OVER (PARTITION BY source ORDER BY hour_start) AS last_data_hour
+       max(CASE WHEN files_count > 0 THEN hour_start END)
+           OVER (PARTITION BY source ORDER BY hour_start) AS last_data_hour
 FROM counted

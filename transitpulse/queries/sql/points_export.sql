@@ -5,7 +5,8 @@ SELECT measurement, point_time, count(*)::INTEGER AS field_count,
                                FOR tag IN [['dt', dt], ['feed', feed], ['hr', hr], ['line', line], ['mode', mode],
                                            ['source', source]]
                                IF tag[2] <> ''], ''),
-              ' ', string_agg(regexp_replace(field_name, $escaped) || '=' || field_value || 'i', ',' ORDER BY field_name),
+              ' ', string_agg(regexp_replace(field_name, $escaped) || '=' || field_value || 'i', ','
+                              ORDER BY field_name),
               ' ', floor(epoch(point_time))::BIGINT) AS point
 FROM ($winning_writes)
 GROUP BY measurement, source, feed, dt, hr, line, mode, point_time

@@ -1,7 +1,8 @@
 WITH docs AS ($documents),
 found AS ($entries),
 branches(branch, member) AS (
-    VALUES ('VMD', 'VehicleMonitoringDelivery'), ('SMD', 'StopMonitoringDelivery'), ('ETD', 'EstimatedTimetableDelivery')
+    VALUES ('VMD', 'VehicleMonitoringDelivery'), ('SMD', 'StopMonitoringDelivery'),
+           ('ETD', 'EstimatedTimetableDelivery')
 )
 SELECT branch,
        (SELECT count(*) FROM docs) AS documents,

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from transitpulse.session import session_settings
+from transitpulse.session import listing_on_all_cores, session_settings
 from transitpulse.storage import Folder
 
 # A stream's batch number, which only grows; or the name of a run; or None for a change that may always be applied.
@@ -168,8 +168,7 @@ class VersionedTable:
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(one.dataType).alias(one.name) for one in schema])
         reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", f"{self.path}/data")
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        with listing_on_all_cores(self.spark):
             return reader.load(folders).select(*schema.names)
 
     def _select(self, parts: Parts, periods: Sequence[Period]) -> Parts:

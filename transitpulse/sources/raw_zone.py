@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.functions.paths import folder_dt, folder_hour_start, folder_hr, folder_source, landing_folders
 from transitpulse.operators.barrier import evaluate_once
+from transitpulse.session import listing_on_all_cores
 from transitpulse.settings import FILE_PREFIX
 from transitpulse.storage import Folder
 from transitpulse.tasks.files import list_folders
@@ -48,10 +49,6 @@ def strictly_landed(located: DataFrame) -> DataFrame:
     return located.where(F.col("padded_hour"))
 
 
-def strays(located: DataFrame) -> DataFrame:
-    return located.where(F.col("hour_start").isNull())
-
-
 def newest_hours(located: DataFrame, hours: int = RECENT_HOURS) -> list[datetime]:
     """The `hours` clock hours up to the newest one that has a landed file, oldest first; none without such files."""
     newest_s = located.agg(F.unix_seconds(F.max("hour_start"))).first()[0]
@@ -72,11 +69,12 @@ def within_hours(located: DataFrame, hours: Sequence[datetime]) -> DataFrame:
     return landed(located).where(innermost_folders.isin(sorted(wanted)))
 
 
-def list_files(spark: SparkSession, base: str) -> DataFrame:
+def list_files(spark: SparkSession, base: str, dates: Sequence[str] | None = None) -> DataFrame:
     """`path`, `modification_time` and `length` of every file under `base`, without opening one.
 
     Spark's `binaryFile` source leaves out empty files, which are just the polls that went wrong. So the executors
-    list the folders themselves: first the sources, then the days, then everything inside each day.
+    list the folders themselves: first the sources, then the days, then everything inside each day, or only
+    inside those of `dates`.
     """
     uri = Folder(spark, base).uri
     entries = spark.sql(
@@ -85,8 +83,10 @@ def list_files(spark: SparkSession, base: str) -> DataFrame:
     for _ in ("sources", "days"):
         entries = entries.mapInArrow(lambda batches: list_folders(batches, uri, recursive=False), _LISTING)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    entries = entries.mapInArrow(lambda batches: list_folders(batches, uri, recursive=True), _LISTING)
     full_path = F.concat(F.lit(unquote(urlsplit(uri).path)), "path")
+    if dates is not None:
+        entries = entries.where(F.regexp_extract(full_path, ".*/dt=([^/]*)", 1).isin(list(dates)))
+    entries = entries.mapInArrow(lambda batches: list_folders(batches, uri, recursive=True), _LISTING)
     return entries.where(~F.col("is_folder")).select(full_path.alias("path"), "modification_time", "length")
 
 
@@ -95,16 +95,13 @@ def read_documents(
 ) -> DataFrame:
     """`path`, `modification_time` and `content` of one file, or of each file under a folder.
 
-    With `dates`, only the folders of those days are listed. Empty files cost a listing of the whole folder, and are
-    only included on request.
+    With `dates`, only the folders of those days are listed. Empty files cost a second listing, and are only
+    included on request.
     """
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    documents = _as_documents(reader.load(base if dates is None else _day_folders(spark, base, dates)))
+    documents = _as_documents(_load(spark, spark.read.format("binaryFile").schema(_BINARY_FILE), base, dates))
     if not with_empty_files:
         return documents
-    empty = list_files(spark, base).where((F.col("length") == 0) & ~F.col("path").rlike(_HIDDEN_FROM_READERS))
-    if dates is not None:
-        empty = empty.where(F.regexp_extract("path", "/dt=([^/]*)/", 1).isin(list(dates)))
+    empty = list_files(spark, base, dates).where((F.col("length") == 0) & ~F.col("path").rlike(_HIDDEN_FROM_READERS))
     return documents.unionByName(empty.select("path", "modification_time", F.lit("").alias("content")))
 
 
@@ -114,13 +111,24 @@ def follow_documents(spark: SparkSession, base: str, max_files: int = MAX_DOCUME
     return _as_documents(reader.load(base, recursiveFileLookup=True, maxFilesPerTrigger=max_files))
 
 
-def split_lines(documents: DataFrame) -> DataFrame:
-    """`path`, `line_no` from 1 and `content` of every text line of the files."""
+def read_lines(spark: SparkSession, base: str, dates: Sequence[str] | None = None) -> DataFrame:
+    """`path` and `content` of every text line. Files of any size are split between tasks, so lines have no number."""
+    lines = _load(spark, spark.read.format("text"), base, dates)
+    return lines.select(_plain_path(), F.col("value").alias("content"))
+
+
+def read_numbered_lines(spark: SparkSession, base: str, dates: Sequence[str] | None = None) -> DataFrame:
+    """`path`, `line_no` from 1 and `content` of every text line. Each file is read whole, by one task."""
     lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
-    numbered = documents.select("path", F.posexplode(lines).alias("place", "content"))
+    numbered = read_documents(spark, base, dates).select("path", F.posexplode(lines).alias("place", "content"))
     return numbered.select("path", (F.col("place") + 1).cast("long").alias("line_no"), "content")
 
 
+def _load(spark: SparkSession, reader: DataFrameReader, base: str, dates: Sequence[str] | None) -> DataFrame:
+    with listing_on_all_cores(spark):
+        return reader.load(base if dates is None else _day_folders(spark, base, dates), recursiveFileLookup=True)
+
+
 def _day_folders(spark: SparkSession, base: str, dates: Sequence[str]) -> list[str]:
     """Patterns for the days that have files, whether `base` is the whole zone or the folder of one source."""
     patterns = [f"{above}dt={date}" for date in dates for above in ("source=*/", "")]
@@ -128,10 +136,15 @@ def _day_folders(spark: SparkSession, base: str, dates: Sequence[str]) -> list[s
     return [f"{base}/{pattern}" for pattern in patterns if zone.count(pattern)]
 
 
-def _as_documents(files: DataFrame) -> DataFrame:
+def _plain_path() -> Column:
+    """The path of a row's file, without scheme, host or percent-encoding."""
     encoded_path = F.regexp_replace("_metadata.file_path", r"^\w+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
     return files.select(
-        F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("path"),
+        _plain_path(),
         F.col("modificationTime").alias("modification_time"),
         F.col("content").cast("string").alias("content"),
     )

@@ -47,12 +47,15 @@ def list_folders(batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bo
         for row in batch.to_pylist():
             found = [row]
             if row["is_folder"]:
-                own = file_system.get_file_info(root + row["path"])
-                inside = [own] if own.is_file else file_system.get_file_info(fs.FileSelector(own.path, False, recursive))
-                found = [_listing_row(info, root) for info in inside]
+                found = [_listing_row(info, root) for info in _contents(file_system, root + row["path"], recursive)]
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
+def _contents(file_system: fs.FileSystem, path: str, recursive: bool) -> list[fs.FileInfo]:
+    own = file_system.get_file_info(path)
+    return [own] if own.is_file else file_system.get_file_info(fs.FileSelector(own.path, recursive=recursive))
+
+
 def _listing_row(info: fs.FileInfo, root: str) -> dict:
     return {
         "path": info.path.removeprefix(root),
