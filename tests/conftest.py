@@ -12,6 +12,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many small queries once each, so the optimizing compiler never earns back its cost.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -28,6 +28,7 @@ def test_only_written_or_cleared_partitions_are_replaced(spark, root, rows):
     table.replace_partitions(rows(("d1", "08", 2), ("d2", "08", 2)), clearing=["d2"])
     assert values(table.read()) == [("d1", "08", 2), ("d1", "09", 1), ("d2", "08", 2)]
     assert values(table.read(["d2", "d9"])) == [("d2", "08", 2)]
+    assert values(table.read_since("d2")) == [("d2", "08", 2)] and table.read_since(None).isEmpty()
     assert table.read([]).schema.names == ["dt", "hr", "n"]
     assert len(table.unused_folders()) == 3 and all(Path(folder).is_dir() for folder in table.unused_folders())
 

@@ -1,11 +1,10 @@
 """The health of the pollers, from their log. Repeated log rows count once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import HOUR_S, period_number, seconds_between, start_of_hour
 from transitpulse.operators.percentiles import summarize_columns
-from transitpulse.operators.ranking import top_per_group
 from transitpulse.operators.sequences import with_previous
 from transitpulse.settings import POLL_INTERVAL_S
 
@@ -74,22 +73,53 @@ def failure_runs(distinct_polls: DataFrame, alert_after: int = ALERT_AFTER_FAILU
 
     `first` and `cleared` are the positions of its first poll and of the success that ends it. `raised_at` is the
     time of failure number `alert_after`, and null for a shorter run.
+
+    Runs are found hour by hour. Only the pieces that touch the edge of an hour are then chained along their source.
     """
-    polls = distinct_polls.select("source", poll_position().alias("position"), "outcome")
-    success = F.when(succeeded(), F.col("position"))
-    hour = period_number("position.ingest_time", HOUR_S)
-    # A run's failures and the success that clears them all follow the same earlier success.
-    labelled = with_previous(polls, ["source"], F.col("position"), hour, success, "after").withColumn(
-        "run", F.struct("source", "after")
+    enclosed_by = F.when(F.col("piece") > 0, F.col("cleared"))
+    chain = Window.partitionBy("source", "enclosed_by").orderBy("hour", "piece")
+    opening = F.col("opening")
+    return (
+        _hourly_pieces(distinct_polls, alert_after)
+        .withColumn("enclosed_by", enclosed_by)
+        .withColumn("run", _earlier_successes(chain))
+        .groupBy("source", "enclosed_by", "run")
+        .agg(
+            F.sum("failed_polls").alias("failed_polls"),
+            F.max("cleared").alias("cleared"),
+            F.sort_array(F.flatten(F.collect_list(opening))).alias("opening"),
+        )
+        .where(F.col("failed_polls") > 0)
+        .select(
+            "source",
+            F.get(opening, 0)["position"].alias("first"),
+            F.get(opening, 0)["outcome"].alias("first_outcome"),
+            F.get(opening, alert_after - 1)["position"]["ingest_time"].alias("raised_at"),
+            "failed_polls",
+            "cleared",
+        )
+    )
+
+
+def _hourly_pieces(distinct_polls: DataFrame, opening_size: int) -> DataFrame:
+    """Cut each hour after every success. A piece keeps its `opening` failures and the success that `cleared` it."""
+    hour = period_number("ingest_time", HOUR_S)
+    polls = distinct_polls.withColumns(
+        {"hour": hour, "position": poll_position(), "cleared": F.when(succeeded(), poll_position())}
     )
-    sizes = labelled.groupBy("run").agg(F.count_if(~succeeded()).alias("failed_polls"), F.max(success).alias("cleared"))
-    openings = (
-        top_per_group(labelled.where(~succeeded()), ["run"], ["position"], alert_after, "place")
-        .groupBy("run")
+    opens = ~succeeded() & (F.col("place") <= opening_size)
+    return (
+        polls.withColumn("piece", _earlier_successes(Window.partitionBy("source", "hour").orderBy("position")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("source", "hour", "piece").orderBy("position")))
+        .groupBy("source", "hour", "piece")
         .agg(
-            F.min("position").alias("first"),
-            F.min_by("outcome", "place").alias("first_outcome"),
-            F.max(F.when(F.col("place") == alert_after, F.col("position.ingest_time"))).alias("raised_at"),
+            F.count_if(~succeeded()).alias("failed_polls"),
+            F.max("cleared").alias("cleared"),
+            F.collect_list(F.when(opens, F.struct("position", "outcome"))).alias("opening"),
         )
+        .where((F.col("failed_polls") > 0) | (F.col("piece") == 0))
     )
-    return openings.join(sizes, "run").withColumn("source", F.col("run.source")).drop("run")
+
+
+def _earlier_successes(in_order: WindowSpec) -> Column:
+    return F.count("cleared").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -84,6 +84,11 @@ class VersionedTable:
         parts = manifest.parts if within is None else self._select(manifest.parts, within)
         return self._load(parts, StructType.fromJson(manifest.schema))
 
+    def read_since(self, first_date: str | None) -> DataFrame:
+        """The current rows from one date on; none without a date."""
+        dates = {name.partition("/")[0].partition("=")[2] for name in self._manifest().parts}
+        return self.read([date for date in dates if first_date and date >= first_date])
+
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add rows, unless this batch has been applied before."""
         if self.has_applied(batch):

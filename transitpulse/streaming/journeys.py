@@ -80,7 +80,7 @@ class JourneySessions(StreamJob):
         """The batch's journeys' stored sessions, without reading days on which they ended too early to matter."""
         reach = F.timestamp_seconds(F.unix_seconds(F.min("first_seen")) - self._gap_s)
         first_dt = spans.agg(utc_dt(reach)).first()[0]
-        return self.table.read().where(F.col("end_dt") >= first_dt).join(spans, "journey", "left_semi")
+        return self.table.read_since(first_dt).join(spans, "journey", "left_semi")
 
 
 class JourneyStatus(StreamJob):

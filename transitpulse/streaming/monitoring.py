@@ -121,15 +121,15 @@ class FailureAlerts(StreamJob):
         restarts = polls.groupBy("source").agg(F.min(poll_position()).alias("restart"))
         outdated = None
         if self.table.exists:
-            recent = self.table.read().where(F.col("cleared_dt") >= _earliest_dt(restarts))
+            recent = self.table.read_since(_earliest_dt(restarts))
             is_reached = F.col("cleared").isNull() | (F.col("cleared") > F.col("restart"))
             outdated = materialize(recent.join(restarts, "source").where(is_reached))
             candidates = restarts.union(outdated.select("source", "first"))
             restarts = candidates.groupBy("source").agg(F.min("restart").alias("restart"))
         restarts = materialize(restarts)
-        stored = self.polls.read().where(F.col("dt") >= _earliest_dt(restarts))
+        stored = self.polls.read_since(_earliest_dt(restarts))
         stretch = join_lookup(stored, restarts, ["source"], "inner").where(poll_position() >= F.col("restart"))
-        runs = failure_runs(materialize(stretch.drop("restart", "dt").distinct()), self._alert_after)
+        runs = failure_runs(stretch.drop("restart", "dt").distinct(), self._alert_after)
         cleared_dt = F.coalesce(utc_dt("cleared.ingest_time"), F.lit(_STILL_OPEN))
         self.table.upsert(runs.withColumn("cleared_dt", cleared_dt), batch, removing=outdated)
 
