@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import START_S, document_text, journey_json, raw_path, values, write_raw_zone
 from transitpulse.cli import batch, main, streams
+from transitpulse.jobs.backfill import JourneyArchive
 from transitpulse.sinks.points import FolderSink
 from transitpulse.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -77,10 +78,14 @@ def test_probe_of_one_file_prints_its_schema(spark, root, tmp_path, capsys):
     assert "\n  ServiceDelivery: object\n" in printed and "Night line" in printed
 
 
-def test_backfill_follows_archive(spark, table_folders, root):
+def test_backfill_follows_archive_and_leaves_its_day_unused(spark, table_folders, root, capsys):
     main(["archive", "--tables", table_folders, "--output", root, "--run", "1"])
     main(["backfill", "--output", root, "--day", "2026-03-30"])
     assert len(list(Path(root).glob("manifests/*.json"))) == 2
+    main(["list-unused", "--output", str(Path(root).parent)])
+    unused = set(capsys.readouterr().out.splitlines())
+    assert unused and all("/dt=2026-03-30/hr=" in folder for folder in unused)
+    assert not unused & set(JourneyArchive(spark, root).table.folders())
 
 
 def test_queries_can_be_listed_and_run(spark, table_folders, root, capsys):

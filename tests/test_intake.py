@@ -13,6 +13,7 @@ from transitpulse.cli import main
 from transitpulse.plans.flat_tables import FLAT_TABLES
 from transitpulse.queries.activity import mode_activity
 from transitpulse.queries.delays import line_punctuality_daily
+from transitpulse.queries.ingestion import ingest_health_hourly
 from transitpulse.sources.tables import read_table
 from transitpulse.tasks.feed import Feed, poll
 
@@ -63,8 +64,8 @@ def test_flat_rows_have_their_tables_schema_and_repeat_as_exact_copies(spark, na
     good, refused = response(1, 0, timetable_text(60)), response(2, 120, timetable_text(60), status=503)
     rows = FLAT_TABLES[name](table(spark, "feed_responses", [good, refused, good]))
     assert rows.dtypes == table(spark, name, []).dtypes
-    first, second = values(rows)
-    assert first == second
+    first, second, *of_refused = values(rows)
+    assert first == second and len(of_refused) == (name == "poll_log")
 
 
 def test_polled_feeds_reach_the_analyses_through_resumed_streams(spark, root, tmp_path):
@@ -81,3 +82,4 @@ def test_polled_feeds_reach_the_analyses_through_resumed_streams(spark, root, tm
     assert responses == [(0, "north", 200), (1, "silent", None), (2, "north", 200), (3, "silent", None)]
     assert sum(values(mode_activity(spark, data_dir).where("mode = 'tram'"), "events_count")) == 2
     assert values(line_punctuality_daily(spark, data_dir), "line_ref", "calls", "avg_delay_s") == [("T1", 1, 420)]
+    assert set(values(ingest_health_hourly(spark, data_dir), "source", "success_rate")) == {("north", 1), ("silent", 0)}

@@ -16,6 +16,7 @@ from transitpulse.plans.stored_points import current_points
 from transitpulse.queries.catalog import all_queries
 from transitpulse.settings import MissingSetting, require
 from transitpulse.sinks.points import PointsNotConfirmed
+from transitpulse.sinks.tables import tables_under
 from transitpulse.sources.raw_zone import landed
 
 _SHOWN_MEMBERS = 1_000
@@ -153,6 +154,13 @@ def publish_points(call: Invocation) -> None:
         raise PointsNotConfirmed("some points are still pending")
 
 
+def list_unused(call: Invocation) -> None:
+    """List the folders of replaced or unfinished commits, which can be removed while no job is running."""
+    for table in tables_under(call.spark, call.arguments.output):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 COMMANDS = [
     Command(list_queries, []),
     Command(query, ["name", "--tables", "--save-to"]),
@@ -175,4 +183,5 @@ COMMANDS = [
     Command(export_points, ["--tables", "--output"]),
     Command(downsample_points, ["--tables", "--output"]),
     Command(publish_points, ["--tables", "--output", *STORE]),
+    Command(list_unused, ["--output"]),
 ]

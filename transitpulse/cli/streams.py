@@ -21,7 +21,7 @@ def stream_fetch(call: Invocation) -> None:
 
 
 def stream_table(call: Invocation) -> None:
-    """Flatten responses, as they come, into the journey_records or the stop_calls table."""
+    """Flatten responses, as they come, into journey_records, stop_calls or poll_log."""
     name = call.arguments.table
     _fill(call, name, FLAT_TABLES[name](call.table("feed_responses", streaming=True)))
 

@@ -52,7 +52,7 @@ class Ingestion:
         self._health_sink = health_sink
 
     def run(self, responses: DataFrame, batch: Batch = None) -> IngestRun:
-        judged = materialize(outcomes(responses))
+        judged = materialize(outcomes(responses).distinct())
         dates = dates_in(judged)
         known = self.ledger.read(dates) if self.ledger.exists else judged.limit(0)
         kept = kept_documents(judged.unionByName(known))

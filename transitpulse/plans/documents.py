@@ -55,8 +55,8 @@ def all_numbered_journeys(document: Column) -> Column:
     return F.concat(*[numbered_journeys(document, branch) for branch in BRANCH_MEMBERS])
 
 
-def value_of(reference: Column) -> Column:
-    return json_string(reference["value"])
+def value_of(ref: Column) -> Column:
+    return json_string(ref["value"])
 
 
 def line_of(journey: Column) -> Column:

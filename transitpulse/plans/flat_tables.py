@@ -1,4 +1,4 @@
-"""Flatten fetched responses into the `journey_records` and `stop_calls` tables that the analyses read.
+"""Flatten fetched responses into the `journey_records`, `stop_calls` and `poll_log` tables that the analyses read.
 
 Each document is parsed and unnested by the task that reads it, without a shuffle. A row's id is its response's id
 followed by its place in the document, so a response that is flattened twice gives exact copies.
@@ -23,7 +23,7 @@ from transitpulse.plans.documents import (
     modes_of,
     value_of,
 )
-from transitpulse.plans.responses import is_answered
+from transitpulse.plans.responses import is_answered, outcomes
 from transitpulse.sources.json_schemas import BRANCH_MEMBERS, CALL_LISTS, document_schema
 
 # Room for 16 million rows of one response, and for 500 billion responses.
@@ -50,12 +50,12 @@ def journey_records(responses: DataFrame) -> DataFrame:
 
 def stop_calls(responses: DataFrame) -> DataFrame:
     """One report per monitored or estimated call of each successful response."""
-    journeys = F.transform(all_numbered_journeys(F.col("document")), _references_and_calls)
+    journeys = F.transform(all_numbered_journeys(F.col("document")), _refs_and_calls)
     schema = document_schema(*CALL_LISTS, "DirectionRef", "StopPointRef", "Order", "DepartureStatus")
     call = F.col("row.call")
-    return _unnest(responses, schema, F.flatten(F.transform(journeys, _calls_with_references))).select(
+    return _unnest(responses, schema, F.flatten(F.transform(journeys, _calls_with_refs))).select(
         *_origin("report_id"),
-        "row.references.*",
+        "row.refs.*",
         json_integer(call["Order"], "int").alias("stop_order"),
         value_of(call["StopPointRef"]).alias("stop_ref"),
         *departure_times(call),
@@ -63,9 +63,27 @@ def stop_calls(responses: DataFrame) -> DataFrame:
     )
 
 
+def poll_log(responses: DataFrame) -> DataFrame:
+    """One row per response with its outcome. What only landing and announcing could tell is null."""
+    outcome = F.when(F.col("ok"), "ok").when(~is_answered(), "http_error").otherwise("error")
+    later_stages = {"hdfs_ms": "long", "kafka_partition": "int", "kafka_offset": "long"}
+    return outcomes(responses).select(
+        F.col("response_id").alias("poll_id"),
+        "source",
+        "ingest_time",
+        outcome.alias("outcome"),
+        "http_status",
+        "payload_bytes",
+        "fetch_ms",
+        *[F.lit(None).cast(data_type).alias(name) for name, data_type in later_stages.items()],
+        F.col("body_excerpt").alias("error_text"),
+    )
+
+
 FLAT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "journey_records": journey_records,
     "stop_calls": stop_calls,
+    "poll_log": poll_log,
 }
 
 
@@ -81,16 +99,16 @@ def _origin(id_name: str) -> list[Column]:
     return [row_id.alias(id_name), F.col("source"), F.col("ingest_time"), arrived_at.alias("arrived_at")]
 
 
-def _references_and_calls(numbered: Column) -> Column:
+def _refs_and_calls(numbered: Column) -> Column:
     journey = numbered["entry"]
-    references = F.struct(
+    refs = F.struct(
         line_of(journey).alias("line_ref"),
         value_of(journey["DirectionRef"]).alias("direction_ref"),
         id_of(journey).alias("journey_ref"),
     )
-    return F.struct(references.alias("references"), calls_of(numbered["branch"], journey).alias("calls"))
+    return F.struct(refs.alias("refs"), calls_of(numbered["branch"], journey).alias("calls"))
 
 
-def _calls_with_references(journey: Column) -> Column:
-    references = journey["references"].alias("references")
-    return F.transform(journey["calls"], lambda call: F.struct(references, call.alias("call")))
+def _calls_with_refs(journey: Column) -> Column:
+    refs = journey["refs"].alias("refs")
+    return F.transform(journey["calls"], lambda call: F.struct(refs, call.alias("call")))

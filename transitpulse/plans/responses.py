@@ -24,7 +24,7 @@ def document_text() -> Column:
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
-    """One small row per response, without its body. `hdfs_path` and `payload_bytes` are null if it failed."""
+    """Each response as a small row without its body. `hdfs_path` and `payload_bytes` are null if it failed."""
     judged = evaluate_once(responses, "ok", F.when(is_answered(), parse_strictly("body").isNotNull()).otherwise(False))
     ok = F.col("ok")
     return judged.select(
@@ -38,7 +38,7 @@ def outcomes(responses: DataFrame) -> DataFrame:
         F.when(ok, landing_path("source", "ingest_time")).alias("hdfs_path"),
         F.when(ok, utf8_size(document_text())).alias("payload_bytes"),
         F.when(~ok, F.left("body", F.lit(FAILURE_EXCERPT_CHARS))).alias("body_excerpt"),
-    ).distinct()
+    )
 
 
 def kept_documents(judged: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def response_stop_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_tables.stop_calls(read_for_parsing(spark, data_dir, "feed_responses"))
 
 
+def response_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the fetched responses into a log of polls, the rows that the outage and alert queries read."""
+    return flat_tables.poll_log(read_for_parsing(spark, data_dir, "feed_responses"))
+
+
 def ingest_summary_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each summary message into typed columns, and quarantine the invalid ones."""
     validated = validate_summaries(read_table(spark, data_dir, "summary_messages"), scratch_folder(spark, "summaries"))

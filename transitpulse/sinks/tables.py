@@ -34,6 +34,7 @@ Period = str | tuple[str, str]
 Parts = dict[str, list[str]]
 
 COMPACTION_FAN_IN = 16
+_MAX_TABLE_DEPTH = 2
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,8 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished commits. They can go once no running job reads or writes them."""
-        pattern = "/".join(f"{name}=*" for name in ("commit", *self.partition_by))
+        partition_depth = next(iter(self._manifest().parts), "").count("=")
+        pattern = "commit=*" + "/*=*" * partition_depth
         found = {f"{self.path}/data/{folder}" for folder in Folder(self.spark, f"{self.path}/data").glob(pattern)}
         return sorted(found - set(self.folders()))
 
@@ -210,6 +212,13 @@ class VersionedTable:
         self._known = manifest
 
 
+def tables_under(spark: SparkSession, root: str) -> list[VersionedTable]:
+    """The tables that jobs have written under an output folder, to be looked at and not written to."""
+    folder = Folder(spark, root)
+    found = [name for depth in range(_MAX_TABLE_DEPTH + 1) for name in folder.glob("*/" * depth + "manifests")]
+    return [VersionedTable(spark, f"{root.rstrip('/')}/{name}".removesuffix("manifests")) for name in found]
+
+
 def dates_in(rows: DataFrame, column: str = "dt") -> list[str]:
     """The dates that a batch touches, to read a table `within` them. The calendar bounds their number."""
     return sorted(str(date) for (date,) in rows.select(column).distinct().collect())
