@@ -1,6 +1,6 @@
 """Commands that run a batch job."""
 
-from transitpulse.cli.options import RAW_INPUT, RUN, SINK, STORE, TOPIC, Command, Invocation
+from transitpulse.cli.options import PERIOD, RAW_INPUT, RUN, SINK, STORE, TOPIC, Command, Invocation
 from transitpulse.jobs import stored_points, validation
 from transitpulse.jobs.backfill import JourneyArchive
 from transitpulse.jobs.compaction import compact_raw_zone
@@ -39,7 +39,7 @@ def query(call: Invocation) -> None:
 
 def ingest(call: Invocation) -> None:
     """Land fetched responses in the raw zone, announce them and record their health."""
-    health_sink, responses = call.sink(required=False), call.table("feed_responses")
+    health_sink, responses = call.sink(required=False), call.arrivals("feed_responses", "ingest_time")
     ingestion = Ingestion(call.spark, call.arguments.output, call.topic(), call.arguments.feed, health_sink)
     ingestion.run(responses)
     call.present(ingestion.failures().groupBy("source", "http_status").count())
@@ -64,7 +64,7 @@ def lines(call: Invocation) -> None:
 
 def dashboard(call: Invocation) -> None:
     """Land, flatten, measure and publish: from responses to the figures of all panels."""
-    sink, responses = call.sink(), call.table("feed_responses")
+    sink, responses = call.sink(), call.arrivals("feed_responses", "ingest_time")
     FeedToDashboard(call.spark, call.arguments.output, sink, call.arguments.feed, call.topic()).run(responses)
 
 
@@ -89,7 +89,7 @@ def validate_journeys(call: Invocation) -> None:
 
 
 def validate_documents(call: Invocation) -> None:
-    """Judge landed documents and quarantine the unusable ones."""
+    """Check landed documents and quarantine the unusable ones."""
     validated = validation.validate_documents(call.raw("raw_documents"), call.arguments.output)
     call.present(validated.everything().groupBy("verdict").count())
 
@@ -164,11 +164,11 @@ def list_unused(call: Invocation) -> None:
 COMMANDS = [
     Command(list_queries, []),
     Command(query, ["name", "--tables", "--save-to"]),
-    Command(ingest, ["--tables", "--output", "--feed", *TOPIC, *SINK]),
+    Command(ingest, ["--tables", "--output", "--feed", *PERIOD, *TOPIC, *SINK]),
     Command(volume, [*RAW_INPUT, "--feed", *SINK]),
     Command(activity, [*RAW_INPUT, "--nested", "--feed", "--top-n", *SINK]),
     Command(lines, [*RAW_INPUT, "--nested", "--save-to"]),
-    Command(dashboard, ["--tables", "--output", "--feed", *TOPIC, *SINK]),
+    Command(dashboard, ["--tables", "--output", "--feed", *PERIOD, *TOPIC, *SINK]),
     Command(probe, [*RAW_INPUT, "--output"]),
     Command(flatten, [*RAW_INPUT, "--output"]),
     Command(validate_journeys, [*RAW_INPUT, "--output"]),

@@ -90,7 +90,8 @@ RAW_INPUT = ("--tables", "--raw-zone", "--file-prefix", "--hours")
 STORE = ("--store-url", "--store-org", "--store-bucket")
 SINK = ("--points-folder", *STORE)
 TOPIC = ("--topic", "--kafka")
-RUN = ("--tables", "--output", "--run", "--since", "--until")
+PERIOD = ("--since", "--until")
+RUN = ("--tables", "--output", "--run", *PERIOD)
 
 
 def add_options(parser: argparse.ArgumentParser, options: Sequence[str]) -> None:
@@ -117,6 +118,7 @@ class Invocation:
         return (follow_table if streaming else read_table)(self.spark, self.arguments.tables, name)
 
     def arrivals(self, name: str, arrival: str = "arrived_at") -> DataFrame:
+        """A table's rows from `--since` until before `--until`, by the time in the column `arrival`."""
         rows = self.table(name)
         if self.arguments.since:
             rows = rows.where(F.col(arrival) >= F.lit(self.arguments.since))
@@ -146,6 +148,7 @@ class Invocation:
         return StoreSink(Store(given.store_url, given.store_org, given.store_bucket, token))
 
     def sink(self, required: bool = True) -> PointSink | None:
+        """The store if one is given, else the points folder."""
         if self.arguments.store_url:
             return self.store()
         if self.arguments.points_folder:
@@ -160,6 +163,7 @@ class Invocation:
         return FolderTopic(self.spark, self.arguments.output, self.arguments.topic)
 
     def present(self, result: DataFrame) -> None:
+        """Save a result if the command was asked to, else show its first rows."""
         if getattr(self.arguments, "save_to", None):
             result.write.parquet(self.arguments.save_to)
         else:

@@ -46,6 +46,7 @@ def same_names(*names: str) -> dict[str, str]:
 
 
 def integer_field(name: Column, value: ColumnOrName) -> Column:
+    """`name=1i`; null if the value is."""
     return F.concat(_escape(name, ", ="), F.lit("="), as_column(value).cast("string"), F.lit("i"))
 
 

@@ -12,6 +12,8 @@ from transitpulse.sinks.tables import VersionedTable
 
 
 class JourneyArchive:
+    """Journey records as they were delivered, until a backfill cleans their day."""
+
     def __init__(self, spark: SparkSession, path: str):
         require(output_root=path)
         self.table = VersionedTable(spark, path, ["dt", "hr"])

@@ -26,6 +26,8 @@ class CopyMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class CompactionRun:
+    """The compacted table, a description of each hour that the run wrote, and the strays that it left out."""
+
     copy: VersionedTable
     hours: DataFrame
     skipped_paths: DataFrame

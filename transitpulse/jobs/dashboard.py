@@ -44,17 +44,21 @@ class FeedToDashboard:
         return self.figures.read(dates).select("source", "hour_start", "panel", "name", "amount")
 
     def land(self, responses: DataFrame) -> list[str]:
+        """Take the responses into the raw zone, and return the dates they fall on."""
         return self.ingestion.run(responses).dates
 
     def flatten(self, dates: Sequence[str]) -> None:
+        """Parse all landed documents of these dates, those of earlier runs too, into `entries`."""
         documents = landed(locate(read_documents(self._spark, self.ingestion.raw_zone, dates)))
         entries = panel_entries(documents.withColumn("source", unescape_folder_name("source")))
         with session_settings(self._spark, _MANY_SMALL_FILES):
             self.entries.replace_partitions(entries, clearing=dates)
 
     def measure(self, dates: Sequence[str]) -> None:
+        """Work out the `figures` of these dates from their entries."""
         figures = panel_figures(self.entries.read(dates))
         self.figures.replace_partitions(figures.withColumn("dt", utc_dt("hour_start")), clearing=dates)
 
     def publish(self, dates: Sequence[str]) -> None:
+        """Write the figures of these dates to the sink as points."""
         self._sink.write(panel_points(self.figures.read(dates), self._feed))

@@ -21,6 +21,8 @@ _KEYS = ["source", "hour_start"]
 
 @dataclass(frozen=True)
 class ActivityRun:
+    """The published points, and how many rows were read, had a line, or were skipped for their path."""
+
     points: DataFrame
     rows_read: int
     rows_with_line: int

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class VolumeRun:
+    """The published points and the run's report. Skipped files are among those read."""
+
     points: DataFrame
     files_read: int
     files_skipped: int

@@ -46,6 +46,7 @@ class HourlyLineTable:
         self.table = VersionedTable(spark, f"{root}/line_activity", ["dt", "hr"])
 
     def load(self, run_no: int, records: DataFrame) -> None:
+        """Merge one run's arrivals, unless that run is already finished."""
         run = f"run {run_no}"
         if self.table.has_applied(run):
             return

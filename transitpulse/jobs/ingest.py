@@ -35,7 +35,7 @@ class Ingestion:
 
     A ledger of the responses seen so far makes runs independent of their order: a response is announced once, and
     an older document never replaces a newer one of the same name. The ledger is written last, so a stopped run is
-    simply run again. Bodies are read twice, to judge and to land them, which is far cheaper than shuffling them.
+    simply run again. Bodies are read twice, to check and to land them, which is far cheaper than shuffling them.
     """
 
     def __init__(
@@ -52,6 +52,7 @@ class Ingestion:
         self._health_sink = health_sink
 
     def run(self, responses: DataFrame, batch: Batch = None) -> IngestRun:
+        """Land, announce and record these responses, in that order. Failures only go into the ledger."""
         judged = materialize(outcomes(responses).distinct())
         dates = dates_in(judged)
         known = self.ledger.read(dates) if self.ledger.exists else judged.limit(0)

@@ -12,6 +12,8 @@ from transitpulse.workspace import materialize
 
 @dataclass(frozen=True)
 class ProbeReport:
+    """What a probe found: documents and entries per branch, every member with its types, and sample journeys."""
+
     branches: DataFrame
     members: DataFrame
     samples: DataFrame

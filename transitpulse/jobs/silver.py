@@ -22,6 +22,8 @@ _PLACE = ["source", "dt", "hr"]
 
 @dataclass(frozen=True)
 class SilverRun:
+    """What the journeys table holds after a run, and how many files the run skipped for their path."""
+
     journeys: DataFrame
     files_skipped: int
 

@@ -23,6 +23,7 @@ class CurrentValues:
         self.table = MergingTable(spark, path, _merge_by_day, ["day"])
 
     def merge(self, writes: DataFrame, batch_name: str) -> None:
+        """Upsert a batch of writes, unless one of this name has been merged before."""
         self.table.upsert(_merge_by_day(field_writes(writes).withColumn("writes", F.lit(1))), batch_name)
 
     def read(self) -> DataFrame:

@@ -25,6 +25,8 @@ _OVERALL = "overall"
 
 @dataclass(frozen=True)
 class DelayModel:
+    """The overall median delay, and a table with the `effect` of each `factor` and `level`."""
+
     baseline_s: float
     effects: DataFrame
 

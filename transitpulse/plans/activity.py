@@ -62,6 +62,7 @@ def mode_events(journeys: DataFrame) -> DataFrame:
 
 
 def is_named_mode(mode: Column) -> Column:
+    """True for a mode that says something: not null, empty or UNKNOWN."""
     return non_empty(mode) & (mode != UNKNOWN_MODE)
 
 

@@ -39,6 +39,7 @@ def journeys_of(document: Column, branch: str) -> Column:
 
 
 def all_journeys(document: Column) -> Column:
+    """The journeys of all three branches, branch after branch."""
     return F.concat(*[journeys_of(document, branch) for branch in BRANCH_MEMBERS])
 
 
@@ -64,6 +65,7 @@ def line_of(journey: Column) -> Column:
 
 
 def modes_of(journey: Column) -> Column:
+    """The listed modes in their order, with null for an element that is no string."""
     return F.transform(journey["VehicleMode"], json_string)
 
 
@@ -88,6 +90,7 @@ def monitored_journey_columns(journey: Column) -> list[Column]:
 
 
 def departure_times(call: Column) -> list[Column]:
+    """`aimed_departure` and `expected_departure`; each is null unless it is a valid instant."""
     return [
         parse_instant(call["AimedDepartureTime"]).alias("aimed_departure"),
         parse_instant(call["ExpectedDepartureTime"]).alias("expected_departure"),

@@ -62,6 +62,7 @@ def statuses(reports: DataFrame) -> DataFrame:
 
 
 def merge_statuses(partial: DataFrame) -> DataFrame:
+    """One status per journey from several, whatever order they were worked out in."""
     return latest_with_totals(
         partial,
         ["journey_ref"],

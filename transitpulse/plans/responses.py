@@ -15,6 +15,7 @@ _FIRST_ERROR_STATUS = 400
 
 
 def is_answered() -> Column:
+    """True if the feed answered without an error status; null if it did not answer at all."""
     return F.col("http_status") < _FIRST_ERROR_STATUS
 
 

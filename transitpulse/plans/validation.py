@@ -1,4 +1,4 @@
-"""Judge raw input against the declared schemas. Every row gets the first verdict that applies; none is an error."""
+"""Check raw input against the declared schemas. Every row gets the first verdict that applies; none is an error."""
 
 import operator
 from functools import reduce

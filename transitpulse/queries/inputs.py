@@ -29,4 +29,5 @@ def read_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_sink(spark: SparkSession) -> FolderSink:
+    """A points sink in a new folder under the session's shared folder."""
     return FolderSink(spark, scratch_folder(spark, "points"))

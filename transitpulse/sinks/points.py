@@ -14,6 +14,8 @@ from transitpulse.tasks.store import Store, Transport, post_request, send_points
 
 
 class PointSink(Protocol):
+    """Where time-series points go."""
+
     def write(self, points: DataFrame) -> None:
         """Publish rows that carry the columns of `line_protocol.point_columns`."""
 

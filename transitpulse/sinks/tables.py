@@ -74,6 +74,7 @@ class VersionedTable:
         return self._manifest().version > 0
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether the table has already taken this batch, in this run or an earlier one."""
         manifest = self._manifest()
         return batch <= manifest.last_batch_number if isinstance(batch, int) else batch in manifest.batch_names
 
@@ -99,6 +100,7 @@ class VersionedTable:
         self._publish(before, self._compact(before.parts | added, rows.schema), rows.schema, batch)
 
     def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
         self._publish(self._manifest(), self._write(rows), rows.schema)
 
     def replace_partitions(self, rows: DataFrame, batch: Batch = None, clearing: Sequence[Period] = ()) -> None:

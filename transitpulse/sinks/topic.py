@@ -12,6 +12,8 @@ _DELIVERY = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "50",
 
 
 class Topic(Protocol):
+    """Where summary messages go."""
+
     def send(self, messages: DataFrame, batch: Batch = None) -> None:
         """Publish rows of `key`, `value` and `is_current`, returning once all are acknowledged."""
 

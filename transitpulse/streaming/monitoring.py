@@ -42,6 +42,7 @@ class HourlyVolume(StreamJob):
         self._feed = feed
 
     def apply(self, messages: DataFrame, batch: int) -> None:
+        """The files are stored last, so a replayed batch finds the same changes and publishes the same points."""
         invalid_text = F.when(~F.col("is_valid"), F.col("message"))
         decoded = materialize(decode_summaries(messages).withColumn("message", invalid_text))
         self.quarantine.upsert(decoded.where("NOT is_valid").select(*messages.columns), batch)
@@ -79,9 +80,11 @@ class UnannouncedFiles(StreamJob):
         self._within_s = within_s
 
     def plan(self, files: DataFrame, messages: DataFrame) -> DataFrame:
+        """One stream of sightings of a path: as a file with its size, or as a notice with its `sent_at`."""
         return strictly_landed(locate(files.unionByName(announced_paths(messages), allowMissingColumns=True)))
 
     def apply(self, sightings: DataFrame, batch: int) -> None:
+        """List the batch's files that no notice so far announces, and withdraw listed files that one now does."""
         file_columns = ["path", "source", "modification_time", "length", "dt"]
         # If any message of a period this short is in time, then so is its first or its last.
         periods = sightings.groupBy(*file_columns, period_number("sent_at", self._within_s).alias("period"))
