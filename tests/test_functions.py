@@ -88,7 +88,7 @@ def test_any_source_survives_the_trip_through_a_path(evaluate):
         path = paths.landing_path(paths.escape_folder_name(source), F.lit(START))
         return paths.unescape_folder_name(paths.folder_source(paths.landing_folders(path)))
 
-    sources = ["north", "a=b c", "../..", "100%", "%2F", "%252F", "%/", "nul\0"]
+    sources = ["north", "a=b c", "../..", "100%", "%2F", "%252F", "%/", "nul\0", "a:b", "%3A", "", "%FF", "%25FF"]
     assert evaluate(there_and_back, sources) == {source: source for source in sources}
 
 

@@ -162,6 +162,14 @@ def test_dashboard_flow_can_be_restarted_at_any_stage(spark, root, monkeypatch,
     ]
 
 
+def test_dashboard_flow_keeps_sources_that_no_folder_can_be_named_after(spark, root):
+    sources = ["", "a/b", "city:north", "x*{y}"]
+    rows = [response(n, 0, "{}", source=source) for n, source in enumerate(sources)]
+    flow = FeedToDashboard(spark, root, FolderSink(spark, f"{root}/points"))
+    figures = flow.run(table(spark, "feed_responses", rows))
+    assert values(figures.where("panel = 'files'"), "source", "amount") == [(source, 1) for source in sources]
+
+
 def test_probe_reports_schema_and_samples_despite_missing_parts(spark, root):
     found = probe_documents(documents(spark, {"a": document_text(*"ABCDEFG"), "b": '{"error": [1]}', "c": "{"}), root)
     assert values(found.branches) == [("ETD", 3, 2, 0, 0), ("SMD", 3, 2, 0, 0), ("VMD", 3, 2, 1, 7)]

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import file_stamp, hour_from_parts, utc_dt, utc_hr
-from transitpulse.functions.text import ColumnOrName
+from transitpulse.functions.text import ColumnOrName, as_column
 from transitpulse.settings import FILE_PREFIX, RAW_ZONE
 
+# The characters that Hadoop cannot have in a folder name, with their codes, and the code for an empty name.
+_CODES = {"/": "%2F", ":": "%3A", "\0": "%00"}
+_EMPTY_NAME = "%FF"
+_PERCENT = "%25"
+
 
 def landing_path(source: ColumnOrName, ingest_time: ColumnOrName) -> Column:
     """Where the document that `source` served at `ingest_time` lands."""
@@ -45,11 +50,17 @@ def file_name(path: ColumnOrName) -> Column:
 
 
 def escape_folder_name(name: ColumnOrName) -> Column:
-    """Percent-encode what would lead a name out of its folder. Ordinary names stay as they are."""
-    unambiguous = F.regexp_replace(name, "%(?=2F|00|25)", "%25")
-    return F.replace(F.replace(unambiguous, F.lit("/"), F.lit("%2F")), F.lit("\0"), F.lit("%00"))
+    """Percent-encode what a folder name cannot hold. Ordinary names stay as they are."""
+    any_code = "|".join([*_CODES.values(), _EMPTY_NAME, _PERCENT])
+    escaped = F.regexp_replace(name, f"(?={any_code})%", _PERCENT)
+    for character, code in _CODES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(code))
+    return F.when(as_column(name) == "", _EMPTY_NAME).otherwise(escaped)
 
 
 def unescape_folder_name(name: ColumnOrName) -> Column:
-    restored = F.replace(F.replace(name, F.lit("%2F"), F.lit("/")), F.lit("%00"), F.lit("\0"))
-    return F.replace(restored, F.lit("%25"), F.lit("%"))
+    """The name that `escape_folder_name` was given."""
+    restored = as_column(name)
+    for text, code in {**_CODES, "": _EMPTY_NAME, "%": _PERCENT}.items():
+        restored = F.replace(restored, F.lit(code), F.lit(text))
+    return restored

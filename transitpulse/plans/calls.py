@@ -72,9 +72,10 @@ def with_next_call(calls: DataFrame) -> DataFrame:
     order = F.col("stop_order").cast("long")
     stretches = F.sequence(F.floor((order - 1) / _STRETCH_CALLS), F.floor(order / _STRETCH_CALLS))
     in_order = Window.partitionBy("journey_ref", "_stretch").orderBy("stop_order")
+    follower = F.struct(*[F.lead(name).over(in_order).alias(name) for name in calls.columns])
     return (
         calls.withColumn("_stretch", F.explode(stretches))
-        .withColumn("next", F.lead(F.struct(*calls.columns)).over(in_order))
+        .withColumn("next", follower)
         .where(F.col("next.stop_order") == order + 1)
         .drop("_stretch")
     )
