@@ -57,9 +57,8 @@ def delay_incidents(reports: DataFrame, threshold_s: float = LATE_ABOVE_S) -> Da
         .where(F.col("mean") > threshold_s)
         .withColumn("node", _cell_name("stop_ref", "hour"))
     )
-    neighbours = with_next_call(calls).select("stop_ref", F.col("next.stop_ref").alias("neighbour")).distinct()
     return (
-        cells.join(connected_components(_touching_cells(cells, neighbours)), "node")
+        cells.join(connected_components(_touching_cells(cells, _neighbours(calls))), "node")
         .groupBy("leader")
         .agg(
             F.timestamp_seconds(F.min("hour") * HOUR_S).alias("first_hour"),
@@ -96,6 +95,19 @@ def _stop_links(reports: DataFrame) -> DataFrame:
     return links.select("src", "dst").union(rivals)
 
 
+def _neighbours(calls: DataFrame) -> DataFrame:
+    """Each pair of neighbouring stops once, listed under the stop that has fewer neighbours.
+
+    A hub's cells then look nowhere, and are found by the cells around it.
+    """
+    here, there = F.col("stop_ref"), F.col("next.stop_ref")
+    both_ways = F.stack(F.lit(2), here, there, there, here).alias("stop_ref", "neighbour")
+    pairs = materialize(with_next_call(calls).select(both_ways).distinct())
+    ranks = pairs.groupBy("stop_ref").agg(F.struct(F.count("*").alias("neighbours"), "stop_ref").alias("rank"))
+    ranked = join_lookup(join_lookup(pairs, ranks, ["stop_ref"]), ranks.toDF("neighbour", "other_rank"), ["neighbour"])
+    return ranked.where(F.col("rank") < F.col("other_rank")).select("stop_ref", "neighbour")
+
+
 def _touching_cells(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each cell names the places that it could touch, one per neighbour, and those that are cells become edges."""
     later = cells.select("node", _cell_name("stop_ref", F.col("hour") + 1).alias("dst"))

@@ -74,7 +74,8 @@ def failure_runs(distinct_polls: DataFrame, alert_after: int = ALERT_AFTER_FAILU
     `first` and `cleared` are the positions of its first poll and of the success that ends it. `raised_at` is the
     time of failure number `alert_after`, and null for a shorter run.
 
-    Runs are found hour by hour. Only the pieces that touch the edge of an hour are then chained along their source.
+    Runs are found hour by hour. Only the pieces that touch the edge of an hour are then chained along their source,
+    so a run of any length brings together no more than `alert_after` polls of each of its hours.
     """
     enclosed_by = F.when(F.col("piece") > 0, F.col("cleared"))
     chain = Window.partitionBy("source", "enclosed_by").orderBy("hour", "piece")

@@ -7,6 +7,6 @@ SELECT measurement, point_time, count(*)::INTEGER AS field_count,
                                IF tag[2] <> ''], ''),
               ' ', string_agg(regexp_replace(field_name, $escaped) || '=' || field_value || 'i', ','
                               ORDER BY field_name),
-              ' ', floor(epoch(point_time))::BIGINT) AS point
+              ' ', epoch(date_trunc('second', point_time))::BIGINT) AS point
 FROM ($winning_writes)
 GROUP BY measurement, source, feed, dt, hr, line, mode, point_time
