@@ -18,7 +18,8 @@ def spark():
         # Half an hour off UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("transitpulse-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("transitpulse-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

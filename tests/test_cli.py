@@ -1,7 +1,10 @@
 """Every command runs from its options alone."""
 
 import json
+import os
 import shutil
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -95,6 +98,13 @@ def test_queries_can_be_listed_and_run(spark, table_folders, root, capsys):
     assert spark.read.parquet(root).count() > 0
 
 
+def test_a_jvm_that_would_garble_names_stops_the_job(table_folders):
+    command = [sys.executable, "-m", "transitpulse", "query", "journey_sample", "--tables", table_folders]
+    environment = {**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"}
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, capture_output=True, timeout=300)
+    assert run.returncode != 0 and b"-Dfile.encoding=UTF-8" in run.stderr
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -27,7 +27,7 @@ def member(text):
 
 def test_only_one_whole_json_value_is_well_formed(evaluate):
     good = ['{"a":1}', ' {"a":1}\r\n\t', "null", "12", '"text"', "[]", '{"a":"\\u00e9"}', "-0.5e+3"]
-    trailing = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1}]', '{"a":1},0]', "1,2", "1 2"]
+    trailing = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1}]', '{"a":1},0]', "1,2", "1 2", '1,"é"]']
     lenient = ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "[1,]", '{"a":"\t"}', "{a:1}", "/**/1", "﻿1"]
     cut_off = [None, "", " ", "[1", '{"a":', '"text']
     found = evaluate(lambda text: json_values.parse_strictly(text).isNotNull(), good + trailing + lenient + cut_off)

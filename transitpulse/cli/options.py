@@ -20,7 +20,7 @@ from transitpulse.sinks.topic import FolderTopic, KafkaTopic, Topic
 from transitpulse.sources import raw_zone
 from transitpulse.sources.tables import read_table
 from transitpulse.sources.topic import read_topic
-from transitpulse.streaming.sources import follow_table
+from transitpulse.streaming.sources import MAX_FILES_PER_BATCH, follow_table
 from transitpulse.tasks.feed import Feed
 from transitpulse.tasks.store import Store
 
@@ -82,6 +82,7 @@ _OPTIONS = {
     "--since": {"type": _instant, "help": "take rows that arrived at or after this instant"},
     "--until": {"type": _instant, "help": "take rows that arrived before this instant"},
     "--interval": {"type": int, "default": POLL_INTERVAL_S, "help": "seconds between batches"},
+    "--batch-files": {"type": int, "default": MAX_FILES_PER_BATCH, "help": "files to a batch; more wait for the next"},
     "--once": {"action": "store_true", "help": "process what is there and stop"},
     "--max-lateness": {"help": "bound the stream's state by dropping rows later than this, such as '2 days'"},
 }
@@ -115,7 +116,9 @@ class Invocation:
 
     def table(self, name: str, streaming: bool = False) -> DataFrame:
         require(tables=self.arguments.tables)
-        return (follow_table if streaming else read_table)(self.spark, self.arguments.tables, name)
+        if streaming:
+            return follow_table(self.spark, self.arguments.tables, name, self.arguments.batch_files)
+        return read_table(self.spark, self.arguments.tables, name)
 
     def arrivals(self, name: str, arrival: str = "arrived_at") -> DataFrame:
         """A table's rows from `--since` until before `--until`, by the time in the column `arrival`."""

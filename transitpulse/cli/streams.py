@@ -34,8 +34,8 @@ def stream_landing(call: Invocation) -> None:
 
 def stream_flatten(call: Invocation) -> None:
     """Flatten documents into the journeys table as they land."""
-    base = call.arguments.raw_zone
-    documents = follow_documents(call.spark, base) if base else call.table("raw_documents", streaming=True)
+    base, files = call.arguments.raw_zone, call.arguments.batch_files
+    documents = follow_documents(call.spark, base, files) if base else call.table("raw_documents", streaming=True)
     _run(call, SilverStream(call.spark, call.arguments.output, call.arguments.file_prefix), documents)
 
 
@@ -111,10 +111,11 @@ def _health(call: Invocation, name: str) -> RunHealth:
     return RunHealth(call.spark, given.output, name, sink)
 
 
-_STREAM = ("--tables", "--output", "--interval", "--once")
+_REPEATED = ("--tables", "--output", "--interval", "--once")
+_STREAM = (*_REPEATED, "--batch-files")
 
 COMMANDS = [
-    Command(stream_fetch, [*_STREAM, "--poll", *STORE]),
+    Command(stream_fetch, [*_REPEATED, "--poll", *STORE]),
     Command(stream_table, [*_STREAM, "--table", *STORE]),
     Command(stream_landing, [*_STREAM, "--feed", *TOPIC, *SINK]),
     Command(stream_flatten, [*_STREAM, "--raw-zone", "--file-prefix", *STORE]),

@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.text import ColumnOrName
 
+_WRONG_CHARSET = "Spark would garble JSON text in this JVM: start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8"
+
 
 def parse_strictly(text: ColumnOrName) -> Column:
     """Parse `text` for `read_json`; null unless the whole text is exactly one well-formed JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
     element of a list whose second element is its own hash, which is only found there if nothing came between.
+
+    That seal starts with a letter outside ASCII, because Spark reads the strings of a VARIANT in the JVM's default
+    charset. Where that is not UTF-8, the task fails instead of returning garbled names.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.get(F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal), 0)
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit("é"), digest)
+
+    def is_sealed(pair: Column) -> Column:
+        found = F.try_variant_get(pair, "$[1]", "string")
+        return F.when(found == seal, True).when(found.endswith(digest), F.raise_error(_WRONG_CHARSET))
+
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.get(F.filter(F.array(sealed), is_sealed), 0)
 
 
 def read_json(parsed: ColumnOrName, schema: str = "variant", member: str = "") -> Column:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Before Java 18, the locale decides the charset in which Spark reads parsed JSON.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
 }
 
 
