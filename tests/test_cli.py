@@ -98,6 +98,12 @@ def test_queries_can_be_listed_and_run(spark, table_folders, root, capsys):
     assert spark.read.parquet(root).count() > 0
 
 
+@pytest.mark.parametrize("command", [["forecast-volume"], ["backtest-delays", "--train-until", "2026-03-30T23:00"]])
+def test_models_save_their_predictions(spark, table_folders, root, command):
+    main([*command, "--tables", table_folders, "--save-to", root])
+    assert spark.read.parquet(root).count() > 0
+
+
 def test_a_jvm_that_would_garble_names_stops_the_job(table_folders):
     command = [sys.executable, "-m", "transitpulse", "query", "journey_sample", "--tables", table_folders]
     environment = {**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"}

@@ -11,8 +11,10 @@ from transitpulse.jobs.incremental import CurrentCalls, HourlyLineTable
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.probe import probe_documents
 from transitpulse.jobs.silver import SilverJourneys
+from transitpulse.models import delay, volume_forecast
 from transitpulse.plans.activity import by_dt_and_hr, line_journey_counts
 from transitpulse.plans.stored_points import current_points
+from transitpulse.plans.volume import hourly_volume
 from transitpulse.queries.catalog import all_queries
 from transitpulse.settings import MissingSetting, require
 from transitpulse.sinks.points import PointsNotConfirmed
@@ -154,6 +156,16 @@ def publish_points(call: Invocation) -> None:
         raise PointsNotConfirmed("some points are still pending")
 
 
+def forecast_volume(call: Invocation) -> None:
+    """Forecast each source's raw bytes for the coming week."""
+    call.present(volume_forecast.outlook(hourly_volume(call.raw("raw_files"))))
+
+
+def backtest_delays(call: Invocation) -> None:
+    """Learn delays from earlier departures, and compare prediction and outcome for the later ones."""
+    call.present(delay.backtest(call.table("stop_calls"), call.arguments.train_until))
+
+
 def list_unused(call: Invocation) -> None:
     """List the folders of replaced or unfinished commits, which can be removed while no job is running."""
     for table in tables_under(call.spark, call.arguments.output):
@@ -183,5 +195,7 @@ COMMANDS = [
     Command(export_points, ["--tables", "--output"]),
     Command(downsample_points, ["--tables", "--output"]),
     Command(publish_points, ["--tables", "--output", *STORE]),
+    Command(forecast_volume, [*RAW_INPUT, "--save-to"]),
+    Command(backtest_delays, ["--tables", "--train-until", "--save-to"]),
     Command(list_unused, ["--output"]),
 ]

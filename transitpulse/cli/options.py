@@ -81,6 +81,7 @@ _OPTIONS = {
     "--run": {"type": int, "required": True, "dest": "run_no", "help": "number of this run; each is applied once"},
     "--since": {"type": _instant, "help": "take rows that arrived at or after this instant"},
     "--until": {"type": _instant, "help": "take rows that arrived before this instant"},
+    "--train-until": {"type": _instant, "required": True, "help": "learn from departures aimed before this instant"},
     "--interval": {"type": int, "default": POLL_INTERVAL_S, "help": "seconds between batches"},
     "--batch-files": {"type": int, "default": MAX_FILES_PER_BATCH, "help": "files to a batch; more wait for the next"},
     "--once": {"action": "store_true", "help": "process what is there and stop"},

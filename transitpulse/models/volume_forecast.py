@@ -7,13 +7,14 @@ bloated files that the history contains. Every group here has at most one row pe
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import hour_of_day, utc_date
+from transitpulse.functions.clock import HOUR_S, hour_of_day, utc_date
 from transitpulse.workspace import materialize
 
 MIN_LIKE_HOURS = 3
+OUTLOOK_HOURS = 7 * 24
 _SATURDAY = 5
 
 
@@ -36,6 +37,17 @@ def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
+def outlook(volume: DataFrame, hours: int = OUTLOOK_HOURS) -> DataFrame:
+    """Forecast the `hours` after each source's newest one. `added_bytes` is the storage needed up to each of them."""
+    volume = materialize(volume.select("source", "hour_start", "total_bytes"))
+    newest = volume.groupBy("source").agg(F.unix_seconds(F.max("hour_start")).alias("newest_s"))
+    steps = newest.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hours), F.lit(1))))
+    hour_start = F.timestamp_seconds(F.col("newest_s") + F.col("step") * HOUR_S).alias("hour_start")
+    so_far = Window.partitionBy("source").orderBy("hour_start")
+    predicted = forecast(volume, steps.select("source", hour_start))
+    return predicted.withColumn("added_bytes", F.sum("predicted_bytes").over(so_far))
+
+
 def backtest(volume: DataFrame, split_at: datetime) -> DataFrame:
     """Learn from the hours before `split_at`, and show forecast and outcome for all later ones."""
     volume = materialize(volume.select("source", "hour_start", "total_bytes"))

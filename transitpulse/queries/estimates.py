@@ -64,6 +64,11 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_forecast.backtest(hourly_volume(read_located(spark, data_dir, "raw_files")), TRAINING_ENDS)
 
 
+def volume_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw bytes that each source will add in every hour of the coming week, for storage planning."""
+    return volume_forecast.outlook(hourly_volume(read_located(spark, data_dir, "raw_files")))
+
+
 def ingest_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each successful poll by how far its size and timings depart from its source's normal."""
     return poll_anomalies.score_polls(read_table(spark, data_dir, "poll_log"))
