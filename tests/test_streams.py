@@ -16,8 +16,9 @@ from transitpulse.streaming.activity import DistinctJourneys, ModeActivity, TopL
 from transitpulse.streaming.health import RunHealth
 from transitpulse.streaming.journeys import JourneySessions, JourneyStatus, SlidingDelays
 from transitpulse.streaming.landing import RawLanding, SilverStream
-from transitpulse.streaming.monitoring import FailureAlerts, HourlyVolume, UnannouncedFiles
+from transitpulse.streaming.monitoring import FailureAlerts, UnannouncedFiles
 from transitpulse.streaming.sources import follow_table, replay_table
+from transitpulse.streaming.volume import HourlyVolume
 
 
 def hourly_volume(spark, root):

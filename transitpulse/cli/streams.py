@@ -12,7 +12,8 @@ from transitpulse.streaming.intake import poll_stream, start_appending
 from transitpulse.streaming.job import StreamJob
 from transitpulse.streaming.journeys import JourneySessions, JourneyStatus, SlidingDelays
 from transitpulse.streaming.landing import RawLanding, SilverStream
-from transitpulse.streaming.monitoring import FailureAlerts, HourlyVolume, UnannouncedFiles
+from transitpulse.streaming.monitoring import FailureAlerts, UnannouncedFiles
+from transitpulse.streaming.volume import HourlyVolume
 
 
 def stream_fetch(call: Invocation) -> None:

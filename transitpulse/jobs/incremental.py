@@ -18,7 +18,7 @@ from transitpulse.plans.calls import CALL_KEY, DEPARTURE_TIMES, REPORT_ORDER, is
 from transitpulse.settings import require
 from transitpulse.sinks.tables import VersionedTable, hours_in
 from transitpulse.sinks.upserts import MergingTable
-from transitpulse.workspace import cached
+from transitpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,9 @@ class HourlyLineTable:
         run = f"run {run_no}"
         if self.table.has_applied(run):
             return
-        with cached(_sightings(records, run_no)) as seen:
-            self.sightings.append(seen, run)
-            touched = hours_in(seen)
+        seen = materialize(_sightings(records, run_no))
+        self.sightings.append(seen, run)
+        touched = hours_in(seen)
         stored = self.sightings.read([dt for dt, _ in touched])
         recounted = (
             stored.where(F.concat("dt", "hr").isin([dt + hr for dt, hr in touched]))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.text import ColumnOrName, as_column
+from transitpulse.operators.lookup import join_lookup
 from transitpulse.workspace import materialize
 
 
@@ -91,17 +92,17 @@ def _values_in_bands(bands: DataFrame, banded: DataFrame, keys: Sequence[str]) -
     is_interval = F.col("_band") % 2 != 0
     whole_number = {"_value": F.col("_band") / 2, "_up_to": F.col("_below") + F.col("_size")}
     wholes = bands.where(~is_interval.eqNullSafe(True)).withColumns(whole_number)
-    if bands.where(is_interval).isEmpty():
-        return wholes
     # Structs with equal nulls are equal, so groups with a null key join like any other.
     place = F.struct(*keys, "_band").alias("_place")
-    copies = banded.where(is_interval).groupBy(place, "_value").agg(F.count("*").alias("_copies"))
+    intervals = bands.where(is_interval).select("*", place)
+    if intervals.isEmpty():
+        return wholes
+    fractional = banded.where(is_interval).select(place, "_value")
+    inside = join_lookup(fractional, intervals.select("_place"), ["_place"], "inner")
+    copies = inside.groupBy("_place", "_value").agg(F.count("*").alias("_copies"))
     so_far = Window.partitionBy("_place").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fractions = (
-        bands.select("*", place)
-        .join(copies.hint("merge"), "_place")
-        .withColumn("_up_to", F.col("_below") + F.sum("_copies").over(so_far))
-    )
+    up_to = F.col("_below") + F.sum("_copies").over(so_far)
+    fractions = intervals.join(copies.hint("merge"), "_place").withColumn("_up_to", up_to)
     return wholes.unionByName(fractions.drop("_place", "_copies"))
 
 

@@ -41,5 +41,8 @@ class SilverStream(StreamJob):
         super().__init__(root, self.silver.journeys)
         self._file_prefix = file_prefix
 
-    def apply(self, documents: DataFrame, batch: int) -> None:
-        self.silver.append(locate(documents, self._file_prefix), batch)
+    def plan(self, documents: DataFrame) -> DataFrame:
+        return locate(documents, self._file_prefix)
+
+    def apply(self, located_documents: DataFrame, batch: int) -> None:
+        self.silver.append(located_documents, batch)

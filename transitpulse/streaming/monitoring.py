@@ -1,4 +1,4 @@
-"""Watch the ingestion itself: volume from the topic, files nobody announced, and pollers that keep failing.
+"""Watch the ingestion itself: files that nobody announced, and pollers that keep failing.
 
 A late row can change or withdraw something these jobs have published, which Spark's stateful operators do not allow.
 They keep their memory in tables partitioned by day instead, and each batch reads only the days it can affect.
@@ -7,17 +7,12 @@ They keep their memory in tables partitioned by day instead, and each batch read
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import period_number, seconds_between, start_of_hour, utc_dt
-from transitpulse.functions.paths import folder_hour_start, landing_folders
+from transitpulse.functions.clock import period_number, seconds_between, utc_dt
 from transitpulse.operators.lookup import join_lookup
-from transitpulse.operators.ranking import latest_per_key
-from transitpulse.plans.measurements import volume_points
-from transitpulse.plans.messages import SENDING_ORDER, announced_paths, decode_summaries
+from transitpulse.plans.messages import announced_paths
 from transitpulse.plans.polls import ALERT_AFTER_FAILURES, failure_runs, poll_position
-from transitpulse.settings import FEED, require
-from transitpulse.sinks.points import PointSink
 from transitpulse.sinks.tables import VersionedTable, dates_in
-from transitpulse.sinks.upserts import KeyedTable, MergingTable, add_up
+from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.sources.raw_zone import locate, strictly_landed
 from transitpulse.streaming.job import StreamJob
 from transitpulse.workspace import materialize
@@ -30,44 +25,6 @@ _NOTICE_COLUMNS = ["path", "first_sent", "last_sent", "dt"]
 _STILL_OPEN = "open"
 
 
-class HourlyVolume(StreamJob):
-    """Files and bytes per source and hour from the summary topic. A path counts once, as its newest message says."""
-
-    def __init__(self, spark: SparkSession, root: str, sink: PointSink, feed: str = FEED):
-        require(sink=sink)
-        super().__init__(root, MergingTable(spark, f"{root}/announced_files", _newest_per_file, ["path_dt"]))
-        self.hours = MergingTable(spark, f"{root}/hourly_volume", _add_up_hours, ["dt"])
-        self.quarantine = MergingTable(spark, f"{root}/invalid_messages", lambda messages: messages.distinct())
-        self._sink = sink
-        self._feed = feed
-
-    def apply(self, messages: DataFrame, batch: int) -> None:
-        """The files are stored last, so a replayed batch finds the same changes and publishes the same points."""
-        invalid_text = F.when(~F.col("is_valid"), F.col("message"))
-        decoded = materialize(decode_summaries(messages).withColumn("message", invalid_text))
-        self.quarantine.upsert(decoded.where("NOT is_valid").select(*messages.columns), batch)
-        announced = _announced_files(decoded)
-        changes = materialize(self._changes_to_hours(announced))
-        self.hours.upsert(changes, batch)
-        changed_hours = self.hours.read(dates_in(changes)).join(changes, ["source", "hour_start"], "left_semi")
-        self._sink.write(volume_points(changed_hours, self._feed))
-        self.table.upsert(_newest_per_file(announced), batch)
-
-    def result(self) -> DataFrame:
-        return self.hours.read().where("files_count > 0").drop("dt")
-
-    def _changes_to_hours(self, announced: DataFrame) -> DataFrame:
-        """Each announced file is added as it is now and taken away as it was known, perhaps in another hour."""
-        known = announced.limit(0)
-        if self.table.exists:
-            paths = announced.select("hdfs_path").distinct()
-            known = materialize(self.table.read(dates_in(announced, "path_dt")).join(paths, "hdfs_path", "left_semi"))
-        current = _newest_per_file(announced.unionByName(known))
-        signed = current.withColumn("files_count", F.lit(1)).unionByName(known.withColumn("files_count", F.lit(-1)))
-        amounts = {"total_bytes": F.col("files_count") * F.col("payload_bytes"), "dt": utc_dt("hour_start")}
-        return _add_up_hours(signed.withColumns(amounts))
-
-
 class UnannouncedFiles(StreamJob):
     """Landed files that no message announced within `within_s` of their writing.
 
@@ -152,23 +109,5 @@ class FailureAlerts(StreamJob):
         )
 
 
-def _announced_files(decoded: DataFrame) -> DataFrame:
-    """Files are partitioned by the date in their path, so every message about one looks in the same place."""
-    path_dt = F.coalesce(utc_dt(folder_hour_start(landing_folders("hdfs_path"))), F.lit("stray"))
-    hour_start = start_of_hour("ingest_time").alias("hour_start")
-    return decoded.where("is_valid").select(
-        path_dt.alias("path_dt"), "hdfs_path", *SENDING_ORDER, "source", hour_start, "payload_bytes"
-    )
-
-
-def _newest_per_file(files: DataFrame) -> DataFrame:
-    return latest_per_key(files, ["path_dt", "hdfs_path"], SENDING_ORDER)
-
-
-def _add_up_hours(amounts: DataFrame) -> DataFrame:
-    keys = ["dt", "source", "hour_start"]
-    return add_up(amounts.select(*keys, "files_count", "total_bytes"), keys)
-
-
 def _earliest_dt(restarts: DataFrame) -> str | None:
     return restarts.agg(utc_dt(F.min("restart.ingest_time"))).first()[0]
