@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import values
+from transitpulse.session import session_settings
 from transitpulse.sinks import tables
 from transitpulse.sinks.tables import VersionedTable
 from transitpulse.sinks.upserts import KeyedTable, MergingTable
@@ -49,6 +50,17 @@ def test_of_two_writers_the_slower_one_fails(spark, root, rows):
     assert values(slow.read(), "n") == [2]
 
 
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, root):
+    day = F.when(F.col("id") % 1_000 > 0, "busy").otherwise("quiet")
+    days = spark.range(200_000, numPartitions=8).withColumn("dt", day)
+    table = VersionedTable(spark, root, ["dt"])
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.append(days)
+    busy_files, quiet_files = (len(list(Path(folder).glob("*.parquet"))) for folder in table.folders())
+    assert busy_files >= 4 and quiet_files == 1
+    assert table.read().count() == 200_000
+
+
 def test_odd_partition_values_come_back_unchanged(spark, root, rows):
     given = rows(*[(dt, "08", 1) for dt in ("a b", "a,b=c", "a/b", "50%", "*", "{x}", "12:00")])
     table = VersionedTable(spark, root, ["dt"])
