@@ -1,4 +1,4 @@
-"""Connected components and shortest paths over an edge list with text nodes.
+"""Connected components and shortest paths over an edge list.
 
 Transport networks are long chains, on which one hop per Spark job would take hundreds of jobs. Both algorithms
 therefore sort the edges by node, cut them into slices of bounded size and let each task get as far as it can inside
@@ -79,6 +79,7 @@ def _in_slices(edges: DataFrame, slice_edges: int) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, slice_edges: int, seed: int) -> DataFrame:
     drawn = _in_node_order(edges).withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")})
-    nominated = drawn.mapInArrow(lambda batches: elect_leaders(batches, slice_edges), "node string, leader string")
+    schema = edges.select(F.col("src").alias("node"), F.col("dst").alias("leader")).schema
+    nominated = drawn.mapInArrow(lambda batches: elect_leaders(batches, slice_edges), schema)
     lowest_lot = F.struct(F.xxhash64("leader", F.lit(seed)), "leader")
     return nominated.groupBy("node").agg(F.min_by("leader", lowest_lot).alias("leader"))

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitpulse.session import session_settings
 from transitpulse.settings import MissingSetting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
+# A written table is read back without its lineage, so the shuffle files behind it are of no further use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -36,6 +42,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to a new table in the shared folder and read them back, so that later steps can prune columns."""
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function that works like `stored`. Its tables lie in a new folder, which goes when the block ends."""
+    folder = scratch_folder(spark, "scratch")
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions inside a block. Lineage stays, so lost partitions are recomputed."""
@@ -44,3 +68,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
