@@ -75,9 +75,10 @@ def keep_known_languages(
     max_bits_per_byte: float = MAX_BITS_PER_BYTE,
 ) -> DataFrame:
     """The documents, unchanged, except those that are `und`, in doubt, or that no language's model compresses."""
-    judged = identify_languages(documents.select(F.struct("*").dropFields("text").alias("row"), "text"), model)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    judged = identify_languages(documents.select(without_text, "text"), model)
     accepted = judged.where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte))
-    return accepted.select("row.*", "text").select(documents.columns)
+    return accepted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
@@ -88,7 +89,8 @@ def _sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
     cutoff = F.greatest(4 * training_bytes / F.sum(size), F.min("lot")).alias("cutoff")
     drawn = join_lookup(texts, materialize(texts.groupBy("lang").agg(cutoff)), ["lang"]).where("lot <= cutoff")
     earlier = F.sum(size).over(Window.partitionBy("lang").orderBy("lot", "text")) - size
-    return drawn.distinct().withColumn("earlier", earlier).where(F.col("earlier") < training_bytes).select("lang", "text")
+    ranked = drawn.distinct().withColumn("earlier", earlier)
+    return ranked.where(F.col("earlier") < training_bytes).select("lang", "text")
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> dict:
