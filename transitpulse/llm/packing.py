@@ -83,6 +83,8 @@ class SumOfSquares:
     """Places each piece where the sum, over all gaps, of the squared number of open sequences with that gap is least.
 
     That keeps a few sequences of every gap on offer, so later pieces find exact fits. The tightest gap wins a tie.
+    An endless stream would also gain from starting sequences early. A finite one cannot fill them any more, so here
+    a sequence is started only when the piece fits in no other.
     """
 
     def __init__(self, capacity: int):
@@ -110,10 +112,8 @@ class SumOfSquares:
     def _best_gap(self, length: int) -> int:
         counts = self._counts
         left = np.flatnonzero(counts[length:])
-        if len(left):
-            # Leaving a gap of n sequences takes 2n - 1 off the sum. Joining one adds 2n + 1, unless the fit is exact.
-            growth = 2 * counts[left] + (left > 0) - (2 * counts[left + length] - 1)
-            best = growth.argmin()
-            if growth[best] <= 2 * counts[self._capacity - length] + 1:
-                return int(left[best]) + length
-        return self._capacity
+        if not len(left):
+            return self._capacity
+        # Leaving a gap of n sequences takes 2n - 1 off the sum. Joining one adds 2n + 1, unless the fit is exact.
+        growth = 2 * counts[left] + (left > 0) - (2 * counts[left + length] - 1)
+        return int(left[growth.argmin()]) + length

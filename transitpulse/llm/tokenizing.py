@@ -53,14 +53,19 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._chunks = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # White space outside ASCII begins with one of these four bytes, and an added token ends the text before it.
+        self._starts_word = np.arange(256) > ord(" ")
+        self._starts_word[[0xC2, 0xE1, 0xE2, 0xE3, *(token.encode()[0] for token in added)]] = False
         self.cuts_words = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.cuts_words = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        probe = " ".join([_PROBE, *added, _PROBE])
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self.cuts_words = self.encode(pa.array([probe]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the offsets that part them. Null counts as empty."""
         data, text_edges = utf8_bytes(texts)
-        edges = _word_edges(data, text_edges) if self.cuts_words else np.unique(text_edges)
+        edges = _word_edges(data, text_edges, self._starts_word) if self.cuts_words else np.unique(text_edges)
         chunks = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data))
         coded = chunks.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
@@ -90,7 +95,7 @@ class ChunkEncoder:
         return parts
 
 
-def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+def _word_edges(data: np.ndarray, text_edges: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Byte offsets across which no token reaches, those between the texts included."""
     starts_text = np.zeros(len(data) + 1, bool)
     starts_text[text_edges] = True
@@ -99,9 +104,7 @@ def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     # The last white space before a word is a token's start: a space joins the word, a line break stands alone.
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     gaps = gaps[~starts_text[gaps + 1]]
-    following = data[gaps + 1]
-    # Outside ASCII, white space begins with one of the bytes C2, E1, E2 and E3.
-    gaps = gaps[(following > ord(" ")) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))]
+    gaps = gaps[starts_word[data[gaps + 1]]]
     cut[gaps] = True
     cut[gaps[data[gaps] == ord("\n")] + 1] = True
 
