@@ -8,11 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A labeler is taken to be this reliable until its agreement with others shows otherwise, and better than chance.
-_ASSUMED_RELIABILITY = 0.85
+# A labeler's assumed reliability counts as much as this many votes. It is always taken to be better than chance.
 _ASSUMPTION_WEIGHT = 10
-_RELIABILITY_RANGE = (0.6, 0.99)
-# The chance that a span is personal if no labeler says anything about it.
+_RELIABILITY_RANGE = (0.65, 0.99)
+# The chance that a span is personal before its votes are counted, and if it has none at all.
+_BEFORE_VOTES = 0.4
 _UNSUPPORTED = 0.1
 _RIDGE = 0.01
 _MAX_STEPS = 500
@@ -28,15 +28,15 @@ class SpanClassifier(NamedTuple):
     trait_weights: dict[str, float]
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray) -> np.ndarray:
     """How often each labeler (column) is right when it votes, by expectation-maximisation."""
-    reliabilities = np.full(votes.shape[1], _ASSUMED_RELIABILITY)
+    reliabilities = assumed
     # A vote that stands alone fits any reliability and would only slow the estimate down.
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     for _ in range(_MAX_STEPS):
         personal = posteriors(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        estimate = (right + _ASSUMPTION_WEIGHT * _ASSUMED_RELIABILITY) / (counts @ (votes != 0) + _ASSUMPTION_WEIGHT)
+        estimate = (right + _ASSUMPTION_WEIGHT * assumed) / (counts @ (votes != 0) + _ASSUMPTION_WEIGHT)
         reliabilities, before = estimate.clip(*_RELIABILITY_RANGE), reliabilities
         if np.abs(reliabilities - before).max() < _TOLERANCE:
             break
@@ -45,12 +45,14 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def posteriors(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """The chance that a span with each row of votes is personal, if labelers err independently."""
-    return np.where(votes.any(axis=1), _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities))), _UNSUPPORTED)
+    return np.where(votes.any(axis=1), _sigmoid(votes @ _logit(reliabilities) + _logit(_BEFORE_VOTES)), _UNSUPPORTED)
 
 
-def train_classifier(votes: np.ndarray, traits: Sequence[Sequence[str]], counts: np.ndarray) -> SpanClassifier:
+def train_classifier(
+    votes: np.ndarray, traits: Sequence[Sequence[str]], counts: np.ndarray, assumed: np.ndarray
+) -> SpanClassifier:
     """Fit the final classifier to the posteriors, by Newton's method."""
-    reliabilities = estimate_reliabilities(votes, counts)
+    reliabilities = estimate_reliabilities(votes, counts, assumed)
     labels = posteriors(votes, reliabilities)
     names = sorted({trait for own in traits for trait in own})
     present = np.array([[name in own for name in names] for own in traits]).reshape(len(traits), len(names))
@@ -69,5 +71,9 @@ def train_classifier(votes: np.ndarray, traits: Sequence[Sequence[str]], counts:
     return SpanClassifier(reliabilities.tolist(), on_votes, on_silence, dict(zip(names, on_traits)))
 
 
+def _logit(chance: np.ndarray | float) -> np.ndarray:
+    return np.log(chance / (1 - chance))
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(odds / 2)) / 2

@@ -31,7 +31,8 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     found = _for_kinds(F.col("text"), [kind for kind in KINDS if not kind.proof], patterns)
     counted = sorted(documents.select(F.inline(found)).groupBy("votes", "traits").count().collect())
     votes = np.array([row["votes"] for row in counted]).reshape(len(counted), len(LABELERS))
-    return train_classifier(votes, [row["traits"] for row in counted], np.array([row["count"] for row in counted]))
+    traits, counts = [row["traits"] for row in counted], np.array([row["count"] for row in counted])
+    return train_classifier(votes, traits, counts, np.array([labeler.assumed_reliability for labeler in LABELERS]))
 
 
 def personal_spans(text: Column, classifier: SpanClassifier) -> Column:

@@ -44,6 +44,13 @@ class Kind(NamedTuple):
     proof: Callable[[Column], Column] | None = None
 
 
+class Labeler(NamedTuple):
+    """Its `votes` on a span for the kinds that it knows, and how reliable it is taken to be before any corpus is seen."""
+
+    votes: Callable[[Column], dict[str, Column]]
+    assumed_reliability: float
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -141,20 +148,19 @@ def _harmless_context(span: Column) -> dict[str, Column]:
     return dict.fromkeys(("number", "iban", "secret"), _vote(against=_follows(span, _HARMLESS_CUES, 1)))
 
 
-# Each labeler gives its vote on a span for the kinds that it knows about.
-LABELERS: dict[str, Callable[[Column], dict[str, Column]]] = {
-    "layout": _layout,
-    "check_digit": _check_digit,
-    "known_start": _known_start,
-    "known_word": _known_word,
-    "personal_context": _personal_context,
-    "harmless_context": _harmless_context,
-}
+LABELERS = (
+    Labeler(_layout, 0.8),
+    Labeler(_check_digit, 0.9),
+    Labeler(_known_start, 0.85),
+    Labeler(_known_word, 0.85),
+    Labeler(_personal_context, 0.9),
+    Labeler(_harmless_context, 0.95),
+)
 
 
 def evidence(kind: str, span: Column) -> Column:
     """The `votes` of all labelers on a span, and `traits` of its form from a small fixed set."""
-    votes = (labeler(span).get(kind, F.lit(0)) for labeler in LABELERS.values())
+    votes = (labeler.votes(span).get(kind, F.lit(0)) for labeler in LABELERS)
     traits = {
         "size": F.least(F.floor(F.length(span["text"]) / 8), F.lit(5)),
         "spaced": span["text"].contains(" "),
