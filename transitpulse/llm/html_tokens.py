@@ -150,11 +150,11 @@ class Page:
             holder.density += prose
             if holder.parent:
                 holder.parent.block.density += prose / 2
-        marked = self._filled("article") or self._filled("main")
+        best = max(self._elements, key=lambda one: one.density * (_HEADLINE_BONUS if one.has_headline else 1))
+        marked = self._marked("article", best) or self._marked("main", best)
         if marked:
             core = [max(marked, key=lambda element: (element.has_headline, element.prose_words))]
         else:
-            best = max(self._elements, key=lambda one: one.density * (_HEADLINE_BONUS if one.has_headline else 1))
             core = [element for element in self._elements if _continues(element, best)]
         for element in core:
             element.place = "core"
@@ -164,8 +164,10 @@ class Page:
                 element.place = "headline" if element.name == "h1" and inherited == "margin" else inherited
         return bool(marked)
 
-    def _filled(self, name: str) -> list[_Element]:
-        return [element for element in self._elements if element.name == name and element.prose_words]
+    def _marked(self, name: str, densest: _Element) -> list[_Element]:
+        """The elements of this name, except for teasers: those without the headline and with little prose."""
+        named = (element for element in self._elements if element.name == name and element.prose_words)
+        return [element for element in named if element.has_headline or 2 * element.prose_words >= densest.density]
 
 
 def _is_furniture(element: _Element, page_words: int) -> bool:
