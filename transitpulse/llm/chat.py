@@ -7,7 +7,7 @@ which part of the addition is the turn's own text and which is markup.
 
 import hashlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from transitpulse.llm.chat_template import Turn
 
 Template = Callable[[Sequence[Turn]], str]
 
+SEGMENT_TURNS = 4_096
 CONTEXT_EXCHANGES = 8
 LOSS_ROLES = ("assistant",)
 
@@ -29,7 +30,7 @@ _OUTPUT_ROWS = 1_000
 
 
 class Piece(NamedTuple):
-    """What one turn adds to the formatted text. The pieces of an `example`, in order, are one training text."""
+    """What one turn adds to the formatted text. The pieces of an `example`, by `position`, are one training text."""
 
     position: int
     role: str
@@ -47,49 +48,55 @@ def format_conversations(
     turns: DataFrame,
     template: Template = chat_template.render,
     loss_roles: Collection[str] = LOSS_ROLES,
-    context_exchanges: int = CONTEXT_EXCHANGES,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """One row per row of (`conv_id`, `turn`, `role`, `text`): its `conv_id` and the fields of its `Piece`.
+    """One row per row of (`conv_id`, `turn`, `role`, `text`): its `conv_id`, `segment` and the fields of its `Piece`.
+
+    Every `segment_turns` turn numbers, far more than a model's context holds, begin a new segment. Each is rendered
+    like a conversation of its own, so an endless conversation is spread over many tasks.
 
     A turn at which the template rewrites history cannot extend the text so far. It starts a new `example`, and its
     piece holds the whole new rendering, with only its own text under the loss mask.
 
-    A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows all
-    stay. Rows without a `conv_id` form one conversation. Other columns are ignored. Turns stream through their task,
-    so a conversation of any length is never held whole; see `IncrementalRenderer` for `context_exchanges`.
+    A null role or text is empty. Turns without a number come first, ties go by role and text, and repeated rows all
+    stay. Rows without a `conv_id` form one conversation. Other columns are ignored, and no rows give no pieces.
     """
 
-    def pieces(conversation: Iterable[Turn]) -> Iterator[Piece]:
-        return map(IncrementalRenderer(template, loss_roles, context_exchanges).add, conversation)
+    def pieces(rows: Iterable[tuple]) -> Iterator[Piece]:
+        return map(IncrementalRenderer(template, loss_roles).add, starmap(Turn, rows))
 
+    segment = F.floor(F.greatest("turn", F.lit(0)) / segment_turns).alias("segment")
+    filled = turns.select(F.col("conv_id").cast("long"), segment, "turn", "role", "text").fillna("", ["role", "text"])
     schema = """position long, role string, example int, start long, formatted string, text_start long, text_end long,
         in_loss boolean, rewrites_history boolean"""
-    return _per_conversation(turns, pieces, schema)
+    return _stream_groups(filled, ["conv_id", "segment"], ["turn", "role", "text"], ["role", "text"], pieces, schema)
 
 
-def format_and_read_back(turns: DataFrame) -> DataFrame:
-    """Format as `format_conversations` does by default, then parse the output and digest it per conversation.
+def read_back(pieces: DataFrame) -> DataFrame:
+    """Parse the pieces that the default template gave, and digest them per conversation.
 
     `turns_sha256` covers role, line break, text, line break of each parsed turn; `loss_chars` and `loss_sha256` cover
     the unescaped text under the loss mask. They equal the digests of the input if formatting lost and added nothing.
+    SHA-256 cannot be split, so the pieces of a conversation stream through one task, in constant memory.
     """
 
-    def read_back(conversation: Iterable[Turn]) -> Iterator[tuple]:
+    def digests(rows: Iterable[tuple]) -> Iterator[tuple]:
         turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for piece in map(IncrementalRenderer(chat_template.render).add, conversation):
-            formatted_chars += len(piece.formatted)
-            for role, text in chat_template.parse(piece.formatted):
+        for formatted, text_start, text_end, in_loss in rows:
+            formatted_chars += len(formatted)
+            for role, text in chat_template.parse(formatted):
                 n_turns += 1
                 turns_digest.update(f"{role}\n{text}\n".encode())
-            if piece.in_loss:
-                learned = chat_template.unescape(piece.formatted[piece.text_start : piece.text_end])
+            if in_loss:
+                learned = chat_template.unescape(formatted[text_start:text_end])
                 loss_chars += len(learned)
                 loss_digest.update(learned.encode())
         yield n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
+    columns = ["formatted", "text_start", "text_end", "in_loss"]
     schema = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return _per_conversation(turns, read_back, schema)
+    return _stream_groups(pieces, ["conv_id"], ["segment", "position"], columns, digests, schema)
 
 
 class IncrementalRenderer:
@@ -138,13 +145,22 @@ def _agreeing(first: str, second: str) -> int:
     return next(differences, min(len(first), len(second)))
 
 
-def _per_conversation(turns: DataFrame, work: Callable[[Iterable[Turn]], Iterable[tuple]], schema: str) -> DataFrame:
+def _stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    work: Callable[[Iterable[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Let `work` read each group's `columns` in `order`, without ever holding a group. Results get the group's keys."""
+
     def results(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for block in blocks for row in rows_of(block, "conv_id", "role", "text"))
-        for conv_id, conversation in groupby(rows, itemgetter(0)):
-            for result in work(Turn(role, text) for _, role, text in conversation):
-                yield conv_id, *result
-
-    filled = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").fillna("", ["role", "text"])
-    ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return map_partitions(ordered, lambda blocks: batched(results(blocks), _OUTPUT_ROWS), f"conv_id long, {schema}")
+        keyed = (row for block in blocks for row in zip(rows_of(block, *keys), rows_of(block, *columns)))
+        for key, group in groupby(keyed, itemgetter(0)):
+            for result in work(map(itemgetter(1), group)):
+                yield *key, *result
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, *columns)
+    keyed_schema = ", ".join([*(f"{key} long" for key in keys), schema])
+    return map_partitions(ordered, lambda blocks: batched(results(blocks), _OUTPUT_ROWS), keyed_schema)
