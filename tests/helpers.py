@@ -41,6 +41,12 @@ def landed_files(root: str) -> dict[str, str]:
     return {str(file).removeprefix(root): file.read_text(encoding="utf-8") for file in files}
 
 
+def data_files(folder: str) -> dict[str, int]:
+    """The files that any reader of a table would see, each with the time it was written."""
+    files = {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+    return {name: written for name, written in files.items() if not name.startswith("_")}
+
+
 def journey_json(line: str, *modes: str | None) -> dict:
     return {"LineRef": {"value": line}, "VehicleMode": list(modes)}
 

@@ -22,6 +22,16 @@ WRITING_COMMANDS = [
     for command in (*batch.COMMANDS, *streams.COMMANDS)
     if {"--tables", "--output"} <= set(command.options) and command.name not in FILL_THE_FEED_TABLES
 ]
+FOLLOWED_TABLES = {
+    "stream-landing": ["feed_responses"],
+    "stream-flatten": ["raw_documents"],
+    "stream-panels": ["journey_records", "stop_calls"],
+    "stream-volume": ["summary_messages"],
+    "stream-delays": ["stop_calls"],
+    "stream-status": ["stop_calls"],
+    "stream-unannounced": ["raw_files", "summary_messages"],
+    "stream-alerts": ["poll_log"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +59,11 @@ def test_command_writes_its_tables(spark, table_folders, root, tmp_path, command
     }
     given = [word for option in command.options if option in settings for word in (option, *settings[option])]
     assert main([command.name, *given]) == 0
-    assert list(Path(root).rglob("manifests/*.json"))
+    assert list(Path(root).rglob("_commits/*.json"))
+    for health in Path(root).glob("run_health/*"):
+        followed = FOLLOWED_TABLES.get(command.name, ["journey_records"])
+        total = sum(spark.read.parquet(table_path(table_folders, name)).count() for name in followed)
+        assert values(spark.read.parquet(str(health)), "input_rows", "backlog_rows") == [(total, 0)]
 
 
 def test_volume_and_activity_of_a_real_raw_zone_with_its_own_file_names(spark, root, tmp_path):
@@ -73,22 +87,25 @@ def test_lines_of_the_newest_hours(spark, root, tmp_path):
     assert values(spark.read.parquet(root), "line") == ["at 08", "at 7"]
 
 
-def test_probe_of_one_file_prints_its_schema(spark, root, tmp_path, capsys):
+def test_probe_of_one_file_prints_its_whole_schema(spark, root, tmp_path, capsys):
     file = tmp_path / "document.json"
-    file.write_text(document_text("Night line"))
+    file.write_text(json.dumps(json.loads(document_text("Night line")) | {f"member{n}": n for n in range(1_500)}))
     main(["probe", "--raw-zone", str(file), "--output", root])
     printed = capsys.readouterr().out
     assert "\n  ServiceDelivery: object\n" in printed and "Night line" in printed
+    assert printed.count(": number\n") == 1_500
 
 
-def test_backfill_follows_archive_and_leaves_its_day_unused(spark, table_folders, root, capsys):
+def test_backfill_follows_archive_and_only_a_stopped_write_leaves_a_folder_unused(spark, table_folders, root, capsys):
     main(["archive", "--tables", table_folders, "--output", root, "--run", "1"])
     main(["backfill", "--output", root, "--day", "2026-03-30"])
-    assert len(list(Path(root).glob("manifests/*.json"))) == 2
+    assert len(list(Path(root).glob("_commits/*.json"))) == 2
+    archive = JourneyArchive(spark, root).table
+    with pytest.raises(InterruptedError), archive.replacing_partitions(archive.read()):
+        raise InterruptedError
     main(["list-unused", "--output", str(Path(root).parent)])
-    unused = set(capsys.readouterr().out.splitlines())
-    assert unused and all("/dt=2026-03-30/hr=" in folder for folder in unused)
-    assert not unused & set(JourneyArchive(spark, root).table.folders())
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert Path(unused).parent == Path(root, "_staging")
 
 
 def test_queries_can_be_listed_and_run(spark, table_folders, root, capsys):

@@ -25,12 +25,14 @@ def member(text):
     return json_values.decode_json(text, "struct<a: variant>")["a"]
 
 
-def test_only_one_whole_json_value_is_well_formed(evaluate):
+@pytest.mark.parametrize("check", [json_values.is_well_formed, lambda text: F.isnotnull(json_values.parse_strictly(text))])
+def test_only_one_whole_json_value_is_well_formed(evaluate, check):
     good = ['{"a":1}', ' {"a":1}\r\n\t', "null", "12", '"text"', "[]", '{"a":"\\u00e9"}', "-0.5e+3"]
     trailing = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1}]', '{"a":1},0]', "1,2", "1 2", '1,"é"]']
     lenient = ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "[1,]", '{"a":"\t"}', "{a:1}", "/**/1", "﻿1"]
     cut_off = [None, "", " ", "[1", '{"a":', '"text']
-    found = evaluate(lambda text: json_values.parse_strictly(text).isNotNull(), good + trailing + lenient + cut_off)
+    forged = ['1,"b":2', '1],"b":[2', '1,"seal":0}', '{"a":"\\x"}']
+    found = evaluate(check, good + trailing + lenient + cut_off + forged)
     assert [text for text, well_formed in found.items() if well_formed] == good
 
 
@@ -83,13 +85,10 @@ def test_paths_give_their_hour_and_strays_give_none(evaluate):
     assert evaluate(lambda path: paths.folder_hour_start(paths.landing_folders(path)), list(expected)) == expected
 
 
-def test_any_source_survives_the_trip_through_a_path(evaluate):
-    def there_and_back(source):
-        path = paths.landing_path(paths.escape_folder_name(source), F.lit(START))
-        return paths.unescape_folder_name(paths.folder_source(paths.landing_folders(path)))
-
-    sources = ["north", "a=b c", "../..", "100%", "%2F", "%252F", "%/", "nul\0", "a:b", "%3A", "", "%FF", "%25FF"]
-    assert evaluate(there_and_back, sources) == {source: source for source in sources}
+def test_only_a_real_time_is_a_stamp(evaluate):
+    stamps = {"20260330T080000Z": START, **dict.fromkeys(["20260230T080000Z", "20260330T080060Z", "20260330T0800Z", ""])}
+    expected = {raw_path(name=f"feed_{stamp}.json"): time for stamp, time in stamps.items()}
+    assert evaluate(paths.stamped_time, list(expected)) == expected
 
 
 def test_points_are_sorted_escaped_and_leave_out_what_is_absent(evaluate):

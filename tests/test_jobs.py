@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import (
     START_S,
     at,
+    data_files,
     document_text,
     journey_json,
     landed_files,
@@ -23,17 +24,20 @@ from tests.helpers import (
 from transitpulse.jobs import compaction, stored_points, validation
 from transitpulse.jobs.backfill import JourneyArchive
 from transitpulse.jobs.dashboard import FeedToDashboard
+from transitpulse.jobs.fault_drill import FailingTopic, rehearse_outages
 from transitpulse.jobs.hourly_activity import publish_hourly_activity
 from transitpulse.jobs.hourly_volume import publish_hourly_volume
 from transitpulse.jobs.incremental import CurrentCalls, HourlyLineTable
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.probe import probe_documents
+from transitpulse.jobs.replay import replay_summaries
 from transitpulse.jobs.silver import SilverJourneys
+from transitpulse.jobs.silver_activity import SilverActivity
 from transitpulse.plans.activity import from_raw_lines
-from transitpulse.settings import MissingSetting
+from transitpulse.settings import SUMMARY_TOPIC, MissingSetting
 from transitpulse.sinks.points import FolderSink
-from transitpulse.sinks.tables import VersionedTable
-from transitpulse.sinks.topic import FolderTopic
+from transitpulse.sinks.tables import OutputTable
+from transitpulse.sinks.topic import POSITION, FolderTopic
 from transitpulse.sources.raw_zone import locate
 
 FIRST_FILE = raw_path(name="feed_20260330T080000Z.json")
@@ -68,7 +72,7 @@ class TestIngestion:
             successes = ingestion.run(responses).successes
             assert values(successes, "response_id", "kept") == [(1, False), (2, True), (3, True)]
             assert landed_files(root) == {FIRST_FILE: '{"n": "é"}', SECOND_FILE: "[]"}
-            assert values(topic.read(), "value") == values(successes, "summary")
+            assert values(topic.read(), "message") == values(successes, "summary")
             assert [point.split(",")[0] for point in values(sink.read(), "point")] == ["pipeline_health"] * 3
             failures = values(ingestion.failures(), "response_id", "http_status", "body_excerpt")
             assert failures == [(4, 503, "x" * 300), (5, 200, '{"n":'), (6, None, None)]
@@ -91,12 +95,86 @@ class TestIngestion:
         for row in (response(2, 0.2, '"newer"'), response(1, 0.1, '"older one"')):
             Ingestion(spark, root, topic).run(table(spark, "feed_responses", [row]))
         assert landed_files(root) == {FIRST_FILE: '"newer"'}
-        assert [json.loads(message)["payload_bytes"] for message in values(topic.read(), "value")] == [7]
+        assert [json.loads(message)["payload_bytes"] for message in values(topic.read(), "message")] == [7]
 
-    def test_a_source_with_slashes_stays_in_its_folder(self, spark, root):
-        responses = table(spark, "feed_responses", [response(1, 0, "{}", source="../../x")])
-        Ingestion(spark, root, FolderTopic(spark, root, "summaries")).run(responses)
-        assert list(landed_files(root)) == [FIRST_FILE.replace("north", "..%2F..%2Fx")]
+    def test_every_announced_path_exists_whatever_the_source_is_called(self, spark, root):
+        landing, refused = ["", "a/b", "city:north", "50%"], ["../../x", "nul\0", "long" * 100]
+        rows = [response(n, 0, "{}", source=source) for n, source in enumerate(landing + refused)]
+        topic = FolderTopic(spark, root, "summaries")
+        ingestion = Ingestion(spark, root, topic)
+        ingestion.run(table(spark, "feed_responses", rows))
+        announced = {json.loads(message)["hdfs_path"] for message in values(topic.read(), "message")}
+        assert announced == set(landed_files(root)) == {FIRST_FILE.replace("north", source) for source in landing}
+        assert values(ingestion.failures(), "source", "failed_stage") == [(source, "land") for source in sorted(refused)]
+
+    def test_outages_stop_no_other_poll_and_are_made_good_by_the_next_run(self, spark, root):
+        polls = [response(minute, 60 * minute, "{}") for minute in (0, 9, 10, 14, 15, 40, 45)]
+        polls += [response(1, 0.5, "[]"), response(2, 600, "{}", status=400), response(3, 2_400, "{")]
+        responses, sink = table(spark, "feed_responses", polls * 2), FolderSink(spark, f"{root}/points")
+        result = rehearse_outages(responses, root, sink)
+        failed = {2: "http_error", 3: "error", 10: "hdfs_error", 14: "hdfs_error", 40: "error"}
+        assert values(result, "response_id", "outcome") == sorted((dict.fromkeys([0, 1, 9, 15, 45], "ok") | failed).items())
+        assert values(result.where("hdfs_path IS NULL"), "response_id") == [2, 3, 10, 14]
+        assert set(values(result, "hdfs_path")) == {None, *landed_files(root)}
+
+        topic = FolderTopic(spark, root, SUMMARY_TOPIC)
+        held = values(result.join(topic.read(), POSITION), "hdfs_path", "message", "point", *POSITION)
+        assert len(held) == topic.read().count() == 5
+        for path, message, point, partition, offset in held:
+            assert json.loads(message)["hdfs_path"] == path
+            assert f"kafka_offset={offset}i,kafka_partition={partition}i" in point and ",hdfs_ms=" in point
+        assert values(sink.read(), "point") == values(result.dropna(), "point")
+
+        ingestion = Ingestion(spark, root, topic)
+        assert values(ingestion.failures().where("response_id > 10"), "failed_stage", "error_text") == [
+            ("announce", "the topic refuses messages"),
+            ("land", "OSError: the storage refuses writes"),
+        ]
+        ingestion.run(responses)
+        assert values(ingestion.poll_log().where("outcome <> 'ok'"), "poll_id") == [2, 3]
+        assert ingestion.poll_log().dtypes == table(spark, "poll_log", []).dtypes
+        assert len(set(values(topic.read(), *POSITION))) == topic.read().count() == 8
+
+
+def test_replay_sends_only_what_the_topic_still_lacks(spark, root):
+    strays = [raw_path(), FIRST_FILE.replace("hr=08", "hr=8"), raw_path(name="feed_20260230T080000Z.json")]
+    files = locate(table(spark, "raw_files", [{"path": path, "length": 0} for path in (FIRST_FILE, SECOND_FILE, *strays)]))
+    topic = FolderTopic(spark, root, "summaries")
+
+    def replay(target):
+        run = replay_summaries(files, target)
+        return values(run.summaries, "path"), run.files_skipped, run.already_announced, run.announced_now, run.refused
+
+    assert replay(FailingTopic(topic, [2])) == ([FIRST_FILE], 3, 0, 1, 1)
+    assert replay(topic) == ([SECOND_FILE], 3, 1, 1, 0)
+    assert replay(topic) == ([], 3, 2, 0, 0)
+
+
+@pytest.mark.parametrize("stopped_table", ["journeys", "points", "activity_figures", "loaded_documents"])
+def test_silver_activity_refreshes_only_new_hours_and_survives_a_stop(spark, root, monkeypatch, stopped_table):
+    def run(texts):
+        report = SilverActivity(spark, root, FolderSink(spark, f"{root}/points"), "f", top_n=1).run(documents(spark, texts))
+        return report.documents_parsed, report.hours_refreshed
+
+    def stopping(table, *arguments, commit=OutputTable._commit, **named):
+        if table.path.endswith(stopped_table):
+            raise InterruptedError
+        commit(table, *arguments, **named)
+
+    first = {FIRST_FILE: document_text("A"), raw_path(hr="09"): document_text("Z"), raw_path(hr="10"): "{"}
+    both = {**first, SECOND_FILE: document_text("B", "B")}
+    assert run(first) == (3, 2)
+    untouched = {name: written for name, written in data_files(root).items() if "hr=09" in name}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OutputTable, "_commit", stopping)
+        run(both)
+    assert (run(both), run(both)) == ((1, 1), (0, 0))
+    assert len(untouched) == 2 and untouched.items() < data_files(root).items()
+    assert values(spark.read.parquet(f"{root}/journeys"), "line") == ["A", "B", "B", "Z"]
+    assert values(spark.read.text(f"{root}/points").where("hr = 8"), "value") == [
+        f"pt_line_hourly,dt=2026-03-30,feed=f,hr=8,line=B,source=north journeys_count=2i {START_S}",
+        f"pt_line_hourly,dt=2026-03-30,feed=f,hr=8,mode=bus,source=north journeys_count=3i {START_S}",
+    ]
 
 
 @pytest.mark.parametrize(
@@ -162,7 +240,20 @@ def test_dashboard_flow_can_be_restarted_at_any_stage(spark, root, monkeypatch,
     ]
 
 
-def test_dashboard_flow_keeps_sources_that_no_folder_can_be_named_after(spark, root):
+def test_a_second_dashboard_run_opens_only_new_documents(spark, root):
+    sink = FolderSink(spark, f"{root}/points")
+    flow = FeedToDashboard(spark, root, sink)
+    polls = [response(1, 0, document_text("A")), response(2, 120, document_text("B")), response(3, 3_600, "{}")]
+    flow.run(table(spark, "feed_responses", polls))
+    Path(root + FIRST_FILE).write_text("damaged, which only opening it would show")
+    superseding = table(spark, "feed_responses", [response(4, 120.5, document_text("C"))])
+    figures = flow.run(superseding).where("panel <> 'bytes'")
+    assert values(figures, "name", "amount") == [("", 2), ("A", 1), ("C", 1), ("bus", 2)]
+    assert sink.read().count() == 7 and not any("name=B" in point for point in values(sink.read(), "point"))
+    assert flow.run(superseding).isEmpty()
+
+
+def test_dashboard_flow_keeps_sources_with_odd_names(spark, root):
     sources = ["", "a/b", "city:north", "x*{y}"]
     rows = [response(n, 0, "{}", source=source) for n, source in enumerate(sources)]
     flow = FeedToDashboard(spark, root, FolderSink(spark, f"{root}/points"))
@@ -188,7 +279,8 @@ def test_silver_rerun_replaces_its_hours_and_updates_the_quarantine(spark, root)
     run = silver.rebuild_hours(documents(spark, {FIRST_FILE: document_text("A"), SECOND_FILE: document_text("B")}))
     assert values(run.journeys, "line") == ["A", "B", "Z"]
     assert silver.quarantine.read().count() == 0
-    partitions = [folder.split("/")[-2:] for folder in silver.journeys.folders()]
+    assert values(spark.read.parquet(silver.journeys.path), "line") == ["A", "B", "Z"]
+    partitions = sorted(name.split("/")[:-1] for name in data_files(silver.journeys.path))
     assert partitions == [["dt=2026-03-30", f"hr={hr}"] for hr in ("08", "09")]
 
     assert values(silver.rebuild_hours(documents(spark, {other_hour: "{"})).journeys, "line") == ["A", "B"]
@@ -221,7 +313,8 @@ class TestCompaction:
         for _ in range(2):
             run = compaction.compact_raw_zone(lines, root, target_bytes=1_000)
             columns = ["path", "line_no", "content"]
-            assert values(run.copy.read(), *columns) == values(lines.where("path <> 'stray'"), *columns)
+            copy = lines.sparkSession.read.parquet(run.copy.path)
+            assert values(copy, *columns) == values(lines.where("path <> 'stray'"), *columns)
             small, large = values(run.hours)
             assert small == ("2026-03-30", "08", 2, 4, 4, 1) and 1 < large[-1] <= 4
             assert values(run.skipped_paths, "path") == ["stray"]
@@ -230,7 +323,7 @@ class TestCompaction:
         monkeypatch.setattr(compaction, "_arrange_in_files", lambda rows, *sizes: rows.where(F.col("content") != ""))
         with pytest.raises(compaction.CopyMismatch, match="hr=08"):
             compaction.compact_raw_zone(lines, root)
-        assert not VersionedTable(spark, f"{root}/lines").exists
+        assert not OutputTable(spark, f"{root}/lines").exists
 
 
 def test_backfill_touches_only_its_day_and_can_be_repeated(spark, root):
@@ -238,23 +331,23 @@ def test_backfill_touches_only_its_day_and_can_be_repeated(spark, root):
     next_day = [record(4, 86_400, line=None)] * 2
     archive = JourneyArchive(spark, root)
     archive.store(table(spark, "journey_records", day + next_day), "load")
-    untouched = archive.table.folders()[-1]
+    untouched = data_files(f"{root}/dt=2026-03-31")
     for chosen in (date(2026, 3, 30), date(2026, 3, 30), date(2026, 1, 1)):
         archive.backfill(chosen)
         assert values(archive.hourly_contents()) == [("2026-03-30", "08", 1, 1, 0), ("2026-03-31", "08", 2, 1, 2)]
-        assert archive.table.folders()[-1] == untouched
+        assert data_files(f"{root}/dt=2026-03-31") == untouched
 
 
 def test_line_table_rewrites_only_the_hours_of_a_run(spark, root):
     first = table(spark, "journey_records", [record(1), record(1), record(2, 3_600)])
     late = table(spark, "journey_records", [record(3, 10), record(4, 20, journey="other")])
     HourlyLineTable(spark, root).load(1, first)
-    untouched = HourlyLineTable(spark, root).table.folders()[-1]
+    untouched = data_files(f"{root}/line_activity/dt=2026-03-30/hr=09")
     for run_no, arrivals in [(1, first), (2, first.limit(0)), (3, late), (3, late)]:
         HourlyLineTable(spark, root).load(run_no, arrivals)
     lines = HourlyLineTable(spark, root)
     assert values(lines.read()) == [("2026-03-30", "08", "A", 3, 2, 1, 3), ("2026-03-30", "09", "A", 1, 1, 1, 1)]
-    assert lines.table.folders()[-1] == untouched
+    assert untouched and data_files(f"{root}/line_activity/dt=2026-03-30/hr=09") == untouched
 
 
 def test_current_calls_keep_the_newest_report_and_count_each_run_once(spark, root):
@@ -275,9 +368,8 @@ def test_current_values_do_not_depend_on_the_order_of_batches(spark, root):
 def test_a_new_export_replaces_the_whole_earlier_one(spark, root):
     stored_points.export_points(table(spark, "point_writes", [write(1, 1, "gone"), write(2, 1)]), root)
     stored_points.export_points(table(spark, "point_writes", [write(2, 5)]), root)
-    (folder,) = VersionedTable(spark, root).folders()
-    assert folder.endswith("/measurement=m")
-    assert [file.read_text() for file in Path(folder).glob("*.txt")] == [f"m n=5i {START_S}\n"]
+    assert values(spark.read.text(root)) == [(f"m n=5i {START_S}", "m")]
+    assert "".join(file.read_text() for file in Path(root).rglob("*.txt")) == f"m n=5i {START_S}\n"
 
 
 def test_downsampling_replaces_only_the_days_it_covers(spark, root):

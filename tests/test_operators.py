@@ -159,11 +159,13 @@ def test_components_do_not_depend_on_the_slicing(spark, slice_edges):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("slice_edges", [4, 10_000])
-def test_shortest_paths_do_not_depend_on_the_slicing(spark, slice_edges):
+@pytest.mark.parametrize(("hops_per_step", "chain_length"), [(1, 0), (8, 60)])
+def test_shortest_paths_reach_the_end_of_any_chain(spark, hops_per_step, chain_length):
     chance = random.Random(11)
     edges = [(f"n{chance.randrange(40)}", f"n{chance.randrange(45)}", chance.randint(1, 3)) for _ in range(110)]
     origin = edges[0][0]
+    chain = [origin, *(chance.randbytes(8).hex() for _ in range(chain_length))]
+    edges += [(*link, 2) for link in itertools.pairwise(chain)]
     graph = spark.createDataFrame(edges, "src string, dst string, cost int")
-    found = shortest_paths(graph, spark.createDataFrame([(origin,)]), slice_edges)
+    found = shortest_paths(graph, spark.createDataFrame([(origin,)]), hops_per_step)
     assert {node: (cost, hops) for node, cost, hops in values(found)} == brute_force.shortest_routes(edges, origin)

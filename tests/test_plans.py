@@ -63,5 +63,5 @@ def test_hourly_volume_shuffles_only_partial_sums(spark, sample_tables, explain)
 )
 def test_documents_are_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_tables, explain, flatten, table_name):
     plan = explain(flatten(read_table(spark, sample_tables, table_name)))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(ArrayType(VariantType") == 1
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}

@@ -1,5 +1,6 @@
 """Work survives tasks that die, and intermediate results are kept where every executor can reach them."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -15,7 +16,7 @@ from transitpulse.sinks.topic import FolderTopic
 from transitpulse.sources.raw_zone import locate
 from transitpulse.sources.tables import read_table
 from transitpulse.storage import Folder
-from transitpulse.workspace import materialize, scratch_folder, shared_folder
+from transitpulse.workspace import materialize, scratch_folder, scratch_tables, shared_folder
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def test_retried_tasks_land_and_announce_each_document_once(spark, root, awkward
     assert_matches_sql(successes, "ingest_polls_job", awkward_tables)
     sizes = {path: len(text.encode()) for path, text in landed_files(root).items()}
     assert sizes == dict(values(successes.where("kept"), "hdfs_path", "payload_bytes"))
-    assert values(topic.read(), "value") == values(successes, "summary")
+    assert values(topic.read(), "message") == values(successes, "summary")
 
 
 def test_retried_tasks_write_each_row_once(root, awkward_tables, unreliable):
@@ -59,6 +60,14 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(urlsplit(place).path.startswith(shared) for place in (checkpoints.uri, scratch_folder(spark, "test")))
 
 
+def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
+    with scratch_tables(spark) as keep:
+        kept = keep(spark.range(5).repartition(1))
+        file = Path(urlsplit(kept.inputFiles()[0]).path)
+        assert kept.count() == 5 and file.is_relative_to(urlsplit(shared_folder(spark)).path)
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingSetting, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import json
 import urllib.error
 import urllib.request
 from dataclasses import replace
@@ -15,9 +16,9 @@ from transitpulse.functions.line_protocol import point_columns, same_names
 from transitpulse.jobs.stored_points import Publisher
 from transitpulse.settings import MissingSetting
 from transitpulse.sinks.points import FolderSink, PointsNotConfirmed, StoreSink
-from transitpulse.sinks.topic import KafkaTopic
+from transitpulse.sinks.topic import KafkaTopic, acknowledgements, as_positions
 from transitpulse.sources.topic import as_messages
-from transitpulse.tasks.store import NO_ANSWER, NOT_SENT, Store, post_request, send_points, spool_request
+from transitpulse.tasks.store import NO_ANSWER, NOT_SENT, Store, post_deletion, post_request, send_points, spool_request
 
 STORE = Store("https://store.example/", "my org", "metrics", token="made-up-token", backoff_s=0)
 
@@ -85,7 +86,37 @@ def test_request_errors_become_statuses(monkeypatch, error, status):
 
 def test_transient_failures_are_retried_and_bad_requests_are_not():
     assert statuses_of([503, NO_ANSWER, 429, 204]) == [204]
-    assert statuses_of([400, 204], lines=3, lines_per_request=2) == [400, 400, 204]
+    assert statuses_of([400, 204], lines=2, lines_per_request=1) == [400, 204]
+
+
+def test_one_bad_line_blocks_no_other():
+    def answer(store, precision, body):
+        requests.append(body)
+        return 400 if b"n=777i" in body else 204
+
+    requests, batch = [], pa.record_batch({"precision": ["s"] * 5_000, "point": [f"m n={n}i" for n in range(5_000)]})
+    (sent,) = send_points(iter([batch]), STORE, answer)
+    assert [row["point"] for row in sent.to_pylist() if not row["confirmed"]] == ["m n=777i"]
+    assert len(requests) <= 27
+
+
+def test_a_withdrawal_deletes_exactly_one_series_at_one_instant(monkeypatch):
+    def answer(request, timeout):
+        requests.append(request)
+        raise TimeoutError
+
+    requests, instant = [], "2026-03-30T08:00:00.000000000Z"
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    post_deletion(STORE, "s", rf'm,line=a\ b\,"c",source=x\=y n=1i {START_S}'.encode())
+    predicate = r'_measurement="m" AND line="a b,\"c\"" AND source="x=y"'
+    assert requests[0].full_url == "https://store.example/api/v2/delete?org=my+org&bucket=metrics"
+    assert json.loads(requests[0].data) == {"start": instant, "stop": instant, "predicate": predicate}
+
+
+def test_store_sink_withdraws_point_by_point(tmp_path, points):
+    StoreSink(replace(STORE, url=tmp_path.as_uri())).write(points(("a", 1, 0)), points(("b", 1, 0), ("c", 1, 0)))
+    assert spooled_lines(tmp_path) == [f"m,line=a n=1i {START_S}"]
+    assert sorted(file.read_text() for file in tmp_path.rglob("*.deleted")) == [f"m,line={n} n=1i {START_S}" for n in "bc"]
 
 
 def test_a_task_gives_up_on_a_store_that_stays_down():
@@ -124,7 +155,7 @@ def test_publisher_sends_only_what_is_unconfirmed_or_changed(spark, root, tmp_pa
 
 
 def test_kafka_topic_waits_for_all_replicas():
-    options = KafkaTopic("broker.example:9092", "summaries").options
+    options = KafkaTopic(None, "broker.example:9092", "summaries").options
     assert (options["topic"], options["kafka.acks"]) == ("summaries", "all")
 
 
@@ -132,3 +163,11 @@ def test_kafka_records_become_summary_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     records = spark.createDataFrame([(None, "é".encode(), "summaries", 2, 7, at())], schema)
     assert values(as_messages(records)) == [(7, 2, "summaries", at(), "é")]
+
+
+def test_kafka_positions_are_found_by_the_header_of_each_message(spark):
+    schema = "headers array<struct<key: string, value: binary>>, partition int, offset long"
+    held = [([("message_id", b"sent twice")], 2, offset) for offset in (7, 9)] + [(None, 0, 1)]
+    messages = spark.createDataFrame([("sent twice",), ("lost",)], "message_id string")
+    answers = acknowledgements(messages, as_positions(spark.createDataFrame(held, schema)), "refused")
+    assert values(answers) == [("lost", None, None, "refused"), ("sent twice", 2, 9, None)]

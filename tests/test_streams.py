@@ -8,16 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_feed
-from tests.helpers import START_S, arrow_table, assert_matches_sql, at, raw_path, record, values
+from tests.helpers import START_S, arrow_table, assert_matches_sql, at, data_files, raw_path, record, report, values
+from transitpulse.queries.streams import stream_run_health_points
 from transitpulse.sinks.points import FolderSink
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 from transitpulse.sources.tables import table_path
 from transitpulse.streaming.activity import DistinctJourneys, ModeActivity, TopLines
 from transitpulse.streaming.health import RunHealth
 from transitpulse.streaming.journeys import JourneySessions, JourneyStatus, SlidingDelays
 from transitpulse.streaming.landing import RawLanding, SilverStream
 from transitpulse.streaming.monitoring import FailureAlerts, UnannouncedFiles
-from transitpulse.streaming.sources import follow_table, replay_table
+from transitpulse.streaming.panels import LivePanels
+from transitpulse.streaming.sources import ArrivedRows, follow_table, replay_table
 from transitpulse.streaming.volume import HourlyVolume
 
 
@@ -25,7 +27,12 @@ def hourly_volume(spark, root):
     return HourlyVolume(spark, root, FolderSink(spark, root))
 
 
+def live_panels(spark, root):
+    return LivePanels(spark, root, FolderSink(spark, root))
+
+
 JOBS = {
+    "stream_panels_job": (live_panels, ["journey_records", "stop_calls"]),
     "stream_raw_landing": (RawLanding, ["feed_responses"]),
     "silver_journeys_job": (SilverStream, ["raw_documents"]),
     "stream_hourly_volume": (hourly_volume, ["summary_messages"]),
@@ -60,16 +67,16 @@ def arriving(spark, tmp_path):
 
 def stop_at_commit(patch, job, stopped_batch: int, committed: bool):
     """Make the job fail just before or just after the last commit of one batch."""
-    publish = VersionedTable._publish
+    commit = OutputTable._commit
 
-    def stopping(table, before, parts, schema, batch=None):
-        is_the_moment = table.path == job.table.path and batch == stopped_batch
+    def stopping(table, before, staging, schema, batch, replaced):
+        is_the_moment = table.path == job.table.path and batch.number == stopped_batch
         if committed or not is_the_moment:
-            publish(table, before, parts, schema, batch)
+            commit(table, before, staging, schema, batch, replaced)
         if is_the_moment:
             raise InterruptedError("stopped by the test")
 
-    patch.setattr(VersionedTable, "_publish", stopping)
+    patch.setattr(OutputTable, "_commit", stopping)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -81,7 +88,7 @@ def test_a_twice_stopped_stream_ends_with_the_exact_result(spark, root, other_ta
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
             stop_at_commit(patch, job, batch, committed)
             job.drain(*sources)
-    assert_matches_sql(new_job(spark, root).drain(*sources), name, other_tables)
+    assert_matches_sql(new_job(spark, root).drain(*sources).drop("delays"), name, other_tables)
 
 
 def test_late_records_are_set_aside_once(spark, root, arriving):
@@ -147,14 +154,47 @@ def test_a_late_message_withdraws_an_unannounced_file(spark, root, arriving):
 
 
 @pytest.mark.parametrize("new_job", [ModeActivity, TopLines, DistinctJourneys, JourneySessions])
-def test_a_lateness_limit_bounds_the_state(spark, root, arriving, new_job):
-    for day in (0, 5):
-        query = new_job(spark, root, max_lateness="1 day").start(
-            arriving("journey_records", record(day, day * 86_400, vehicle_mode=["bus"])), interval_s=None
-        )
-        query.awaitTermination()
-    assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {1}
-    assert new_job(spark, root).result().count() == 2
+def test_a_row_that_comes_a_year_late_still_counts(spark, root, arriving, new_job):
+    for day in (365, 0):
+        result = new_job(spark, root).drain(arriving("journey_records", record(day, day * 86_400, vehicle_mode=["bus"])))
+    assert result.count() == 2
+
+
+def test_a_stream_with_a_new_checkpoint_fails_instead_of_skipping_its_batches(spark, root, arriving):
+    JourneyStatus(spark, root).drain(arriving("stop_calls", report(1)))
+    restarted = JourneyStatus(spark, root)
+    restarted.name = "another checkpoint"
+    with pytest.raises(StreamingQueryException, match="was filled from another checkpoint"):
+        restarted.drain(arriving("stop_calls", report(2, journey="new")))
+
+
+def test_live_panels_withdraw_a_displaced_line_and_leave_other_hours_alone(spark, root, arriving):
+    sink = FolderSink(spark, f"{root}/points")
+    job = LivePanels(spark, root, sink, feed="f", top_n=1)
+    job.drain(arriving("journey_records", record(1), record(2, 3_600)), arriving("stop_calls", report(1, delay=0.5)))
+    untouched = {name: written for name, written in data_files(sink.table.path).items() if "hr=09" in name}
+    rising = record(3, line="B", vehicle_mode=[None])
+    job.drain(arriving("journey_records", rising, rising), arriving("stop_calls", report(2, delay=100.5)))
+    assert values(sink.read().where("hr = '08'"), "point") == [
+        f"pt_delay_hourly,feed=f,source=north avg_delay_s=50.5,p95_delay_s=95.5 {START_S}",
+        f"pt_line_hourly,dt=2026-03-30,feed=f,hr=8,line=B,source=north journeys_count=2i {START_S}",
+        f"pt_line_hourly,dt=2026-03-30,feed=f,hr=8,mode=UNKNOWN,source=north journeys_count=2i {START_S}",
+    ]
+    assert untouched and untouched.items() < data_files(sink.table.path).items()
+
+
+def test_rows_are_counted_as_their_files_arrive(spark, tmp_path, arriving):
+    arrived = ArrivedRows(spark, tmp_path, ["journey_records"])
+    for total in (2, 4):
+        arriving("journey_records", record(1), record(2))
+        assert arrived() == arrived() == total
+
+
+def test_the_health_query_accounts_for_every_row(spark, other_tables):
+    batches = values(stream_run_health_points(spark, other_tables), "batch_id", "input_rows", "backlog_rows")
+    total = pq.read_metadata(table_path(other_tables, "journey_records")).num_rows
+    assert [backlog for *_, backlog in batches] == [total - batches[0][1], batches[2][1], 0]
+    assert sum(rows for _, rows, _ in batches) == total
 
 
 def test_health_points_cover_failed_and_resumed_runs(spark, root, other_tables, monkeypatch):

@@ -1,15 +1,16 @@
-"""Output tables change atomically, take each batch once and never lose a file."""
+"""Output tables stay plain folders, survive a stop and take each batch once."""
 
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import values
+from tests.helpers import data_files, values
 from transitpulse.session import session_settings
-from transitpulse.sinks import tables
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import ForeignStream, OutputTable, StreamBatch
 from transitpulse.sinks.upserts import KeyedTable, MergingTable
+from transitpulse.storage import Folder
 
 
 @pytest.fixture
@@ -19,32 +20,64 @@ def rows(spark):
 
 def test_a_batch_is_applied_once_even_by_a_new_run(spark, root, rows):
     for batch in (0, 0, 1, 0, "named", "named", None, None):
-        VersionedTable(spark, root).append(rows(("d1", str(batch), 1)), batch)
-    assert values(VersionedTable(spark, root).read(), "hr") == ["0", "1", "None", "None", "named"]
+        named = StreamBatch("first", batch) if isinstance(batch, int) else batch
+        OutputTable(spark, root).append(rows(("d1", str(batch), 1)), named)
+    assert values(spark.read.parquet(root), "hr") == ["0", "1", "None", "None", "named"]
+    with pytest.raises(ForeignStream):
+        OutputTable(spark, root).append(rows(), StreamBatch("second", 0))
 
 
 def test_only_written_or_cleared_partitions_are_replaced(spark, root, rows):
-    table = VersionedTable(spark, root, ["dt", "hr"])
+    table = OutputTable(spark, root, ["dt", "hr"])
     table.append(rows(("d1", "08", 1), ("d1", "09", 1), ("d2", "08", 1), ("d2", "09", 1)))
     table.replace_partitions(rows(("d1", "08", 2), ("d2", "08", 2)), clearing=["d2"])
     assert values(table.read()) == [("d1", "08", 2), ("d1", "09", 1), ("d2", "08", 2)]
     assert values(table.read(["d2", "d9"])) == [("d2", "08", 2)]
     assert values(table.read_since("d2")) == [("d2", "08", 2)] and table.read_since(None).isEmpty()
     assert table.read([]).schema.names == ["dt", "hr", "n"]
-    assert len(table.unused_folders()) == 3 and all(Path(folder).is_dir() for folder in table.unused_folders())
+    assert sorted(ds.dataset(root).to_table()["n"].to_pylist()) == values(spark.read.parquet(root), "n") == [1, 2, 2]
+    assert len(data_files(root)) == 4 and not table.unused_folders()
+
+
+def test_files_that_a_table_did_not_write_stay_as_they_are(spark, root, rows):
+    foreign = Path(root, "dt=d1", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("mine")
+    for dt in ("d1", "d2"):
+        OutputTable(spark, root, ["dt"]).replace_all(rows((dt, "08", 1)))
+    assert foreign.read_text() == "mine"
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_commit_stopped_between_renames_counts_wholly_or_not_at_all(spark, root, rows, monkeypatch, renames):
+    move, allowed = Folder.move, iter(range(renames))
+
+    def stopping(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    before, after = [("d1", "08", 1), ("d2", "08", 1)], [("d1", "08", 2), ("d3", "08", 2)]
+    OutputTable(spark, root, ["dt"]).append(rows(*before))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stopping)
+        OutputTable(spark, root, ["dt"]).replace_partitions(rows(*after), "second", clearing=["d2"])
+    reopened = OutputTable(spark, root, ["dt"])
+    assert (values(reopened.read()), reopened.has_applied("second")) == ((after, True) if renames else (before, False))
+    assert len(reopened.unused_folders()) == 1
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, root, rows):
-    table = VersionedTable(spark, root, ["dt"])
-    table.append(rows(("d1", "08", 1)), 0)
+    table = OutputTable(spark, root, ["dt"])
+    table.append(rows(("d1", "08", 1)), "first")
     with pytest.raises(Exception, match="stopped"):
-        table.replace_partitions(rows(("d1", "08", 2)).withColumn("n", F.raise_error("stopped").cast("long")), 1)
-    reopened = VersionedTable(spark, root, ["dt"])
-    assert values(reopened.read()) == [("d1", "08", 1)] and not reopened.has_applied(1)
+        table.replace_partitions(rows(("d1", "08", 2)).withColumn("n", F.raise_error("stopped").cast("long")), "second")
+    reopened = OutputTable(spark, root, ["dt"])
+    assert values(reopened.read()) == [("d1", "08", 1)] and not reopened.has_applied("second")
 
 
 def test_of_two_writers_the_slower_one_fails(spark, root, rows):
-    slow, fast = (VersionedTable(spark, root, ["dt"]) for _ in range(2))
+    slow, fast = (OutputTable(spark, root, ["dt"]) for _ in range(2))
     with pytest.raises(FileExistsError), slow.replacing_partitions(rows(("d1", "08", 1))):
         fast.append(rows(("d1", "08", 2)))
     assert values(slow.read(), "n") == [2]
@@ -53,44 +86,55 @@ def test_of_two_writers_the_slower_one_fails(spark, root, rows):
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, root):
     day = F.when(F.col("id") % 1_000 > 0, "busy").otherwise("quiet")
     days = spark.range(200_000, numPartitions=8).withColumn("dt", day)
-    table = VersionedTable(spark, root, ["dt"])
+    table = OutputTable(spark, root, ["dt"])
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         table.append(days)
-    busy_files, quiet_files = (len(list(Path(folder).glob("*.parquet"))) for folder in table.folders())
+    busy_files, quiet_files = (len(data_files(f"{root}/dt={dt}")) for dt in ("busy", "quiet"))
     assert busy_files >= 4 and quiet_files == 1
     assert table.read().count() == 200_000
 
 
 def test_odd_partition_values_come_back_unchanged(spark, root, rows):
     given = rows(*[(dt, "08", 1) for dt in ("a b", "a,b=c", "a/b", "50%", "*", "{x}", "12:00")])
-    table = VersionedTable(spark, root, ["dt"])
-    table.replace_all(given)
-    assert values(table.read()) == values(given)
+    table = OutputTable(spark, root, ["dt"])
+    for _ in range(2):
+        table.replace_partitions(given)
+        assert values(table.read()) == values(table.read(table.partitions_of(given))) == values(given)
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, root):
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, root).read()
+        OutputTable(spark, root).read()
 
 
-def test_compaction_keeps_values_and_removals(spark, root, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+def test_upserts_and_removals_leave_only_current_rows_on_disk(spark, root, rows):
     table, expected = KeyedTable(spark, root, ["hr"], ["dt"]), {}
     for batch in range(7):
         written, removed = str(batch % 4), str((batch + 2) % 5)
-        table.upsert(rows(("d1", written, -batch)), batch, removing=rows(("d1", removed, 0), ("d1", written, 0)))
+        table.upsert(rows(("d1", written, -batch)), removing=rows(("d1", removed, 0), ("d1", written, 0)))
         expected.pop(removed, None)
         expected[written] = -batch
-        assert values(table.read(), "hr", "n") == sorted(expected.items())
-    assert len(table.folders()) == 3
+        assert values(spark.read.parquet(root), "hr", "n") == sorted(expected.items())
+    assert len(data_files(root)) == 1
 
 
-def test_merged_sums_survive_compaction(spark, root, rows, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 3)
+def test_sums_are_merged_only_into_the_partitions_they_touch(spark, root, rows):
     table = MergingTable(spark, root, lambda all_rows: all_rows.groupBy("dt", "hr").agg(F.sum("n").alias("n")), ["dt"])
     table.upsert(rows(("quiet", "08", 1)), "first")
-    quiet = table.folders()
+    quiet = data_files(root)
     for batch in range(4):
-        table.upsert(rows(("busy", "08", batch)), batch)
+        table.upsert(rows(("busy", "08", batch)), str(batch))
     assert values(table.read()) == [("busy", "08", 6), ("quiet", "08", 1)]
-    assert set(quiet) < set(table.folders())
+    assert quiet.items() < data_files(root).items()
+
+
+def test_a_merged_key_moves_to_its_new_partition_and_leaves_others_alone(spark, root, rows):
+    def merge(all_rows):
+        return all_rows.groupBy("hr").agg(F.max("dt").alias("dt"), F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, root, ["hr"], ["dt"])
+    table.merge(rows(("d0", "quiet", 1), ("d1", "moves", 1), ("d3", "stays", 1)), merge, "first")
+    quiet = data_files(f"{root}/dt=d0")
+    table.merge(rows(("d2", "moves", 1), ("d2", "stays", 1)), merge, "second")
+    assert values(table.read()) == [("d0", "quiet", 1), ("d2", "moves", 2), ("d3", "stays", 2)]
+    assert data_files(f"{root}/dt=d0") == quiet

@@ -10,7 +10,9 @@ from transitpulse.jobs.hourly_volume import publish_hourly_volume
 from transitpulse.jobs.incremental import CurrentCalls, HourlyLineTable
 from transitpulse.jobs.ingest import Ingestion
 from transitpulse.jobs.probe import probe_documents
+from transitpulse.jobs.replay import replay_summaries
 from transitpulse.jobs.silver import SilverJourneys
+from transitpulse.jobs.silver_activity import SilverActivity
 from transitpulse.models import delay, volume_forecast
 from transitpulse.plans.activity import by_dt_and_hr, line_journey_counts
 from transitpulse.plans.stored_points import current_points
@@ -21,8 +23,6 @@ from transitpulse.sinks.points import PointsNotConfirmed
 from transitpulse.sinks.tables import tables_under
 from transitpulse.sources.raw_zone import landed
 
-_SHOWN_MEMBERS = 1_000
-
 
 def list_queries(call: Invocation) -> None:
     """List the ready-made queries."""
@@ -44,7 +44,13 @@ def ingest(call: Invocation) -> None:
     health_sink, responses = call.sink(required=False), call.arrivals("feed_responses", "ingest_time")
     ingestion = Ingestion(call.spark, call.arguments.output, call.topic(), call.arguments.feed, health_sink)
     ingestion.run(responses)
-    call.present(ingestion.failures().groupBy("source", "http_status").count())
+    call.present(ingestion.failures().groupBy("source", "failed_stage", "http_status").count())
+
+
+def announce_missing(call: Invocation) -> None:
+    """Send a summary for every landed file that the topic does not announce."""
+    given = call.arguments
+    replay_summaries(call.raw("raw_files"), call.topic(), given.feed, file_prefix=given.file_prefix)
 
 
 def volume(call: Invocation) -> None:
@@ -59,6 +65,12 @@ def activity(call: Invocation) -> None:
     publish_hourly_activity(call.raw_journeys(), sink, call.arguments.feed, call.arguments.top_n)
 
 
+def load_activity(call: Invocation) -> None:
+    """Flatten the documents not loaded before, and publish their hours' lines and modes from the journeys table."""
+    sink, given = call.sink(), call.arguments
+    SilverActivity(call.spark, given.output, sink, given.feed, given.top_n).run(call.raw("raw_documents"))
+
+
 def lines(call: Invocation) -> None:
     """Count raw journey records and distinct journeys per hour and line."""
     call.present(by_dt_and_hr(line_journey_counts(landed(call.raw_journeys()))))
@@ -74,7 +86,8 @@ def probe(call: Invocation) -> None:
     """Show the schema, the branches and a few journeys of landed documents."""
     report = probe_documents(call.raw("raw_documents"), call.arguments.output)
     call.present(report.top_level_members)
-    print(*(row["node"] for row in report.schema_tree.take(_SHOWN_MEMBERS)), sep="\n")
+    for row in report.schema_tree.toLocalIterator():
+        print(row["node"])
     call.present(report.branches)
     call.present(report.samples)
 
@@ -167,7 +180,7 @@ def backtest_delays(call: Invocation) -> None:
 
 
 def list_unused(call: Invocation) -> None:
-    """List the folders of replaced or unfinished commits, which can be removed while no job is running."""
+    """List what stopped jobs have left in their staging folders, which can be removed while no job is running."""
     for table in tables_under(call.spark, call.arguments.output):
         for folder in table.unused_folders():
             print(folder)
@@ -177,8 +190,10 @@ COMMANDS = [
     Command(list_queries, []),
     Command(query, ["name", "--tables", "--save-to"]),
     Command(ingest, ["--tables", "--output", "--feed", *PERIOD, *TOPIC, *SINK]),
+    Command(announce_missing, [*RAW_INPUT, "--output", "--feed", *TOPIC]),
     Command(volume, [*RAW_INPUT, "--feed", *SINK]),
     Command(activity, [*RAW_INPUT, "--nested", "--feed", "--top-n", *SINK]),
+    Command(load_activity, [*RAW_INPUT, "--output", "--feed", "--top-n", *SINK]),
     Command(lines, [*RAW_INPUT, "--nested", "--save-to"]),
     Command(dashboard, ["--tables", "--output", "--feed", *PERIOD, *TOPIC, *SINK]),
     Command(probe, [*RAW_INPUT, "--output"]),

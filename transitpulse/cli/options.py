@@ -15,7 +15,7 @@ from transitpulse.plans.activity import from_documents, from_raw_lines
 from transitpulse.plans.flat_tables import FLAT_TABLES
 from transitpulse.session import build_session
 from transitpulse.settings import FEED, FILE_PREFIX, POLL_INTERVAL_S, SUMMARY_TOPIC, TOP_N, MissingSetting, require
-from transitpulse.sinks.points import FolderSink, PointSink, StoreSink
+from transitpulse.sinks.points import STORE_CONNECTIONS, FolderSink, PointSink, StoreSink
 from transitpulse.sinks.topic import FolderTopic, KafkaTopic, Topic
 from transitpulse.sources import raw_zone
 from transitpulse.sources.tables import read_table
@@ -77,6 +77,7 @@ _OPTIONS = {
     "--store-url": {"help": f"write points to this time-series store, with the token in {TOKEN_VARIABLE}"},
     "--store-org": {"help": "organisation in the store"},
     "--store-bucket": {"help": "bucket in the store"},
+    "--store-connections": {"type": int, "default": STORE_CONNECTIONS, "help": "most tasks that talk to the store"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "UTC date, yyyy-MM-dd"},
     "--run": {"type": int, "required": True, "dest": "run_no", "help": "number of this run; each is applied once"},
     "--since": {"type": _instant, "help": "take rows that arrived at or after this instant"},
@@ -85,11 +86,10 @@ _OPTIONS = {
     "--interval": {"type": int, "default": POLL_INTERVAL_S, "help": "seconds between batches"},
     "--batch-files": {"type": int, "default": MAX_FILES_PER_BATCH, "help": "files to a batch; more wait for the next"},
     "--once": {"action": "store_true", "help": "process what is there and stop"},
-    "--max-lateness": {"help": "bound the stream's state by dropping rows later than this, such as '2 days'"},
 }
 
 RAW_INPUT = ("--tables", "--raw-zone", "--file-prefix", "--hours")
-STORE = ("--store-url", "--store-org", "--store-bucket")
+STORE = ("--store-url", "--store-org", "--store-bucket", "--store-connections")
 SINK = ("--points-folder", *STORE)
 TOPIC = ("--topic", "--kafka")
 PERIOD = ("--since", "--until")
@@ -149,7 +149,7 @@ class Invocation:
 
     def store(self) -> StoreSink:
         given, token = self.arguments, os.environ.get(TOKEN_VARIABLE, "")
-        return StoreSink(Store(given.store_url, given.store_org, given.store_bucket, token))
+        return StoreSink(Store(given.store_url, given.store_org, given.store_bucket, token), given.store_connections)
 
     def sink(self, required: bool = True) -> PointSink | None:
         """The store if one is given, else the points folder."""
@@ -163,7 +163,7 @@ class Invocation:
 
     def topic(self) -> Topic:
         if self.arguments.kafka:
-            return KafkaTopic(self.arguments.kafka, self.arguments.topic)
+            return KafkaTopic(self.spark, self.arguments.kafka, self.arguments.topic)
         return FolderTopic(self.spark, self.arguments.output, self.arguments.topic)
 
     def present(self, result: DataFrame) -> None:

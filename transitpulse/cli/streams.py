@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame
 from transitpulse.cli.options import SINK, STORE, TOPIC, Command, Invocation
 from transitpulse.plans.flat_tables import FLAT_TABLES
 from transitpulse.sinks.points import FolderSink
-from transitpulse.sources.raw_zone import follow_documents
+from transitpulse.sources.raw_zone import follow_documents, read_documents
 from transitpulse.streaming.activity import DistinctJourneys, ModeActivity, TopLines
-from transitpulse.streaming.health import RunHealth
+from transitpulse.streaming.health import RowCounter, RunHealth
 from transitpulse.streaming.intake import poll_stream, start_appending
 from transitpulse.streaming.job import StreamJob
 from transitpulse.streaming.journeys import JourneySessions, JourneyStatus, SlidingDelays
 from transitpulse.streaming.landing import RawLanding, SilverStream
 from transitpulse.streaming.monitoring import FailureAlerts, UnannouncedFiles
+from transitpulse.streaming.panels import LivePanels
+from transitpulse.streaming.sources import ArrivedRows
 from transitpulse.streaming.volume import HourlyVolume
 
 
@@ -24,92 +26,111 @@ def stream_fetch(call: Invocation) -> None:
 def stream_table(call: Invocation) -> None:
     """Flatten responses, as they come, into journey_records, stop_calls or poll_log."""
     name = call.arguments.table
-    _fill(call, name, FLAT_TABLES[name](call.table("feed_responses", streaming=True)))
+    _fill(call, name, FLAT_TABLES[name](call.table("feed_responses", streaming=True)), _arrived(call, "feed_responses"))
 
 
 def stream_landing(call: Invocation) -> None:
     """Land responses as they come."""
     job = RawLanding(call.spark, call.arguments.output, call.topic(), call.arguments.feed, call.sink(required=False))
-    _run(call, job, call.table("feed_responses", streaming=True))
+    _run(call, job, "feed_responses")
 
 
 def stream_flatten(call: Invocation) -> None:
     """Flatten documents into the journeys table as they land."""
-    base, files = call.arguments.raw_zone, call.arguments.batch_files
-    documents = follow_documents(call.spark, base, files) if base else call.table("raw_documents", streaming=True)
-    _run(call, SilverStream(call.spark, call.arguments.output, call.arguments.file_prefix), documents)
+    job, base = SilverStream(call.spark, call.arguments.output, call.arguments.file_prefix), call.arguments.raw_zone
+    if not base:
+        return _run(call, job, "raw_documents")
+    documents = follow_documents(call.spark, base, call.arguments.batch_files)
+    _watch(call, job, [documents], lambda: len(read_documents(call.spark, base).inputFiles()))
+
+
+def stream_panels(call: Invocation) -> None:
+    """Publish live top lines, modes and delays per hour."""
+    sink = call.sink()
+    job = LivePanels(call.spark, call.arguments.output, sink, call.arguments.feed, call.arguments.top_n)
+    _run(call, job, "journey_records", "stop_calls")
 
 
 def stream_volume(call: Invocation) -> None:
     """Publish live files and bytes per hour from the summary topic."""
     sink = call.sink()
     job = HourlyVolume(call.spark, call.arguments.output, sink, call.arguments.feed)
-    _run(call, job, call.messages(streaming=True))
+    _run(call, job, "summary_messages")
 
 
 def stream_modes(call: Invocation) -> None:
     """Count mode activity per hour, setting late records aside."""
-    job = ModeActivity(call.spark, call.arguments.output, max_lateness=call.arguments.max_lateness)
-    _run(call, job, call.table("journey_records", streaming=True))
+    job = ModeActivity(call.spark, call.arguments.output)
+    _run(call, job, "journey_records")
 
 
 def stream_top_lines(call: Invocation) -> None:
     """Keep each hour's busiest lines current."""
-    job = TopLines(call.spark, call.arguments.output, call.arguments.top_n, call.arguments.max_lateness)
-    _run(call, job, call.table("journey_records", streaming=True))
+    job = TopLines(call.spark, call.arguments.output, call.arguments.top_n)
+    _run(call, job, "journey_records")
 
 
 def stream_journeys(call: Invocation) -> None:
     """Count distinct journeys per hour and line."""
-    job = DistinctJourneys(call.spark, call.arguments.output, call.arguments.max_lateness)
-    _run(call, job, call.table("journey_records", streaming=True))
+    job = DistinctJourneys(call.spark, call.arguments.output)
+    _run(call, job, "journey_records")
 
 
 def stream_sessions(call: Invocation) -> None:
     """Follow how long each journey stays visible."""
-    job = JourneySessions(call.spark, call.arguments.output, max_lateness=call.arguments.max_lateness)
-    _run(call, job, call.table("journey_records", streaming=True))
+    job = JourneySessions(call.spark, call.arguments.output)
+    _run(call, job, "journey_records")
 
 
 def stream_delays(call: Invocation) -> None:
     """Keep each line's delay over the last hour."""
-    job = SlidingDelays(call.spark, call.arguments.output, call.arguments.max_lateness)
-    _run(call, job, call.table("stop_calls", streaming=True))
+    job = SlidingDelays(call.spark, call.arguments.output)
+    _run(call, job, "stop_calls")
 
 
 def stream_status(call: Invocation) -> None:
     """Keep every journey's next stop and delay."""
-    _run(call, JourneyStatus(call.spark, call.arguments.output), call.table("stop_calls", streaming=True))
+    _run(call, JourneyStatus(call.spark, call.arguments.output), "stop_calls")
 
 
 def stream_unannounced(call: Invocation) -> None:
     """List landed files that no message announces."""
-    files, messages = call.table("raw_files", streaming=True), call.messages(streaming=True)
-    _run(call, UnannouncedFiles(call.spark, call.arguments.output), files, messages)
+    _run(call, UnannouncedFiles(call.spark, call.arguments.output), "raw_files", "summary_messages")
 
 
 def stream_alerts(call: Invocation) -> None:
     """Raise and clear alerts for failing pollers."""
-    _run(call, FailureAlerts(call.spark, call.arguments.output), call.table("poll_log", streaming=True))
+    _run(call, FailureAlerts(call.spark, call.arguments.output), "poll_log")
+
 
+def _run(call: Invocation, job: StreamJob, *tables: str) -> None:
+    """Run a job over the streams of these tables. Kafka tells its own backlog; that of folders is counted."""
+    sources = [call.messages(True) if name == "summary_messages" else call.table(name, True) for name in tables]
+    from_kafka = "summary_messages" in tables and call.arguments.kafka
+    _watch(call, job, sources, None if from_kafka else _arrived(call, *tables))
 
-def _run(call: Invocation, job: StreamJob, *sources: DataFrame) -> None:
+
+def _watch(call: Invocation, job: StreamJob, sources: list[DataFrame], arrived: RowCounter | None) -> None:
     """Run until stopped or, with `--once`, until done; then show what the job has published."""
-    _health(call, job.name).watch(job.start(*sources, interval_s=call.interval_s))
+    _health(call, job.name, arrived).watch(job.start(*sources, interval_s=call.interval_s))
     if job.table.exists:
         call.present(job.result())
 
 
-def _fill(call: Invocation, name: str, rows: DataFrame) -> None:
+def _fill(call: Invocation, name: str, rows: DataFrame, arrived: RowCounter | None = None) -> None:
     given = call.arguments
-    _health(call, name).watch(start_appending(rows, given.tables, name, given.output, call.interval_s))
+    _health(call, name, arrived).watch(start_appending(rows, given.tables, name, given.output, call.interval_s))
+
+
+def _arrived(call: Invocation, *tables: str) -> RowCounter:
+    return ArrivedRows(call.spark, call.arguments.tables, tables)
 
 
-def _health(call: Invocation, name: str) -> RunHealth:
+def _health(call: Invocation, name: str, arrived: RowCounter | None) -> RunHealth:
     """A stream's own health goes to the store if there is one, else to a folder of its own."""
     given = call.arguments
     sink = call.store() if given.store_url else FolderSink(call.spark, f"{given.output}/run_health_points/{name}")
-    return RunHealth(call.spark, given.output, name, sink)
+    return RunHealth(call.spark, given.output, name, sink, arrived)
 
 
 _REPEATED = ("--tables", "--output", "--interval", "--once")
@@ -120,12 +141,13 @@ COMMANDS = [
     Command(stream_table, [*_STREAM, "--table", *STORE]),
     Command(stream_landing, [*_STREAM, "--feed", *TOPIC, *SINK]),
     Command(stream_flatten, [*_STREAM, "--raw-zone", "--file-prefix", *STORE]),
+    Command(stream_panels, [*_STREAM, "--feed", "--top-n", *SINK]),
     Command(stream_volume, [*_STREAM, "--feed", *TOPIC, *SINK]),
-    Command(stream_modes, [*_STREAM, "--max-lateness", *STORE]),
-    Command(stream_top_lines, [*_STREAM, "--max-lateness", "--top-n", *STORE]),
-    Command(stream_journeys, [*_STREAM, "--max-lateness", *STORE]),
-    Command(stream_sessions, [*_STREAM, "--max-lateness", *STORE]),
-    Command(stream_delays, [*_STREAM, "--max-lateness", *STORE]),
+    Command(stream_modes, [*_STREAM, *STORE]),
+    Command(stream_top_lines, [*_STREAM, "--top-n", *STORE]),
+    Command(stream_journeys, [*_STREAM, *STORE]),
+    Command(stream_sessions, [*_STREAM, *STORE]),
+    Command(stream_delays, [*_STREAM, *STORE]),
     Command(stream_status, [*_STREAM, *STORE]),
     Command(stream_unannounced, [*_STREAM, *TOPIC, *STORE]),
     Command(stream_alerts, [*_STREAM, *STORE]),

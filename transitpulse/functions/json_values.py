@@ -4,18 +4,33 @@
 cost it the rest of a record. Feeds send such members all the time. So text is parsed into a VARIANT and cast to a
 declared schema whose leaves stay VARIANT: a wrongly typed object or list becomes null on its own, and the leaf
 readers below accept only the JSON type they are named for.
+
+A VARIANT holds at most 128 MiB. A document beyond that is streamed through, and each of its entries becomes a VARIANT
+of its own. Strings and numbers may have any length; nesting may be 1,000 levels deep.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+
+from transitpulse.functions.text import ColumnOrName, as_column
 
-from transitpulse.functions.text import ColumnOrName
+MAX_DEPTH = 1_000
+UNLIMITED = 2**31 - 1
 
+# A VARIANT is at most a few times the size of its text, so a shorter text that gives none is malformed.
+_ALWAYS_FITS_BYTES = 16 << 20
 _WRONG_CHARSET = "Spark would garble JSON text in this JVM: start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8"
 
 
+def stream_json(text: ColumnOrName, schema: str | DataType, max_depth: int = MAX_DEPTH) -> Column:
+    """`from_json` for strict JSON. Members that `schema` does not name are checked and skipped, never held."""
+    limits = {"maxStringLen": str(UNLIMITED), "maxNumLen": str(UNLIMITED), "maxNestingDepth": str(max_depth)}
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **limits})
+
+
 def parse_strictly(text: ColumnOrName) -> Column:
-    """Parse `text` for `read_json`; null unless the whole text is exactly one well-formed JSON value.
+    """Parse `text` for `read_json`; null unless the whole text is exactly one well-formed JSON value that fits.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
     element of a list whose second element is its own hash, which is only found there if nothing came between.
@@ -27,23 +42,52 @@ def parse_strictly(text: ColumnOrName) -> Column:
     seal = F.concat(F.lit("é"), digest)
 
     def is_sealed(pair: Column) -> Column:
-        found = F.try_variant_get(pair, "$[1]", "string")
+        found = F.get(pair, 1).cast("string")
         return F.when(found == seal, True).when(found.endswith(digest), F.raise_error(_WRONG_CHARSET))
 
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    sealed = stream_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<variant>")
     return F.get(F.filter(F.array(sealed), is_sealed), 0)
 
 
+def is_well_formed(text: ColumnOrName, max_depth: int = MAX_DEPTH) -> Column:
+    """Whether the whole text is one JSON value, found without building it, so at any size. Never null.
+
+    The text is skipped on the way to a seal, once as a member and once in a list. Only a single value suits both.
+    """
+    seal = F.xxhash64(text)
+
+    def reaches_seal(opening: str, closing: str) -> Column:
+        parts = F.lit('{"text":' + opening), text, F.lit(closing + ',"seal":'), seal.cast("string"), F.lit("}")
+        return stream_json(F.concat(*parts), "seal long", max_depth)["seal"].eqNullSafe(seal)
+
+    return reaches_seal("", "") & reaches_seal("[", "]")
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(r"\A\s*\{") & is_well_formed(text)
+
+
 def read_json(parsed: ColumnOrName, schema: str = "variant", member: str = "") -> Column:
     """A parsed text, or its dotted `member`, in a declared schema; null wherever the text has another shape."""
-    return F.try_variant_get(parsed, f"$[0].{member}" if member else "$[0]", schema)
+    return F.try_variant_get(F.get(parsed, 0), f"$.{member}" if member else "$", schema)
 
 
 def decode_json(text: ColumnOrName, schema: str) -> Column:
-    """`text` in a declared struct schema; null unless it is a well-formed JSON object."""
+    """A single record in a declared struct schema; null unless it is a well-formed JSON object."""
     return read_json(parse_strictly(text), schema)
 
 
+def decode_document(text: ColumnOrName, schema: str) -> Column:
+    """Like `decode_json`, for a text of any size whose schema is objects and lists that lead to lists of entries."""
+    return F.coalesce(decode_json(text, schema), decode_oversized(text, schema))
+
+
+def decode_oversized(text: ColumnOrName, schema: str) -> Column:
+    """A document that `parse_strictly` could not hold; null if it failed because the text is no JSON object."""
+    may_be_too_large = F.octet_length(text) > _ALWAYS_FITS_BYTES
+    return F.when(may_be_too_large & is_json_object(text), _in_pieces(as_column(text), StructType.fromDDL(schema)))
+
+
 def is_stated(leaf: Column) -> Column:
     """True if a member is there and is not JSON null."""
     return leaf.isNotNull() & ~F.is_variant_null(leaf)
@@ -60,3 +104,25 @@ def json_integer(leaf: Column, data_type: str = "long") -> Column:
 
 def json_number(leaf: Column) -> Column:
     return F.when(F.schema_of_variant(leaf).rlike("^(BIGINT|DECIMAL|DOUBLE)"), leaf.try_cast("double"))
+
+
+def _in_pieces(text: Column, schema: StructType) -> Column:
+    """Decode an object whose lists are read as texts, or as VARIANTs once their elements are entries."""
+
+    def is_entry(element: StructType) -> bool:
+        return not all(isinstance(member.dataType, ArrayType) for member in element)
+
+    def outline(kind: DataType) -> DataType:
+        if isinstance(kind, ArrayType):
+            return ArrayType(VariantType() if is_entry(kind.elementType) else StringType())
+        return StructType([StructField(member.name, outline(member.dataType)) for member in kind])
+
+    def filled(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            members = (filled(value[member.name], member.dataType).alias(member.name) for member in kind)
+            return F.when(value.isNotNull(), F.struct(*members))
+        if is_entry(kind.elementType):
+            return F.transform(value, lambda entry: entry.try_cast(kind.elementType))
+        return F.transform(value, lambda element: _in_pieces(element, kind.elementType))
+
+    return F.transform(F.array(stream_json(text, outline(schema))), lambda value: filled(value, schema))[0]

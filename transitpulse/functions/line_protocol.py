@@ -50,6 +50,11 @@ def integer_field(name: Column, value: ColumnOrName) -> Column:
     return F.concat(_escape(name, ", ="), F.lit("="), as_column(value).cast("string"), F.lit("i"))
 
 
+def float_fields(*names: str) -> Column:
+    """`name=1.5` for each of these columns, as the `fields` of `point_columns`."""
+    return F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in sorted(names)))
+
+
 def point_identity(point: ColumnOrName) -> Column:
     """A line without its fields. Of two lines with the same identity, a store keeps the later."""
     return F.regexp_replace(point, _FIELDS_AND_TIME, "$1")

@@ -5,15 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitpulse.functions.clock import file_stamp, hour_from_parts, utc_dt, utc_hr
+from transitpulse.functions.clock import file_stamp, hour_from_parts, parse_instant, utc_dt, utc_hr
 from transitpulse.functions.text import ColumnOrName, as_column
 from transitpulse.settings import FILE_PREFIX, RAW_ZONE
 
-# The characters that Hadoop cannot have in a folder name, with their codes, and the code for an empty name.
-_CODES = {"/": "%2F", ":": "%3A", "\0": "%00"}
-_EMPTY_NAME = "%FF"
-_PERCENT = "%25"
-
 
 def landing_path(source: ColumnOrName, ingest_time: ColumnOrName) -> Column:
     """Where the document that `source` served at `ingest_time` lands."""
@@ -49,18 +44,7 @@ def file_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def escape_folder_name(name: ColumnOrName) -> Column:
-    """Percent-encode what a folder name cannot hold. Ordinary names stay as they are."""
-    any_code = "|".join([*_CODES.values(), _EMPTY_NAME, _PERCENT])
-    escaped = F.regexp_replace(name, f"(?={any_code})%", _PERCENT)
-    for character, code in _CODES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(code))
-    return F.when(as_column(name) == "", _EMPTY_NAME).otherwise(escaped)
-
-
-def unescape_folder_name(name: ColumnOrName) -> Column:
-    """The name that `escape_folder_name` was given."""
-    restored = as_column(name)
-    for text, code in {**_CODES, "": _EMPTY_NAME, "%": _PERCENT}.items():
-        restored = F.replace(restored, F.lit(code), F.lit(text))
-    return restored
+def stamped_time(path: ColumnOrName, file_prefix: str = FILE_PREFIX) -> Column:
+    """The instant in a landed file's name; null unless the name is just the prefix and a stamp of a real time."""
+    stamp = F.regexp_extract(path, rf"/{re.escape(file_prefix)}(\d{{8}}T\d{{6}}Z)\.json\z", 1)
+    return parse_instant(F.regexp_replace(stamp, "(....)(..)(..T..)(..)(..)", "$1-$2-$3:$4:$5"))

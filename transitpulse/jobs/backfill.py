@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.clock import dt_and_hr
 from transitpulse.functions.text import non_empty
 from transitpulse.settings import require
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 
 
 class JourneyArchive:
@@ -16,7 +16,7 @@ class JourneyArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         require(output_root=path)
-        self.table = VersionedTable(spark, path, ["dt", "hr"])
+        self.table = OutputTable(spark, path, ["dt", "hr"])
 
     def store(self, records: DataFrame, load_name: str) -> None:
         """Add records as they are, repeats included. A load of the same name is only applied once."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from transitpulse.functions.text import utf8_size
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.settings import require
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 from transitpulse.sources.raw_zone import landed
 from transitpulse.workspace import materialize
 
@@ -28,7 +28,7 @@ class CopyMismatch(RuntimeError):
 class CompactionRun:
     """The compacted table, a description of each hour that the run wrote, and the strays that it left out."""
 
-    copy: VersionedTable
+    copy: OutputTable
     hours: DataFrame
     skipped_paths: DataFrame
 
@@ -44,11 +44,11 @@ def compact_raw_zone(located_lines: DataFrame, root: str, target_bytes: int = TA
     stray_path = F.when(F.col("hour_start").isNull(), F.col("path"))
     sizes = materialize(_sizes(located_lines.withColumn("path", stray_path), *_HOUR, "path"))
     expected = sizes.where(F.col("path").isNull()).drop("path")
-    copy = VersionedTable(spark, f"{root}/lines", _HOUR, gather=False)
+    copy = OutputTable(spark, f"{root}/lines", _HOUR, gather=False)
     with copy.replacing_partitions(_arrange_in_files(lines, expected, target_bytes)) as written:
         hours = materialize(_describe(written))
         _check(hours.select(*expected.columns), expected)
-    skipped = VersionedTable(spark, f"{root}/skipped_paths")
+    skipped = OutputTable(spark, f"{root}/skipped_paths")
     skipped.replace_all(sizes.select("path").dropna())
     return CompactionRun(copy, hours, skipped.read())
 

@@ -1,64 +1,66 @@
 """The whole flow in one call: land responses, flatten the documents, compute the panels and publish them."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitpulse.functions.clock import utc_dt
-from transitpulse.functions.paths import unescape_folder_name
+from transitpulse.functions.clock import hour_from_parts
 from transitpulse.jobs.ingest import Ingestion
-from transitpulse.plans.dashboard import panel_entries, panel_figures
+from transitpulse.jobs.panels import PublishedFigures
+from transitpulse.jobs.silver import PLACE, SilverJourneys
+from transitpulse.plans.dashboard import panel_figures
 from transitpulse.plans.measurements import panel_points
-from transitpulse.session import session_settings
 from transitpulse.settings import FEED, SUMMARY_TOPIC, require
 from transitpulse.sinks.points import PointSink
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import dates_in
 from transitpulse.sinks.topic import FolderTopic, Topic
-from transitpulse.sources.raw_zone import landed, locate, read_documents
-
-# Spark counts every file as 4 MB when it fills tasks, which gives a quiet feed a task for every few documents.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+from transitpulse.sinks.upserts import KeyedTable
+from transitpulse.sources.raw_zone import open_documents
 
 
 class FeedToDashboard:
-    """Each stage reads what the stage before it stored and replaces its own output for the days of the run.
+    """A run opens only the documents that the panels do not show yet, and recomputes only their sources and hours.
 
-    A run that stopped anywhere can therefore be started again, and ends with the same points, none of them twice.
+    Each stage reads what the one before it stored, and the documents are marked as `shown` last. A run that stopped
+    anywhere can therefore be started again, and ends with the same points, none of them twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, sink: PointSink, feed: str = FEED, topic: Topic | None = None):
         require(output_root=root, sink=sink)
         self.ingestion = Ingestion(spark, root, topic or FolderTopic(spark, root, SUMMARY_TOPIC), feed)
-        self.entries = VersionedTable(spark, f"{root}/panel_entries", ["dt"])
-        self.figures = VersionedTable(spark, f"{root}/panel_figures", ["dt"])
-        self._spark = spark
-        self._sink = sink
-        self._feed = feed
+        self.silver = SilverJourneys(spark, root)
+        as_points = partial(panel_points, feed=feed)
+        self.figures = PublishedFigures(spark, f"{root}/panel_figures", ["panel", "name"], sink, as_points)
+        self.shown = KeyedTable(spark, f"{root}/shown_documents", ["path"], ["dt"])
 
     def run(self, responses: DataFrame) -> DataFrame:
-        """Run all stages and return the figures of the days that the responses fall in."""
-        dates = self.land(responses)
-        self.flatten(dates)
-        self.measure(dates)
-        self.publish(dates)
-        return self.figures.read(dates).select("source", "hour_start", "panel", "name", "amount")
+        """Run all stages and return the figures of the sources and hours that have changed."""
+        news = self.land(responses)
+        files = self.flatten(news)
+        figures = self.publish(files, self.measure(files))
+        self.shown.upsert(files.join(news.select("path", "response_id"), "path"))
+        return figures.select("source", "hour_start", "panel", "name", "amount")
 
-    def land(self, responses: DataFrame) -> list[str]:
-        """Take the responses into the raw zone, and return the dates they fall on."""
-        return self.ingestion.run(responses).dates
+    def land(self, responses: DataFrame) -> DataFrame:
+        """Take the responses into the raw zone, and return the landed files that are not shown yet."""
+        kept = self.ingestion.run(responses).polls.where("kept AND landed")
+        files = kept.selectExpr("hdfs_path AS path", "response_id", *PLACE)
+        if not self.shown.exists:
+            return files
+        return files.join(self.shown.read(dates_in(files)), ["path", "response_id"], "left_anti")
 
-    def flatten(self, dates: Sequence[str]) -> None:
-        """Parse all landed documents of these dates, those of earlier runs too, into `entries`."""
-        documents = landed(locate(read_documents(self._spark, self.ingestion.raw_zone, dates)))
-        entries = panel_entries(documents.withColumn("source", unescape_folder_name("source")))
-        with session_settings(self._spark, _MANY_SMALL_FILES):
-            self.entries.replace_partitions(entries, clearing=dates)
+    def flatten(self, files: DataFrame) -> DataFrame:
+        """Parse these landed files into the journeys table, and return them with their sizes."""
+        return self.silver.load(open_documents(files, self.ingestion.root)).drop("has_entries")
 
-    def measure(self, dates: Sequence[str]) -> None:
-        """Work out the `figures` of these dates from their entries."""
-        figures = panel_figures(self.entries.read(dates))
-        self.figures.replace_partitions(figures.withColumn("dt", utc_dt("hour_start")), clearing=dates)
+    def measure(self, files: DataFrame) -> DataFrame:
+        """The figures of these files' sources and hours, over all their documents so far."""
+        entries = self.silver.entries_of(files)
+        if self.shown.exists:
+            earlier = self.shown.read(dates_in(files)).join(files, PLACE, "left_semi").join(files, "path", "left_anti")
+            files = files.unionByName(earlier.drop("response_id"))
+        return panel_figures(files.withColumn("hour_start", hour_from_parts("dt", "hr")), entries)
 
-    def publish(self, dates: Sequence[str]) -> None:
-        """Write the figures of these dates to the sink as points."""
-        self._sink.write(panel_points(self.figures.read(dates), self._feed))
+    def publish(self, files: DataFrame, figures: DataFrame) -> DataFrame:
+        """Write the figures to the sink as points, and withdraw those that these files' hours no longer have."""
+        return self.figures.refresh(files, figures)

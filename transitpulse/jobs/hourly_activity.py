@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.functions.text import null_if_empty
-from transitpulse.operators.ranking import top_per_group
-from transitpulse.plans.activity import counted_modes
+from transitpulse.plans.activity import line_and_mode_counts, top_lines_and_modes
 from transitpulse.plans.measurements import activity_points
 from transitpulse.settings import FEED, TOP_N, require
 from transitpulse.sinks.points import PointSink
@@ -16,8 +14,6 @@ from transitpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_KEYS = ["source", "hour_start"]
-
 
 @dataclass(frozen=True)
 class ActivityRun:
@@ -36,12 +32,11 @@ def publish_hourly_activity(journeys: DataFrame, sink: PointSink, feed: str = FE
     They are read once: lines, modes and the run's report all come from the same small table of counts.
     """
     require(sink=sink, feed=feed)
-    counts = materialize(_count_lines_and_modes(journeys))
+    counts = materialize(line_and_mode_counts(journeys))
     is_line, is_landed = F.col("kind") == "line", F.col("hour_start").isNotNull()
     is_named_line = is_line & is_landed & F.col("name").isNotNull()
 
-    top_lines = top_per_group(counts.where(is_named_line), _KEYS, [F.desc("journeys_count"), "name"], top_n, "rank")
-    points = activity_points(top_lines.drop("rank").unionByName(counts.where(~is_line & is_landed)), feed)
+    points = activity_points(top_lines_and_modes(counts.where(is_landed), top_n), feed)
     sink.write(points)
 
     sums = [F.sum(F.when(rows, F.col("journeys_count"))) for rows in (is_line, is_named_line, is_line & ~is_landed)]
@@ -49,11 +44,3 @@ def publish_hourly_activity(journeys: DataFrame, sink: PointSink, feed: str = FE
     log.info("read %d rows, %d with a line; skipped %d for their path", rows_read, rows_with_line, rows_skipped)
     shown = points.select("source", "dt", "hr", "kind", "name", "journeys_count", "point")
     return ActivityRun(shown, rows_read, rows_with_line, rows_skipped)
-
-
-def _count_lines_and_modes(journeys: DataFrame) -> DataFrame:
-    """Every row counts once as a line, under a null name if it has none, and once for each of its modes."""
-    names = F.array_prepend(F.coalesce(counted_modes("modes"), F.array()), null_if_empty("line"))
-    events = journeys.select(*_KEYS, F.posexplode(names).alias("place", "name"))
-    kind = F.when(F.col("place") == 0, "line").otherwise("mode")
-    return events.groupBy(*_KEYS, kind.alias("kind"), "name").agg(F.count("*").alias("journeys_count"))

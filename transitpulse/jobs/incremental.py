@@ -11,13 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.functions.clock import utc_dt
 from transitpulse.functions.text import non_empty, null_if_empty
 from transitpulse.operators.ranking import latest_with_count, latest_with_totals
 from transitpulse.plans.activity import by_dt_and_hr, from_records
 from transitpulse.plans.calls import CALL_KEY, DEPARTURE_TIMES, REPORT_ORDER, is_call
 from transitpulse.settings import require
-from transitpulse.sinks.tables import VersionedTable, hours_in
-from transitpulse.sinks.upserts import MergingTable
+from transitpulse.sinks.tables import OutputTable
+from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,8 @@ class HourlyLineTable:
 
     def __init__(self, spark: SparkSession, root: str):
         require(output_root=root)
-        self.sightings = VersionedTable(spark, f"{root}/line_sightings", ["dt"])
-        self.table = VersionedTable(spark, f"{root}/line_activity", ["dt", "hr"])
+        self.sightings = OutputTable(spark, f"{root}/line_sightings", ["dt"])
+        self.table = OutputTable(spark, f"{root}/line_activity", ["dt", "hr"])
 
     def load(self, run_no: int, records: DataFrame) -> None:
         """Merge one run's arrivals, unless that run is already finished."""
@@ -52,7 +53,7 @@ class HourlyLineTable:
             return
         seen = materialize(_sightings(records, run_no))
         self.sightings.append(seen, run)
-        touched = hours_in(seen)
+        touched = self.table.partitions_of(seen)
         stored = self.sightings.read([dt for dt, _ in touched])
         recounted = (
             stored.where(F.concat("dt", "hr").isin([dt + hr for dt, hr in touched]))
@@ -71,18 +72,22 @@ class HourlyLineTable:
 
 
 class CurrentCalls:
-    """The newest report of every call. An older report that arrives later only adds to the call's `reports`."""
+    """The newest report of every call. An older report that arrives later only adds to the call's `reports`.
+
+    A call lies in the partition of the day of its newest report, so a run rewrites only the days of its own calls.
+    """
 
     _COLUMNS = [*CALL_KEY, "report_id", "ingest_time", "line_ref", "stop_ref", *DEPARTURE_TIMES, "departure_status"]
 
     def __init__(self, spark: SparkSession, root: str):
         require(output_root=root)
-        self.table = MergingTable(spark, f"{root}/current_calls", _newest_reports)
+        self.table = KeyedTable(spark, f"{root}/current_calls", CALL_KEY, ["dt"])
 
     def load(self, run_no: int, reports: DataFrame) -> int:
         """Upsert a run's reports, and return how many rows were left out because they belong to no call."""
         calls = reports.where(is_call()).select(*self._COLUMNS)
-        self.table.upsert(latest_with_count(calls, CALL_KEY, REPORT_ORDER, "reports"), f"run {run_no}")
+        newest = latest_with_count(calls, CALL_KEY, REPORT_ORDER, "reports").withColumn("dt", utc_dt("ingest_time"))
+        self.table.merge(newest, _newest_reports, f"run {run_no}")
         left_out = reports.where(~is_call()).count()
         log.info("run %d left out %d rows that belong to no call", run_no, left_out)
         return left_out

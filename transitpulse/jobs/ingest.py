@@ -3,31 +3,39 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import iso_instant
-from transitpulse.functions.paths import escape_folder_name, landing_path
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.plans.measurements import health_points
 from transitpulse.plans.messages import summary_message
-from transitpulse.plans.responses import document_text, kept_documents, outcomes
-from transitpulse.settings import FEED, RAW_ZONE, require
+from transitpulse.plans.responses import document_text, is_answered, kept_documents, outcomes
+from transitpulse.settings import FEED, require
 from transitpulse.sinks.points import PointSink
 from transitpulse.sinks.raw_zone import land_documents
-from transitpulse.sinks.tables import Batch, VersionedTable, dates_in
-from transitpulse.sinks.topic import Topic
+from transitpulse.sinks.tables import Batch, dates_in
+from transitpulse.sinks.topic import POSITION, Topic
+from transitpulse.sinks.upserts import KeyedTable
+from transitpulse.tasks.files import FileWriter, put_file
 from transitpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_STAGES = ["landed", "hdfs_ms", *POSITION, "outcome", "failed_stage", "error_text"]
+
 
 @dataclass(frozen=True)
 class IngestRun:
-    """The successful responses of a run, each with its path, summary and whether its document was `kept`."""
+    """One row per response of a run, with what became of it at each stage."""
+
+    polls: DataFrame
 
-    successes: DataFrame
-    dates: list[str]
+    @property
+    def successes(self) -> DataFrame:
+        """The responses with a good document, each with its path, its summary and whether that document was `kept`."""
+        shown = ["response_id", "source", "feed", "ingest_time_utc", "payload_bytes", "hdfs_path", "kept", "summary"]
+        return self.polls.where("ok").select(*shown)
 
 
 class Ingestion:
@@ -35,70 +43,88 @@ class Ingestion:
 
     A ledger of the responses seen so far makes runs independent of their order: a response is announced once, and
     an older document never replaces a newer one of the same name. The ledger is written last, so a stopped run is
-    simply run again. Bodies are read twice, to check and to land them, which is far cheaper than shuffling them.
+    simply run again; that also retries what storage or topic refused. Bodies are read twice, to check and to land
+    them, which is far cheaper than shuffling them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, topic: Topic, feed: str = FEED, health_sink: PointSink | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        topic: Topic,
+        feed: str = FEED,
+        health_sink: PointSink | None = None,
+        write_file: FileWriter = put_file,
     ):
         require(output_root=root, topic=topic, feed=feed)
         if health_sink is None:
             log.info("no points sink is configured, so no health points will be written")
         self.root = root.rstrip("/")
-        self.raw_zone = self.root + RAW_ZONE
-        self.ledger = VersionedTable(spark, f"{self.root}/responses", ["dt"])
+        self.ledger = KeyedTable(spark, f"{self.root}/responses", ["response_id"], ["dt"])
         self._topic = topic
         self._feed = feed
         self._health_sink = health_sink
+        self._write_file = write_file
 
     def run(self, responses: DataFrame, batch: Batch = None) -> IngestRun:
-        """Land, announce and record these responses, in that order. Failures only go into the ledger."""
+        """Land, announce and record these responses, in that order. One that fails at any stage stops no other."""
         judged = materialize(outcomes(responses).distinct())
-        dates = dates_in(judged)
-        known = self.ledger.read(dates) if self.ledger.exists else judged.limit(0)
-        kept = kept_documents(judged.unionByName(known))
-        marked = materialize(_flag(_flag(judged, kept, "kept"), known, "seen_before"))
-
-        successes = self._with_summaries(marked.where("ok"))
-        receipts = self._land(responses, successes.where("kept"))
-        news = successes.where("NOT seen_before")
-        self._announce(news, batch)
-        self._record_health(news, receipts)
-        self.ledger.append(marked.where("NOT seen_before").select(*judged.columns), batch)
-
-        shown = ["response_id", "source", "feed", "ingest_time_utc", "payload_bytes", "hdfs_path", "kept", "summary"]
-        return IngestRun(successes.select(*shown), dates)
+        rivals, polls = judged, judged.withColumn("settled", F.lit(False))
+        if self.ledger.exists:
+            known = self.ledger.read(dates_in(judged)).where("landed")
+            rivals = judged.unionByName(known.select(*judged.columns))
+            settled = known.select("response_id", (F.col("outcome") == "ok").alias("settled"))
+            polls = judged.join(settled, "response_id", "left").fillna(False, ["settled"])
+
+        polls = self._described(polls.join(self._land(responses, kept_documents(rivals)), "hdfs_path", "left"))
+        polls = materialize(_with_outcomes(polls.join(self._announce(polls, batch), "message_id", "left")))
+        news = polls.where("NOT settled")
+        if self._health_sink is not None:
+            self._health_sink.write(health_points(news.where("outcome = 'ok'"), self._feed))
+        self.ledger.upsert(news.select(*judged.columns, *_STAGES), batch)
+        return IngestRun(polls)
 
     def failures(self) -> DataFrame:
-        """All failed responses so far, with their status and the start of their body."""
-        failed = self.ledger.read().where("NOT ok")
-        return failed.select("response_id", "source", "ingest_time", "http_status", "body_excerpt")
+        """All failed responses so far, with the stage and text of the error and, if it was bad, the body's start."""
+        shown = ["response_id", "source", "ingest_time", "http_status", "failed_stage", "error_text", "body_excerpt"]
+        return self.ledger.read().where("outcome <> 'ok'").select(*shown)
 
-    def _with_summaries(self, successes: DataFrame) -> DataFrame:
-        described = successes.withColumns({"feed": F.lit(self._feed), "ingest_time_utc": iso_instant("ingest_time")})
-        return described.withColumn("summary", summary_message())
+    def poll_log(self) -> DataFrame:
+        """The ledger with the columns of the `poll_log` table, for the reports on outages and health."""
+        shown = ["source", "ingest_time", "outcome", "http_status", "payload_bytes", "fetch_ms", "hdfs_ms", *POSITION]
+        return self.ledger.read().select(F.col("response_id").alias("poll_id"), *shown, "error_text")
 
     def _land(self, responses: DataFrame, kept: DataFrame) -> DataFrame:
-        bodies = responses.select("response_id", "source", "ingest_time", "body")
-        documents = join_lookup(bodies, kept.select("response_id"), ["response_id"], "inner")
-        return land_documents(documents.withColumns({"path": _file_path(), "content": document_text()}), self.root)
-
-    def _announce(self, news: DataFrame, batch: Batch) -> None:
+        bodies = responses.select(F.col("response_id").alias("kept_id"), "body")
+        places = kept.select(F.col("response_id").alias("kept_id"), "hdfs_path")
+        documents = join_lookup(bodies, places, ["kept_id"], "inner").withColumn("content", document_text())
+        return land_documents(documents, self.root, self._write_file)
+
+    def _described(self, polls: DataFrame) -> DataFrame:
+        described = {
+            "kept": F.col("response_id").eqNullSafe(F.col("kept_id")),
+            "landed": F.col("ok") & F.isnull("landing_error"),
+            "message_id": F.col("response_id").cast("string"),
+            "feed": F.lit(self._feed),
+            "ingest_time_utc": iso_instant("ingest_time"),
+        }
+        return polls.withColumns(described).withColumn("summary", F.when(F.col("ok"), summary_message()))
+
+    def _announce(self, polls: DataFrame, batch: Batch) -> DataFrame:
         """A response that an earlier run has already superseded changed no file, and is not announced."""
-        changed = news.join(news.where("kept").select("hdfs_path"), "hdfs_path", "left_semi")
-        self._topic.send(changed.select("hdfs_path", "summary", "kept").toDF("key", "value", "is_current"), batch)
-
-    def _record_health(self, news: DataFrame, receipts: DataFrame) -> None:
-        if self._health_sink is not None:
-            timed = news.withColumn("path", _file_path()).join(receipts, "path", "left")
-            polls = timed.withColumn("hdfs_ms", F.when(F.col("kept"), F.col("landing_ms")))
-            self._health_sink.write(health_points(polls, self._feed))
-
-
-def _file_path() -> Column:
-    return landing_path(escape_folder_name("source"), "ingest_time")
-
-
-def _flag(responses: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    flags = members.select("response_id", F.lit(True).alias(name))
-    return responses.join(flags, "response_id", "left").fillna(False, [name])
+        due = polls.where("landed AND kept_id IS NOT NULL AND NOT settled")
+        messages = due.selectExpr("message_id", "hdfs_path AS key", "summary AS message", "kept AS is_current")
+        return self._topic.send(messages, batch)
+
+
+def _with_outcomes(polls: DataFrame) -> DataFrame:
+    failures = [
+        (~is_answered(), "http_error", "fetch", F.format_string("the feed answered %d", "http_status")),
+        (F.isnull("http_status"), "error", "fetch", "the feed did not answer"),
+        (~F.col("ok"), "error", "check", "the body is not well-formed JSON"),
+        (~F.col("landed"), "hdfs_error", "land", F.col("landing_error")),
+        (F.isnotnull("send_error"), "error", "announce", F.col("send_error")),
+    ]
+    first = F.coalesce(*(F.when(applies, F.array(*map(F.lit, parts))) for applies, *parts in failures))
+    outcome = F.coalesce(first[0], F.lit("ok"))
+    return polls.withColumns({"outcome": outcome, "failed_stage": first[1], "error_text": first[2]})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from transitpulse.plans.profiling import branch_presence, first_journeys, member_profile, outlines, schema_tree
 from transitpulse.settings import require
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 from transitpulse.workspace import materialize
 
 
@@ -39,6 +39,6 @@ def probe_documents(documents: DataFrame, report_root: str) -> ProbeReport:
 
 
 def _keep(finding: DataFrame, path: str) -> DataFrame:
-    table = VersionedTable(finding.sparkSession, path)
+    table = OutputTable(finding.sparkSession, path)
     table.replace_all(finding)
     return table.read()

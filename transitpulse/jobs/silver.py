@@ -6,18 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.functions.json_values import decode_json
+from transitpulse.functions.clock import hour_from_parts
+from transitpulse.functions.json_values import decode_document
+from transitpulse.functions.text import utf8_size
 from transitpulse.operators.barrier import evaluate_once
-from transitpulse.plans.documents import all_numbered_journeys, journey_columns
+from transitpulse.operators.lookup import join_lookup
+from transitpulse.plans.documents import all_numbered_journeys, call_delays, calls_of, journey_columns
 from transitpulse.settings import require
-from transitpulse.sinks.tables import Batch, VersionedTable
+from transitpulse.sinks.tables import Batch, OutputTable, Period
 from transitpulse.sinks.upserts import KeyedTable
-from transitpulse.sources.json_schemas import document_schema
-from transitpulse.workspace import cached
+from transitpulse.sources.json_schemas import CALL_LISTS, document_schema
+from transitpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_PLACE = ["source", "dt", "hr"]
+PLACE = ["source", "dt", "hr"]
 
 
 @dataclass(frozen=True)
@@ -29,46 +32,91 @@ class SilverRun:
 
 
 class SilverJourneys:
-    """The `journeys` table, one row per entry and partitioned by dt and hr, and a `quarantine` of unreadable files."""
+    """The `journeys` table, one row per entry and partitioned by dt and hr, and a `quarantine` of unreadable files.
+
+    An entry has its line, modes and journey, and the `delays` of its calls: all that the panels need.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         require(output_root=root)
-        self.journeys = VersionedTable(spark, f"{root}/journeys", ["dt", "hr"])
-        self.quarantine = KeyedTable(spark, f"{root}/unreadable_documents", ["path"])
+        self.journeys = OutputTable(spark, f"{root}/journeys", ["dt", "hr"])
+        self.quarantine = KeyedTable(spark, f"{root}/unreadable_documents", ["path"], ["dt"])
 
     def rebuild_hours(self, located_documents: DataFrame) -> SilverRun:
         """Replace the hours that the documents fall in, so pass all sources' files of those hours.
 
         A file that has been repaired since an earlier run leaves the quarantine.
         """
-        with cached(_flatten(located_documents)) as rows:
-            rows_by_hour = {(dt, hr): count for dt, hr, count in rows.groupBy("dt", "hr").count().collect()}
-            files_skipped = rows_by_hour.pop((None, None), 0)
-            judged_again = self.quarantine.read().join(rows, "path", "left_semi") if self.quarantine.exists else None
-            self.quarantine.upsert(_unreadable(rows), removing=judged_again)
-            self.journeys.replace_partitions(_entries(rows), clearing=list(rows_by_hour))
-        log.info("rebuilt %d hours; skipped %d files for their path", len(rows_by_hour), files_skipped)
+        rows = _flatten(located_documents)
+        files_by_hour = {(dt, hr): count for dt, hr, count in _files(rows).groupBy("dt", "hr").count().collect()}
+        files_skipped = files_by_hour.pop((None, None), 0)
+        self.quarantine.upsert(_unreadable(rows), removing=_files(rows))
+        self.journeys.replace_partitions(_entries(rows), clearing=list(files_by_hour))
+        log.info("rebuilt %d hours; skipped %d files for their path", len(files_by_hour), files_skipped)
         return SilverRun(self.journeys.read(), files_skipped)
 
     def append(self, located_documents: DataFrame, batch: Batch) -> None:
-        """Add documents that have not been seen before, also to hours that already have rows."""
-        with cached(_flatten(located_documents)) as rows:
-            self.quarantine.upsert(_unreadable(rows), batch)
-            self.journeys.append(_entries(rows), batch)
+        """Add a stream's batch of documents that have not been seen before, also to hours that already have rows."""
+        rows = _flatten(located_documents)
+        self.quarantine.append(_unreadable(rows), batch)
+        self.journeys.append(_entries(rows), batch)
+
+    def load(self, located_documents: DataFrame) -> DataFrame:
+        """Add documents in place of any stored under their paths, and give each one's `file_bytes` and `has_entries`.
+
+        Only an hour that holds one of the paths is rewritten; to all others files are added.
+        """
+        rows = _flatten(located_documents)
+        files = _files(rows)
+        if self.journeys.exists:
+            self._remove(files)
+        self.quarantine.upsert(_unreadable(rows), removing=files)
+        self.journeys.append(_entries(rows))
+        return files.select("path", *PLACE, "file_bytes", F.isnotnull("branch").alias("has_entries"))
+
+    def entries_of(self, places: DataFrame) -> DataFrame:
+        """The stored entries of some pairs of `source` and hour (`dt`, `hr`), with `hour_start`. No other hour is read."""
+        stored = self.journeys.read(self.journeys.partitions_of(places))
+        entries = join_lookup(stored, places.select(*PLACE).distinct(), PLACE, "inner")
+        return entries.withColumn("hour_start", hour_from_parts("dt", "hr"))
+
+    def _remove(self, files: DataFrame) -> None:
+        def marked(hours: list[Period]) -> DataFrame:
+            return join_lookup(self.journeys.read(hours), files.selectExpr("path", "TRUE AS outdated"), ["path"])
+
+        if hours := self.journeys.partitions_of(marked(self.journeys.partitions_of(files)).where("outdated")):
+            self.journeys.replace_partitions(marked(hours).where("outdated IS NULL").drop("outdated"), clearing=hours)
 
 
 def _flatten(located_documents: DataFrame) -> DataFrame:
     """One row per entry, and one without a branch for a file that has none. Strays are not parsed."""
-    is_landed, document = F.col("hour_start").isNotNull(), F.col("document")
-    decoded = evaluate_once(located_documents, "document", F.when(is_landed, decode_json("content", document_schema())))
+    is_landed, document = F.col("dt").isNotNull(), F.col("document")
+    decoded = F.when(is_landed, decode_document("content", document_schema(*CALL_LISTS)))
+    files = evaluate_once(located_documents.withColumn("file_bytes", utf8_size("content")), "document", decoded)
     unreadable = (is_landed & document.isNull()).alias("unreadable")
-    entries = decoded.select("path", *_PLACE, unreadable, F.inline_outer(all_numbered_journeys(document)))
-    return entries.select("path", "branch", "entry_no", *_PLACE, *journey_columns(F.col("entry")), "unreadable")
+    entries = F.posexplode_outer(all_numbered_journeys(document)).alias("place", "item")
+    entry = F.col("item.entry")
+    rows = files.select("path", *PLACE, "file_bytes", unreadable, entries).select(
+        "path",
+        "item.branch",
+        "item.entry_no",
+        *PLACE,
+        *journey_columns(entry),
+        call_delays(calls_of(F.col("item.branch"), entry)).alias("delays"),
+        "unreadable",
+        F.when(F.coalesce("place", F.lit(0)) == 0, F.col("file_bytes")).alias("file_bytes"),
+    )
+    return materialize(rows)
+
+
+def _files(rows: DataFrame) -> DataFrame:
+    """The first row of each file, which alone has its size."""
+    return rows.where(F.col("file_bytes").isNotNull())
 
 
 def _entries(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("branch").isNotNull()).drop("unreadable")
+    return rows.where(F.col("branch").isNotNull()).drop("unreadable", "file_bytes")
 
 
 def _unreadable(rows: DataFrame) -> DataFrame:
-    return rows.where("unreadable").select("path", *_PLACE).hint("rebalance")
+    return rows.where("unreadable").select("path", *PLACE)

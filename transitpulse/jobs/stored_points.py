@@ -8,7 +8,7 @@ from transitpulse.functions.line_protocol import point_identity, single_line
 from transitpulse.plans.stored_points import POINT, current_points, daily_figures, field_writes, merge_values
 from transitpulse.settings import require
 from transitpulse.sinks.points import StoreSink
-from transitpulse.sinks.tables import VersionedTable, dates_in
+from transitpulse.sinks.tables import OutputTable, dates_in
 from transitpulse.sinks.upserts import KeyedTable, MergingTable
 from transitpulse.workspace import materialize
 
@@ -34,7 +34,7 @@ def export_points(writes: DataFrame, path: str) -> DataFrame:
     """Write the current points as line protocol, one folder per measurement, in place of any earlier export."""
     require(output_root=path)
     points = materialize(current_points(writes).select("measurement", "point_time", "field_count", "point"))
-    export = VersionedTable(writes.sparkSession, path, ["measurement"], file_format="text")
+    export = OutputTable(writes.sparkSession, path, ["measurement"], file_format="text")
     export.replace_all(points.select(single_line("point").alias("point"), "measurement"))
     return points
 
@@ -42,7 +42,7 @@ def export_points(writes: DataFrame, path: str) -> DataFrame:
 def downsample_points(writes: DataFrame, path: str) -> DataFrame:
     """Store daily figures, replacing the days that the writes cover, and return the whole table."""
     require(output_root=path)
-    table = VersionedTable(writes.sparkSession, path, ["day"])
+    table = OutputTable(writes.sparkSession, path, ["day"])
     table.replace_partitions(daily_figures(writes))
     return table.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitpulse.plans.messages import MESSAGE_KEY, SUMMARY_COLUMNS, decode_summaries
 from transitpulse.plans.validation import OK, judge_documents, judge_journey_lines
 from transitpulse.settings import require
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 
 
 class Validated:
@@ -15,7 +15,7 @@ class Validated:
     Both are written in a single pass and a single commit, so together they always hold exactly the input.
     """
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: OutputTable):
         self.table = table
 
     def everything(self) -> DataFrame:
@@ -49,7 +49,7 @@ def validate_summaries(messages: DataFrame, output: str) -> Validated:
 
 def _split(judged: DataFrame, is_accepted: Column, raw_text: str, output: str) -> Validated:
     require(output_root=output)
-    table = VersionedTable(judged.sparkSession, output, ["zone"], gather=False)
+    table = OutputTable(judged.sparkSession, output, ["zone"], gather=False)
     zone = F.when(is_accepted, "accepted").otherwise("quarantine")
     table.replace_all(judged.withColumns({raw_text: F.when(~is_accepted, F.col(raw_text)), "zone": zone}))
     return Validated(table)

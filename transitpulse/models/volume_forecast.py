@@ -15,6 +15,7 @@ from transitpulse.workspace import materialize
 
 MIN_LIKE_HOURS = 3
 OUTLOOK_HOURS = 7 * 24
+STOPPED_AFTER_HOURS = 7 * 24
 _SATURDAY = 5
 
 
@@ -37,12 +38,16 @@ def forecast(history: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
-def outlook(volume: DataFrame, hours: int = OUTLOOK_HOURS) -> DataFrame:
-    """Forecast the `hours` after each source's newest one. `added_bytes` is the storage needed up to each of them."""
+def outlook(volume: DataFrame, hours: int = OUTLOOK_HOURS, stopped_after_hours: int = STOPPED_AFTER_HOURS) -> DataFrame:
+    """Forecast the `hours` after the newest one of any source. `added_bytes` is the storage needed up to each of them.
+
+    A source that has by then been silent for more than `stopped_after_hours` is taken to have stopped, and left out.
+    """
     volume = materialize(volume.select("source", "hour_start", "total_bytes"))
-    newest = volume.groupBy("source").agg(F.unix_seconds(F.max("hour_start")).alias("newest_s"))
-    steps = newest.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hours), F.lit(1))))
-    hour_start = F.timestamp_seconds(F.col("newest_s") + F.col("step") * HOUR_S).alias("hour_start")
+    now_s = volume.agg(F.unix_seconds(F.max("hour_start"))).first()[0] or 0
+    active = volume.where(F.unix_seconds("hour_start") >= now_s - stopped_after_hours * HOUR_S).select("source")
+    steps = active.distinct().withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(hours), F.lit(1))))
+    hour_start = F.timestamp_seconds(F.col("step").cast("long") * HOUR_S + now_s).alias("hour_start")
     so_far = Window.partitionBy("source").orderBy("hour_start")
     predicted = forecast(volume, steps.select("source", hour_start))
     return predicted.withColumn("added_bytes", F.sum("predicted_bytes").over(so_far))

@@ -1,25 +1,25 @@
 """Connected components and shortest paths over an edge list.
 
-Transport networks are long chains, on which one hop per Spark job would take hundreds of jobs. Both algorithms
-therefore sort the edges by node, cut them into slices of bounded size and let each task get as far as it can inside
-its slice; Spark joins and aggregates across the slices. Every step ends in a reliable checkpoint.
+Transport networks are long chains, on which one hop per Spark job would take hundreds of jobs. So both algorithms
+get several hops further in each step. Every step ends in a reliable checkpoint.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.tasks.graph import elect_leaders, explore_slice
-from transitpulse.workspace import materialize
+from transitpulse.tasks.graph import elect_leaders
+from transitpulse.workspace import cached, materialize
 
 SLICE_EDGES = 100_000
+HOPS_PER_STEP = 8
 
 
 def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
     """Label every `node` that the undirected edges (`src`, `dst`) link to another with a `leader` of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the node of lowest hash that
-    it can see, and edges are redrawn between the chosen nodes. The graph shrinks by a constant factor per step, so
-    the number of steps is logarithmic whatever the diameter.
+    it can see within a slice of `slice_edges`, and edges are redrawn between the chosen nodes. The graph shrinks by a
+    constant factor per step, so the number of steps is logarithmic whatever the diameter.
     """
     remaining = materialize(_undirected(edges))
     steps = []
@@ -37,32 +37,38 @@ def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> Da
     return labels
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame, origins: DataFrame, hops_per_step: int = HOPS_PER_STEP) -> DataFrame:
     """Every `node` reachable from `origins` with its least `cost` and the fewest `hops` at that cost.
 
-    `edges` are one-way (`src`, `dst`, `cost`) with positive integer costs; `origins` has one column of nodes. Each
-    step explores only the slices that hold a node whose route has just improved, until no route improves.
+    `edges` are one-way (`src`, `dst`, `cost`) with positive integer costs; `origins` has one column of nodes. They are
+    partitioned once. Each step joins only the nodes whose route has just improved with them, until none improves.
     """
-    cheapest = edges.groupBy("src", "dst").agg(F.min("cost").cast("long").alias("cost"))
-    sliced = materialize(_in_slices(cheapest, slice_edges))
-    doors = sliced.select(F.col("src").alias("node"), "slice").distinct()
+    cheapest = edges.groupBy(F.col("src").alias("node"), "dst").agg(F.min("cost").cast("long").alias("toll"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start = {"cost": F.lit(0).cast("long"), "hops": F.lit(0), "improved": F.lit(True)}
     best = materialize(origins.toDF("node").distinct().withColumns(start))
-    while not best.where("improved").isEmpty():
-        arrivals = doors.join(best.where("improved"), "node").withColumnRenamed("slice", "entered")
-        active = sliced.join(arrivals.select(F.col("entered").alias("slice")).distinct(), "slice", "left_semi")
-        found = (
-            active.groupBy("slice")
-            .cogroup(arrivals.groupBy("entered"))
-            .applyInArrow(explore_slice, "node string, cost long, hops int")
-        )
-        # False sorts first, so a route that merely equals the known one is no improvement.
-        routes = best.withColumn("improved", F.lit(False)).unionByName(found.withColumn("improved", F.lit(True)))
-        shortest = routes.groupBy("node").agg(F.min(F.struct("cost", "hops", "improved")).alias("route"))
-        best = materialize(shortest.select("node", "route.*"))
+    with cached(materialize(cheapest).repartition(partitions, "node").sortWithinPartitions("node")) as onward:
+        while not best.where("improved").isEmpty():
+            reached = best.where("improved")
+            for _ in range(hops_per_step):
+                reached = _one_hop_further(reached, onward)
+            # False sorts first, so a route that merely equals the known one is no improvement.
+            known, found = best.withColumn("improved", F.lit(False)), reached.withColumn("improved", F.lit(True))
+            best = materialize(_least(known.unionByName(found), "cost", "hops", "improved"))
     return best.drop("improved")
 
 
+def _one_hop_further(routes: DataFrame, onward: DataFrame) -> DataFrame:
+    stay = F.struct("node", "cost", "hops")
+    move = F.expr("struct(dst AS node, cost + toll AS cost, hops + 1 AS hops)")
+    both = routes.join(onward, "node", "left").select(F.inline(F.array(stay, move)))
+    return _least(both.where(F.isnotnull("node")), "cost", "hops")
+
+
+def _least(routes: DataFrame, *order: str) -> DataFrame:
+    return routes.groupBy("node").agg(F.min(F.struct(*order)).alias("route")).select("node", "route.*")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst"))
     return links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
@@ -73,10 +79,6 @@ def _in_node_order(edges: DataFrame) -> DataFrame:
     return edges.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
 
 
-def _in_slices(edges: DataFrame, slice_edges: int) -> DataFrame:
-    return _in_node_order(edges).withColumn("slice", F.floor(F.monotonically_increasing_id() / slice_edges))
-
-
 def _choose_leaders(edges: DataFrame, slice_edges: int, seed: int) -> DataFrame:
     drawn = _in_node_order(edges).withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")})
     schema = edges.select(F.col("src").alias("node"), F.col("dst").alias("leader")).schema

@@ -18,11 +18,13 @@ def summarize(
     value: ColumnOrName,
     percentiles: Mapping[str, float],
     totals: Mapping[str, Column] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated `percentiles` of `value` for each group, with `value_count` and `mean`.
 
     Null values are skipped; a group without any value stays, with null statistics. `totals` are conditions to
-    count or numbers to sum over all the group's rows in the same pass.
+    count or numbers to sum over all the group's rows in the same pass. If the values have been counted already,
+    the column `copies` says how many each row stands for.
 
     Spark's `percentile` holds every distinct value of a group in one task's memory. Here values are first counted
     in bands: one for each whole number and one for the open interval between two neighbours. A group's bands are
@@ -36,6 +38,7 @@ def summarize(
         *keys,
         number.alias("_value"),
         (F.floor(number) + F.ceil(number)).alias("_band"),
+        F.when(number.isNotNull(), F.col(copies) if copies else 1).otherwise(0).alias("_copies"),
         *[total.alias(name) for name, total in totals.items()],
     )
     positions = {name: (F.col("value_count") - 1) * share for name, share in percentiles.items()}
@@ -72,7 +75,8 @@ def _ranked_bands(banded: DataFrame, keys: Sequence[str], totals: Sequence[str])
     """One row per group and band: its size, the number of values below it and the whole group's sums."""
     types = dict(banded.dtypes)
     sums = [(F.count_if(name) if types[name] == "boolean" else F.sum(name)).alias(name) for name in totals]
-    bands = banded.groupBy(*keys, "_band").agg(F.count("_value").alias("_size"), F.sum("_value").alias("_sum"), *sums)
+    size, total = F.sum("_copies").alias("_size"), F.sum(F.col("_value") * F.col("_copies")).alias("_sum")
+    bands = banded.groupBy(*keys, "_band").agg(size, total, *sums)
     in_order = Window.partitionBy(*keys).orderBy("_band")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -97,9 +101,9 @@ def _values_in_bands(bands: DataFrame, banded: DataFrame, keys: Sequence[str]) -
     intervals = bands.where(is_interval).select("*", place)
     if intervals.isEmpty():
         return wholes
-    fractional = banded.where(is_interval).select(place, "_value")
+    fractional = banded.where(is_interval).select(place, "_value", "_copies")
     inside = join_lookup(fractional, intervals.select("_place"), ["_place"], "inner")
-    copies = inside.groupBy("_place", "_value").agg(F.count("*").alias("_copies"))
+    copies = inside.groupBy("_place", "_value").agg(F.sum("_copies").alias("_copies"))
     so_far = Window.partitionBy("_place").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     up_to = F.col("_below") + F.sum("_copies").over(so_far)
     fractions = intervals.join(copies.hint("merge"), "_place").withColumn("_up_to", up_to)

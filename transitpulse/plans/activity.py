@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import dt_and_hr, start_of_hour
-from transitpulse.functions.json_values import decode_json
+from transitpulse.functions.json_values import decode_document, decode_json
 from transitpulse.functions.text import ColumnOrName, non_empty, null_if_empty
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.lookup import join_lookup
@@ -45,7 +45,7 @@ def from_raw_lines(located_lines: DataFrame) -> DataFrame:
 
 def from_documents(located_documents: DataFrame) -> DataFrame:
     """The entries of nested documents, from all three branches, as journeys."""
-    decoded = evaluate_once(located_documents, "document", decode_json("content", document_schema()))
+    decoded = evaluate_once(located_documents, "document", decode_document("content", document_schema()))
     entries = decoded.select("source", "hour_start", F.explode(all_journeys(F.col("document"))).alias("entry"))
     return entries.select("source", "hour_start", *journey_columns(F.col("entry")))
 
@@ -98,6 +98,27 @@ def mode_counts(journeys: DataFrame, keys: Sequence[str] = ("hour_start",)) -> D
     return mode_events(journeys).groupBy(*keys, "mode").agg(F.count("*").alias("events_count"))
 
 
+def line_and_mode_events(journeys: DataFrame) -> DataFrame:
+    """Every journey once with the `kind` line, under a null `name` if it has none, and once for each of its modes."""
+    names = F.array_prepend(F.coalesce(counted_modes("modes"), F.array()), null_if_empty("line"))
+    events = journeys.select("source", "hour_start", F.posexplode(names).alias("place", "name"))
+    kind = F.when(F.col("place") == 0, "line").otherwise("mode")
+    return events.select("source", "hour_start", kind.alias("kind"), "name")
+
+
+def line_and_mode_counts(journeys: DataFrame) -> DataFrame:
+    """The `journeys_count` of every `kind` and `name` per source and hour, from one pass over the journeys."""
+    events = line_and_mode_events(journeys)
+    return events.groupBy(*events.columns).agg(F.count("*").alias("journeys_count"))
+
+
+def top_lines_and_modes(counts: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Of `line_and_mode_counts`, what the panels show: the `top_n` lines and all modes of each source and hour."""
+    lines = counts.where("kind = 'line' AND name IS NOT NULL")
+    top = top_per_group(lines, ["source", "hour_start"], [F.desc("journeys_count"), "name"], top_n, "rank")
+    return top.drop("rank").unionByName(counts.where("kind = 'mode'"))
+
+
 def mode_counts_keeping_missing(journeys: DataFrame) -> DataFrame:
     """Hourly mode counts in which no journey is lost: one without modes is UNKNOWN, and counted as missing too."""
     events = journeys.select("hour_start", F.posexplode_outer("modes").alias("place", "mode"))

@@ -5,16 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.functions.json_values import decode_json
-from transitpulse.functions.text import non_empty, utf8_size
-from transitpulse.operators.barrier import evaluate_once
+from transitpulse.functions.text import non_empty
 from transitpulse.operators.percentiles import summarize
 from transitpulse.operators.ranking import most_frequent
 from transitpulse.plans import activity
 from transitpulse.plans.delays import hourly_delays
-from transitpulse.plans.documents import all_numbered_journeys, call_delays, calls_of, line_of, modes_of
 from transitpulse.plans.volume import hourly_volume
-from transitpulse.sources.json_schemas import CALL_LISTS, document_schema
 
 _KEYS = ["source", "hour_start"]
 
@@ -34,30 +30,9 @@ def hourly_overview(located_files: DataFrame, journeys: DataFrame, reports: Data
     return stacked.groupBy(*_KEYS).agg(*figures).fillna(0, ["files_count", "total_bytes", "events_count"])
 
 
-def panel_entries(landed_documents: DataFrame) -> DataFrame:
-    """All that the panels need of the documents: one row per entry, with its `line`, `modes` and `delays`.
-
-    Each document has exactly one row with its size in `file_bytes`, even if it has no entries.
-    """
-    sized = landed_documents.withColumn("file_bytes", utf8_size("content"))
-    decoded = evaluate_once(sized, "document", decode_json("content", document_schema(*CALL_LISTS)))
-    entries = decoded.select(
-        *_KEYS, "dt", "file_bytes", F.posexplode_outer(all_numbered_journeys(F.col("document"))).alias("place", "item")
-    )
-    entry = F.col("item.entry")
-    return entries.select(
-        *_KEYS,
-        "dt",
-        F.when(F.coalesce("place", F.lit(0)) == 0, F.col("file_bytes")).alias("file_bytes"),
-        line_of(entry).alias("line"),
-        modes_of(entry).alias("modes"),
-        call_delays(calls_of(F.col("item.branch"), entry)).alias("delays"),
-    )
-
-
-def panel_figures(entries: DataFrame) -> DataFrame:
-    """The `amount` of every `panel` and `name` per source and hour, from the rows of `panel_entries`."""
-    volume = entries.groupBy(*_KEYS).agg(F.count("file_bytes").alias("files"), F.sum("file_bytes").alias("bytes"))
+def panel_figures(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `amount` of every `panel` and `name` per source and hour, from `file_bytes` and the journeys table."""
+    volume = files.groupBy(*_KEYS).agg(F.count("*").alias("files"), F.sum("file_bytes").alias("bytes"))
     delays = summarize(entries.select(*_KEYS, F.explode("delays").alias("delay")), _KEYS, "delay", {"p95_delay": 0.95})
     top_lines = activity.busiest_lines(activity.line_counts(entries, _KEYS), _KEYS)
     figures = [

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import parse_instant, seconds_between
-from transitpulse.functions.json_values import decode_json, json_integer, json_number, json_string
+from transitpulse.functions.json_values import decode_document, json_integer, json_number, json_string
 from transitpulse.sources.json_schemas import BRANCH_MEMBERS, document_schema
 
 _LISTS_TO_ENTRIES = {
@@ -159,6 +159,6 @@ def estimated_calls(documents: DataFrame) -> DataFrame:
 
 
 def _entry_rows(documents: DataFrame, branch: str, *details: str) -> DataFrame:
-    entries = entries_of(decode_json("content", document_schema(*details, branches=[branch])), branch)
+    entries = entries_of(decode_document("content", document_schema(*details, branches=[branch])), branch)
     placed = documents.select("path", F.posexplode(entries).alias("place", "entry"))
     return placed.select("path", (F.col("place") + 1).alias("entry_no"), "entry")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import parse_instant
-from transitpulse.functions.json_values import decode_json, json_integer, json_string
+from transitpulse.functions.json_values import decode_document, json_integer, json_string
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.plans.documents import (
     all_journeys,
@@ -64,7 +64,7 @@ def stop_calls(responses: DataFrame) -> DataFrame:
 
 
 def poll_log(responses: DataFrame) -> DataFrame:
-    """One row per response with its outcome. What only landing and announcing could tell is null."""
+    """One row per response with its outcome. For landing and announcing too, see `Ingestion.poll_log`."""
     outcome = F.when(F.col("ok"), "ok").when(~is_answered(), "http_error").otherwise("error")
     later_stages = {"hdfs_ms": "long", "kafka_partition": "int", "kafka_offset": "long"}
     return outcomes(responses).select(
@@ -88,13 +88,16 @@ FLAT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def _unnest(responses: DataFrame, schema: str, rows: Column) -> DataFrame:
-    decoded = evaluate_once(responses.where(is_answered()), "document", decode_json("body", schema))
+    decoded = evaluate_once(responses.where(is_answered()), "document", decode_document("body", schema))
     return decoded.select("response_id", "source", "ingest_time", "fetch_ms", F.posexplode(rows).alias("place", "row"))
 
 
 def _origin(id_name: str) -> list[Column]:
-    """A row's id, its poll, and the moment at which the poll's answer was complete."""
-    row_id = F.shiftleft("response_id", _PLACE_BITS) + F.col("place")
+    """A row's id, its poll, and the moment at which the poll's answer was complete. Ids fail rather than collide."""
+    shifted = F.shiftleft("response_id", _PLACE_BITS)
+    fits = (F.shiftright(shifted, _PLACE_BITS) == F.col("response_id")) & (F.col("place") < 1 << _PLACE_BITS)
+    complaint = F.format_string("row %d of response %d has no room in a 64-bit id", "place", "response_id")
+    row_id = F.when(fits, shifted + F.col("place")).otherwise(F.raise_error(complaint))
     arrived_at = F.timestamp_micros(F.unix_micros("ingest_time") + F.coalesce("fetch_ms", F.lit(0)) * 1_000)
     return [row_id.alias(id_name), F.col("source"), F.col("ingest_time"), arrived_at.alias("arrived_at")]
 

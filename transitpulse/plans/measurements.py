@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import hour_of_day, utc_dt, utc_hr
-from transitpulse.functions.line_protocol import point_columns, same_names
+from transitpulse.functions.line_protocol import float_fields, point_columns, same_names
 from transitpulse.settings import FEED, HEALTH_MEASUREMENT, LINE_MEASUREMENT, MODE_MEASUREMENT, VOLUME_MEASUREMENT
 
 HEALTH_FIELDS = ["payload_bytes", "fetch_ms", "hdfs_ms", "kafka_partition", "kafka_offset"]
 DASHBOARD_MEASUREMENT = "pt_dashboard_hourly"
+DELAY_MEASUREMENT = "pt_delay_hourly"
+DISTINCT_JOURNEYS_MEASUREMENT = "pt_line_journeys_hourly"
 
 
 def volume_points(volume: DataFrame, feed: str = FEED) -> DataFrame:
@@ -18,12 +20,12 @@ def volume_points(volume: DataFrame, feed: str = FEED) -> DataFrame:
     return tagged.withColumns(point_columns(VOLUME_MEASUREMENT, tags, fields, "hour_start"))
 
 
-def activity_points(counts: DataFrame, feed: str = FEED) -> DataFrame:
+def activity_points(counts: DataFrame, feed: str = FEED, measurement: str = LINE_MEASUREMENT) -> DataFrame:
     """The `journeys_count` of a `name`, tagged as its `kind` says, line or mode. Here `hr` has no leading zero."""
     tagged = counts.withColumns({"dt": utc_dt("hour_start"), "hr": hour_of_day("hour_start").cast("string")})
     named = {kind: F.when(F.col("kind") == kind, F.col("name")) for kind in ("line", "mode")}
     tags = {"feed": F.lit(feed), **same_names("source", "dt", "hr"), **named}
-    return tagged.withColumns(point_columns(LINE_MEASUREMENT, tags, same_names("journeys_count"), "hour_start"))
+    return tagged.withColumns(point_columns(measurement, tags, same_names("journeys_count"), "hour_start"))
 
 
 def untimed_mode_points(counts: DataFrame) -> DataFrame:
@@ -43,5 +45,11 @@ def health_points(successes: DataFrame, feed: str = FEED) -> DataFrame:
 def panel_points(figures: DataFrame, feed: str = FEED) -> DataFrame:
     """One point per dashboard figure, with `amount` as a floating-point field."""
     tags = {"feed": F.lit(feed), **same_names("source", "panel", "name")}
-    fields = F.array(F.concat(F.lit("amount="), F.col("amount").cast("string")))
-    return figures.withColumns(point_columns(DASHBOARD_MEASUREMENT, tags, fields, "hour_start"))
+    return figures.withColumns(point_columns(DASHBOARD_MEASUREMENT, tags, float_fields("amount"), "hour_start"))
+
+
+def live_panel_points(figures: DataFrame, feed: str = FEED) -> DataFrame:
+    """Lines and modes as `activity_points`, and the figures of the `kind` delay in a measurement of their own."""
+    tags, fields = {"feed": F.lit(feed), "source": "source"}, float_fields("avg_delay_s", "p95_delay_s")
+    delays = figures.where("kind = 'delay'").withColumns(point_columns(DELAY_MEASUREMENT, tags, fields, "hour_start"))
+    return activity_points(figures.where("kind <> 'delay'"), feed).unionByName(delays, allowMissingColumns=True)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import HOUR_S, period_number, seconds_between, start_of_hour
-from transitpulse.operators.percentiles import summarize_columns
 from transitpulse.operators.sequences import with_previous
 from transitpulse.settings import POLL_INTERVAL_S
 
@@ -27,22 +26,19 @@ def hourly_health(polls: DataFrame) -> DataFrame:
     hour_start = start_of_hour("ingest_time").alias("hour_start")
     once = polls.select("poll_id", "source", hour_start, "outcome", *measures).distinct()
     outcomes = {
-        "polls": F.lit(1),
+        "polls": F.lit(True),
         "ok_polls": succeeded(),
         "http_errors": F.col("outcome") == "http_error",
         "hdfs_errors": F.col("outcome") == "hdfs_error",
         "other_errors": ~F.col("outcome").isin("ok", "http_error", "hdfs_error"),
     }
-    keys = ["source", "hour_start"]
-    totals = {**outcomes, "total_bytes": F.col("payload_bytes")}
-    return summarize_columns(once, keys, {"fetch_ms": 0.95, "hdfs_ms": 0.95}, totals).select(
-        *keys,
-        *outcomes,
-        (F.col("ok_polls") / F.col("polls")).alias("success_rate"),
-        "total_bytes",
-        F.col("fetch_ms.mean").alias("avg_fetch_ms"),
-        F.col("fetch_ms.percentile").alias("p95_fetch_ms"),
-        F.col("hdfs_ms.percentile").alias("p95_hdfs_ms"),
+    return once.groupBy("source", "hour_start").agg(
+        *[F.count_if(condition).alias(name) for name, condition in outcomes.items()],
+        (F.count_if(succeeded()) / F.count("*")).alias("success_rate"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("total_bytes"),
+        F.avg("fetch_ms").alias("avg_fetch_ms"),
+        F.percentile("fetch_ms", 0.95).alias("p95_fetch_ms"),
+        F.percentile("hdfs_ms", 0.95).alias("p95_hdfs_ms"),
     )
 
 

@@ -1,21 +1,28 @@
 """Find out what the feed really holds: branches, members, types and how they change."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitpulse.functions.json_values import decode_json
+from transitpulse.functions.json_values import decode_json, is_json_object, stream_json
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.operators.ranking import top_per_group
 from transitpulse.plans.documents import entries_of, monitored_journey_columns, numbered_journeys
 from transitpulse.plans.validation import has_branch, with_document
 from transitpulse.sources.json_schemas import BRANCH_MEMBERS
 from transitpulse.sources.raw_zone import landed
-from transitpulse.tasks.json_shape import count_members
 from transitpulse.workspace import materialize
 
 SAMPLE_SIZE = 5
+LEVELS_PER_PASS = 14
 _SAMPLED_BRANCHES = ("VMD", "SMD")
 
+# A member's name with its colon, or else a string value with its closing quote.
+_NAME_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|"(?:[^"\\]++|\\.)*+(")'
+# The JSON type of a value by its first character, once all strings are empty.
+_TYPE_BY_START = {"{": "object", "[": "array", "": "string", "t": "boolean", "f": "boolean"}
+
 
 def outlines(documents: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """One small row per document: whether it is `readable`, what each branch holds, and its `leading` journeys."""
@@ -51,14 +58,36 @@ def first_journeys(document_outlines: DataFrame, size: int = SAMPLE_SIZE) -> Dat
     return sample.select("branch", "sample_no", "path", *monitored_journey_columns(F.col("entry")))
 
 
-def member_profile(documents: DataFrame) -> DataFrame:
-    """Every member path of the documents with each JSON type it takes, and how often. No schema is assumed."""
-    counted = documents.select("content").mapInArrow(
-        count_members, "field_path string, json_type string, occurrences long, documents long"
-    )
-    return counted.groupBy("field_path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
+def member_profile(documents: DataFrame, levels_per_pass: int = LEVELS_PER_PASS) -> DataFrame:
+    """Every member path of the documents with each JSON type it takes, and how often. No schema is assumed.
+
+    Objects and lists are opened level by level into the texts of their members, which needs no VARIANT and so has no
+    limit on size. String values are emptied first, so that a text's first character tells its type. A pass descends
+    `levels_per_pass` levels without a shuffle; passes follow until nothing is left to open. Documents are counted in
+    bitmaps of 64, so they need no shuffle of their own.
+    """
+    objects = documents.where(is_json_object("content")).withColumn("number", F.monotonically_increasing_id())
+    unopened = objects.select(
+        F.shiftright("number", 6).alias("block"),
+        F.expr("shiftleft(1L, int(number & 63))").alias("holders"),
+        F.lit(1).alias("occurrences"),
+        F.lit("").alias("path"),
+        F.regexp_replace(F.btrim("content", F.lit(" \t\r\n")), _NAME_OR_STRING, "$1$2$2").alias("text"),
     )
+    is_unopened, passes = F.coalesce(F.octet_length("text") > 1, F.lit(False)), []
+    one_level = F.inline(_value_and_members())
+    sums = F.bit_or("holders").alias("holders"), F.sum("occurrences").alias("occurrences")
+    while not passes or not unopened.isEmpty():
+        for _ in range(levels_per_pass):
+            unopened = unopened.select("block", "holders", "occurrences", one_level)
+        counted = materialize(unopened.groupBy("block", "path", "text").agg(*sums))
+        passes.append(counted.where(~is_unopened & (F.col("path") != "")))
+        unopened = counted.where(is_unopened)
+    by_start = (F.when(F.col("text") == start, name) for start, name in _TYPE_BY_START.items())
+    json_type = F.coalesce(*by_start, F.when(F.isnull("text"), "null").otherwise("number")).alias("json_type")
+    blocks = reduce(DataFrame.union, passes).groupBy(F.substr("path", F.lit(2)).alias("field_path"), json_type, "block")
+    totals = F.sum("occurrences").alias("occurrences"), F.sum(F.bit_count("holders")).alias("documents")
+    return blocks.agg(*sums).groupBy("field_path", "json_type").agg(*totals)
 
 
 def schema_tree(profile: DataFrame) -> DataFrame:
@@ -84,6 +113,22 @@ def member_drift(located_lines: DataFrame) -> DataFrame:
     return _compare_with_neighbouring_days(shown)
 
 
+def _value_and_members() -> Column:
+    """A value, cut down to its first character, followed by the `path` and `text` of all that it holds."""
+    path, text = F.col("path"), F.col("text")
+
+    def below(step: Column, inner: Column) -> Column:
+        return F.struct(F.concat(path, step).alias("path"), inner.alias("text"))
+
+    members = F.transform(
+        F.map_entries(stream_json(text, "map<string, string>")),
+        lambda member: below(F.concat(F.lit("."), member["key"]), member["value"]),
+    )
+    elements = F.transform(stream_json(text, "array<string>"), lambda element: below(F.lit("[]"), element))
+    held = F.coalesce(F.when(text.startswith("{"), members).when(text.startswith("["), elements), F.array())
+    return F.concat(F.array(F.struct(path, F.left(text, F.lit(1)).alias("text"))), held)
+
+
 def _compare_with_neighbouring_days(shown: DataFrame) -> DataFrame:
     # The counts feed both sides of a join; keeping them spares a second parse of all the JSON.
     shown = materialize(shown)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import dt_and_hr
-from transitpulse.functions.json_values import parse_strictly
+from transitpulse.functions.json_values import UNLIMITED, is_well_formed
 from transitpulse.functions.paths import landing_path
 from transitpulse.functions.text import utf8_size
 from transitpulse.operators.barrier import evaluate_once
@@ -26,7 +26,7 @@ def document_text() -> Column:
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Each response as a small row without its body. `hdfs_path` and `payload_bytes` are null if it failed."""
-    judged = evaluate_once(responses, "ok", F.when(is_answered(), parse_strictly("body").isNotNull()).otherwise(False))
+    judged = evaluate_once(responses, "ok", F.when(is_answered(), is_well_formed("body", UNLIMITED)).otherwise(False))
     ok = F.col("ok")
     return judged.select(
         "response_id",
@@ -47,10 +47,10 @@ def kept_documents(judged: DataFrame) -> DataFrame:
     return latest_per_key(judged.where("ok"), ["hdfs_path"], ["ingest_time", "response_id"])
 
 
-def hourly_counts(judged: DataFrame) -> DataFrame:
-    """Per source and hour: responses, failures, and the documents and bytes that stay in the raw zone."""
+def hourly_counts(ledger: DataFrame) -> DataFrame:
+    """Per source and hour: responses, those that did not land, and the documents and bytes in the raw zone."""
     keys = ["source", "dt", "hr"]
-    polled = judged.groupBy(*keys).agg(F.count("*").alias("responses"), F.count_if(~F.col("ok")).alias("failed"))
-    kept = kept_documents(judged.select(*keys, "ok", "hdfs_path", "ingest_time", "response_id", "payload_bytes"))
+    polled = ledger.groupBy(*keys).agg(F.count("*").alias("responses"), F.count_if(~F.col("landed")).alias("failed"))
+    kept = kept_documents(ledger.where("landed"))
     stored = kept.groupBy(*keys).agg(F.count("*").alias("documents"), F.sum("payload_bytes").alias("total_bytes"))
     return polled.join(stored, keys, "left").fillna(0, ["documents", "total_bytes"])

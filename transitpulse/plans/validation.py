@@ -6,7 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitpulse.functions.json_values import is_stated, json_string, parse_strictly, read_json
+from transitpulse.functions.json_values import (
+    decode_oversized,
+    is_stated,
+    is_well_formed,
+    json_string,
+    parse_strictly,
+    read_json,
+    stream_json,
+)
 from transitpulse.functions.text import non_empty, utf8_size
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.plans.documents import all_journeys, deliveries_of, id_of, line_of, modes_of
@@ -16,15 +24,20 @@ OK = "ok"
 
 
 def with_document(documents: DataFrame) -> DataFrame:
-    """Add `parsed`, null unless `content` is well-formed, and `document`, null unless it is also an object."""
-    parsed = evaluate_once(documents, "parsed", parse_strictly("content"))
-    return evaluate_once(parsed, "document", read_json("parsed", document_schema()))
+    """Add `document`, null unless `content` is a well-formed JSON object, and the `parsed` text if it fits."""
+    parsed, schema = evaluate_once(documents, "parsed", parse_strictly("content")), document_schema()
+    return evaluate_once(parsed, "document", F.coalesce(read_json("parsed", schema), decode_oversized("content", schema)))
 
 
 def has_branch(branch: str) -> Column:
     """Whether a row of `with_document` states the branch at all, as a list or as anything else."""
-    untyped = read_json("parsed", member=f"Siri.ServiceDelivery.{BRANCH_MEMBERS[branch]}")
-    return F.when(deliveries_of(F.col("document"), branch).isNotNull(), True).otherwise(is_stated(untyped))
+    member = BRANCH_MEMBERS[branch]
+    as_text = stream_json("content", f"Siri struct<ServiceDelivery: struct<{member}: string>>")
+    return (
+        F.when(deliveries_of(F.col("document"), branch).isNotNull(), True)
+        .when(F.isnotnull("parsed"), is_stated(read_json("parsed", member=f"Siri.ServiceDelivery.{member}")))
+        .otherwise(F.isnotnull("document") & deliveries_of(as_text, branch).isNotNull())
+    )
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -33,7 +46,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     mistyped = [deliveries_of(document, branch).isNull() & has_branch(branch) for branch in BRANCH_MEMBERS]
     verdict = (
         F.when(F.col("content") == "", "empty")
-        .when(F.col("parsed").isNull(), "malformed")
+        .when(F.isnull("parsed") & document.isNull() & ~is_well_formed("content"), "malformed")
         .when(document["Siri"]["ServiceDelivery"].isNull(), "no_root")
         .when(~reduce(operator.or_, map(has_branch, BRANCH_MEMBERS)), "no_branch")
         .when(reduce(operator.or_, mistyped), "wrong_type")

@@ -1,11 +1,14 @@
 """Activity of lines and modes, and the quality of the journey records behind it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitpulse.jobs.backfill import JourneyArchive
 from transitpulse.jobs.hourly_activity import publish_hourly_activity
 from transitpulse.jobs.incremental import HourlyLineTable, runs_by_arrival
+from transitpulse.jobs.silver_activity import SilverActivity
 from transitpulse.plans import activity, quality
 from transitpulse.plans.activity import by_dt_and_hr
 from transitpulse.queries.inputs import (
@@ -33,6 +36,14 @@ def document_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_hourly_activity(journeys, scratch_sink(spark)).points
 
 
+def silver_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load documents into the journeys table in three runs, each publishing the lines and modes of its own hours."""
+    job = SilverActivity(spark, scratch_folder(spark, "silver-activity"), scratch_sink(spark))
+    runs = runs_by_arrival(locate(read_raw_documents(spark, data_dir)), LOAD_CUTS, "modification_time")
+    refreshes = [job.run(arrivals).figures.select(F.lit(run_no).alias("run_no"), "*") for run_no, arrivals in runs]
+    return reduce(DataFrame.union, refreshes)
+
+
 def line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey records per hour and line."""
     return by_dt_and_hr(activity.line_counts(read_journeys(spark, data_dir)))

@@ -46,7 +46,7 @@ def journey_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_journeys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all three branches into the partitioned journeys table, and return what it holds."""
     silver = SilverJourneys(spark, scratch_folder(spark, "silver"))
-    return silver.rebuild_hours(locate(read_raw_documents(spark, data_dir))).journeys
+    return silver.rebuild_hours(locate(read_raw_documents(spark, data_dir))).journeys.drop("delays")
 
 
 def vehicle_activity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from transitpulse.models import delay, line_modes, line_profiles, poll_anomalies
 from transitpulse.plans import sampling, sketches
 from transitpulse.plans.volume import hourly_volume
 from transitpulse.queries.inputs import TRAINING_ENDS, read_journeys
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 from transitpulse.sources.tables import read_located, read_table
 from transitpulse.workspace import scratch_folder
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def approx_distinct_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per line and hour, and estimate distinct journeys at four levels from the stored sketches."""
-    table = VersionedTable(spark, scratch_folder(spark, "journey-sketches"), ["dt"])
+    table = OutputTable(spark, scratch_folder(spark, "journey-sketches"), ["dt"])
     table.replace_partitions(sketches.journey_sketches(read_journeys(spark, data_dir)))
     return sketches.distinct_journey_estimates(table.read())
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.jobs.dashboard import FeedToDashboard
+from transitpulse.jobs.fault_drill import rehearse_outages
 from transitpulse.jobs.ingest import Ingestion
+from transitpulse.jobs.replay import replay_summaries
 from transitpulse.jobs.validation import validate_summaries
 from transitpulse.plans import flat_tables, messages, polls
 from transitpulse.queries.inputs import scratch_sink
@@ -20,6 +22,19 @@ def ingest_polls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.run(read_for_parsing(spark, data_dir, "feed_responses")).successes
 
 
+def ingest_faults_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest while storage and topic each fail for five minutes of every hour, and give every poll's true outcome."""
+    responses = read_for_parsing(spark, data_dir, "feed_responses")
+    return rehearse_outages(responses, scratch_folder(spark, "drill"), scratch_sink(spark))
+
+
+def summary_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announce the landed files that no valid summary message names."""
+    topic = FolderTopic(spark, scratch_folder(spark, "replayed"), SUMMARY_TOPIC)
+    files, earlier = read_located(spark, data_dir, "raw_files"), read_for_parsing(spark, data_dir, "summary_messages")
+    return replay_summaries(files, topic, earlier_messages=earlier).summaries
+
+
 def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take responses through the raw zone to the published hourly figures of all six panels."""
     flow = FeedToDashboard(spark, scratch_folder(spark, "dashboard"), scratch_sink(spark))

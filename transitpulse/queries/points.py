@@ -29,7 +29,7 @@ def points_line_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     top = activity.busiest_lines(counts, keys, measure="distinct_journeys").withColumns(
         {"kind": F.lit("line"), "name": F.col("line"), "journeys_count": F.col("distinct_journeys")}
     )
-    points = _publish(measurements.activity_points(top))
+    points = _publish(measurements.activity_points(top, measurement=measurements.DISTINCT_JOURNEYS_MEASUREMENT))
     return points.select("source", "dt", "hr", "line_rank", "line", "journeys_count", "point")
 
 

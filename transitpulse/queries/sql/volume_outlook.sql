@@ -2,7 +2,10 @@ WITH past AS (
     SELECT source, hour_start, hour(hour_start) AS hour, isodow(hour_start) > 5 AS weekend, sum(length)::DOUBLE AS bytes
     FROM ($files) GROUP BY ALL
 ),
-sources AS (SELECT source, max(hour_start) AS newest, avg(bytes) AS baseline_bytes FROM past GROUP BY ALL),
+sources AS (
+    SELECT source, max(max(hour_start)) OVER () AS newest, avg(bytes) AS baseline_bytes FROM past GROUP BY source
+    QUALIFY max(hour_start) >= newest - INTERVAL 7 DAY
+),
 coming AS (
     SELECT source, baseline_bytes, newest + to_hours(step) AS hour_start, hour(hour_start) AS hour,
            isodow(hour_start) > 5 AS weekend

@@ -10,6 +10,7 @@ from transitpulse.streaming.health import RunHealth
 from transitpulse.streaming.journeys import JourneySessions, JourneyStatus, SlidingDelays
 from transitpulse.streaming.landing import RawLanding, SilverStream
 from transitpulse.streaming.monitoring import FailureAlerts, UnannouncedFiles
+from transitpulse.streaming.panels import LivePanels
 from transitpulse.streaming.sources import replay_table
 from transitpulse.streaming.volume import HourlyVolume
 from transitpulse.workspace import scratch_folder
@@ -24,7 +25,15 @@ def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten documents into the journeys table as they land."""
-    return SilverStream(spark, _root(spark)).drain(replay_table(spark, data_dir, "raw_documents")).drop("source")
+    journeys = SilverStream(spark, _root(spark)).drain(replay_table(spark, data_dir, "raw_documents"))
+    return journeys.drop("source", "delays")
+
+
+def stream_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the top-line, mode and delay panels current in the points sink as records and estimates stream in."""
+    records = replay_table(spark, data_dir, "journey_records", ["source", *_JOURNEY_COLUMNS])
+    reports = replay_table(spark, data_dir, "stop_calls", ["source", "ingest_time", *DEPARTURE_TIMES])
+    return LivePanels(spark, _root(spark), scratch_sink(spark)).drain(records, reports)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,26 @@
 """Sinks for time-series points. Executors do the writing, and writing a point again replaces it."""
 
+from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from transitpulse.functions.clock import utc_dt
+from transitpulse.functions.clock import utc_dt, utc_hr
 from transitpulse.functions.line_protocol import point_identity, single_line
 from transitpulse.settings import require
-from transitpulse.sinks.tables import VersionedTable
-from transitpulse.tasks.store import Store, Transport, post_request, send_points, spool_request
+from transitpulse.sinks.upserts import KeyedTable
+from transitpulse.tasks.store import Store, Transport, send_points, transports_of
+
+STORE_CONNECTIONS = 16
 
 
 class PointSink(Protocol):
     """Where time-series points go."""
 
-    def write(self, points: DataFrame) -> None:
-        """Publish rows that carry the columns of `line_protocol.point_columns`."""
+    def write(self, points: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Take back the `withdrawn` points and publish `points`. Both carry `line_protocol.point_columns`."""
 
 
 class PointsNotConfirmed(RuntimeError):
@@ -25,16 +28,15 @@ class PointsNotConfirmed(RuntimeError):
 
 
 class FolderSink:
-    """Line-protocol text files by measurement and day, holding each point once and ready for bulk loading."""
+    """Line-protocol text files by measurement and hour, holding each point once and ready for bulk loading."""
 
     def __init__(self, spark: SparkSession, path: str):
         require(points_folder=path)
-        self.table = VersionedTable(spark, path, ["measurement", "precision", "day"], file_format="text")
+        layout = ["measurement", "precision", "day", "hr"]
+        self.table = KeyedTable(spark, path, [point_identity("point").alias("identity")], layout, file_format="text")
 
-    def write(self, points: DataFrame) -> None:
-        day = F.coalesce(utc_dt("point_time"), F.lit("untimed"))
-        lines = points.select(single_line("point").alias("point"), "measurement", "precision", day.alias("day"))
-        self.table.merge_partitions(lines, _newer_lines)
+    def write(self, points: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        self.table.upsert(_in_folders(points), removing=None if withdrawn is None else _in_folders(withdrawn))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -43,17 +45,29 @@ class FolderSink:
 class StoreSink:
     """A time-series store. At most `connections` tasks talk to it at once, so a large cluster cannot swamp it."""
 
-    def __init__(self, store: Store, connections: int = 16, transport: Transport | None = None):
+    def __init__(self, store: Store, connections: int = STORE_CONNECTIONS, transport: Transport | None = None):
         require(store_url=store.url, organisation=store.organisation, bucket=store.bucket)
         if store.is_live:
             require(token=store.token)
         self.store = store
         self._connections = connections
-        self._transport = transport or (post_request if store.is_live else spool_request)
+        writing, self._deleting = transports_of(store)
+        self._writing = transport or writing
 
     def deliver(self, points: DataFrame) -> DataFrame:
         """`points` with the store's `status` and whether it `confirmed` each. Evaluating the result sends them."""
-        store, transport = self.store, self._transport
+        return self._send(points, self.store, self._writing)
+
+    def write(self, points: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        receipts = self.deliver(points.select("precision", "point"))
+        if withdrawn is not None:
+            one_by_one = replace(self.store, lines_per_request=1)
+            receipts = receipts.union(self._send(withdrawn.select("precision", "point"), one_by_one, self._deleting))
+        refused = dict(receipts.where(~F.col("confirmed")).groupBy("status").count().collect())
+        if refused:
+            raise PointsNotConfirmed(f"points not confirmed, by status: {refused}")
+
+    def _send(self, points: DataFrame, store: Store, transport: Transport) -> DataFrame:
         tasks = min(self._connections, points.sparkSession.sparkContext.defaultParallelism)
         lines = points.withColumn("point", single_line("point")).repartition(tasks, "point")
         answers = [StructField("status", IntegerType()), StructField("confirmed", BooleanType())]
@@ -61,13 +75,8 @@ class StoreSink:
             lambda batches: send_points(batches, store, transport), StructType([*lines.schema, *answers])
         )
 
-    def write(self, points: DataFrame) -> None:
-        receipts = self.deliver(points.select("precision", "point"))
-        refused = dict(receipts.where(~F.col("confirmed")).groupBy("status").count().collect())
-        if refused:
-            raise PointsNotConfirmed(f"points not confirmed, by status: {refused}")
-
 
-def _newer_lines(stored: DataFrame, new: DataFrame) -> DataFrame:
-    replaced = new.select(point_identity("point").alias("identity"))
-    return stored.join(replaced, point_identity("point") == F.col("identity"), "left_anti").unionByName(new)
+def _in_folders(points: DataFrame) -> DataFrame:
+    day, hour = (F.coalesce(part("point_time"), F.lit("untimed")) for part in (utc_dt, utc_hr))
+    lines = points.withColumns({"point": single_line("point"), "day": day, "hr": hour})
+    return lines.select("point", "measurement", "precision", "day", "hr")

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.storage import Folder
-from transitpulse.tasks.files import land_files
+from transitpulse.tasks.files import FileWriter, land_files, put_file
 from transitpulse.workspace import materialize
 
 
-def land_documents(documents: DataFrame, root: str) -> DataFrame:
-    """Write each `content` to its `path` under `root` now, and return every `path` with its `landing_ms`.
+def land_documents(documents: DataFrame, root: str, write: FileWriter = put_file) -> DataFrame:
+    """Write each `content` to its `hdfs_path` under `root` now. A write that fails stops no other.
 
+    Returns each `hdfs_path` with its `kept_id`, and either the `hdfs_ms` that landing took or a `landing_error`.
     Documents are written by the task that holds them, without a shuffle. Rows that share a path must be copies.
     """
     uri = Folder(documents.sparkSession, root).uri
-    receipts = documents.select("path", "content").mapInArrow(
-        lambda batches: land_files(batches, uri), "path string, landing_ms long"
+    attempts = documents.select("hdfs_path", "kept_id", "content").mapInArrow(
+        lambda batches: land_files(batches, uri, write), "hdfs_path string, kept_id long, hdfs_ms long, error string"
     )
-    return materialize(receipts.groupBy("path").agg(F.max("landing_ms").alias("landing_ms")))
+    took = F.max("hdfs_ms")
+    error = F.when(took.isNull(), F.max("error")).alias("landing_error")
+    return materialize(attempts.groupBy("hdfs_path", "kept_id").agg(took.alias("hdfs_ms"), error))

@@ -1,56 +1,73 @@
-"""Output tables that change in one step and take each batch once.
+"""Output tables: plain partitioned folders that any tool can read, written so that a job may stop at any moment.
 
 Overwriting a folder in place loses data when a job stops halfway, and appending to one doubles rows when a batch is
-replayed. So Spark writes every change into a new folder, and a small manifest then names the folders that are live:
+replayed. So Spark first writes a change to a hidden folder. A small commit file then says which batch it belongs to
+and where its files go, and they are renamed into place:
 
-    TABLE/data/commit=0-<id>/dt=2026-03-30/hr=08/part-*.parquet
-    TABLE/manifests/0000000007.json
+    TABLE/dt=2026-03-30/hr=08/part-*.parquet
+    TABLE/_staging/<id>/
+    TABLE/_commits/0000000007.json
 
-Until the manifest appears, readers see the previous table. Nothing is ever deleted; `unused_folders` lists what a
-retention policy may remove. A table has one writer at a time.
+A stop before the commit file leaves the previous table; after it, whoever opens the table next finishes the renames.
+A table never deletes anything at the path it is given. New files take the place of those they replace, and a file
+that is left over is rewritten without rows. One job at a time writes to a table.
 """
 
-import itertools
 import json
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+import posixpath
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from transitpulse.session import listing_on_all_cores, session_settings
-from transitpulse.storage import Folder
+from transitpulse.storage import Folder, NewFolder
 
-# A stream's batch number, which only grows; or the name of a run; or None for a change that may always be applied.
-Batch = int | str | None
 
-# A date, or a date and an hour: the values of a table's leading partition columns.
-Period = str | tuple[str, str]
+class StreamBatch(NamedTuple):
+    """A batch of the stream whose checkpoint has the id `stream`. Numbers only grow."""
 
-# For each partition folder ('' in an unpartitioned table), the commits that hold its rows.
-Parts = dict[str, list[str]]
+    stream: str
+    number: int
 
-COMPACTION_FAN_IN = 16
-_MAX_TABLE_DEPTH = 2
+
+# A stream's batch; or the name of a run; or None for a change that may always be applied.
+Batch = StreamBatch | str | None
+
+# The value of a table's first partition column, such as a date, or the values of its first few.
+Period = str | tuple
+
+# The characters that Spark percent-encodes in the name of a partition folder, and its name for null.
+_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class ForeignStream(RuntimeError):
+    """A stream came to a table that a stream with another checkpoint has filled."""
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
+class _Commit:
+    number: int = 0
     schema: dict | None = None
-    parts: Parts = field(default_factory=dict)
-    last_batch_number: int = -1
-    batch_names: list[str] = field(default_factory=list)
+    stream_batch: Sequence | None = None
+    staging: str = ""
+    # Where each staged file or folder goes in the table.
+    moves: dict[str, str] = field(default_factory=dict)
 
 
-class VersionedTable:
+class OutputTable:
     """A table to append to or to replace partitions of.
 
     Rows are gathered by partition before they are written, and large partitions are split; pass `gather=False` when
-    the caller has already arranged them.
+    the caller has already arranged them. What `read` gives is valid until the table's next change.
     """
 
     def __init__(
@@ -66,159 +83,168 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self._file_format = file_format
         self._gather = gather and bool(partition_by)
-        self._manifests = Folder(spark, f"{self.path}/manifests")
-        self._known: _Manifest | None = None
+        self._folder = Folder(spark, self.path)
+        self._known: _Commit | None = None
 
     @property
     def exists(self) -> bool:
-        return self._manifest().version > 0
+        return self._latest().number > 0
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table has already taken this batch, in this run or an earlier one."""
-        manifest = self._manifest()
-        return batch <= manifest.last_batch_number if isinstance(batch, int) else batch in manifest.batch_names
+        last = self._latest().stream_batch
+        if not isinstance(batch, StreamBatch):
+            return batch is not None and self._folder.contains(_run_marker(batch))
+        stream, number = last or (batch.stream, -1)
+        if stream != batch.stream:
+            raise ForeignStream(f"{self.path} was filled from another checkpoint: resume that, or choose a new output")
+        return batch.number <= number
 
     def read(self, within: Sequence[Period] | None = None) -> DataFrame:
         """The current rows, or only those `within` some periods, in which case no other folder is listed."""
-        manifest = self._manifest()
-        if manifest.schema is None:
+        if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        parts = manifest.parts if within is None else self._select(manifest.parts, within)
-        return self._load(parts, StructType.fromJson(manifest.schema))
+        folders = self._top_folders(self._folder) if within is None else self._folders_of(within)
+        return self._load(self.path, folders, StructType.fromJson(self._latest().schema))
 
     def read_since(self, first_date: str | None) -> DataFrame:
         """The current rows from one date on; none without a date."""
-        dates = {name.partition("/")[0].partition("=")[2] for name in self._manifest().parts}
+        dates = [name.partition("=")[2] for name in self._top_folders(self._folder)] if self.exists else []
         return self.read([date for date in dates if first_date and date >= first_date])
 
+    def partitions_of(self, rows: DataFrame) -> list[Period]:
+        """The partitions that `rows` fall in. The calendar bounds their number."""
+        return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
+
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add rows, unless this batch has been applied before."""
-        if self.has_applied(batch):
-            return
-        before = self._manifest()
-        added = {name: before.parts.get(name, []) + commits for name, commits in self._write(rows).items()}
-        self._publish(before, self._compact(before.parts | added, rows.schema), rows.schema, batch)
+        if not self.has_applied(batch):
+            self._commit(self._latest(), self._stage(rows), rows.schema, batch, replaced=[])
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._manifest(), self._write(rows), rows.schema)
+        self._commit(self._latest(), self._stage(rows), rows.schema, None, replaced=[""])
 
     def replace_partitions(self, rows: DataFrame, batch: Batch = None, clearing: Sequence[Period] = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty all others in the periods of `clearing`."""
-        if self.has_applied(batch):
-            return
-        before = self._manifest()
-        cleared = self._select(before.parts, clearing)
-        kept = {name: commits for name, commits in before.parts.items() if name not in cleared}
-        self._publish(before, kept | self._write(rows), rows.schema, batch)
+        if not self.has_applied(batch):
+            before, staging = self._latest(), self._stage(rows)
+            self._commit(before, staging, rows.schema, batch, self._replaced_by(staging, clearing))
 
     @contextmanager
     def replacing_partitions(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write `rows` and hand them back for checking. They go live only if the block ends without an error."""
-        before = self._manifest()
-        written = self._write(rows)
-        yield self._load(written, rows.schema)
-        self._publish(before, before.parts | written, rows.schema)
-
-    def merge_partitions(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Add `rows`; partitions that already hold rows are rewritten as `combine(stored, new)`."""
-        before = self._manifest()
-        written = self._write(rows)
-        shared = written.keys() & before.parts.keys()
-        parts = {name: commits for name, commits in (before.parts | written).items() if name not in shared}
-        if shared:
-            stored = self._load({name: before.parts[name] for name in shared}, rows.schema)
-            new = self._load({name: written[name] for name in shared}, rows.schema)
-            parts |= self._write(combine(stored, new))
-        self._publish(before, parts, rows.schema)
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return self._folders_of(self._manifest().parts)
+        before, staging = self._latest(), self._stage(rows)
+        yield self._load(staging.path, self._top_folders(staging), rows.schema)
+        self._commit(before, staging, rows.schema, None, self._replaced_by(staging, ()))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished commits. They can go once no running job reads or writes them."""
-        partition_depth = next(iter(self._manifest().parts), "").count("=")
-        pattern = "commit=*" + "/*=*" * partition_depth
-        found = {f"{self.path}/data/{folder}" for folder in Folder(self.spark, f"{self.path}/data").glob(pattern)}
-        return sorted(found - set(self.folders()))
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        """What is kept of `rows` when several commits are folded into one."""
-        return rows
-
-    def _compact(self, parts: Parts, schema: StructType) -> Parts:
-        """Keep a stream's small files from piling up: fold commits of like size, so that a row is rarely rewritten."""
-        for tier in itertools.count():
-            alike = {name: [one for one in commits if one.startswith(f"{tier}-")] for name, commits in parts.items()}
-            crowded = {name: commits for name, commits in alike.items() if len(commits) >= COMPACTION_FAN_IN}
-            if not crowded:
-                return parts
-            folded = self._write(self._reduce(self._load(crowded, schema)), tier + 1)
-            for name, commits in crowded.items():
-                parts[name] = [one for one in parts[name] if one not in commits] + folded.get(name, [])
-
-    def _write(self, rows: DataFrame, tier: int = 0) -> Parts:
-        commit = f"{tier}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/data/commit={commit}"
-        settings = {}
+        """What stopped jobs have left in the staging folder. It can go once no job is writing to the table."""
+        self._latest()
+        return [f"{self.path}/{name}" for name in self._folder.glob("_staging/*")]
+
+    def _stage(self, rows: DataFrame) -> NewFolder:
+        staging, settings = NewFolder(self.spark, f"{self.path}/_staging"), {}
         if self._gather:
             rows = rows.hint("rebalance", *self.partition_by)
             # Opening a file costs the same however few rows it gets, so small partitions are shared out as well.
             settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with session_settings(rows.sparkSession, settings):
-            writer = rows.write.format(self._file_format).partitionBy(*self.partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(folder)
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        return {name: [commit] for name in (Folder(self.spark, folder).glob(pattern) if pattern else [""])}
+            writer = rows.write.format(self._file_format).partitionBy(*self.partition_by).mode("append")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(staging.path)
+        return staging
+
+    def _replaced_by(self, staging: Folder, clearing: Sequence[Period]) -> list[str]:
+        if not self.exists:
+            return []
+        return [*self._folders_of(clearing), *map(posixpath.dirname, self._files(staging, ""))]
+
+    def _commit(
+        self, before: _Commit, staging: NewFolder, schema: StructType, batch: Batch, replaced: list[str]
+    ) -> None:
+        schema = StructType([StructField(one.name, one.dataType) for one in schema])
+        # Files that lay at the path before the first commit are not the table's to replace.
+        moves = self._moves(staging, schema, replaced if before.number else [])
+        if isinstance(batch, str):
+            staging.write("run", batch.encode())
+            moves["run"] = _run_marker(batch)
+        stream_batch = batch if isinstance(batch, StreamBatch) else before.stream_batch
+        commit = _Commit(before.number + 1, schema.jsonValue(), stream_batch, f"_staging/{staging.name}", moves)
+        staging.write("commit", json.dumps(asdict(commit)).encode())
+        if self._folder.contains(_commit_name(commit.number)):
+            raise FileExistsError(f"another run has written to {self.path} meanwhile")
+        self._folder.move(f"{commit.staging}/commit", _commit_name(commit.number))
+        self._finish(commit)
+        staging.remove()
+
+    def _moves(self, staging: Folder, schema: StructType, replaced: list[str]) -> dict[str, str]:
+        outdated = defaultdict(set)
+        for file in (file for folder in set(replaced) for file in self._files(self._folder, folder)):
+            outdated[posixpath.dirname(file)].add(file)
+        moves = {}
+        for folder in self._top_folders(staging):
+            if folder and not self._folder.contains(folder):
+                moves[folder] = folder
+                continue
+            for file in self._files(staging, folder):
+                places = outdated[posixpath.dirname(file)]
+                moves[file] = places.pop() if places else file
+        if left_over := sorted(set().union(*outdated.values())):
+            no_rows = self._file_without_rows(staging, schema)
+            for number, file in enumerate(left_over):
+                staging.write(f"emptied-{number}", no_rows)
+                moves[f"emptied-{number}"] = file
+        return moves
+
+    def _file_without_rows(self, staging: Folder, schema: StructType) -> bytes:
+        nothing = self._load(self.path, [], schema).drop(*self.partition_by)
+        nothing.write.format(self._file_format).save(f"{staging.path}/nothing")
+        return staging.read(staging.glob("nothing/part-*")[0])
+
+    def _finish(self, commit: _Commit) -> None:
+        if self._folder.contains(commit.staging):
+            for source, target in commit.moves.items():
+                if self._folder.contains(f"{commit.staging}/{source}"):
+                    self._folder.move(f"{commit.staging}/{source}", target)
+        self._known = commit
+
+    def _latest(self) -> _Commit:
+        """The newest commit, finished. The folder is listed once; after that, looking for the next number is enough."""
+        if self._known is None:
+            self._known = _Commit()
+            number = max((int(re.sub(r"\D", "", name)) for name in self._folder.glob("_commits/[0-9]*")), default=0)
+        else:
+            number = self._known.number
+        while self._folder.contains(_commit_name(number + 1)):
+            number += 1
+        if number != self._known.number:
+            self._finish(_Commit(**json.loads(self._folder.read(_commit_name(number)))))
+        return self._known
 
-    def _load(self, parts: Parts, schema: StructType) -> DataFrame:
-        folders = self._folders_of(parts)
+    def _load(self, base: str, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(one.dataType).alias(one.name) for one in schema])
-        reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", base)
         with listing_on_all_cores(self.spark):
-            return reader.load(folders).select(*schema.names)
+            return reader.load([f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
-    def _select(self, parts: Parts, periods: Sequence[Period]) -> Parts:
-        values = [(period,) if isinstance(period, str) else period for period in periods]
-        wanted = {"/".join(f"{column}={value}" for column, value in zip(self.partition_by, one)) for one in values}
-        return {name: commits for name, commits in parts.items() if name in wanted or name.partition("/")[0] in wanted}
+    def _top_folders(self, root: Folder) -> list[str]:
+        return root.glob(f"{self.partition_by[0]}=*") if self.partition_by else [""]
 
-    def _folders_of(self, parts: Parts) -> list[str]:
-        pairs = [(name, commit) for name, commits in sorted(parts.items()) for commit in commits]
-        return [f"{self.path}/data/commit={commit}/{name}".rstrip("/") for name, commit in pairs]
-
-    def _manifest(self) -> _Manifest:
-        """The newest manifest. The folder is listed once; after that, looking for the next number is enough."""
-        if self._known is None:
-            self._known = _Manifest()
-            version = max((int(name.removesuffix(".json")) for name in self._manifests.glob("[0-9]*.json")), default=0)
-        else:
-            version = self._known.version
-        while self._manifests.contains(_manifest_name(version + 1)):
-            version += 1
-        if version != self._known.version:
-            self._known = _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
-        return self._known
+    def _folders_of(self, periods: Sequence[Period]) -> list[str]:
+        values = (period if isinstance(period, tuple) else (period,) for period in periods)
+        names = {"/".join(map(_partition_name, self.partition_by, one)) for one in values}
+        return sorted(filter(self._folder.contains, names))
 
-    def _publish(self, before: _Manifest, parts: Parts, schema: StructType, batch: Batch = None) -> None:
-        manifest = _Manifest(
-            version=before.version + 1,
-            schema=StructType([StructField(one.name, one.dataType) for one in schema]).jsonValue(),
-            parts=parts,
-            last_batch_number=batch if isinstance(batch, int) else before.last_batch_number,
-            batch_names=before.batch_names + ([batch] if isinstance(batch, str) else []),
-        )
-        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-        self._known = manifest
+    def _files(self, root: Folder, folder: str) -> list[str]:
+        inner = [f"{column}=*" for column in self.partition_by[folder.count("=") :]]
+        return root.glob(posixpath.join(folder, *inner, "part-*"))
 
 
-def tables_under(spark: SparkSession, root: str) -> list[VersionedTable]:
+def tables_under(spark: SparkSession, root: str) -> list[OutputTable]:
     """The tables that jobs have written under an output folder, to be looked at and not written to."""
-    folder = Folder(spark, root)
-    found = [name for depth in range(_MAX_TABLE_DEPTH + 1) for name in folder.glob("*/" * depth + "manifests")]
-    return [VersionedTable(spark, f"{root.rstrip('/')}/{name}".removesuffix("manifests")) for name in found]
+    found = [name for above in ("", "*/", "*/*/") for name in Folder(spark, root).glob(f"{above}_staging")]
+    return [OutputTable(spark, f"{root.rstrip('/')}/{name}".removesuffix("_staging")) for name in found]
 
 
 def dates_in(rows: DataFrame, column: str = "dt") -> list[str]:
@@ -226,10 +252,14 @@ def dates_in(rows: DataFrame, column: str = "dt") -> list[str]:
     return sorted(str(date) for (date,) in rows.select(column).distinct().collect())
 
 
-def hours_in(rows: DataFrame) -> list[tuple[str, str]]:
-    """The `dt` and `hr` pairs that a batch touches."""
-    return sorted(tuple(hour) for hour in rows.select("dt", "hr").distinct().collect())
+def _partition_name(column: str, value: object) -> str:
+    text = _NULL_PARTITION if value in (None, "") else str(value)
+    return f"{column}={_ENCODED.sub(lambda match: f'%{ord(match[0]):02X}', text)}"
+
+
+def _commit_name(number: int) -> str:
+    return f"_commits/{number:010d}.json"
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _run_marker(name: str) -> str:
+    return f"_commits/run-{quote(name, safe='')}"

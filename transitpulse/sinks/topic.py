@@ -1,45 +1,104 @@
 """Sinks for the summary messages that announce landed files."""
 
+import time
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from transitpulse.settings import require
-from transitpulse.sinks.tables import Batch, VersionedTable
+from transitpulse.sinks.tables import Batch, OutputTable
+from transitpulse.sources.tables import TABLE_SCHEMAS
+from transitpulse.sources.topic import read_topic
+from transitpulse.workspace import materialize
+
+PARTITIONS = 3
+POSITION = ["kafka_partition", "kafka_offset"]
 
 # Producer settings: a message counts as sent once every in-sync replica has it.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "50", "kafka.request.timeout.ms": "60000"}
+# How far the clock of an executor or broker may lag behind that of the machine that runs the job.
+_CLOCK_SLACK_MS = 300_000
 
 
 class Topic(Protocol):
     """Where summary messages go."""
 
-    def send(self, messages: DataFrame, batch: Batch = None) -> None:
-        """Publish rows of `key`, `value` and `is_current`, returning once all are acknowledged."""
+    def send(self, messages: DataFrame, batch: Batch = None) -> DataFrame:
+        """Publish rows of `message_id`, `key`, `message` and `is_current` now; of one key, the current one last.
+
+        Returns for each `message_id` its acknowledged `kafka_partition` and `kafka_offset`, or else a `send_error`.
+        """
+
+    def read(self) -> DataFrame:
+        """What the topic holds, with the columns of the `summary_messages` table."""
 
 
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. A replayed batch is sent again, so consumers merge by key."""
 
-    def __init__(self, bootstrap_servers: str, name: str):
+    def __init__(self, spark: SparkSession, bootstrap_servers: str, name: str):
         require(bootstrap_servers=bootstrap_servers, topic=name)
         self.options = {"kafka.bootstrap.servers": bootstrap_servers, "topic": name, **_DELIVERY}
+        self._spark, self._servers, self._name = spark, bootstrap_servers, name
+
+    def send(self, messages: DataFrame, batch: Batch = None) -> DataFrame:
+        """Spark's writer tells no positions, so each message carries its id in a header and is read back."""
+        since_ms, error = int(time.time() * 1_000) - _CLOCK_SLACK_MS, "the topic does not hold the message"
+        header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("binary").alias("value"))
+        try:
+            for part in (messages.where("NOT is_current"), messages.where("is_current")):
+                records = part.select("key", F.col("message").alias("value"), F.array(header).alias("headers"))
+                records.write.format("kafka").options(**self.options).save()
+        except Py4JJavaError as failure:
+            error = failure.java_exception.toString().partition("\n")[0]
+        tail = {"includeHeaders": True, "startingTimestamp": since_ms, "startingOffsetsByTimestampStrategy": "latest"}
+        address = {"kafka.bootstrap.servers": self._servers, "subscribe": self._name}
+        records = self._spark.read.format("kafka").options(**address, **tail).load()
+        return materialize(acknowledgements(messages, as_positions(records), error))
 
-    def send(self, messages: DataFrame, batch: Batch = None) -> None:
-        """Superseded messages go first, so that the last message of each key describes the file as it is."""
-        for part in (messages.where("NOT is_current"), messages.where("is_current")):
-            part.select("key", "value").write.format("kafka").options(**self.options).save()
+    def read(self) -> DataFrame:
+        return read_topic(self._spark, self._servers, self._name)
 
 
 class FolderTopic:
-    """A folder of JSON lines that stands in for a topic and takes each batch once."""
+    """A table that stands in for a topic. It deals keys to partitions, numbers them and takes each batch once."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, partitions: int = PARTITIONS):
         require(output_root=root, topic=name)
-        self.table = VersionedTable(spark, f"{root}/topics/{name}", file_format="text")
-
-    def send(self, messages: DataFrame, batch: Batch = None) -> None:
-        self.table.append(messages.select("value"), batch)
+        self.table = OutputTable(spark, f"{root}/topics/{name}")
+        self._name, self._partitions = name, partitions
+
+    def send(self, messages: DataFrame, batch: Batch = None) -> DataFrame:
+        if self.table.has_applied(batch):
+            return acknowledgements(messages, self.table.read(), "the topic took this batch without the message")
+        ends = [0] * self._partitions
+        if self.table.exists:
+            for partition, last in self.table.read().groupBy("kafka_partition").max("kafka_offset").collect():
+                ends[partition] = last + 1
+        dealt = messages.withColumn("kafka_partition", F.pmod(F.hash("key"), F.lit(self._partitions)))
+        place = F.row_number().over(Window.partitionBy("kafka_partition").orderBy("is_current", "key", "message_id"))
+        offset = (F.lit(ends)[F.col("kafka_partition")].cast("long") + place - 1).alias("kafka_offset")
+        stamps = F.lit(self._name).alias("topic"), F.current_timestamp().alias("sent_at")
+        numbered = materialize(dealt.select(offset, "kafka_partition", *stamps, "message", "message_id"))
+        self.table.append(numbered, batch)
+        return numbered.select("message_id", *POSITION, F.lit(None).cast("string").alias("send_error"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        if not self.table.exists:
+            return self.table.spark.createDataFrame([], TABLE_SCHEMAS["summary_messages"])
+        return self.table.read().drop("message_id")
+
+
+def as_positions(kafka_records: DataFrame) -> DataFrame:
+    """The `message_id` in the header of each Kafka record, with the record's position."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == "message_id"), 0)
+    return kafka_records.select(header["value"].cast("string"), "partition", "offset").toDF("message_id", *POSITION)
+
+
+def acknowledgements(messages: DataFrame, held: DataFrame, error: str) -> DataFrame:
+    """The latest position at which a topic holds each message, or `error` if it does not."""
+    latest = held.groupBy("message_id").agg(F.max(F.struct(*POSITION)).alias("position"))
+    found = messages.select("message_id").join(latest, "message_id", "left")
+    return found.select("message_id", "position.*", F.when(F.isnull("position"), error).alias("send_error"))

@@ -1,57 +1,74 @@
-"""Tables of current values. An upsert appends only the rows it brings, and reading keeps one row per key."""
+"""Tables of current values. An upsert rewrites the partitions that it touches, so reading needs no merge."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitpulse.operators.ranking import latest_per_key
-from transitpulse.sinks.tables import Batch, Period, VersionedTable
+from transitpulse.functions.text import ColumnOrName
+from transitpulse.operators.lookup import join_lookup
+from transitpulse.sinks.tables import Batch, OutputTable
+from transitpulse.workspace import materialize
 
+# Reduces rows to one per key, with the same result however they are grouped or ordered.
+Merge = Callable[[DataFrame], DataFrame]
 
-class MergingTable(VersionedTable):
-    """A table whose rows for a key are combined by a function of its owner.
 
-    `merge` reduces rows to one per key and must give the same result however they are grouped or ordered. It is
-    applied when the table is read and when commits are compacted. Partition columns must be part of the key.
-    """
+class MergingTable(OutputTable):
+    """A table whose rows for a key are combined by a function of its owner. Partition columns follow from the key."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, partition_by: Sequence[str]):
         super().__init__(spark, path, partition_by)
         self._merge = merge
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        self.append(rows, batch)
-
-    def read(self, within: Sequence[Period] | None = None) -> DataFrame:
-        return self._reduce(super().read(within))
+        """Merge `rows`, which hold each key once, into the table."""
+        if self.exists and not self.has_applied(batch):
+            rows = materialize(rows)
+            rows = self._merge(rows.unionByName(self.read(self.partitions_of(rows)))).select(*rows.columns)
+        self.replace_partitions(rows, batch)
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows).select(*rows.columns)
 
+class KeyedTable(OutputTable):
+    """A partitioned table with one row per key."""
 
-class KeyedTable(MergingTable):
-    """A table in which the row written last for a key replaces the earlier ones."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, self._last_written, partition_by)
-        self._keys = list(dict.fromkeys([*partition_by, *keys]))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[ColumnOrName],
+        partition_by: Sequence[str],
+        file_format: str = "parquet",
+    ):
+        super().__init__(spark, path, partition_by, file_format)
+        # Structs with equal nulls are equal, so a null in a key is matched like any other value.
+        self._key = F.struct(*keys).alias("_key")
 
     def upsert(self, rows: DataFrame, batch: Batch = None, removing: DataFrame | None = None) -> None:
-        """In one step, remove the keys found in `removing` and then write `rows`, which hold each key once."""
-        changes = rows.withColumn("_live", F.lit(True))
-        if removing is not None:
-            removals = removing.select(*self._keys, F.lit(False).alias("_live"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.append(changes.withColumn("_version", F.lit(self._manifest().version + 1)), batch)
-
-    def read(self, within: Sequence[Period] | None = None) -> DataFrame:
-        return super().read(within).where("_live").drop("_version", "_live")
-
-    def _last_written(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self._keys, ["_version", "_live"])
+        """In one step, take the keys of `removing` and of `rows` out of their partitions, and write `rows`."""
+        touched = []
+        if self.exists and not self.has_applied(batch):
+            changes = rows.select("*", self._key, F.lit(True).alias("_stays"))
+            if removing is not None:
+                changes = changes.unionByName(removing.select(*self.partition_by, self._key), allowMissingColumns=True)
+            changes = materialize(changes)
+            touched = self.partitions_of(changes)
+            others = self.read(touched).select("*", self._key).join(changes, "_key", "left_anti").drop("_key")
+            rows = changes.where("_stays").select(*rows.columns).unionByName(others)
+        self.replace_partitions(rows, batch, clearing=touched)
+
+    def merge(self, rows: DataFrame, merge: Merge, batch: Batch) -> None:
+        """Merge `rows`, which hold each key once, with the stored rows of their keys, in whichever partition.
+
+        The table is searched for the keys, but only the partitions that rows leave or enter are rewritten.
+        """
+        earlier = None
+        if self.exists and not self.has_applied(batch):
+            rows = materialize(rows)
+            found = join_lookup(self.read().select("*", self._key), rows.select(self._key), ["_key"], "inner")
+            earlier = materialize(found.drop("_key"))
+            rows = merge(rows.unionByName(earlier)).select(*rows.columns)
+        self.upsert(rows, batch, removing=earlier)
 
 
 def add_up(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:

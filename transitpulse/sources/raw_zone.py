@@ -6,13 +6,14 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from transitpulse.functions.paths import folder_dt, folder_hour_start, folder_hr, folder_source, landing_folders
 from transitpulse.operators.barrier import evaluate_once
 from transitpulse.session import listing_on_all_cores
 from transitpulse.settings import FILE_PREFIX
 from transitpulse.storage import Folder
-from transitpulse.tasks.files import list_folders
+from transitpulse.tasks.files import list_folders, read_files
 
 RECENT_HOURS = 24
 MAX_DOCUMENTS_PER_BATCH = 10_000
@@ -105,6 +106,16 @@ def read_documents(
     return documents.unionByName(empty.select("path", "modification_time", F.lit("").alias("content")))
 
 
+def open_documents(files: DataFrame, root: str) -> DataFrame:
+    """Add the `content` of each file whose `path` under `root` is known. Nothing is listed and no other is opened."""
+    spark = files.sparkSession
+    uri = Folder(spark, root).uri
+    # The paths weigh nothing, so Spark would give them all to one task.
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    schema = StructType([*files.schema, StructField("content", StringType())])
+    return spread.mapInArrow(lambda batches: read_files(batches, uri), schema)
+
+
 def follow_documents(spark: SparkSession, base: str, max_files: int = MAX_DOCUMENTS_PER_BATCH) -> DataFrame:
     """The rows of `read_documents` as a stream, in which each file appears once, soon after it has landed."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)

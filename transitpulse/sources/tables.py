@@ -1,5 +1,8 @@
 """The feed's Parquet tables. Each is a file or a folder called NAME.parquet inside one data folder."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.sources.raw_zone import locate
@@ -27,6 +30,9 @@ TABLE_SCHEMAS = {
         line string, mode string, point_time timestamp, field_name string, field_value long""",
 }
 
+# The tables in which one row is a whole document, of 75 MB or more.
+DOCUMENT_TABLES = ("feed_responses", "raw_documents")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -34,7 +40,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return scan(spark, name, lambda session: session.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)))
+
+
+def scan(spark: SparkSession, name: str, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What `read` gives, in batches that suit the table `name`.
+
+    Spark's Parquet reader loads 4,096 rows into one vector, which 30 documents overflow, and only a session can set
+    that number. So a table of documents is opened in a copy of the session that reads one row at a time, and handed to
+    the caller's session through a view. The caller's other scans stay as they are.
+    """
+    if name not in DOCUMENT_TABLES:
+        return read(spark)
+    row_by_row = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    row_by_row.conf.set("spark.sql.parquet.columnarReaderBatchSize", "1")
+    view = f"{name}_{uuid.uuid4().hex}"
+    read(row_by_row).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def read_located(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

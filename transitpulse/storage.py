@@ -9,6 +9,8 @@ class Folder:
     """A folder reached with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._new_path(path)
         self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,23 +33,42 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._file_system.globStatus(self._child(pattern)) or [])
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Fails if the name is taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+    def write(self, name: str, content: bytes) -> None:
+        """Make a new file. Fails if the name is taken."""
+        stream = self._file_system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.contains(name) or not self._file_system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.uri}/{name} was written by another run")
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. A file takes the place of one that has the name already."""
+        old, new = self._child(source), self._child(target)
+        self._file_system.mkdirs(new.getParent())
+        if not self._file_system.rename(old, new):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(new.toUri(), self._file_system.getConf()).rename(old, new, options)
 
     def _child(self, name: str):
         return self._new_path(self._location, name)
+
+
+class NewFolder(Folder):
+    """A folder that this run makes, under a name that no other has. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid.uuid4().hex
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)

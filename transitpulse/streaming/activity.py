@@ -9,11 +9,10 @@ from transitpulse.functions.clock import HOUR_S, dt_and_hr, seconds_between, sta
 from transitpulse.functions.text import non_empty
 from transitpulse.plans.activity import busiest_lines, by_dt_and_hr, from_records, line_counts, mode_events
 from transitpulse.settings import TOP_N
-from transitpulse.sinks.tables import VersionedTable, dates_in
-from transitpulse.sinks.upserts import KeyedTable, MergingTable, add_up
-from transitpulse.streaming.first_sightings import first_sightings
+from transitpulse.sinks.tables import OutputTable, StreamBatch
+from transitpulse.sinks.upserts import MergingTable, add_up
+from transitpulse.streaming.first_sightings import FirstSightings
 from transitpulse.streaming.job import StreamJob
-from transitpulse.workspace import materialize
 
 GRACE_S = 2 * HOUR_S
 _HOUR = ["dt", "hr"]
@@ -25,24 +24,22 @@ class ModeActivity(StreamJob):
     Lateness is judged by a record's own `arrived_at` and not by a watermark, so a replay gives the same answer.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, grace_s: int = GRACE_S, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, grace_s: int = GRACE_S):
         counts = MergingTable(spark, f"{root}/mode_activity", partial(add_up, keys=[*_HOUR, "mode"]), ["dt"])
-        super().__init__(root, counts, max_lateness)
-        self.late_records = VersionedTable(spark, f"{root}/late_records", ["dt"])
+        super().__init__(root, counts)
+        self.late_records = OutputTable(spark, f"{root}/late_records", ["dt"])
+        self._sightings = FirstSightings(spark, f"{root}/counted_records", "ingest_time", "record_id")
         self._grace_s = grace_s
 
     def plan(self, records: DataFrame) -> DataFrame:
-        """Only late records are carried whole, so that the state holds little more than ids and modes."""
+        """Only late records are carried whole, so that little more than ids and modes is shuffled."""
         is_late = seconds_between(start_of_hour("ingest_time"), "arrived_at") >= HOUR_S + self._grace_s
         marked = records.withColumn("late_record", F.when(is_late, F.struct(*records.columns)))
-        wanted = marked.select("record_id", "ingest_time", F.col("vehicle_mode").alias("modes"), "late_record")
-        return first_sightings(self._with_watermark(wanted))
+        return marked.select("record_id", "ingest_time", F.col("vehicle_mode").alias("modes"), "late_record")
 
-    def apply(self, records: DataFrame, batch: int) -> None:
+    def apply(self, records: DataFrame, batch: StreamBatch) -> None:
         is_late = F.col("late_record").isNotNull()
-        records = materialize(records)
+        records = self._sightings.news(records, batch)
         late = records.where(is_late).select("late_record.*", utc_dt("ingest_time").alias("dt"))
         self.late_records.append(late, batch)
         events = mode_events(records).groupBy(start_of_hour("ingest_time").alias("hour_start"), "mode")
@@ -55,42 +52,34 @@ class TopLines(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, top_n: int = TOP_N, max_lateness: str | None = None):
-        super().__init__(root, KeyedTable(spark, f"{root}/top_lines", [*_HOUR, "line_rank"], ["dt"]), max_lateness)
+    def __init__(self, spark: SparkSession, root: str, top_n: int = TOP_N):
+        super().__init__(root, MergingTable(spark, f"{root}/top_lines", self._merge_rankings, ["dt"]))
         self._top_n = top_n
 
     def plan(self, records: DataFrame) -> DataFrame:
-        journeys = from_records(self._with_watermark(records))
-        counts = line_counts(journeys, [F.window("ingest_time", "1 hour")])
+        counts = line_counts(from_records(records), [F.window("ingest_time", "1 hour")])
         return counts.select(*dt_and_hr("window.start"), "line", "events_count")
 
-    def apply(self, changed_counts: DataFrame, batch: int) -> None:
-        """Counts only grow, so a new ranking is drawn from the old one and the lines that have just changed.
+    def apply(self, changed_counts: DataFrame, batch: StreamBatch) -> None:
+        self.table.upsert(busiest_lines(changed_counts, _HOUR, self._top_n), batch)
 
-        Rows are keyed by their place, so a line that falls out is overwritten by the one that takes it.
-        """
-        ranking = busiest_lines(changed_counts, _HOUR, self._top_n)
-        if self.table.exists:
-            risers = materialize(ranking)
-            contenders = risers.unionByName(self.table.read(dates_in(risers)).join(risers, _HOUR, "left_semi"))
-            counts = contenders.groupBy(*_HOUR, "line").agg(F.max("events_count").alias("events_count"))
-            ranking = busiest_lines(counts, _HOUR, self._top_n)
-        self.table.upsert(ranking, batch)
+    def _merge_rankings(self, contenders: DataFrame) -> DataFrame:
+        """Counts only grow, so a new ranking is drawn from the old one and the lines that have just changed."""
+        counts = contenders.groupBy(*_HOUR, "line").agg(F.max("events_count").alias("events_count"))
+        return busiest_lines(counts, _HOUR, self._top_n)
 
 
 class DistinctJourneys(StreamJob):
     """The exact number of journeys per hour and line. Each batch adds those that it is the first to report."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         counts = MergingTable(spark, f"{root}/distinct_journeys", partial(add_up, keys=[*_HOUR, "line"]), ["dt"])
-        super().__init__(root, counts, max_lateness)
+        super().__init__(root, counts)
+        self._sightings = FirstSightings(spark, f"{root}/counted_journeys", "hour_start", "line", "journey")
 
     def plan(self, records: DataFrame) -> DataFrame:
-        journeys = from_records(self._with_watermark(records)).where(non_empty("line", "journey"))
-        return first_sightings(journeys.select(F.window("ingest_time", "1 hour"), "line", "journey"))
+        return from_records(records).where(non_empty("line", "journey")).select("hour_start", "line", "journey")
 
-    def apply(self, new_journeys: DataFrame, batch: int) -> None:
-        by_line = new_journeys.groupBy(F.col("window.start").alias("hour_start"), "line")
+    def apply(self, journeys: DataFrame, batch: StreamBatch) -> None:
+        by_line = self._sightings.news(journeys, batch).groupBy("hour_start", "line")
         self.table.upsert(by_dt_and_hr(by_line.agg(F.count("*").alias("distinct_journeys"))), batch)

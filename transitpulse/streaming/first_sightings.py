@@ -1,15 +1,30 @@
-"""Drop repeated rows from a stream, however many copies one row has."""
+"""Drop repeated rows from a stream, however many copies one row has and however late they come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.functions.clock import dt_and_hr
+from transitpulse.sinks.tables import OutputTable, StreamBatch
+from transitpulse.workspace import materialize
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the first batch that holds it. The query must run in update mode.
 
-    `dropDuplicates` sends every copy of a row to the same task. An aggregate merges the copies before the shuffle,
-    and a row is new if its earliest sighting is also its latest: in a stream, the current time is the batch's own.
+class FirstSightings:
+    """The `keys` that a stream has met, in a table partitioned by the hour of the column `time`.
+
+    Spark's own state would have to hold every key for ever, or else drop late rows. Here a batch reads only the keys
+    of its own hours. Rows that share their hour and keys must be copies.
     """
-    sighted = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return sighted.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+    def __init__(self, spark: SparkSession, path: str, time: str, *keys: str):
+        self.table = OutputTable(spark, path, ["dt", "hr"])
+        self._time = time
+        self._keys = ["dt", "hr", *keys]
+
+    def news(self, rows: DataFrame, batch: StreamBatch) -> DataFrame:
+        """Each row once, unless an earlier batch had it. A replayed batch gets the same rows again."""
+        different = materialize(rows.distinct().select("*", *dt_and_hr(self._time)))
+        if self.table.exists:
+            earlier = self.table.read(self.table.partitions_of(different)).where(F.col("batch") < batch.number)
+            different = materialize(different.join(earlier, self._keys, "left_anti"))
+        self.table.append(different.select(*self._keys, F.lit(batch.number).cast("long").alias("batch")), batch)
+        return different.select(*rows.columns)

@@ -13,11 +13,13 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from transitpulse.functions.line_protocol import point_columns, same_names
 from transitpulse.settings import require
 from transitpulse.sinks.points import PointSink
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable
 
 MEASUREMENT = "stream_health"
 CHECK_INTERVAL_S = 10
 
+RowCounter = Callable[[], int]
+
 _FIELDS = ["batch_id", "input_rows", "duration_ms", "backlog_rows", "state_rows", "success"]
 _BATCH_SCHEMA = pa.schema(
     [("job", pa.string()), ("started_at", pa.timestamp("us", "UTC")), *[(name, pa.int64()) for name in _FIELDS]]
@@ -37,10 +39,10 @@ class RunHealth:
         root: str,
         job: str,
         sink: PointSink,
-        rows_available: Callable[[], int] | None = None,
+        rows_available: RowCounter | None = None,
     ):
         require(output_root=root, job=job, sink=sink)
-        self.table = VersionedTable(spark, f"{root}/run_health/{job}")
+        self.table = OutputTable(spark, f"{root}/run_health/{job}")
         self._job = job
         self._sink = sink
         self._rows_available = rows_available

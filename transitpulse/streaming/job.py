@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from transitpulse.session import session_settings
 from transitpulse.settings import POLL_INTERVAL_S, require
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import OutputTable, StreamBatch
+from transitpulse.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -34,27 +35,26 @@ class StreamJob(ABC):
     """A streaming `plan` whose batches `apply` stores in tables under `root`.
 
     After a stop, Spark replays the unfinished batch with the same rows and number. Tables ignore a number they have
-    already taken, and `apply` commits `table` last, so the replay completes exactly what was missing.
+    already taken, and `apply` commits `table` last, so the replay completes exactly what was missing. A stream
+    with a new checkpoint numbers its batches anew, so the tables of an earlier one refuse it.
 
-    By default no row is ever too late, and Spark's state is kept for good. `max_lateness`, such as "2 days", sets
-    a watermark that bounds the state at the price of dropping older rows.
+    No job sets a watermark, so no row is ever too late.
     """
 
     output_mode = "append"
 
-    def __init__(self, root: str, table: VersionedTable, max_lateness: str | None = None):
+    def __init__(self, root: str, table: OutputTable):
         require(output_root=root)
         self.table = table
         self.name = type(self).__name__
         self._root = root
-        self._max_lateness = max_lateness
 
     def plan(self, source: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
         return source
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: StreamBatch) -> None:
         """Store one batch of the plan's output."""
 
     def result(self) -> DataFrame:
@@ -74,15 +74,14 @@ class StreamJob(ABC):
         self.start(*sources, interval_s=None).awaitTermination()
         return self.result()
 
-    def _with_watermark(self, rows: DataFrame) -> DataFrame:
-        return rows.withWatermark("ingest_time", self._max_lateness) if self._max_lateness else rows
-
-    def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has_applied(batch):
-            log.info("batch %d is already stored", batch)
-            # Spark only commits its own state for rows that are consumed.
-            rows.write.format("noop").mode("append").save()
-            return
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        batch = StreamBatch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         # Spark turns adaptive execution off for stateful streams, but a batch's own joins need its skew handling.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self.apply(rows, batch)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
+            # Reading the batch exactly once lets Spark commit its own state and report the true number of input rows.
+            rows.write.format("noop").mode("append").save()
+            if self.table.has_applied(batch):
+                log.info("batch %d is already stored", number)
+            else:
+                self.apply(rows, batch)

@@ -9,8 +9,9 @@ from transitpulse.plans.activity import from_records
 from transitpulse.plans.calls import delay_s, has_delay
 from transitpulse.plans.delays import LATE_ABOVE_S
 from transitpulse.plans.journeys import SESSION_GAP_S, merge_spans, merge_statuses, sighting_spans, statuses
-from transitpulse.sinks.upserts import KeyedTable, MergingTable
-from transitpulse.streaming.first_sightings import first_sightings
+from transitpulse.sinks.tables import StreamBatch
+from transitpulse.sinks.upserts import KeyedTable
+from transitpulse.streaming.first_sightings import FirstSightings
 from transitpulse.streaming.job import StreamJob
 from transitpulse.workspace import materialize
 
@@ -20,9 +21,9 @@ class SlidingDelays(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         table = KeyedTable(spark, f"{root}/delay_windows", ["line_ref", "window_start"], ["day"])
-        super().__init__(root, table, max_lateness)
+        super().__init__(root, table)
 
     def plan(self, reports: DataFrame) -> DataFrame:
         measures = {
@@ -32,14 +33,13 @@ class SlidingDelays(StreamJob):
             "max_delay_s": F.max(delay_s()),
         }
         return (
-            self._with_watermark(reports)
-            .where(non_empty("line_ref") & has_delay())
+            reports.where(non_empty("line_ref") & has_delay())
             .groupBy("line_ref", F.window("ingest_time", "60 minutes", "15 minutes"))
             .agg(*[measure.alias(name) for name, measure in measures.items()])
             .select("line_ref", F.col("window.start").alias("window_start"), *measures)
         )
 
-    def apply(self, changed_windows: DataFrame, batch: int) -> None:
+    def apply(self, changed_windows: DataFrame, batch: StreamBatch) -> None:
         self.table.upsert(changed_windows.withColumn("day", utc_date("window_start")), batch)
 
     def result(self) -> DataFrame:
@@ -53,19 +53,17 @@ class JourneySessions(StreamJob):
     is merged with the stored sessions that it can reach, and replaces them; so a late record can join two.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S):
         table = KeyedTable(spark, f"{root}/journey_sessions", ["journey", "first_seen"], ["end_dt"])
-        super().__init__(root, table, max_lateness)
+        super().__init__(root, table)
+        self._sightings = FirstSightings(spark, f"{root}/session_records", "ingest_time", "record_id")
         self._gap_s = gap_s
 
     def plan(self, records: DataFrame) -> DataFrame:
-        journeys = from_records(self._with_watermark(records)).where(non_empty("journey"))
-        return first_sightings(journeys.select("record_id", "ingest_time", "journey"))
+        return from_records(records).where(non_empty("journey")).select("record_id", "ingest_time", "journey")
 
-    def apply(self, journeys: DataFrame, batch: int) -> None:
-        spans, reached = sighting_spans(journeys, self._gap_s), None
+    def apply(self, journeys: DataFrame, batch: StreamBatch) -> None:
+        spans, reached = sighting_spans(self._sightings.news(journeys, batch), self._gap_s), None
         if self.table.exists:
             spans = materialize(spans)
             reached = materialize(self._sessions_near(spans))
@@ -84,13 +82,16 @@ class JourneySessions(StreamJob):
 
 
 class JourneyStatus(StreamJob):
-    """Every journey's next stop and delay. Statuses merge in any order, so the job needs no state of Spark's."""
+    """Every journey's next stop and delay. Statuses merge in any order, so the job needs no state of Spark's.
+
+    A journey lies in the partition of the day on which it was last seen, so finished ones are not rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root, MergingTable(spark, f"{root}/journey_status", merge_statuses))
+        super().__init__(root, KeyedTable(spark, f"{root}/journey_status", ["journey_ref"], ["dt"]))
 
-    def apply(self, reports: DataFrame, batch: int) -> None:
-        self.table.upsert(statuses(reports), batch)
+    def apply(self, reports: DataFrame, batch: StreamBatch) -> None:
+        self.table.merge(statuses(reports).withColumn("dt", utc_dt("last_seen")), merge_statuses, batch)
 
     def result(self) -> DataFrame:
         status = ["line_ref", "next_stop", "departure_status", "delay_s", "max_delay_s"]

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.jobs.ingest import Ingestion
-from transitpulse.jobs.silver import SilverJourneys
+from transitpulse.jobs.silver import PLACE, SilverJourneys
 from transitpulse.plans.responses import hourly_counts
 from transitpulse.settings import FEED, FILE_PREFIX, SUMMARY_TOPIC
 from transitpulse.sinks.points import PointSink
-from transitpulse.sinks.tables import VersionedTable
+from transitpulse.sinks.tables import StreamBatch, dates_in
 from transitpulse.sinks.topic import FolderTopic, Topic
+from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.sources.raw_zone import locate
 from transitpulse.streaming.job import StreamJob
 
@@ -24,13 +25,14 @@ class RawLanding(StreamJob):
         feed: str = FEED,
         health_sink: PointSink | None = None,
     ):
-        super().__init__(root, VersionedTable(spark, f"{root}/hourly_landings", ["dt"]))
+        super().__init__(root, KeyedTable(spark, f"{root}/hourly_landings", PLACE, ["dt"]))
         self.topic = topic or FolderTopic(spark, root, SUMMARY_TOPIC)
         self.ingestion = Ingestion(spark, root, self.topic, feed, health_sink)
 
-    def apply(self, responses: DataFrame, batch: int) -> None:
-        dates = self.ingestion.run(responses, batch).dates
-        self.table.replace_partitions(hourly_counts(self.ingestion.ledger.read(dates)), batch)
+    def apply(self, responses: DataFrame, batch: StreamBatch) -> None:
+        polls = self.ingestion.run(responses, batch).polls
+        touched = self.ingestion.ledger.read(dates_in(polls)).join(polls, PLACE, "left_semi")
+        self.table.upsert(hourly_counts(touched), batch)
 
 
 class SilverStream(StreamJob):
@@ -44,5 +46,5 @@ class SilverStream(StreamJob):
     def plan(self, documents: DataFrame) -> DataFrame:
         return locate(documents, self._file_prefix)
 
-    def apply(self, located_documents: DataFrame, batch: int) -> None:
+    def apply(self, located_documents: DataFrame, batch: StreamBatch) -> None:
         self.silver.append(located_documents, batch)

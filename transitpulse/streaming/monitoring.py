@@ -11,7 +11,7 @@ from transitpulse.functions.clock import period_number, seconds_between, utc_dt
 from transitpulse.operators.lookup import join_lookup
 from transitpulse.plans.messages import announced_paths
 from transitpulse.plans.polls import ALERT_AFTER_FAILURES, failure_runs, poll_position
-from transitpulse.sinks.tables import VersionedTable, dates_in
+from transitpulse.sinks.tables import OutputTable, StreamBatch, dates_in
 from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.sources.raw_zone import locate, strictly_landed
 from transitpulse.streaming.job import StreamJob
@@ -33,14 +33,14 @@ class UnannouncedFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, within_s: int = ANNOUNCE_WITHIN_S):
         super().__init__(root, KeyedTable(spark, f"{root}/unannounced_files", ["path"], ["dt"]))
-        self.notices = VersionedTable(spark, f"{root}/file_notices", ["dt"])
+        self.notices = OutputTable(spark, f"{root}/file_notices", ["dt"])
         self._within_s = within_s
 
     def plan(self, files: DataFrame, messages: DataFrame) -> DataFrame:
         """One stream of sightings of a path: as a file with its size, or as a notice with its `sent_at`."""
         return strictly_landed(locate(files.unionByName(announced_paths(messages), allowMissingColumns=True)))
 
-    def apply(self, sightings: DataFrame, batch: int) -> None:
+    def apply(self, sightings: DataFrame, batch: StreamBatch) -> None:
         """List the batch's files that no notice so far announces, and withdraw listed files that one now does."""
         file_columns = ["path", "source", "modification_time", "length", "dt"]
         # If any message of a period this short is in time, then so is its first or its last.
@@ -70,13 +70,13 @@ class FailureAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, alert_after: int = ALERT_AFTER_FAILURES):
         super().__init__(root, KeyedTable(spark, f"{root}/failure_runs", ["source", "first"], ["cleared_dt"]))
-        self.polls = VersionedTable(spark, f"{root}/polls", ["dt"])
+        self.polls = OutputTable(spark, f"{root}/polls", ["dt"])
         self._alert_after = alert_after
 
     def plan(self, poll_log: DataFrame) -> DataFrame:
         return poll_log.select("source", "ingest_time", "poll_id", "outcome", utc_dt("ingest_time").alias("dt"))
 
-    def apply(self, polls: DataFrame, batch: int) -> None:
+    def apply(self, polls: DataFrame, batch: StreamBatch) -> None:
         self.polls.append(polls, batch)
         restarts = polls.groupBy("source").agg(F.min(poll_position()).alias("restart"))
         outdated = None

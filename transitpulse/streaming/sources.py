@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitpulse.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from transitpulse.sources.tables import TABLE_SCHEMAS, read_table, scan, table_path
 from transitpulse.storage import Folder
 from transitpulse.workspace import scratch_folder
 
@@ -16,8 +17,29 @@ _MIN_FILES_PER_BATCH = 4
 
 def follow_table(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The files of a table's folder as they appear, at most `max_files` in a batch."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+
+    def follow(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+        return reader.parquet(table_path(data_dir, name))
+
+    return scan(spark, name, follow)
+
+
+class ArrivedRows:
+    """Counts the rows that have arrived in some tables. Each call opens only the footers of files that are new."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str]):
+        self._spark = spark
+        self._paths = [table_path(data_dir, name) for name in names]
+        self._files: set[str] = set()
+        self._rows = 0
+
+    def __call__(self) -> int:
+        reader = self._spark.read.schema("unused int")
+        if new := set(reader.parquet(*self._paths).inputFiles()) - self._files:
+            self._rows += reader.parquet(*map(unquote, new)).count()
+            self._files |= new
+        return self._rows
 
 
 def replay_table(

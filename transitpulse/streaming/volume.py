@@ -14,7 +14,7 @@ from transitpulse.plans.measurements import volume_points
 from transitpulse.plans.messages import SENDING_ORDER, decode_summaries
 from transitpulse.settings import FEED, require
 from transitpulse.sinks.points import PointSink
-from transitpulse.sinks.tables import dates_in
+from transitpulse.sinks.tables import StreamBatch, dates_in
 from transitpulse.sinks.upserts import MergingTable, add_up
 from transitpulse.streaming.job import StreamJob
 from transitpulse.workspace import materialize
@@ -29,7 +29,7 @@ class HourlyVolume(StreamJob):
         require(sink=sink)
         super().__init__(root, MergingTable(spark, f"{root}/announced_files", _newest_per_file, ["path_dt"]))
         self.hours = MergingTable(spark, f"{root}/hourly_volume", _add_up_hours, ["dt"])
-        self.quarantine = MergingTable(spark, f"{root}/invalid_messages", lambda messages: messages.distinct())
+        self.quarantine = MergingTable(spark, f"{root}/invalid_messages", lambda rows: rows.distinct(), ["dt"])
         self._sink = sink
         self._feed = feed
 
@@ -38,18 +38,17 @@ class HourlyVolume(StreamJob):
 
         Files are partitioned by the date in their path, so every message about one looks in the same place.
         """
-        return decode_summaries(messages).withColumns(
-            {
-                "message": F.when(~F.col("is_valid"), F.col("message")),
-                "path_dt": F.coalesce(utc_dt(folder_hour_start(landing_folders("hdfs_path"))), F.lit("stray")),
-                "hour_start": start_of_hour("ingest_time"),
-            }
-        )
-
-    def apply(self, decoded: DataFrame, batch: int) -> None:
+        described = {
+            "message": F.when(~F.col("is_valid"), F.col("message")),
+            "path_dt": F.coalesce(utc_dt(folder_hour_start(landing_folders("hdfs_path"))), F.lit("stray")),
+            "hour_start": start_of_hour("ingest_time"),
+        }
+        return decode_summaries(messages).withColumns(described).select(*_FILE_COLUMNS, "is_valid", "message")
+
+    def apply(self, decoded: DataFrame, batch: StreamBatch) -> None:
         """The files are stored last, so a replayed batch finds the same changes and publishes the same points."""
-        decoded = materialize(decoded.select(*_FILE_COLUMNS, "is_valid", "message"))
-        self.quarantine.upsert(decoded.where("NOT is_valid").select(*SENDING_ORDER, "message"), batch)
+        invalid = decoded.where("NOT is_valid").select(*SENDING_ORDER, "message", utc_dt("sent_at").alias("dt"))
+        self.quarantine.upsert(invalid.distinct(), batch)
         announced = decoded.where("is_valid").select(*_FILE_COLUMNS)
         changes = materialize(self._changes_to_hours(announced))
         self.hours.upsert(changes, batch)

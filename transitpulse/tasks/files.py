@@ -3,11 +3,15 @@
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 
+FileWriter = Callable[[fs.FileSystem, str, pa.Buffer], None]
+
+_READ_AHEAD_BYTES = 8 << 20
+
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop-style address, and the path within it."""
@@ -24,20 +28,40 @@ def put_file(file_system: fs.FileSystem, path: str, content: bytes | pa.Buffer)
     file_system.move(draft, path)
 
 
-def land_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """Write each `content` to its `path` under the root, and report how many milliseconds that took."""
+def land_files(batches: Iterator[pa.RecordBatch], root_uri: str, write: FileWriter) -> Iterator[pa.RecordBatch]:
+    """Write each `content` to its `hdfs_path` under the root. Report the milliseconds taken, or what went wrong."""
+    file_system, root = open_folder(root_uri)
+
+    def attempt(path: str, content: pa.Buffer) -> tuple[int | None, str | None]:
+        if ".." in path.split("/"):
+            return None, "the path leads out of its folder"
+        started = time.monotonic()
+        try:
+            write(file_system, root + path, content)
+        except (OSError, pa.ArrowInvalid) as error:
+            return None, f"{type(error).__name__}: {error}"
+        return int((time.monotonic() - started) * 1_000), None
+
+    for batch in batches:
+        paths = batch["hdfs_path"].to_pylist()
+        results = {path: attempt(path, text.as_buffer()) for path, text in dict(zip(paths, batch["content"])).items()}
+        took = pa.array([results[path][0] for path in paths], pa.int64())
+        errors = pa.array([results[path][1] for path in paths], pa.string())
+        yield batch.drop_columns("content").append_column("hdfs_ms", took).append_column("error", errors)
+
+
+def read_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """Add the `content` of each `path` under the root, handing on a few megabytes or one large file at a time."""
     file_system, root = open_folder(root_uri)
     for batch in batches:
-        took_ms = {}
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path} leads out of the output root")
-            if path not in took_ms:
-                started = time.monotonic()
-                put_file(file_system, f"{root}/{path.lstrip('/')}", content.as_buffer())
-                took_ms[path] = int((time.monotonic() - started) * 1_000)
-        if took_ms:
-            yield pa.record_batch({"path": list(took_ms), "landing_ms": list(took_ms.values())})
+        contents, size = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), start=1):
+            with file_system.open_input_stream(root + path, compression=None) as stream:
+                contents.append(stream.read())
+            size += len(contents[-1])
+            if size >= _READ_AHEAD_BYTES or done == batch.num_rows:
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.string()))
+                contents, size = [], 0
 
 
 def list_folders(batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,5 @@
 """Work on one bounded slice of a graph."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,22 +19,6 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], slice_edges: int) -> Iterat
         yield pa.record_batch({"node": nodes, "leader": nodes.take(_lowest_connected(len(nodes), src, dst))})
 
 
-def explore_slice(edges: pa.Table, arrivals: pa.Table) -> pa.Table:
-    """Continue the routes in `arrivals` along the edges of one slice, cheapest first."""
-    onward = defaultdict(list)
-    for src, dst, cost in zip(*(edges[name].to_pylist() for name in ("src", "dst", "cost"))):
-        onward[src].append((dst, cost))
-    queue = sorted(zip(*(arrivals[name].to_pylist() for name in ("cost", "hops", "node"))))
-    reached = {}
-    while queue:
-        cost, hops, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = {"node": node, "cost": cost, "hops": hops}
-            for neighbour, step in onward[node]:
-                heapq.heappush(queue, (cost + step, hops + 1, neighbour))
-    return pa.Table.from_pylist(list(reached.values()), arrivals.select(["node", "cost", "hops"]).schema)
-
-
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:

@@ -1,14 +1,18 @@
-"""Send line protocol to a time-series store over its `/api/v2/write` endpoint."""
+"""Send line protocol to a time-series store over its `/api/v2/write` and `/api/v2/delete` endpoints."""
 
 import gzip
 import hashlib
 import http.client
+import json
+import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +23,7 @@ NO_ANSWER = 0
 NOT_SENT = -1
 _ACCEPTED = 204
 _ACCESS_REFUSED = (401, 403, 404)
+_LINES_REFUSED = (400, 413, 422)
 
 
 @dataclass(frozen=True)
@@ -42,28 +47,34 @@ class Store:
 Transport = Callable[[Store, str, bytes], int]
 
 
+def transports_of(store: Store) -> tuple[Transport, Transport]:
+    """How to write points to this store, and how to delete one."""
+    return (post_request, post_deletion) if store.is_live else (spool_request, partial(spool_request, kind="deleted"))
+
+
 def post_request(store: Store, precision: str, body: bytes) -> int:
     """Make one write request and return its HTTP status, or NO_ANSWER."""
-    query = urllib.parse.urlencode({"org": store.organisation, "bucket": store.bucket, "precision": precision})
-    request = urllib.request.Request(
-        f"{store.url.rstrip('/')}/api/v2/write?{query}",
-        data=gzip.compress(body),
-        headers={"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip"},
-    )
-    request.add_unredirected_header("Authorization", f"Token {store.token}")
-    try:
-        with urllib.request.urlopen(request, timeout=store.timeout_s) as response:
-            return response.status
-    except urllib.error.HTTPError as error:
-        return error.code
-    except (OSError, http.client.HTTPException):
-        return NO_ANSWER
+    headers = {"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip"}
+    return _post(store, "write", {"precision": precision}, gzip.compress(body), headers)
+
+
+def post_deletion(store: Store, precision: str, line: bytes) -> int:
+    """Delete the one timed point that `line` wrote."""
+    series, *_, epoch = re.split(r"(?<!\\) ", line.decode())
+    measurement, *tags = re.split(r"(?<!\\),", series)
+    pairs = [("_measurement", measurement), *(tag.split("=", 1) for tag in tags)]
+    values = [json.dumps(re.sub(r"\\([, =])", r"\1", value), ensure_ascii=False) for _, value in pairs]
+    predicate = " AND ".join(f"{name}={value}" for (name, _), value in zip(pairs, values))
+    seconds, nanoseconds = divmod(int(epoch), 10**9 if precision == "ns" else 1)
+    instant = f"{datetime.fromtimestamp(seconds, timezone.utc):%Y-%m-%dT%H:%M:%S}.{nanoseconds:09d}Z"
+    body = json.dumps({"start": instant, "stop": instant, "predicate": predicate}).encode()
+    return _post(store, "delete", {}, body, {"Content-Type": "application/json"})
 
 
-def spool_request(store: Store, precision: str, body: bytes) -> int:
+def spool_request(store: Store, precision: str, body: bytes, kind: str = "txt") -> int:
     """Keep the request in a folder, under a name made from its content so that a retry adds nothing."""
     file_system, root = open_folder(store.url)
-    name = f"{hashlib.sha256(body).hexdigest()}.txt"
+    name = f"{hashlib.sha256(body).hexdigest()}.{kind}"
     put_file(file_system, f"{root}/{store.organisation}/{store.bucket}/precision={precision}/{name}", body)
     return _ACCEPTED
 
@@ -71,21 +82,41 @@ def spool_request(store: Store, precision: str, body: bytes) -> int:
 def send_points(batches: Iterator[pa.RecordBatch], store: Store, transport: Transport) -> Iterator[pa.RecordBatch]:
     """Send each row's `point` and return the rows with the store's `status` and whether it `confirmed` them.
 
-    Once the store has stayed unavailable through all attempts, the task's other points are marked NOT_SENT.
+    A request that is refused for its lines is halved until only the bad ones are left. Once the store has stayed
+    unavailable through all attempts, the task's other points are marked NOT_SENT.
     """
     available = True
+
+    def statuses(precision: str, lines: list[str]) -> list[int]:
+        nonlocal available
+        if not available:
+            return [NOT_SENT] * len(lines)
+        status = _send_patiently(store, transport, precision, "\n".join(lines).encode())
+        available = not _is_transient(status)
+        if status in _LINES_REFUSED and (half := len(lines) // 2):
+            return statuses(precision, lines[:half]) + statuses(precision, lines[half:])
+        return [status] * len(lines)
+
     for batch in batches:
         for precision in batch["precision"].unique():
             alike = batch.filter(pc.equal(batch["precision"], precision))
             for start in range(0, alike.num_rows, store.lines_per_request):
                 rows = alike.slice(start, store.lines_per_request)
-                status = NOT_SENT
-                if available:
-                    body = "\n".join(rows["point"].to_pylist()).encode()
-                    status = _send_patiently(store, transport, precision.as_py(), body)
-                    available = not _is_transient(status)
-                rows = rows.append_column("status", pa.repeat(pa.scalar(status, pa.int32()), rows.num_rows))
-                yield rows.append_column("confirmed", pa.repeat(status == _ACCEPTED, rows.num_rows))
+                status = pa.array(statuses(precision.as_py(), rows["point"].to_pylist()), pa.int32())
+                yield rows.append_column("status", status).append_column("confirmed", pc.equal(status, _ACCEPTED))
+
+
+def _post(store: Store, action: str, parameters: dict[str, str], body: bytes, headers: dict[str, str]) -> int:
+    query = urllib.parse.urlencode({"org": store.organisation, "bucket": store.bucket, **parameters})
+    request = urllib.request.Request(f"{store.url.rstrip('/')}/api/v2/{action}?{query}", body, headers)
+    request.add_unredirected_header("Authorization", f"Token {store.token}")
+    try:
+        with urllib.request.urlopen(request, timeout=store.timeout_s) as response:
+            return response.status
+    except urllib.error.HTTPError as error:
+        return error.code
+    except (OSError, http.client.HTTPException):
+        return NO_ANSWER
 
 
 def _send_patiently(store: Store, transport: Transport, precision: str, body: bytes) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.session import session_settings
 from transitpulse.settings import MissingSetting
+from transitpulse.storage import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,14 +51,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that works like `stored`. Its tables lie in a new folder, which goes when the block ends."""
-    folder = scratch_folder(spark, "scratch")
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(location)
+    folder = NewFolder(spark, shared_folder(spark))
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _written(rows, f"{folder.path}/{uuid.uuid4().hex}")
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 @contextmanager
