@@ -87,6 +87,13 @@ def test_lines_of_the_newest_hours(spark, root, tmp_path):
     assert values(spark.read.parquet(root), "line") == ["at 08", "at 7"]
 
 
+def test_lines_from_the_flattened_table_need_no_json(spark, root, tmp_path):
+    base = write_raw_zone(tmp_path, {raw_path(hr=hr): document_text(f"at {hr}") for hr in ("06", "7", "08")})
+    main(["flatten", "--raw-zone", base, "--output", root])
+    main(["lines", "--flattened", root, "--hours", "2", "--save-to", f"{root}/lines"])
+    assert values(spark.read.parquet(f"{root}/lines"), "line") == ["at 08", "at 7"]
+
+
 def test_probe_of_one_file_prints_its_whole_schema(spark, root, tmp_path, capsys):
     file = tmp_path / "document.json"
     file.write_text(json.dumps(json.loads(document_text("Night line")) | {f"member{n}": n for n in range(1_500)}))

@@ -62,7 +62,7 @@ def volume(call: Invocation) -> None:
 def activity(call: Invocation) -> None:
     """Publish each hour's busiest lines and all modes."""
     sink = call.sink()
-    publish_hourly_activity(call.raw_journeys(), sink, call.arguments.feed, call.arguments.top_n)
+    publish_hourly_activity(call.journeys(), sink, call.arguments.feed, call.arguments.top_n)
 
 
 def load_activity(call: Invocation) -> None:
@@ -73,7 +73,7 @@ def load_activity(call: Invocation) -> None:
 
 def lines(call: Invocation) -> None:
     """Count raw journey records and distinct journeys per hour and line."""
-    call.present(by_dt_and_hr(line_journey_counts(landed(call.raw_journeys()))))
+    call.present(by_dt_and_hr(line_journey_counts(landed(call.journeys()))))
 
 
 def dashboard(call: Invocation) -> None:
@@ -192,9 +192,9 @@ COMMANDS = [
     Command(ingest, ["--tables", "--output", "--feed", *PERIOD, *TOPIC, *SINK]),
     Command(announce_missing, [*RAW_INPUT, "--output", "--feed", *TOPIC]),
     Command(volume, [*RAW_INPUT, "--feed", *SINK]),
-    Command(activity, [*RAW_INPUT, "--nested", "--feed", "--top-n", *SINK]),
+    Command(activity, [*RAW_INPUT, "--nested", "--flattened", "--feed", "--top-n", *SINK]),
     Command(load_activity, [*RAW_INPUT, "--output", "--feed", "--top-n", *SINK]),
-    Command(lines, [*RAW_INPUT, "--nested", "--save-to"]),
+    Command(lines, [*RAW_INPUT, "--nested", "--flattened", "--save-to"]),
     Command(dashboard, ["--tables", "--output", "--feed", *PERIOD, *TOPIC, *SINK]),
     Command(probe, [*RAW_INPUT, "--output"]),
     Command(flatten, [*RAW_INPUT, "--output"]),

@@ -11,6 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitpulse.jobs.silver import SilverJourneys
 from transitpulse.plans.activity import from_documents, from_raw_lines
 from transitpulse.plans.flat_tables import FLAT_TABLES
 from transitpulse.session import build_session
@@ -67,6 +68,7 @@ _OPTIONS = {
     "--file-prefix": {"default": FILE_PREFIX, "help": "how the names of landed files begin"},
     "--hours": {"type": int, "help": f"read only this many of the newest hours, such as {raw_zone.RECENT_HOURS}"},
     "--nested": {"action": "store_true", "help": "the files hold nested documents, not one journey to a line"},
+    "--flattened": {"help": "output folder of flatten, load-activity or dashboard, to read in place of any JSON"},
     "--output": {"required": True, "help": "folder for the job's tables and checkpoints"},
     "--save-to": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
     "--feed": {"default": FEED, "help": "name of the feed in messages and points"},
@@ -142,7 +144,10 @@ class Invocation:
         dates = sorted({hour.date().isoformat() for hour in hours})
         return raw_zone.within_hours(self._located(name, read_folder, dates), hours)
 
-    def raw_journeys(self) -> DataFrame:
+    def journeys(self) -> DataFrame:
+        """The journeys of the flattened table, of nested documents or of raw lines, limited to `--hours`."""
+        if self.arguments.flattened:
+            return SilverJourneys(self.spark, self.arguments.flattened).newest(self.arguments.hours)
         if self.arguments.nested:
             return from_documents(self.raw("raw_documents", raw_zone.read_documents))
         return from_raw_lines(self.raw("raw_journeys", raw_zone.read_lines))

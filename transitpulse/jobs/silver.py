@@ -16,6 +16,7 @@ from transitpulse.settings import require
 from transitpulse.sinks.tables import Batch, OutputTable, Period
 from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.sources.json_schemas import CALL_LISTS, document_schema
+from transitpulse.sources.raw_zone import newest_hours
 from transitpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -80,6 +81,11 @@ class SilverJourneys:
         entries = join_lookup(stored, places.select(*PLACE).distinct(), PLACE, "inner")
         return entries.withColumn("hour_start", hour_from_parts("dt", "hr"))
 
+    def newest(self, hours: int | None = None) -> DataFrame:
+        """The stored entries of the newest `hours` clock hours, or all of them, with `hour_start`."""
+        entries = self.journeys.read().withColumn("hour_start", hour_from_parts("dt", "hr"))
+        return entries if hours is None else entries.where(F.col("hour_start").isin(newest_hours(entries, hours)))
+
     def _remove(self, files: DataFrame) -> None:
         def marked(hours: list[Period]) -> DataFrame:
             return join_lookup(self.journeys.read(hours), files.selectExpr("path", "TRUE AS outdated"), ["path"])

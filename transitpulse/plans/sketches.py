@@ -1,8 +1,11 @@
-"""Approximate answers from mergeable summaries of bounded size, for volumes where exact ones cost too much."""
+"""Approximate answers from mergeable summaries of bounded size, for volumes where exact ones cost too much.
+
+A total would bring the sketches of all tasks to one reducer, so they are first merged in a fixed number of shards.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitpulse.functions.clock import utc_date
@@ -11,11 +14,11 @@ from transitpulse.plans.activity import at_zoom_levels, by_dt_and_hr
 from transitpulse.plans.calls import delay_s, has_delay
 
 SKETCH_LOG2_ENTRIES = 13
-RANK_ERROR = 0.001
+QUANTILE_SKETCH_SIZE = 4_096
 HEAVY_SHARE = 0.005
 COUNT_ERROR_SHARE = 0.001
+MERGE_SHARDS = 256
 
-_COARSE_LEVELS = {"line_day": ["dt", "line"], "day": ["dt"], "total": []}
 _QUANTILES = {"p50_delay_s": 0.5, "p95_delay_s": 0.95, "p99_delay_s": 0.99}
 
 
@@ -31,22 +34,32 @@ def journey_sketches(journeys: DataFrame) -> DataFrame:
 
 def distinct_journey_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct journeys per line and hour, line and day, day, and in total, from the sketches alone."""
-    merged = at_zoom_levels(sketches, _COARSE_LEVELS, sketch=F.theta_union_agg("sketch", SKETCH_LOG2_ENTRIES))
-    levels = merged.unionByName(sketches.withColumn("level", F.lit("line_hour")))
+    union = F.theta_union_agg("sketch", SKETCH_LOG2_ENTRIES)
+    line_days = at_zoom_levels(sketches, {"line_day": ["dt", "line"]}, sketch=union)
+    shard = F.pmod(F.hash("line"), F.lit(MERGE_SHARDS)).cast("string").alias("line")
+    shards = line_days.groupBy("dt", "hr", shard).agg(union.alias("sketch"))
+    totals = at_zoom_levels(shards, {"day": ["dt"], "total": []}, sketch=union)
+    levels = totals.unionByName(line_days).unionByName(sketches.withColumn("level", F.lit("line_hour")))
     return levels.withColumn("approx_journeys", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
-def delay_percentile_estimates(reports: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
-    """Median, 95th and 99th percentile of delay per day and line, and per day under the line ''."""
+def delay_percentile_estimates(reports: DataFrame, sketch_size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
+    """Median, 95th and 99th percentile of delay per day and line, and per day under the line ''.
+
+    They come from KLL sketches, which at the default size are off by less than a thousandth of the ranks.
+    """
     scopes = F.when(non_empty("line_ref"), F.array("line_ref", F.lit(""))).otherwise(F.array(F.lit("")))
     delays = reports.where(has_delay()).select(
         utc_date("ingest_time").alias("day"), F.explode(scopes).alias("line_ref"), delay_s().alias("delay")
     )
-    quantiles = F.percentile_approx("delay", list(_QUANTILES.values()), math.ceil(1 / rank_error))
+    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in _QUANTILES.items()]
     return (
-        delays.groupBy("day", "line_ref")
-        .agg(F.count("*").alias("reports"), *[quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)])
-        .select(F.col("day").cast("string").alias("dt"), "line_ref", "reports", *_QUANTILES)
+        delays.withColumn("shard", _task_shard())
+        .groupBy("day", "line_ref", "shard")
+        .agg(F.count("*").alias("reports"), F.kll_sketch_agg_double("delay", sketch_size).alias("sketch"))
+        .groupBy("day", "line_ref")
+        .agg(F.sum("reports").alias("reports"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .select(F.col("day").cast("string").alias("dt"), "line_ref", "reports", *quantiles)
     )
 
 
@@ -60,14 +73,21 @@ def heavy_hitters(reports: DataFrame, share: float = HEAVY_SHARE, error_share: f
     counters = math.ceil(3.5 / (error_share / 2))
     most_names = math.ceil(1 / (share - error_share))
     refs = reports.select(F.col("line_ref").alias("line"), F.col("stop_ref").alias("stop"))
+    accumulated = F.call_function("approx_top_k_accumulate", F.col("name"), F.lit(counters))
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", combined, F.lit(most_names))
     sketched = (
         refs.unpivot([], ["line", "stop"], "kind", "name")
         .where(non_empty("name"))
+        .withColumn("shard", _task_shard())
+        .groupBy("kind", "shard")
+        .agg(F.count("*").alias("total"), accumulated.alias("sketch"))
         .groupBy("kind")
-        .agg(
-            F.count("*").alias("total"),
-            F.call_function("approx_top_k", F.col("name"), F.lit(most_names), F.lit(counters)).alias("top"),
-        )
+        .agg(F.sum("total").alias("total"), top.alias("top"))
     )
     heavy = sketched.select("kind", "total", F.inline("top")).where(F.col("count") >= cut * F.col("total"))
     return heavy.select("kind", F.col("item").alias("name"), F.col("count").alias("approx_count"))
+
+
+def _task_shard() -> Column:
+    return F.spark_partition_id() % MERGE_SHARDS
