@@ -11,8 +11,9 @@ import pytest
 from tests import brute_force
 from tests.helpers import values
 from tests.llm.helpers import assert_matches_sql, corpus, odd_rows, prose, words
-from transitpulse.llm import queries
+from transitpulse.llm import near_duplicates, queries
 from transitpulse.llm.bottom_k import Likeness
+from transitpulse.llm.inverted_lists import BlockSize
 from transitpulse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 
 
@@ -38,7 +39,7 @@ def edited(original: list[str], changes: int, draw: random.Random) -> list[str]:
 
 
 def crowded_corpus() -> list[tuple]:
-    """A crowd round the threshold, a long chain, and texts that only share a passage."""
+    """A crowd near the threshold, a long chain, and texts that only share a passage."""
     draw, original, link = random.Random(0), words(120, 1), words(100, 2)
     texts = [original, *(edited(original, draw.randint(0, 4), draw) for _ in range(120))]
     for _ in range(40):
@@ -48,13 +49,31 @@ def crowded_corpus() -> list[tuple]:
     return [(n, " ".join(text)) for n, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("threshold", "block_shingles"), [("0.85", 100_000), ("0.85", 1_500), ("0.8", 400)])
-def test_groups_are_those_of_all_pairs_however_small_the_blocks(spark, threshold, block_shingles):
+@pytest.mark.parametrize(
+    ("threshold", "block_size"),
+    [("0.85", BlockSize(texts=1_000)), ("0.85", BlockSize(shingles=600)), ("0.8", BlockSize(texts=1))],
+)
+def test_groups_are_those_of_all_pairs_however_small_the_blocks(spark, threshold, block_size):
     rows = crowded_corpus()
-    found = group_near_duplicates(corpus(spark, rows), Likeness(float(threshold)), block_shingles)
+    found = group_near_duplicates(corpus(spark, rows), Likeness(float(threshold)), block_size)
     assert Counter(values(found)) == all_pairs(rows, Fraction(threshold))
 
 
+def test_a_crowd_of_near_and_not_so_near_copies_takes_linear_work_in_small_blocks(spark, monkeypatch):
+    draw, original, block_rows = random.Random(0), words(150, 1), []
+    texts = [original, *(edited(original, draw.randint(1, 6), draw) for _ in range(1_000))]
+    rows, in_blocks = [(n, " ".join(text)) for n, text in enumerate(texts)], near_duplicates._in_blocks
+
+    def counted(seats, *rest):
+        block_rows.extend(values(seats.groupBy("block").count(), "count"))
+        return in_blocks(seats, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_in_blocks", counted)
+    found = group_near_duplicates(corpus(spark, rows), Likeness(0.85), BlockSize(texts=20))
+    assert Counter(values(found)) == all_pairs(rows, Fraction("0.85"))
+    assert max(block_rows) < 80 and sum(block_rows) < 3 * len(rows)
+
+
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     twenty, hundred = words(24, 5), words(104, 6)
     on_the_edge = [twenty, twenty[:-3], hundred, hundred[:-16]]

@@ -1,11 +1,11 @@
 """Groups of near-duplicate documents, found with bottom-k MinHash sketches and confirmed on the full sets.
 
 1. Copies collapse into one node per distinct text, with one sketch.
-2. Inverted lists of the sketches' values tell which nodes may be linked. A node joins only the lists of its rarer
-   values, so a passage that many documents share does not make them candidates.
-3. Every candidate gets a home: a block of bounded size with others from its lists. Tasks link the texts of a block.
-4. Where a list still holds several components, nodes visit other blocks: first only that of the list's largest
-   component, which settles a crowd of near copies in linear time, and then all that remain, so that no link is lost.
+2. Inverted lists of the sketches' values tell which nodes may be linked, and give each of those a home: a block of
+   bounded size. Within a block, overlaps of sketches propose links, the union sketch filters and the full sets decide.
+3. A crowd of near copies fills many blocks. Its nodes visit other blocks, to be linked there in the same way: first
+   only that of the crowd's hub, then all in which their rarest shingles still allow a link. So no link is lost, and a
+   copy that has drifted too far from the others is not compared with each of them.
 
 Pairs of documents are never rows: tasks give out only the links that join two components.
 """
@@ -15,24 +15,22 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transitpulse.llm.blocks import list_array, map_blocks, map_partitions, rows_of
 from transitpulse.llm.bottom_k import BlockIndex, Likeness, Member
 from transitpulse.llm.corpus import id_and_text, join_by_text, text_key
+from transitpulse.llm.inverted_lists import BlockSize, dealt, home_blocks, rare_lists, remaining_visits, visits_to_hubs
 from transitpulse.operators.graph import connected_components
 from transitpulse.workspace import Keep, scratch_tables, stored
 
-BLOCK_SHINGLES = 200_000
-
-# What a text costs in a block besides its shingles, so that a block of tiny texts is bounded too.
-_TEXT_OVERHEAD = 200
 _OUTPUT_ROWS = 10_000
 
 
 def group_near_duplicates(
-    documents: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame, likeness: Likeness = Likeness(), block_size: BlockSize = BlockSize()
 ) -> DataFrame:
     """Per row `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and whether it is `kept`.
 
@@ -40,7 +38,7 @@ def group_near_duplicates(
     rows get equal results. A null id names no group unless the group has no other. Other columns are ignored.
     """
     rows = id_and_text(documents).select("doc_id", text_key())
-    judged = rows.join(_groups_by_text(documents, likeness, block_shingles), "text_key", "left")
+    judged = rows.join(_groups_by_text(documents, likeness, block_size), "text_key", "left")
     first = F.when(F.col("n_shingles").isNull(), F.col("doc_id")).otherwise(F.col("survivor.doc_id"))
     return judged.select(
         "doc_id",
@@ -51,10 +49,10 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame, likeness: Likeness = Likeness(), block_size: BlockSize = BlockSize()
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that of the least `doc_id`, once even if it is repeated."""
-    groups = _groups_by_text(documents, likeness, block_shingles)
+    groups = _groups_by_text(documents, likeness, block_size)
     survivors = groups.where("text_key = survivor.text_key").select("survivor", F.lit(True).alias("stays"))
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key()).alias("survivor")
     rows = documents.select(F.struct("*").alias("row"), identity).dropDuplicates(["survivor"])
@@ -62,92 +60,90 @@ def drop_near_duplicates(
     return rows.join(survivors, "survivor", "left").where(F.col("stays") | wordless).select("row.*")
 
 
-def _groups_by_text(documents: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
+def _groups_by_text(documents: DataFrame, likeness: Likeness, block_size: BlockSize) -> DataFrame:
     """Per distinct text with words: `text_key`, `n_shingles`, and the `survivor` (id and text key) of its group."""
     texts = id_and_text(documents).select("*", text_key())
     with scratch_tables(documents.sparkSession) as keep:
         nodes = keep(_sketched_nodes(texts, likeness))
-        lists = keep(_inverted_lists(nodes, likeness, keep))
-        members = keep(_with_texts(_homes(lists, nodes, block_shingles, keep), nodes, texts, keep))
+        lists = keep(rare_lists(nodes, F.least(_must_share(likeness), F.lit(likeness.least_shared)), keep))
+        members = keep(_with_texts(home_blocks(lists, block_size, keep), nodes, texts, keep))
         labels = keep(_link_at_home(members, likeness))
-        for plan_visits in (_visit_largest, _visit_all):
-            visits = keep(plan_visits(keep(lists.join(labels, "node")), keep))
-            if visits.isEmpty():
-                continue
-            links = keep(_link_visitors(members.join(labels.drop("block"), "node"), visits, likeness))
-            if not links.isEmpty():
-                labels = keep(_merged(labels, links, keep))
+        straddlers = members.where("straddles").select("node", "text")
+        if not straddlers.isEmpty():
+            labels = _link_across_blocks(straddlers, labels, likeness, block_size, keep)
         return stored(_with_survivors(nodes, labels, keep), "near-duplicates")
 
 
-def _sketched_nodes(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def sketch(block: pa.RecordBatch) -> dict:
+def _hashed(texts: DataFrame, likeness: Likeness, retained: int | None = None) -> DataFrame:
+    """Replace `text` by `n_shingles` and the least `retained` of their `hashes`, or all."""
+
+    def hash_block(block: pa.RecordBatch) -> dict:
         sets = likeness.hashed_sets(block["text"])
-        return {
-            "doc_id": block["doc_id"],
-            "text_key": block["text_key"],
-            "n_shingles": [len(hashes) for hashes in sets],
-            "sketch": list_array([hashes[: likeness.sketch_size] for hashes in sets]),
-        }
-
-    sketched = map_blocks(texts, sketch, "doc_id long, text_key binary, n_shingles long, sketch array<long>")
-    alike = (F.first(name).alias(name) for name in ("n_shingles", "sketch"))
-    nodes = sketched.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), *alike)
-    return nodes.withColumn("node", F.monotonically_increasing_id())
+        least = list_array([hashes[:retained] for hashes in sets])
+        return dict(zip(block.schema.names, block.columns), n_shingles=list(map(len, sets)), hashes=least)
 
+    added = StructType.fromDDL("n_shingles long, hashes array<long>")
+    return map_blocks(texts, hash_block, StructType([*texts.drop("text").schema, *added]))
 
-def _inverted_lists(nodes: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
-    """Rows (`value`, `node`) such that two linked nodes meet in at least one list.
 
-    If two sketches must share n values, the rarest of those is among the n - 1 commonest of neither sketch.
-    """
-    ratio = likeness.threshold
-    exact = F.expr(f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
-    must_share = F.least(exact, F.lit(likeness.least_shared)).alias("must_share")
-    postings = nodes.select("node", must_share, F.explode("sketch").alias("value"))
-    lengths = keep(postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"))
-    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("length"), "value"))
-    ranked = postings.join(lengths, "value").withColumn("commonness", commonness)
-    return ranked.where("commonness >= must_share").select("value", "node")
+def _sketched_nodes(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    sketched = _hashed(texts, likeness, likeness.sketch_size).where("n_shingles > 0")
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "hashes"))
+    nodes = sketched.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), *alike)
+    return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _homes(lists: DataFrame, nodes: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
-    """A `block` per candidate `node`. Nodes gather round the least node in their lists; a crowd is dealt by hash."""
-    leaders = lists.groupBy("value").agg(F.min("node").alias("leader"), F.count("*").alias("length"))
-    homes = lists.join(keep(leaders.where("length > 1")), "value").groupBy("node").agg(F.min("leader").alias("home"))
-    homes = keep(homes.join(nodes.select("node", "n_shingles"), "node"))
-    parts = F.ceil(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD) / block_shingles).alias("parts")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    return homes.join(keep(homes.groupBy("home").agg(parts)), "home").select("node", block)
+def _must_share(likeness: Likeness) -> Column:
+    """The fewest shingles that a set has in common with any near duplicate."""
+    ratio = likeness.threshold
+    return F.expr(f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
 
 
 def _with_texts(homes: DataFrame, nodes: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
     wanted = keep(homes.join(nodes.select("node", "text_key", F.col("doc_id").alias("first_id")), "node"))
     found = join_by_text(texts, wanted, "inner").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return found.select("node", "block", "text").dropDuplicates(["node"])
+    return found.select("node", "block", "straddles", "text").dropDuplicates(["node"])
 
 
 def _link_at_home(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per `node` its `block` and its `label`: the size and the name of its component, so that labels order by size."""
+    """Per `node` its `block` and its `component` there, which is named after one of its nodes."""
 
     def link(block: int, index: BlockIndex, residents: list[Member], _: Iterator[Member]) -> Iterator[tuple]:
         for place, member in enumerate(residents):
             index.link(member, among=place)
-        for member, component in zip(residents, index.components):
-            yield member.component, block, (int((index.components == component).sum()), int(component))
+        for member, component in zip(residents, index.components.tolist()):
+            yield member.component, block, component
 
     rows = members.select("block", F.lit(False).alias("visiting"), F.col("node").alias("component"), "text")
-    return _in_blocks(rows, likeness, link, "node long, block long, label struct<size: long, component: long>")
+    return _in_blocks(rows, likeness, link, "node long, block long, component long")
 
 
-def _link_visitors(members: DataFrame, visits: DataFrame, likeness: Likeness) -> DataFrame:
+def _link_across_blocks(
+    texts: DataFrame, labels: DataFrame, likeness: Likeness, block_size: BlockSize, keep: Keep
+) -> DataFrame:
+    """The `labels` once the nodes of these `texts` have paid their visits."""
+    entries = rare_lists(_hashed(texts, likeness), _must_share(likeness), keep).join(labels, "node")
+    for plan_visits in (visits_to_hubs, remaining_visits):
+        entries = keep(entries)
+        visits = keep(plan_visits(entries, likeness, keep))
+        if not visits.isEmpty():
+            links = keep(_link_visitors(texts, entries, dealt(visits, "block", block_size, keep), likeness))
+            merges = connected_components(links).toDF("component", "leader")
+            entries, labels = _merged(entries, merges), _merged(labels, merges)
+    return keep(labels)
+
+
+def _link_visitors(texts: DataFrame, entries: DataFrame, visits: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `part` of a block's visitors meets a copy of its own of the block, so a much visited one is no hot spot."""
+
     def link(_: int, index: BlockIndex, residents: list[Member], visitors: Iterator[Member]) -> Iterator[tuple]:
         for visitor in visitors:
             yield from index.link(visitor)
 
-    hosts = members.join(visits.select("block").distinct(), "block").withColumn("visiting", F.lit(False))
-    guests = members.drop("block").join(visits, "node").withColumn("visiting", F.lit(True))
-    rows = hosts.unionByName(guests).select("block", "visiting", "label.component", "text")
+    residents = entries.select("node", "component", "block").distinct()
+    hosts = residents.join(visits.select("block", "part").distinct(), "block").withColumn("visiting", F.lit(False))
+    seats = hosts.unionByName(visits.drop("n_shingles").withColumn("visiting", F.lit(True)))
+    rows = seats.join(texts, "node").select(F.col("part").alias("block"), "visiting", "component", "text")
     return _in_blocks(rows, likeness, link, "src long, dst long")
 
 
@@ -171,42 +167,14 @@ def _in_blocks(rows: DataFrame, likeness: Likeness, link: Callable[..., Iterator
     return map_partitions(gathered, lambda batches: batched(results(batches), _OUTPUT_ROWS), schema)
 
 
-def _outsiders(entries: DataFrame, keep: Keep) -> DataFrame:
-    """The entries outside their list's largest component, with a block that holds it, in lists of several blocks."""
-    largest = F.max(F.struct("label", "block")).alias("largest")
-    divided = ((F.min("label") != F.max("label")) & (F.min("block") != F.max("block"))).alias("divided")
-    unsettled = keep(entries.groupBy("value").agg(largest, divided).where("divided"))
-    return entries.join(unsettled, "value").where(F.col("label") < F.col("largest.label"))
-
-
-def _visit_largest(entries: DataFrame, keep: Keep) -> DataFrame:
-    away = _outsiders(entries, keep).where(F.col("block") != F.col("largest.block"))
-    return away.select("node", "largest.block").distinct()
-
-
-def _visit_all(entries: DataFrame, keep: Keep) -> DataFrame:
-    """Send outsiders wherever a list of their block goes on in a larger component. Routes are planned per block."""
-    outsiders = keep(_outsiders(entries, keep).select("value", "node", "label", F.col("block").alias("origin")))
-    origins = outsiders.groupBy("value", "origin").agg(F.min("label").alias("smallest"))
-    hosts = entries.groupBy("value", "block").agg(F.max("label").alias("largest"))
-    routes = origins.join(hosts, "value").where("origin != block AND smallest < largest")
-    routes = routes.groupBy("origin", "block").agg(F.max("largest").alias("largest"))
-    return outsiders.drop("value").distinct().join(routes, "origin").where("label < largest").select("node", "block")
-
-
-def _merged(labels: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
-    parts = labels.select("node", "block", "label.*")
-    joined = keep(parts.join(connected_components(links), "node").select("component", "size", "leader"))
-    totals = keep(joined.groupBy("leader").agg(F.sum("size").alias("size")))
-    label = F.struct("size", F.col("leader").alias("component")).alias("merged")
-    renamed = keep(joined.drop("size").join(totals, "leader").select("component", label))
-    relabelled = labels.join(renamed, F.col("label.component") == F.col("component"), "left")
-    return relabelled.select("node", "block", F.coalesce("merged", "label").alias("label"))
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    renamed = rows.join(merges, "component", "left").withColumn("component", F.coalesce("leader", "component"))
+    return renamed.drop("leader")
 
 
 def _with_survivors(nodes: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     itself = F.struct("doc_id", "text_key")
-    labelled = nodes.drop("sketch").join(labels.select("node", "label.component"), "node", "left")
+    labelled = nodes.drop("hashes").join(labels.drop("block"), "node", "left")
     first = F.min_by(itself, F.struct(F.isnull("doc_id"), itself)).alias("survivor")
     survivors = keep(labelled.where("component IS NOT NULL").groupBy("component").agg(first))
     grouped = labelled.withColumn("component", F.coalesce("component", "node")).join(survivors, "component", "left")
