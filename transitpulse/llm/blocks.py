@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 BLOCK_BYTES = 2 << 20
 
 _ROW_BYTES = 64
+# By default Spark hands Python 64 MB at a time, of which each task holds several copies outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 # Either whole columns by name, or rows as tuples in the order of the schema.
 Output = Mapping[str, object] | Iterable[tuple]
@@ -24,7 +27,12 @@ def map_partitions(
     schema: str | StructType,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Hand each partition to `work` as a stream of blocks, each of about `block_bytes` of text plus one row."""
+    """Hand each partition to `work` as a stream of blocks, each of about `block_bytes` of text plus one row.
+
+    Only the session can bound the batches that blocks are cut from. If it has no such bound yet, it is given one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -82,5 +90,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         for column in batch.columns:
             if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
                 weights += pc.binary_length(column).fill_null(0).to_numpy()
-        for start, end in pairwise(run_edges(offsets_of(weights)[:-1] // size).tolist()):
+        offsets = offsets_of(weights)
+        parts = max(1, round(offsets[-1] / size))
+        for start, end in pairwise(run_edges(offsets[:-1] * parts // offsets[-1]).tolist()):
             yield batch.slice(start, end - start)
