@@ -41,6 +41,9 @@ def map_partitions(
             columns = output if isinstance(output, Mapping) else dict(zip(arrow_schema.names, zip(*output)))
             if columns:
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # A worker outlives its task. Arrow's allocator and the system's would each keep their peak for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -18,7 +18,7 @@ from transitpulse.llm.blocks import offsets_of, utf8_bytes
 
 ENCODING_BLOCK_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 4 << 20
 _CHUNKS_PER_CALL = 256
 _PROBE = "It's a  test, isn't it?! Été, déjà.\n\nNew line \n 12.5 units; x:y ΟΔΟΣ. 日本 語 end. "
 
