@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -10,8 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import values
 from tests.llm.helpers import CLASHING, prose, with_clashes
+from tests.llm.made_up_site import STYLES, PageMaker
 from transitpulse.llm import queries
-from transitpulse.llm.main_text import best_stretch, extract_main_text, fit_weights, label_by_markup, main_text
+from transitpulse.llm.main_text import (
+    TokenWeights,
+    best_stretch,
+    extract_main_text,
+    fit_weights,
+    label_by_markup,
+    main_text,
+)
 
 TITLE, FIRST, SECOND, NOISE = "A made up headline here", prose(60, 1), prose(50, 2), prose(25, 3)
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
@@ -74,6 +83,25 @@ def test_held_out_pages_without_their_markers(pages, weights):
     assert sum(text == article_of(marked) for text, marked in found) >= 0.95 * len(found) > 0
 
 
+def test_held_out_pages_of_a_site_on_which_only_some_mark_their_article(spark):
+    training = [PageMaker(seed, style).make()[:1] for seed in range(100) for style in STYLES]
+    weights = fit_weights(label_by_markup(spark.createDataFrame(training, "html string")))
+    for style, least_precision in zip(STYLES, (1, 1, 0.97)):
+        right = wanted = given = 0
+        for markup, article in (PageMaker(seed, style).make() for seed in range(100, 200)):
+            found, truth = Counter(main_text(markup, weights).split()), Counter(article.split())
+            right, wanted, given = right + (found & truth).total(), wanted + truth.total(), given + found.total()
+        assert right >= 0.99 * wanted and right >= least_precision * given, style
+
+
+def test_marked_pages_teach_what_the_densest_element_of_unmarked_ones_misses(spark):
+    unmarked = f"<div><h1>{TITLE}</h1>{BODY}</div><div><div><blockquote>{NOISE}</blockquote></div></div>"
+    marked = [(f"<article>{unmarked}</article><!-- page {n} -->",) for n in range(200)]
+    taught = fit_weights(label_by_markup(spark.createDataFrame(marked, "html string")))
+    assert main_text(unmarked, TokenWeights()) == f"{TITLE}\n{FIRST}\n{SECOND}"
+    assert main_text(unmarked, taught) == f"{TITLE}\n{FIRST}\n{SECOND}\n{NOISE}"
+
+
 def test_labels_decide_what_is_kept(spark):
     markup = f"<article><h1>{TITLE}</h1>{BODY}</article><div><blockquote>{NOISE}</blockquote></div>"
     for article in (f"{TITLE}\n{FIRST}\n{SECOND}\n{NOISE}", f"{FIRST}\n{SECOND}"):

@@ -33,13 +33,16 @@ _FURNITURE_NAMES = re.compile(
       | sponsor|subscribe|widget""",
     re.VERBOSE,
 )
+# A name such as `has-sidebar` tells what stands beside an element, not what it is.
+_LAYOUT_NAMES = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+")
 _HEADLINE_BONUS = 1.5
 
 
 class Token(NamedTuple):
     """A tag, which has no text, or the text between two tags."""
 
-    # "core" inside the element that most likely holds the article, else "headline" or "margin".
+    # On a page that marks its article, "marked" inside that and "beside" it. On others, "dense" inside the element
+    # with most prose and else "margin". On both, "headline" for an <h1> that lies outside.
     place: str
     # "furniture" inside a menu, advert or the like, "links" in a block of nothing but links, else "prose".
     zone: str
@@ -56,14 +59,14 @@ class Token(NamedTuple):
 class _Element:
     def __init__(self, name: str, attributes: str, parent: "_Element | None"):
         self.name, self.parent = name, parent
-        self.naming = " ".join(_NAMING.findall(attributes)).lower() if attributes else ""
+        self.naming = _LAYOUT_NAMES.sub("", " ".join(_NAMING.findall(attributes)).lower()) if attributes else ""
         self.hidden = bool(attributes and _HIDDEN.search(attributes))
         self.block = self if parent is None or name in _BLOCKS else parent.block
         self.in_link = name == "a" or bool(parent and parent.in_link)
         self.in_article = name in ("article", "main") or bool(parent and parent.in_article)
         self.has_headline, self.has_main, self.has_blocks = name == "h1", name == "main", False
         self.own_words = self.words = self.link_words = self.prose_words = self.density = 0
-        self.place, self.zone = "margin", "prose"
+        self.zone = "prose"
 
 
 class Page:
@@ -82,10 +85,23 @@ class Page:
                 self._add_tag(match["name"].lower(), match["closing"], match["attributes"])
         self._add_text(markup[position:])
         self._find_zones()
-        self.marks_article = self._find_core()
+        self._densest = self._find_densest()
+        self._marked = self._find_marked("article") or self._find_marked("main")
 
-    def tokens(self) -> list[Token]:
-        return [Token(element.place, element.zone, *rest) for element, *rest in self._pieces]
+    @property
+    def marks_article(self) -> bool:
+        return self._marked is not None
+
+    def tokens(self, heed_marks: bool = True) -> list[Token]:
+        """The page's tokens; without `heed_marks`, as they would be if it did not mark its article."""
+        if heed_marks and self._marked:
+            places = {None: "beside", self._marked: "marked"}
+        else:
+            places = {None: "margin"} | {one: "dense" for one in self._elements if _continues(one, self._densest)}
+        for element in self._elements:
+            inherited = places[element.parent]
+            places.setdefault(element, "headline" if element.name == "h1" and inherited == places[None] else inherited)
+        return [Token(places[element], element.zone, *rest) for element, *rest in self._pieces]
 
     def _add_text(self, source: str) -> None:
         if source:
@@ -137,8 +153,8 @@ class Page:
             else:
                 element.zone = element.parent.zone
 
-    def _find_core(self) -> bool:
-        """Take the fullest <article> or <main>, or else the element whose paragraphs hold most prose. Tell which."""
+    def _find_densest(self) -> _Element:
+        """The element whose paragraphs hold most prose."""
         for element in reversed(self._elements):
             prose = element.own_words * (element.zone == "prose")
             element.prose_words += prose
@@ -150,24 +166,13 @@ class Page:
             holder.density += prose
             if holder.parent:
                 holder.parent.block.density += prose / 2
-        best = max(self._elements, key=lambda one: one.density * (_HEADLINE_BONUS if one.has_headline else 1))
-        marked = self._marked("article", best) or self._marked("main", best)
-        if marked:
-            core = [max(marked, key=lambda element: (element.has_headline, element.prose_words))]
-        else:
-            core = [element for element in self._elements if _continues(element, best)]
-        for element in core:
-            element.place = "core"
-        for element in self._elements[1:]:
-            if element.place != "core":
-                inherited = element.parent.place
-                element.place = "headline" if element.name == "h1" and inherited == "margin" else inherited
-        return bool(marked)
-
-    def _marked(self, name: str, densest: _Element) -> list[_Element]:
-        """The elements of this name, except for teasers: those without the headline and with little prose."""
-        named = (element for element in self._elements if element.name == name and element.prose_words)
-        return [element for element in named if element.has_headline or 2 * element.prose_words >= densest.density]
+        return max(self._elements, key=lambda one: one.density * (_HEADLINE_BONUS if one.has_headline else 1))
+
+    def _find_marked(self, name: str) -> _Element | None:
+        """The fullest element of this name that is no teaser: one without the headline and with little prose."""
+        named = (one for one in self._elements if one.name == name and one.prose_words)
+        full = (one for one in named if one.has_headline or 2 * one.prose_words >= self._densest.density)
+        return max(full, key=lambda one: (one.has_headline, one.prose_words), default=None)
 
 
 def _is_furniture(element: _Element, page_words: int) -> bool:

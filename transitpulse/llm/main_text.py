@@ -8,6 +8,7 @@ nothing, while for a menu it is the other way round. One linear scan finds the b
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,9 +22,12 @@ TRAINING_PAGES = 2_000
 
 # The share inside the article that is assumed, by place and zone, until labelled pages say otherwise.
 _ASSUMED_SHARES = {
-    ("core", "prose"): 0.95,
-    ("core", "furniture"): 0.8,
-    ("core", "links"): 0.3,
+    ("marked", "prose"): 0.99,
+    ("marked", "furniture"): 0.8,
+    ("marked", "links"): 0.3,
+    ("dense", "prose"): 0.95,
+    ("dense", "furniture"): 0.8,
+    ("dense", "links"): 0.3,
     ("headline", "prose"): 0.99,
     ("margin", "prose"): 0.05,
 }
@@ -63,7 +67,7 @@ def label_by_markup(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> D
         for markup in block["html"].to_pylist():
             page = Page(markup)
             if page.marks_article:
-                yield markup, _text([token for token in page.tokens() if token.place == "core"])
+                yield markup, _text([token for token in page.tokens() if token.place == "marked"])
 
     lot = F.xxhash64("html") / 2.0**64 + 0.5
     generous = pages.select("html").where(F.isnotnull("html") & (lot * pages.count() <= 2 * training_pages))
@@ -72,22 +76,26 @@ def label_by_markup(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> D
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:
-    """Learn from pages (`html`) whose main text is known (`article`, one block per line). Nulls teach nothing."""
+    """Learn from pages (`html`) whose main text is known (`article`, one block per line). Nulls teach nothing.
+
+    A page that marks its article is also counted as if it did not, which teaches the weights for unmarked pages.
+    """
 
     def count(block: pa.RecordBatch) -> Iterator[tuple]:
         inside, total = Counter(), Counter()
         for markup, article in rows_of(block, "html", "article"):
-            tokens, lines = Page(markup).tokens(), set(article.split("\n"))
-            found = [places for text, places in _text_blocks(tokens) if text in lines]
+            page, lines = Page(markup), set(article.split("\n"))
+            views = [page.tokens(), page.tokens(heed_marks=False)] if page.marks_article else [page.tokens()]
+            found = [places for text, places in _text_blocks(views[0]) if text in lines]
             region = range(found[0].start, found[-1].stop) if found else range(0)
-            for place, token in enumerate(tokens):
+            for place, token in chain(*map(enumerate, views)):
                 total[_feature(token)] += _size(token)
                 inside[_feature(token)] += _size(token) * (place in region)
         return ((*feature, inside[feature], total[feature]) for feature in total)
 
     schema = "place string, zone string, is_word boolean, name string, inside long, total long"
     counts = map_blocks(labelled.select("html", "article").dropna(), count, schema)
-    # Features come from fixed lists, so there are fewer than two thousand.
+    # Features come from fixed lists, so there are fewer than three thousand.
     return TokenWeights(counts.groupBy("place", "zone", "is_word", "name").sum("inside", "total").collect())
 
 
