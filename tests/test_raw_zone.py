@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import document_text, raw_path, values, write_raw_zone
+from transitpulse.session import session_settings
 from transitpulse.sinks.raw_zone import land_documents
 from transitpulse.sources import raw_zone
 from transitpulse.streaming.landing import SilverStream
@@ -37,17 +38,26 @@ def test_documents_are_read_whole_except_unfinished_and_marker_files(spark, tmp_
 def test_one_file_can_be_read_and_listed(spark, tmp_path):
     write_raw_zone(tmp_path, FILES)
     file = f"{tmp_path}{raw_path()}"
-    lines = raw_zone.read_numbered_lines(spark, file)
-    assert values(lines) == [(file, 1, "one"), (file, 2, ""), (file, 3, "two")]
-    assert values(raw_zone.read_lines(spark, file)) == values(lines, "path", "content")
+    lines = raw_zone.number_lines(raw_zone.read_lines(spark, file))
+    assert values(lines, "path", "line_no", "content") == [(file, 1, "one"), (file, 2, ""), (file, 3, "two")]
     assert values(raw_zone.list_files(spark, file), "path") == [file]
 
 
+def test_the_lines_of_large_files_are_numbered_across_tasks(spark, tmp_path):
+    counting = "".join(f"{number}\n" for number in range(1, 20_001))
+    base = write_raw_zone(tmp_path, {raw_path(hr=hr): counting for hr in ("07", "08")})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1"}):
+        lines = raw_zone.locate(raw_zone.read_lines(spark, base))
+        assert len(set(values(lines, "split_start"))) > 5
+        numbered = raw_zone.number_lines(lines)
+    assert values(numbered, "line_no", "content") == sorted([(n, str(n)) for n in range(1, 20_001)] * 2)
+
+
 def test_an_empty_zone_has_no_rows(spark, tmp_path):
     assert raw_zone.read_documents(spark, str(tmp_path), with_empty_files=True).count() == 0
 
 
-@pytest.mark.parametrize("read", [raw_zone.read_lines, raw_zone.read_numbered_lines])
+@pytest.mark.parametrize("read", [raw_zone.read_lines, raw_zone.read_documents])
 def test_files_outside_the_recent_hours_are_not_opened(spark, tmp_path, read):
     base = write_raw_zone(tmp_path, {raw_path(hr="07"): "old", raw_path(hr="8"): "recent", raw_path(hr="09"): ""})
     # A checksum file with made-up content, which makes Hadoop fail as soon as the old file is read.
@@ -77,6 +87,8 @@ def test_a_stream_takes_each_landed_file_once(spark, root, tmp_path):
     assert values(journeys, "source") == ["a b+c 5%", "north"]
 
 
-def test_landing_cannot_leave_the_output_root(spark, root):
-    with pytest.raises(Exception, match="leads out of the output root"):
-        land_documents(spark.createDataFrame([("/a/../../b", "x")], "path string, content string"), root)
+def test_landing_cannot_leave_the_output_root_and_goes_on(spark, root, tmp_path):
+    documents = spark.createDataFrame([("/a/../../b", 1, "x"), ("/c", 2, "y")], ["hdfs_path", "kept_id", "content"])
+    outcomes = values(land_documents(documents, root), "kept_id", "landing_error")
+    assert outcomes == [(1, "the path leads out of its folder"), (2, None)]
+    assert [file for file in tmp_path.rglob("*") if file.is_file()] == [Path(root, "c")]

@@ -99,7 +99,7 @@ def flatten(call: Invocation) -> None:
 
 def validate_journeys(call: Invocation) -> None:
     """Split raw journey lines into typed records and a quarantine."""
-    validated = validation.validate_journeys(call.raw("raw_journeys"), call.arguments.output)
+    validated = validation.validate_journeys(call.numbered_lines(), call.arguments.output)
     call.present(validated.everything().groupBy("verdict").count())
 
 
@@ -117,7 +117,7 @@ def decode_summaries(call: Invocation) -> None:
 
 def compact(call: Invocation) -> None:
     """Copy small raw journey files into few large ones per hour."""
-    run = compact_raw_zone(call.raw("raw_journeys"), call.arguments.output)
+    run = compact_raw_zone(call.numbered_lines(), call.arguments.output)
     call.present(run.hours)
     call.present(run.skipped_paths)
 

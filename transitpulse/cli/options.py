@@ -35,7 +35,7 @@ FolderReader = Callable[[SparkSession, str, Dates], DataFrame]
 _FOLDER_READERS: dict[str, FolderReader] = {
     "raw_files": raw_zone.list_files,
     "raw_documents": partial(raw_zone.read_documents, with_empty_files=True),
-    "raw_journeys": raw_zone.read_numbered_lines,
+    "raw_journeys": raw_zone.read_lines,
 }
 
 
@@ -150,7 +150,12 @@ class Invocation:
             return SilverJourneys(self.spark, self.arguments.flattened).newest(self.arguments.hours)
         if self.arguments.nested:
             return from_documents(self.raw("raw_documents", raw_zone.read_documents))
-        return from_raw_lines(self.raw("raw_journeys", raw_zone.read_lines))
+        return from_raw_lines(self.raw("raw_journeys"))
+
+    def numbered_lines(self) -> DataFrame:
+        """The raw journey lines with their `line_no`, which only the table has from the start."""
+        lines = self.raw("raw_journeys")
+        return raw_zone.number_lines(lines) if self.arguments.raw_zone else lines
 
     def store(self) -> StoreSink:
         given, token = self.arguments, os.environ.get(TOKEN_VARIABLE, "")

@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from transitpulse.functions.paths import folder_dt, folder_hour_start, folder_hr, folder_source, landing_folders
 from transitpulse.operators.barrier import evaluate_once
+from transitpulse.operators.lookup import join_lookup
 from transitpulse.session import listing_on_all_cores
 from transitpulse.settings import FILE_PREFIX
 from transitpulse.storage import Folder
 from transitpulse.tasks.files import list_folders, read_files
+from transitpulse.workspace import materialize, stored
 
 RECENT_HOURS = 24
 MAX_DOCUMENTS_PER_BATCH = 10_000
@@ -123,16 +125,20 @@ def follow_documents(spark: SparkSession, base: str, max_files: int = MAX_DOCUME
 
 
 def read_lines(spark: SparkSession, base: str, dates: Sequence[str] | None = None) -> DataFrame:
-    """`path` and `content` of every text line. Files of any size are split between tasks, so lines have no number."""
+    """`path` and `content` of every text line. A large file is split between tasks, each from its `split_start`."""
     lines = _load(spark, spark.read.format("text"), base, dates)
-    return lines.select(_plain_path(), F.col("value").alias("content"))
-
-
-def read_numbered_lines(spark: SparkSession, base: str, dates: Sequence[str] | None = None) -> DataFrame:
-    """`path`, `line_no` from 1 and `content` of every text line. Each file is read whole, by one task."""
-    lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
-    numbered = read_documents(spark, base, dates).select("path", F.posexplode(lines).alias("place", "content"))
-    return numbered.select("path", (F.col("place") + 1).cast("long").alias("line_no"), "content")
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return lines.select(_plain_path(), split_start, F.col("value").alias("content"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the lines of `read_lines` their `line_no`, from 1. They must be unshuffled, and their files whole."""
+    split = ["path", "split_start"]
+    placed = stored(lines.withColumn("line_no", F.monotonically_increasing_id()), "lines")
+    splits = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("last")
+    shifted = join_lookup(placed, materialize(splits.select(*split, shift.alias("shift"))), split, "inner")
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).drop("split_start", "shift")
 
 
 def _load(spark: SparkSession, reader: DataFrameReader, base: str, dates: Sequence[str] | None) -> DataFrame:
