@@ -53,7 +53,8 @@ def test_a_huge_document_is_ok_lands_whole_and_gives_all_its_entries(spark, root
     assert values(profiling.member_profile(files).where("field_path LIKE '%.Note'"), "occurrences") == [entries]
 
     figures = FeedToDashboard(spark, root, FolderSink(spark, f"{root}/points")).run(responses)
-    assert values(figures, "panel", "amount") == [("bytes", len(text)), ("files", 1), ("mode", entries), ("top_line", entries)]
+    amounts = [("bytes", len(text)), ("files", 1), ("mode", entries), ("top_line", entries)]
+    assert values(figures, "panel", "amount") == amounts
 
 
 @pytest.mark.parametrize("name", ["silver_journeys_job", "document_validation", "response_stop_calls"])
@@ -64,8 +65,23 @@ def test_decoding_in_pieces_gives_the_same_rows(spark, awkward_tables, monkeypat
     assert_matches_sql(all_queries()[name](spark, awkward_tables), name, awkward_tables)
 
 
+def test_the_profile_counts_elements_of_one_shape_and_leaves_odd_names_alone(spark):
+    content = r''' {"a:1,\"2": [{"n": -1.5e3}, {"n": 7}, null, {"n": "8"}, [], null, true, false], "e": []} '''
+    assert values(profiling.member_profile(table(spark, "raw_documents", [{"content": content}] * 2))) == [
+        ('a:1,"2', "array", 2, 2),
+        ('a:1,"2[]', "array", 2, 2),
+        ('a:1,"2[]', "boolean", 4, 2),
+        ('a:1,"2[]', "null", 4, 2),
+        ('a:1,"2[]', "object", 6, 2),
+        ('a:1,"2[].n', "number", 4, 2),
+        ('a:1,"2[].n', "string", 2, 2),
+        ("e", "array", 2, 2),
+    ]
+
+
 def test_the_profile_descends_to_any_depth(spark):
     deep = '{"a": [' * 40 + '"{}", 1, null' + "]}" * 40
     profile = values(profiling.member_profile(table(spark, "raw_documents", [{"content": deep}] * 70)))
     assert len(profile) == 82 and {row[2:] for row in profile} == {(70, 70)}
-    assert [row[:2] for row in profile[-3:]] == [(".".join(["a[]"] * 40), kind) for kind in ("null", "number", "string")]
+    innermost = ".".join(["a[]"] * 40)
+    assert [row[:2] for row in profile[-3:]] == [(innermost, kind) for kind in ("null", "number", "string")]

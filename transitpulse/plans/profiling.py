@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitpulse.functions.json_values import decode_json, is_json_object, stream_json
-from transitpulse.operators.barrier import evaluate_once
+from transitpulse.operators.barrier import bind, evaluate_once
 from transitpulse.operators.ranking import top_per_group
 from transitpulse.plans.documents import entries_of, monitored_journey_columns, numbered_journeys
 from transitpulse.plans.validation import has_branch, with_document
@@ -20,6 +20,8 @@ _SAMPLED_BRANCHES = ("VMD", "SMD")
 
 # A member's name with its colon, or else a string value with its closing quote.
 _NAME_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|"(?:[^"\\]++|\\.)*+(")'
+# All that comes before the next number outside a name, and that number.
+_UP_TO_NUMBER = r'\G(?<before>(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)[\d.eE+-]++'
 # The JSON type of a value by its first character, once all strings are empty.
 _TYPE_BY_START = {"{": "object", "[": "array", "": "string", "t": "boolean", "f": "boolean"}
 
@@ -62,27 +64,25 @@ def member_profile(documents: DataFrame, levels_per_pass: int = LEVELS_PER_PASS)
     """Every member path of the documents with each JSON type it takes, and how often. No schema is assumed.
 
     Objects and lists are opened level by level into the texts of their members, which needs no VARIANT and so has no
-    limit on size. String values are emptied first, so that a text's first character tells its type. A pass descends
-    `levels_per_pass` levels without a shuffle; passes follow until nothing is left to open. Documents are counted in
-    bitmaps of 64, so they need no shuffle of their own.
+    limit on size. Values are blanked first, so a text's first character tells its type, and the thousands of entries
+    of a list shrink to their few shapes. A pass descends `levels_per_pass` levels without a shuffle; passes follow
+    until nothing is left to open. Documents are counted in bitmaps of 64, so they need no shuffle of their own.
     """
-    objects = documents.where(is_json_object("content")).withColumn("number", F.monotonically_increasing_id())
-    unopened = objects.select(
+    unopened = documents.withColumn("number", F.monotonically_increasing_id()).select(
         F.shiftright("number", 6).alias("block"),
         F.expr("shiftleft(1L, int(number & 63))").alias("holders"),
-        F.lit(1).alias("occurrences"),
+        F.lit(1).cast("long").alias("occurrences"),
         F.lit("").alias("path"),
-        F.regexp_replace(F.btrim("content", F.lit(" \t\r\n")), _NAME_OR_STRING, "$1$2$2").alias("text"),
+        F.when(is_json_object("content"), _skeleton("content")).alias("text"),
     )
-    is_unopened, passes = F.coalesce(F.octet_length("text") > 1, F.lit(False)), []
-    one_level = F.inline(_value_and_members())
+    one_level, passes = F.inline(_value_and_members()), []
     sums = F.bit_or("holders").alias("holders"), F.sum("occurrences").alias("occurrences")
     while not passes or not unopened.isEmpty():
         for _ in range(levels_per_pass):
-            unopened = unopened.select("block", "holders", "occurrences", one_level)
+            unopened = unopened.select("block", "holders", one_level)
         counted = materialize(unopened.groupBy("block", "path", "text").agg(*sums))
-        passes.append(counted.where(~is_unopened & (F.col("path") != "")))
-        unopened = counted.where(is_unopened)
+        passes.append(counted.where(~_is_unopened() & (F.col("path") != "")))
+        unopened = counted.where(_is_unopened())
     by_start = (F.when(F.col("text") == start, name) for start, name in _TYPE_BY_START.items())
     json_type = F.coalesce(*by_start, F.when(F.isnull("text"), "null").otherwise("number")).alias("json_type")
     blocks = reduce(DataFrame.union, passes).groupBy(F.substr("path", F.lit(2)).alias("field_path"), json_type, "block")
@@ -113,20 +113,41 @@ def member_drift(located_lines: DataFrame) -> DataFrame:
     return _compare_with_neighbouring_days(shown)
 
 
+def _skeleton(content: str) -> Column:
+    """Well-formed JSON with every string value emptied and every number made 0."""
+    without_strings = F.regexp_replace(F.btrim(content, F.lit(" \t\r\n")), _NAME_OR_STRING, "$1$2$2")
+    return F.regexp_replace(without_strings, _UP_TO_NUMBER, "${before}0")
+
+
+def _is_unopened() -> Column:
+    return F.coalesce(F.octet_length("text") > 1, F.lit(False))
+
+
 def _value_and_members() -> Column:
-    """A value, cut down to its first character, followed by the `path` and `text` of all that it holds."""
+    """A value, cut down to its first character, followed by all that it holds. Equal elements are given once."""
     path, text = F.col("path"), F.col("text")
 
-    def below(step: Column, inner: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), inner.alias("text"))
+    def row(step: Column, inner: Column, copies: Column | int = 1) -> Column:
+        occurrences = (F.col("occurrences") * copies).alias("occurrences")
+        return F.struct(occurrences, F.concat(path, step).alias("path"), inner.alias("text"))
+
+    def runs(ordered: Column) -> Column:
+        def is_edge(place: Column) -> Column:
+            return place.isin(0, F.size(ordered)) | ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, run: row(F.lit("[]"), ordered[end - 1], end - edges[run]))
+
+        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
 
     members = F.transform(
         F.map_entries(stream_json(text, "map<string, string>")),
-        lambda member: below(F.concat(F.lit("."), member["key"]), member["value"]),
+        lambda member: row(F.concat(F.lit("."), member["key"]), member["value"]),
     )
-    elements = F.transform(stream_json(text, "array<string>"), lambda element: below(F.lit("[]"), element))
-    held = F.coalesce(F.when(text.startswith("{"), members).when(text.startswith("["), elements), F.array())
-    return F.concat(F.array(F.struct(path, F.left(text, F.lit(1)).alias("text"))), held)
+    elements = bind(F.sort_array(stream_json(text, "array<string>")), runs)
+    held = F.when(_is_unopened(), F.when(text.startswith("{"), members).when(text.startswith("["), elements))
+    return F.concat(F.array(row(F.lit(""), F.left(text, F.lit(1)))), F.coalesce(held, F.array()))
 
 
 def _compare_with_neighbouring_days(shown: DataFrame) -> DataFrame:
