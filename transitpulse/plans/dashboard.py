@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from transitpulse.functions.text import non_empty
 from transitpulse.operators.percentiles import summarize
-from transitpulse.operators.ranking import most_frequent
+from transitpulse.operators.ranking import most_frequent, top_per_group
 from transitpulse.plans import activity
 from transitpulse.plans.delays import hourly_delays
 from transitpulse.plans.volume import hourly_volume
+from transitpulse.settings import TOP_N
+from transitpulse.workspace import materialize
 
 _KEYS = ["source", "hour_start"]
 
@@ -31,19 +33,39 @@ def hourly_overview(located_files: DataFrame, journeys: DataFrame, reports: Data
 
 
 def panel_figures(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The `amount` of every `panel` and `name` per source and hour, from `file_bytes` and the journeys table."""
+    """The `amount` of every `panel` and `name` per source and hour, from `file_bytes` and the journeys table.
+
+    The entries are read once: all their panels come from the same small table of counts.
+    """
+    counts = materialize(_panel_events(entries).groupBy(*_KEYS, "panel", "name", "delay").count())
     volume = files.groupBy(*_KEYS).agg(F.count("*").alias("files"), F.sum("file_bytes").alias("bytes"))
-    delays = summarize(entries.select(*_KEYS, F.explode("delays").alias("delay")), _KEYS, "delay", {"p95_delay": 0.95})
-    top_lines = activity.busiest_lines(activity.line_counts(entries, _KEYS), _KEYS)
+    delays = summarize(counts.where("panel = 'delay'"), _KEYS, "delay", {"p95_delay": 0.95}, copies="count")
+    named = counts.select(*_KEYS, "name", "panel", F.col("count").cast("double").alias("amount"))
+    lines = named.where("panel = 'top_line' AND name <> ''")
     figures = [
-        _as_figures(volume, F.lit(""), files="files", bytes="bytes"),
-        _as_figures(delays, F.lit(""), avg_delay="mean", p95_delay="p95_delay"),
-        _as_figures(top_lines, F.col("line"), top_line="events_count"),
-        _as_figures(activity.mode_counts(entries, _KEYS), F.col("mode"), mode="events_count"),
+        _as_figures(volume, files="files", bytes="bytes"),
+        _as_figures(delays, avg_delay="mean", p95_delay="p95_delay"),
+        top_per_group(lines, _KEYS, [F.desc("amount"), "name"], TOP_N, "rank"),
+        named.where("panel = 'mode'"),
     ]
-    return reduce(DataFrame.unionByName, figures)
+    return reduce(DataFrame.union, (part.select(*named.columns) for part in figures))
+
+
+def _panel_events(entries: DataFrame) -> DataFrame:
+    """One row for an entry's line, for each of its modes and for each of its delays."""
+
+    def event(panel: str, name: Column | None = None, delay: Column | None = None) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), F.lit(name).alias("name"), F.lit(delay).alias("delay"))
+
+    events = F.concat(
+        F.array(event("top_line", F.col("line"))),
+        F.transform(F.coalesce(activity.counted_modes("modes"), F.array()), lambda mode: event("mode", mode)),
+        F.transform("delays", lambda delay: event("delay", delay=delay)),
+    )
+    return entries.select(*_KEYS, F.inline(events))
 
 
-def _as_figures(rows: DataFrame, name: Column, **panels: str) -> DataFrame:
+def _as_figures(rows: DataFrame, **panels: str) -> DataFrame:
     amounts = [F.col(column).cast("double").alias(panel) for panel, column in panels.items()]
-    return rows.select(*_KEYS, name.alias("name"), *amounts).unpivot([*_KEYS, "name"], list(panels), "panel", "amount")
+    unnamed = rows.select(*_KEYS, F.lit("").alias("name"), *amounts)
+    return unnamed.unpivot([*_KEYS, "name"], list(panels), "panel", "amount")
