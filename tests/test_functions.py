@@ -25,7 +25,9 @@ def member(text):
     return json_values.decode_json(text, "struct<a: variant>")["a"]
 
 
-@pytest.mark.parametrize("check", [json_values.is_well_formed, lambda text: F.isnotnull(json_values.parse_strictly(text))])
+@pytest.mark.parametrize(
+    "check", [json_values.is_well_formed, lambda text: F.isnotnull(json_values.parse_strictly(text))]
+)
 def test_only_one_whole_json_value_is_well_formed(evaluate, check):
     good = ['{"a":1}', ' {"a":1}\r\n\t', "null", "12", '"text"', "[]", '{"a":"\\u00e9"}', "-0.5e+3"]
     trailing = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},', '{"a":1}]', '{"a":1},0]', "1,2", "1 2", '1,"é"]']
@@ -86,7 +88,8 @@ def test_paths_give_their_hour_and_strays_give_none(evaluate):
 
 
 def test_only_a_real_time_is_a_stamp(evaluate):
-    stamps = {"20260330T080000Z": START, **dict.fromkeys(["20260230T080000Z", "20260330T080060Z", "20260330T0800Z", ""])}
+    unreal = ["20260230T080000Z", "20260330T080060Z", "20260330T0800Z", ""]
+    stamps = {"20260330T080000Z": START, **dict.fromkeys(unreal)}
     expected = {raw_path(name=f"feed_{stamp}.json"): time for stamp, time in stamps.items()}
     assert evaluate(paths.stamped_time, list(expected)) == expected
 

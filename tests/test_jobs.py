@@ -105,7 +105,8 @@ class TestIngestion:
         ingestion.run(table(spark, "feed_responses", rows))
         announced = {json.loads(message)["hdfs_path"] for message in values(topic.read(), "message")}
         assert announced == set(landed_files(root)) == {FIRST_FILE.replace("north", source) for source in landing}
-        assert values(ingestion.failures(), "source", "failed_stage") == [(source, "land") for source in sorted(refused)]
+        failures = values(ingestion.failures(), "source", "failed_stage")
+        assert failures == [(source, "land") for source in sorted(refused)]
 
     def test_outages_stop_no_other_poll_and_are_made_good_by_the_next_run(self, spark, root):
         polls = [response(minute, 60 * minute, "{}") for minute in (0, 9, 10, 14, 15, 40, 45)]
@@ -113,7 +114,8 @@ class TestIngestion:
         responses, sink = table(spark, "feed_responses", polls * 2), FolderSink(spark, f"{root}/points")
         result = rehearse_outages(responses, root, sink)
         failed = {2: "http_error", 3: "error", 10: "hdfs_error", 14: "hdfs_error", 40: "error"}
-        assert values(result, "response_id", "outcome") == sorted((dict.fromkeys([0, 1, 9, 15, 45], "ok") | failed).items())
+        outcomes = dict.fromkeys([0, 1, 9, 15, 45], "ok") | failed
+        assert values(result, "response_id", "outcome") == sorted(outcomes.items())
         assert values(result.where("hdfs_path IS NULL"), "response_id") == [2, 3, 10, 14]
         assert set(values(result, "hdfs_path")) == {None, *landed_files(root)}
 
@@ -138,7 +140,8 @@ class TestIngestion:
 
 def test_replay_sends_only_what_the_topic_still_lacks(spark, root):
     strays = [raw_path(), FIRST_FILE.replace("hr=08", "hr=8"), raw_path(name="feed_20260230T080000Z.json")]
-    files = locate(table(spark, "raw_files", [{"path": path, "length": 0} for path in (FIRST_FILE, SECOND_FILE, *strays)]))
+    paths = [FIRST_FILE, SECOND_FILE, *strays]
+    files = locate(table(spark, "raw_files", [{"path": path, "length": 0} for path in paths]))
     topic = FolderTopic(spark, root, "summaries")
 
     def replay(target):
@@ -153,7 +156,8 @@ def test_replay_sends_only_what_the_topic_still_lacks(spark, root):
 @pytest.mark.parametrize("stopped_table", ["journeys", "points", "activity_figures", "loaded_documents"])
 def test_silver_activity_refreshes_only_new_hours_and_survives_a_stop(spark, root, monkeypatch, stopped_table):
     def run(texts):
-        report = SilverActivity(spark, root, FolderSink(spark, f"{root}/points"), "f", top_n=1).run(documents(spark, texts))
+        job = SilverActivity(spark, root, FolderSink(spark, f"{root}/points"), "f", top_n=1)
+        report = job.run(documents(spark, texts))
         return report.documents_parsed, report.hours_refreshed
 
     def stopping(table, *arguments, commit=OutputTable._commit, **named):

@@ -116,7 +116,8 @@ def test_a_withdrawal_deletes_exactly_one_series_at_one_instant(monkeypatch):
 def test_store_sink_withdraws_point_by_point(tmp_path, points):
     StoreSink(replace(STORE, url=tmp_path.as_uri())).write(points(("a", 1, 0)), points(("b", 1, 0), ("c", 1, 0)))
     assert spooled_lines(tmp_path) == [f"m,line=a n=1i {START_S}"]
-    assert sorted(file.read_text() for file in tmp_path.rglob("*.deleted")) == [f"m,line={n} n=1i {START_S}" for n in "bc"]
+    deleted = sorted(file.read_text() for file in tmp_path.rglob("*.deleted"))
+    assert deleted == [f"m,line={n} n=1i {START_S}" for n in "bc"]
 
 
 def test_a_task_gives_up_on_a_store_that_stays_down():

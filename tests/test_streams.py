@@ -156,7 +156,8 @@ def test_a_late_message_withdraws_an_unannounced_file(spark, root, arriving):
 @pytest.mark.parametrize("new_job", [ModeActivity, TopLines, DistinctJourneys, JourneySessions])
 def test_a_row_that_comes_a_year_late_still_counts(spark, root, arriving, new_job):
     for day in (365, 0):
-        result = new_job(spark, root).drain(arriving("journey_records", record(day, day * 86_400, vehicle_mode=["bus"])))
+        records = arriving("journey_records", record(day, day * 86_400, vehicle_mode=["bus"]))
+        result = new_job(spark, root).drain(records)
     assert result.count() == 2
 
 

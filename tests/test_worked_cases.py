@@ -51,7 +51,7 @@ def test_hourly_delay_counts_every_report_and_interpolates(calls):
 
 
 def test_a_call_takes_the_mode_that_its_journey_stated_last(spark, calls):
-    stated = [record(1, 0, vehicle_mode=["bus"]), record(2, 1, vehicle_mode=["", "tram"]), record(3, 2, vehicle_mode=[])]
+    stated = [record(n + 1, n, vehicle_mode=modes) for n, modes in enumerate([["bus"], ["", "tram"], []])]
     reports = calls({"journey": "j", "delay": 999}, {"journey": "j", "delay": 20}, {"journey": "j", "order": 2}, {})
     found = delays.daily_delay_by_mode(reports, activity.from_records(table(spark, "journey_records", stated)))
     assert values(found) == [(DAY, "UNKNOWN", 1, 1, 0, 0), (DAY, "tram", 2, 1, 10, 19)]
@@ -71,7 +71,7 @@ def test_delay_is_gained_only_between_consecutive_stops(calls):
 
 def test_an_hour_of_exactly_five_minutes_or_of_four_reports_ends_an_alert(calls):
     hours = [(301, 5), (400, 5), (300, 5), (301, 5), (900, 4), (301, 5)]
-    rows = [{"seconds": 3_600 * hour, "delay": delay} for hour, (delay, count) in enumerate(hours) for _ in range(count)]
+    rows = [{"seconds": 3_600 * hour, "delay": delay} for hour, (delay, n) in enumerate(hours) for _ in range(n)]
     assert values(delays.alert_episodes(calls(*rows))) == [("A", at(), at(hours=1), 2, 10, 400)]
 
 
@@ -96,7 +96,8 @@ def test_a_poll_exactly_on_a_quarter_hour_feeds_the_next_board(calls):
 
 
 def test_a_gap_of_exactly_six_minutes_is_no_outage(spark):
-    log = [poll(1, 0), poll(2, 360), poll(3, 720.5), *[poll(4, 800, "error")] * 2, poll(5, 1_200), poll(6, 9_000, "error")]
+    log = [poll(1, 0), poll(2, 360), poll(3, 720.5), *[poll(4, 800, "error")] * 2]
+    log += [poll(5, 1_200), poll(6, 9_000, "error")]
     assert values(polls.outages(table(spark, "poll_log", log))) == [
         ("north", at(seconds=360), at(seconds=720.5), 360.5, 0, "stopped"),
         ("north", at(seconds=720.5), at(seconds=1_200), 479.5, 1, "failing"),
@@ -122,7 +123,8 @@ def test_offsets_are_missed_only_within_a_partition(spark):
 def test_reconciliation_trusts_the_newest_valid_message(spark):
     a, b, c, d = (raw_path(name=f"feed_{name}.json") for name in "abcd")
     files = locate(table(spark, "raw_files", [{"path": path, "length": 5} for path in (a, b, c, "stray")]))
-    topic = [message(1, a, 4), message(2, a, 5), message(2, a, 5), message(3, b, 6), message(4, c, "5"), message(5, d, 1)]
+    topic = [message(1, a, 4), message(2, a, 5), message(2, a, 5)]
+    topic += [message(3, b, 6), message(4, c, "5"), message(5, d, 1)]
     assert values(messages.reconcile(files, table(spark, "summary_messages", topic))) == [
         (a, 5, 2, 5, "matched"),
         (b, 5, 1, 6, "size_differs"),
@@ -139,7 +141,8 @@ def test_exactly_half_and_twice_the_baseline_are_normal(spark, size, state):
 
 
 def test_silent_hours_and_empty_files_count_as_missing(spark):
-    sizes = {raw_path(): 1, raw_path(name="feed_2.json"): 0} | {raw_path(hr="10", name=f"feed_{n}.json"): 1 for n in range(31)}
+    sizes = {raw_path(): 1, raw_path(name="feed_2.json"): 0}
+    sizes |= {raw_path(hr="10", name=f"feed_{n}.json"): 1 for n in range(31)}
     files = locate(table(spark, "raw_files", [{"path": path, "length": size} for path, size in sizes.items()]))
     assert values(volume.completeness(volume.hourly_volume(files))) == [
         ("north", at(), 2, 1, 29, at()),
@@ -187,8 +190,8 @@ def test_ten_minutes_old_is_not_stale_and_an_hour_on_the_way_is_not_late(spark):
 
 
 def test_a_stale_run_goes_on_across_hours_and_ends_at_any_change(spark):
-    texts = {"20260330T0856": "é", "20260330T0858": "é", "20260330T0900": "é", "20260330T0902": "é ", "20260330T0904": "é"}
-    files = [{"path": raw_path(name=f"feed_{stamp}.json"), "content": text} for stamp, text in texts.items()]
+    texts = {"0856": "é", "0858": "é", "0900": "é", "0902": "é ", "0904": "é"}
+    files = [{"path": raw_path(name=f"feed_20260330T{stamp}.json"), "content": text} for stamp, text in texts.items()]
     runs = quality.stale_runs(locate(table(spark, "raw_documents", files)))
     assert values(runs) == [("north", files[0]["path"], files[2]["path"], 3, 4)]
 

@@ -76,7 +76,7 @@ class SilverJourneys:
         return files.select("path", *PLACE, "file_bytes", F.isnotnull("branch").alias("has_entries"))
 
     def entries_of(self, places: DataFrame) -> DataFrame:
-        """The stored entries of some pairs of `source` and hour (`dt`, `hr`), with `hour_start`. No other hour is read."""
+        """The entries of some pairs of `source` and hour (`dt`, `hr`), with `hour_start`. No other hour is read."""
         stored = self.journeys.read(self.journeys.partitions_of(places))
         entries = join_lookup(stored, places.select(*PLACE).distinct(), PLACE, "inner")
         return entries.withColumn("hour_start", hour_from_parts("dt", "hr"))

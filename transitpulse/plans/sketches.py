@@ -52,7 +52,9 @@ def delay_percentile_estimates(reports: DataFrame, sketch_size: int = QUANTILE_S
     delays = reports.where(has_delay()).select(
         utc_date("ingest_time").alias("day"), F.explode(scopes).alias("line_ref"), delay_s().alias("delay")
     )
-    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in _QUANTILES.items()]
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in _QUANTILES.items()
+    ]
     return (
         delays.withColumn("shard", _task_shard())
         .groupBy("day", "line_ref", "shard")

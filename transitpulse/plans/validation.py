@@ -26,7 +26,8 @@ OK = "ok"
 def with_document(documents: DataFrame) -> DataFrame:
     """Add `document`, null unless `content` is a well-formed JSON object, and the `parsed` text if it fits."""
     parsed, schema = evaluate_once(documents, "parsed", parse_strictly("content")), document_schema()
-    return evaluate_once(parsed, "document", F.coalesce(read_json("parsed", schema), decode_oversized("content", schema)))
+    document = F.coalesce(read_json("parsed", schema), decode_oversized("content", schema))
+    return evaluate_once(parsed, "document", document)
 
 
 def has_branch(branch: str) -> Column:

@@ -40,7 +40,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer one."""
-    return scan(spark, name, lambda session: session.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    return scan(spark, name, lambda session: session.read.schema(TABLE_SCHEMAS[name]).parquet(path))
 
 
 def scan(spark: SparkSession, name: str, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
