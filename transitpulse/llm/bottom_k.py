@@ -22,7 +22,9 @@ class Likeness:
     with a chance of less than `miss_chance`; for closer pairs the chance is far smaller.
     """
 
-    def __init__(self, threshold: float = 0.8, shingle_words: int = 5, sketch_size: int = 64, miss_chance: float = 1e-9):
+    def __init__(
+        self, threshold: float = 0.8, shingle_words: int = 5, sketch_size: int = 64, miss_chance: float = 1e-9
+    ):
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)

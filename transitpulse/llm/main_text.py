@@ -2,7 +2,7 @@
 
 Words score above zero and tags below. If labelled pages have a share p of some kind of token inside their article,
 such a word gains -log(1 - p) and such a tag costs -log(p). So a paragraph's words weigh much and its tags next to
-nothing, while for a menu it is the other way round. One linear scan finds the best stretch of a page.
+nothing, while for a menu it is the reverse. One linear scan finds the best stretch of a page.
 """
 
 import math

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from transitpulse.llm.label_model import SpanClassifier, train_classifier
 from transitpulse.llm.pii_rules import KINDS, LABELERS, Kind, evidence
-from transitpulse.llm.spans import bind, covered_before, find_all, replace_spans
+from transitpulse.llm.spans import covered_before, find_all, replace_spans
+from transitpulse.operators.barrier import bind
 
 PROVEN_KINDS = tuple(kind.name for kind in KINDS if kind.proof)
 
+_SPAN_FIELDS = ("start", "end", "kind")
+
 
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Count the patterns of votes and traits over all texts, and learn from the counts.
@@ -55,7 +58,7 @@ def personal_spans(text: Column, classifier: SpanClassifier) -> Column:
 
     def without_covered(spans: Column, covered: Column) -> Column:
         needed = F.filter(spans, lambda span, place: ~span["voted"] | (span["end"] > covered[place]))
-        return F.transform(needed, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
+        return F.transform(needed, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
 
     ordered = F.sort_array(_for_kinds(text, KINDS, accepted))
     return bind(ordered, lambda spans: bind(covered_before(spans), lambda covered: without_covered(spans, covered)))

@@ -24,7 +24,8 @@ _KEY_PREFIXES = "AKIA AIza ghp_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 _NAME_CUES = "attn|contact|dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name is|name|prof|regards|señora?|signed"
 _VALUE_CUES = """account|address|born|call|card|e-?mail|fax|iban|key|lives? at|mobile|passport|password|phone|secret|ssn
     |tel|telefon|telephone|teléfono|téléphone|token"""
-_HARMLESS_CUES = "build|checksum|commit|doi|invoice|isbn|md5|order|page|ref|release|serial|sha[0-9]*|sku|tracking|version"
+_HARMLESS_CUES = """build|checksum|commit|doi|invoice|isbn|md5|order|page|ref|release|serial|sha[0-9]*|sku|tracking
+    |version"""
 
 # Usual layouts of a local phone number, a social security number and an account or card number.
 _PERSONAL_NUMBER = r"""(?x)^(?: \(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4} | 0[0-9](?:[\x20.][0-9]{2}){4}
@@ -45,7 +46,7 @@ class Kind(NamedTuple):
 
 
 class Labeler(NamedTuple):
-    """Its `votes` on a span for the kinds that it knows, and how reliable it is taken to be before any corpus is seen."""
+    """Its `votes` on a span for the kinds that it knows, and how reliable it is taken to be without a corpus."""
 
     votes: Callable[[Column], dict[str, Column]]
     assumed_reliability: float
@@ -91,7 +92,11 @@ KINDS = (
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", "[0-9]"),
     Kind("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+", "[0-9]"),
     Kind("address", r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}", "[0-9]"),
-    Kind("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{_NAME_CUES}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,3}}", " "),
+    Kind(
+        "name",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{_NAME_CUES}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,3}}",
+        " ",
+    ),
 )
 
 

@@ -9,17 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from transitpulse.operators.barrier import bind
+
 CONTEXT_CHARS = 40
 
 # The byte order mark of big-endian UTF-32.
 _ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once. Inside a lambda Spark would compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with all before it, in passes of doubling reach."""
 
