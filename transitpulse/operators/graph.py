@@ -4,6 +4,8 @@ Transport networks are long chains, on which one hop per Spark job would take hu
 get several hops further in each step. Every step ends in a reliable checkpoint.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> Da
     """
     remaining = materialize(_undirected(edges))
     steps = []
-    while not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, slice_edges, seed=len(steps)))
+    while edge_count := remaining.count():
+        slices = _in_node_order(remaining).coalesce(math.ceil(edge_count / slice_edges))
+        leaders = materialize(_choose_leaders(slices, slice_edges, seed=len(steps)))
         steps.append(leaders)
         for end in ("src", "dst"):
             remaining = remaining.join(leaders.withColumnRenamed("node", end), end)
@@ -80,7 +83,7 @@ def _in_node_order(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, slice_edges: int, seed: int) -> DataFrame:
-    drawn = _in_node_order(edges).withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")})
+    drawn = edges.withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")})
     schema = edges.select(F.col("src").alias("node"), F.col("dst").alias("leader")).schema
     nominated = drawn.mapInArrow(lambda batches: elect_leaders(batches, slice_edges), schema)
     lowest_lot = F.struct(F.xxhash64("leader", F.lit(seed)), "leader")
