@@ -22,6 +22,7 @@ class PageMaker:
             self._part("header", "site-header", f'<a href="/">{self._words(1, 3)}</a>'),
             self._part("nav", "menu", self._links()),
             self._part("dialog", "cookie-notice", f"<p>{self._words(10, 40)}</p><button>OK</button>"),
+            self._part("aside", "promo", self._words(10, 40)),
         ]
         columns = [
             self._part("article", "post has-sidebar", self._article()) + self._part("aside", "comments", comments),
@@ -31,12 +32,12 @@ class PageMaker:
             f"<form><label>{self._words(3, 12)}</label><input></form>",
             self._part("footer", "footer", f"<p>&copy; {self._words(5, 40)}</p>{self._links()}"),
         ]
-        parts = [*draw.sample(top, draw.randint(1, 3)), *draw.sample(columns, 2), *bottom[draw.randint(0, 1) :]]
+        parts = [*draw.sample(top, draw.randint(2, 4)), *draw.sample(columns, 2), *bottom[draw.randint(0, 1) :]]
         return f"<html><head><title>Site</title></head><body>{''.join(parts)}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
         blocks = [self._kept(self._draw.choice(["h1", "h1", "h2"]), 3, 10)]
-        for _ in range(self._draw.randint(1, 8)):
+        for _ in range(self._draw.choice([0, 0, 1, 2, 4, 8])):
             blocks.append(self._kept("p", 5, 120))
             blocks.append(self._draw.choice([str, str, self._subheading, self._list, self._table, self._advert])())
         return "\n".join([*blocks, self._kept("p", 20, 120)])

@@ -86,7 +86,7 @@ def test_held_out_pages_without_their_markers(pages, weights):
 def test_held_out_pages_of_a_site_on_which_only_some_mark_their_article(spark):
     training = [PageMaker(seed, style).make()[:1] for seed in range(100) for style in STYLES]
     weights = fit_weights(label_by_markup(spark.createDataFrame(training, "html string")))
-    for style, least_precision in zip(STYLES, (1, 1, 0.97)):
+    for style, least_precision in zip(STYLES, (1, 1, 0.99)):
         right = wanted = given = 0
         for markup, article in (PageMaker(seed, style).make() for seed in range(100, 200)):
             found, truth = Counter(main_text(markup, weights).split()), Counter(article.split())

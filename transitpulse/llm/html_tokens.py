@@ -35,7 +35,10 @@ _FURNITURE_NAMES = re.compile(
 )
 # A name such as `has-sidebar` tells what stands beside an element, not what it is.
 _LAYOUT_NAMES = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+")
+# How much more an element's prose counts if the headline is somewhere in it, or is followed by its paragraphs.
 _HEADLINE_BONUS = 1.5
+_OPENING_BONUS = 4
+_LEAD_WORDS = 10
 
 
 class Token(NamedTuple):
@@ -44,7 +47,7 @@ class Token(NamedTuple):
     # On a page that marks its article, "marked" inside that and "beside" it. On others, "dense" inside the element
     # with most prose and else "margin". On both, "headline" for an <h1> that lies outside.
     place: str
-    # "furniture" inside a menu, advert or the like, "links" in a block of nothing but links, else "prose".
+    # "furniture" inside a menu, advert or box of links, "links" in any other block of nothing but links, else "prose".
     zone: str
     # A tag's name, with a slash if it closes; for text, the name of its block.
     name: str
@@ -68,6 +71,12 @@ class _Element:
         self.own_words = self.words = self.link_words = self.prose_words = self.density = 0
         self.zone = "prose"
 
+    @property
+    def holder(self) -> "_Element":
+        """The element that has this one's text as one of its paragraphs."""
+        block = self.block
+        return block.parent.block if block.parent and (block.name in _PARAGRAPHS or not block.has_blocks) else block
+
 
 class Page:
     """A leniently parsed page. Scripts, styles and comments are gone, and unclosed or stray tags do no harm."""
@@ -149,7 +158,7 @@ class Page:
             if element.parent.zone == "furniture" or _is_furniture(element, root.words):
                 element.zone = "furniture"
             elif element.block is element and 0 < element.words == element.link_words and not element.has_headline:
-                element.zone = "links"
+                element.zone = "furniture" if element.name == "div" else "links"
             else:
                 element.zone = element.parent.zone
 
@@ -160,13 +169,24 @@ class Page:
             element.prose_words += prose
             if element.parent:
                 element.parent.prose_words += element.prose_words
-            holder = element.block
-            if holder.parent and (holder.name in _PARAGRAPHS or not holder.has_blocks):
-                holder = holder.parent.block
+            holder = element.holder
             holder.density += prose
             if holder.parent:
                 holder.parent.block.density += prose / 2
-        return max(self._elements, key=lambda one: one.density * (_HEADLINE_BONUS if one.has_headline else 1))
+        bonuses = {one: _HEADLINE_BONUS for one in self._elements if one.has_headline}
+        bonuses[self._find_opening()] = _OPENING_BONUS
+        return max(self._elements, key=lambda one: one.density * bonuses.get(one, 1))
+
+    def _find_opening(self) -> _Element | None:
+        """The element in which a paragraph, not just a byline, follows the longest <h1>, or else the longest <h2>."""
+        prose = [element for element, _, _, words in self._pieces if words and element.zone == "prose"]
+        headings = [element for element in prose if element.block.name in ("h1", "h2")]
+        if not headings:
+            return None
+        heading = max(headings, key=lambda one: (one.block.has_headline, one.block.words))
+        after = (one for one in prose[prose.index(heading) :] if one.block is not heading.block)
+        lead = next((one for one in after if one.block.words >= _LEAD_WORDS), None)
+        return lead.holder if lead and lead.holder is heading.holder else None
 
     def _find_marked(self, name: str) -> _Element | None:
         """The fullest element of this name that is no teaser: one without the headline and with little prose."""
