@@ -24,7 +24,7 @@ from transitpulse.session import session_settings
 from transitpulse.sources.tables import table_path
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*" \n\t\r.,'aZ7é!< \u0085 　\x1ćΣ日😀", "  ", "'s", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'aZ07é!< \u0085 　\x1ćΣ日😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache

@@ -6,6 +6,8 @@ ids that way on a probe text gets whole texts instead.
 """
 
 import os
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -78,21 +80,33 @@ class ChunkEncoder:
         sources = np.full(len(chunks), -1)
         sources[places[used]] = used
         new = np.flatnonzero(sources < 0)
-        sources[new] = len(self._ids) + np.arange(len(new))
+        is_word = pc.utf8_is_alpha(pc.ascii_ltrim(chunks.take(new), " ")).to_numpy(False) & self.cuts_words
+        words, others = new[is_word], new[~is_word]
+        sources[np.concatenate([words, others])] = len(self._ids) + np.arange(len(new))
+        together = map(self._encode_together, _portions(chunks.take(words)))
+        known = pa.concat_arrays([self._ids, *together, *map(self._encode_apart, _portions(chunks.take(others)))])
         unused = unused[np.cumsum(pc.binary_length(self._chunks).to_numpy()[unused]) <= _REMEMBERED_BYTES]
-        known = pa.concat_arrays([self._ids, *self._encoded(chunks.take(new))])
         self._chunks = pa.concat_arrays([chunks, self._chunks.take(unused)])
         self._ids = known.take(np.concatenate([sources, unused]))
         return self._ids[: len(chunks)]
 
-    def _encoded(self, chunks: pa.StringArray) -> list[pa.ListArray]:
-        texts, parts = chunks.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(texts), _CHUNKS_PER_CALL):
-            some = texts[start : start + _CHUNKS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            parts.append(pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.int32)))
-        return parts
+    def _encode_apart(self, chunks: Sequence[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.int32))
+
+    def _encode_together(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode words of letters as one text, which is a third faster. A digit, a token of its own, ends each."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["0".join([*words, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return pa.ListArray.from_arrays(offsets_of(np.diff(ends, prepend=-1) - 1), np.delete(ids, ends))
+
+
+def _portions(chunks: pa.StringArray) -> Iterator[tuple[str, ...]]:
+    return batched(chunks.to_numpy(zero_copy_only=False).tolist(), _CHUNKS_PER_CALL)
 
 
 def _word_edges(data: np.ndarray, text_edges: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
