@@ -146,8 +146,9 @@ def _value_and_members() -> Column:
         lambda member: row(F.concat(F.lit("."), member["key"]), member["value"]),
     )
     elements = bind(F.sort_array(stream_json(text, "array<string>")), runs)
-    held = F.when(_is_unopened(), F.when(text.startswith("{"), members).when(text.startswith("["), elements))
-    return F.concat(F.array(row(F.lit(""), F.left(text, F.lit(1)))), F.coalesce(held, F.array()))
+    held = F.coalesce(F.when(text.startswith("{"), members).when(text.startswith("["), elements), F.array())
+    opened = F.concat(F.array(row(F.lit(""), F.left(text, F.lit(1)))), held)
+    return F.when(_is_unopened(), opened).otherwise(F.array(F.struct("occurrences", path, text)))
 
 
 def _compare_with_neighbouring_days(shown: DataFrame) -> DataFrame:
