@@ -75,7 +75,9 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> Dat
 
     # A shard goes by the id of its first sequence.
     lot = F.xxhash64(F.struct(*(pieces[name] for name in pieces.columns)))
-    dealt = pieces.withColumn("sequence_id", F.pmod(lot, F.lit(shards))).repartition("sequence_id")
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sharded = pieces.withColumn("sequence_id", F.pmod(lot, F.lit(shards)))
+    dealt = sharded.repartitionById(tasks, F.col("sequence_id").cast("int"))
     return map_partitions(dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece"), pack, schema)
 
 
