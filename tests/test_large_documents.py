@@ -15,7 +15,7 @@ from transitpulse.plans import documents, profiling, validation
 from transitpulse.queries.catalog import all_queries
 from transitpulse.sinks.points import FolderSink
 from transitpulse.sources.tables import read_table, table_path
-from transitpulse.streaming.landing import SilverStream
+from transitpulse.streaming.landing import RawLanding, SilverStream
 from transitpulse.streaming.sources import follow_table
 
 MEGABYTE = 1_000_000
@@ -43,6 +43,13 @@ def test_an_hour_of_real_documents_in_one_row_group(spark, root, tmp_path):
     assert SilverStream(spark, root).drain(follow_table(spark, data_dir, "raw_documents")).count() == 32 * 73
 
 
+def test_a_stream_lands_an_hour_of_real_responses_in_one_batch(spark, root, tmp_path):
+    text = padded_document(73, MEGABYTE)
+    copies = pa.concat_tables([arrow_table("feed_responses", [response(1, 0, text)])] * 32)
+    responses = follow_table(spark, write_table(tmp_path, "feed_responses", copies), "feed_responses")
+    assert values(RawLanding(spark, root).drain(responses), "documents", "total_bytes") == [(1, len(text))]
+
+
 @pytest.mark.parametrize(("entries", "note_bytes"), [(146, MEGABYTE), (1, 21 * MEGABYTE)])
 def test_a_huge_document_is_ok_lands_whole_and_gives_all_its_entries(spark, root, tmp_path, entries, note_bytes):
     text = padded_document(entries, note_bytes)

@@ -48,7 +48,7 @@ class SilverJourneys:
 
         A file that has been repaired since an earlier run leaves the quarantine.
         """
-        rows = _flatten(located_documents)
+        rows = materialize(flatten_documents(located_documents))
         files_by_hour = {(dt, hr): count for dt, hr, count in _files(rows).groupBy("dt", "hr").count().collect()}
         files_skipped = files_by_hour.pop((None, None), 0)
         self.quarantine.upsert(_unreadable(rows), removing=_files(rows))
@@ -56,18 +56,17 @@ class SilverJourneys:
         log.info("rebuilt %d hours; skipped %d files for their path", len(files_by_hour), files_skipped)
         return SilverRun(self.journeys.read(), files_skipped)
 
-    def append(self, located_documents: DataFrame, batch: Batch) -> None:
-        """Add a stream's batch of documents that have not been seen before, also to hours that already have rows."""
-        rows = _flatten(located_documents)
-        self.quarantine.append(_unreadable(rows), batch)
-        self.journeys.append(_entries(rows), batch)
+    def append(self, flattened: DataFrame, batch: Batch) -> None:
+        """Add a stream's batch of new documents, as `flatten_documents` gives them, also to hours that have rows."""
+        self.quarantine.append(_unreadable(flattened), batch)
+        self.journeys.append(_entries(flattened), batch)
 
     def load(self, located_documents: DataFrame) -> DataFrame:
         """Add documents in place of any stored under their paths, and give each one's `file_bytes` and `has_entries`.
 
         Only an hour that holds one of the paths is rewritten; to all others files are added.
         """
-        rows = _flatten(located_documents)
+        rows = materialize(flatten_documents(located_documents))
         files = _files(rows)
         if self.journeys.exists:
             self._remove(files)
@@ -94,7 +93,7 @@ class SilverJourneys:
             self.journeys.replace_partitions(marked(hours).where("outdated IS NULL").drop("outdated"), clearing=hours)
 
 
-def _flatten(located_documents: DataFrame) -> DataFrame:
+def flatten_documents(located_documents: DataFrame) -> DataFrame:
     """One row per entry, and one without a branch for a file that has none. Strays are not parsed."""
     is_landed, document = F.col("dt").isNotNull(), F.col("document")
     decoded = F.when(is_landed, decode_document("content", document_schema(*CALL_LISTS)))
@@ -102,7 +101,7 @@ def _flatten(located_documents: DataFrame) -> DataFrame:
     unreadable = (is_landed & document.isNull()).alias("unreadable")
     entries = F.posexplode_outer(all_numbered_journeys(document)).alias("place", "item")
     entry = F.col("item.entry")
-    rows = files.select("path", *PLACE, "file_bytes", unreadable, entries).select(
+    return files.select("path", *PLACE, "file_bytes", unreadable, entries).select(
         "path",
         "item.branch",
         "item.entry_no",
@@ -112,7 +111,6 @@ def _flatten(located_documents: DataFrame) -> DataFrame:
         "unreadable",
         F.when(F.coalesce("place", F.lit(0)) == 0, F.col("file_bytes")).alias("file_bytes"),
     )
-    return materialize(rows)
 
 
 def _files(rows: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ TABLE_SCHEMAS = {
 
 # The tables in which one row is a whole document, of 75 MB or more.
 DOCUMENT_TABLES = ("feed_responses", "raw_documents")
+# Parquet first checks the size of a page or row group after 100 rows, which would be gigabytes of documents.
+CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,13 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from transitpulse.settings import POLL_INTERVAL_S, require
-from transitpulse.sources.tables import DOCUMENT_TABLES, TABLE_SCHEMAS, table_path
+from transitpulse.sources.tables import CHECK_EVERY_ROW, DOCUMENT_TABLES, TABLE_SCHEMAS, table_path
 from transitpulse.streaming.job import stream_writer
 from transitpulse.tasks.feed import Feed, poll_feeds
 
-# Parquet first checks the size of a page or row group after 100 rows, which would be gigabytes of documents.
-_CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
-
 
 def poll_stream(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """A stream of `feed_responses` rows in which every batch polls each feed once, each in a task of its own.
@@ -34,5 +31,5 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream to the feed table `name`. Spark's file sink takes each batch once, also after a stop."""
     require(tables=data_dir, output_root=root)
-    writer = stream_writer(rows, root, name, interval_s).options(**_CHECK_EVERY_ROW if name in DOCUMENT_TABLES else {})
+    writer = stream_writer(rows, root, name, interval_s).options(**CHECK_EVERY_ROW if name in DOCUMENT_TABLES else {})
     return writer.start(table_path(data_dir, name), "parquet", compression="zstd")

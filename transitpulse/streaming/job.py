@@ -2,6 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,6 +55,13 @@ class StreamJob(ABC):
         """The part of the job that Spark runs incrementally."""
         return source
 
+    @contextmanager
+    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Read a batch exactly once, which lets Spark commit its own state and report the true number of input rows."""
+        with cached(rows):
+            rows.write.format("noop").mode("append").save()
+            yield rows
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: StreamBatch) -> None:
         """Store one batch of the plan's output."""
@@ -78,10 +87,8 @@ class StreamJob(ABC):
         spark = rows.sparkSession
         batch = StreamBatch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         # Spark turns adaptive execution off for stateful streams, but a batch's own joins need its skew handling.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
-            # Reading the batch exactly once lets Spark commit its own state and report the true number of input rows.
-            rows.write.format("noop").mode("append").save()
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), self.holding(rows) as held:
             if self.table.has_applied(batch):
                 log.info("batch %d is already stored", number)
             else:
-                self.apply(rows, batch)
+                self.apply(held, batch)

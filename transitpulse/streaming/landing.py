@@ -1,9 +1,12 @@
 """Continuous ingestion: responses into the raw zone, and landed documents into the journeys table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitpulse.jobs.ingest import Ingestion
-from transitpulse.jobs.silver import PLACE, SilverJourneys
+from transitpulse.jobs.silver import PLACE, SilverJourneys, flatten_documents
 from transitpulse.plans.responses import hourly_counts
 from transitpulse.settings import FEED, FILE_PREFIX, SUMMARY_TOPIC
 from transitpulse.sinks.points import PointSink
@@ -11,7 +14,9 @@ from transitpulse.sinks.tables import StreamBatch, dates_in
 from transitpulse.sinks.topic import FolderTopic, Topic
 from transitpulse.sinks.upserts import KeyedTable
 from transitpulse.sources.raw_zone import locate
+from transitpulse.sources.tables import CHECK_EVERY_ROW, read_table, table_path
 from transitpulse.streaming.job import StreamJob
+from transitpulse.workspace import passing_folder
 
 
 class RawLanding(StreamJob):
@@ -29,6 +34,13 @@ class RawLanding(StreamJob):
         self.topic = topic or FolderTopic(spark, root, SUMMARY_TOPIC)
         self.ingestion = Ingestion(spark, root, self.topic, feed, health_sink)
 
+    @contextmanager
+    def holding(self, responses: DataFrame) -> Iterator[DataFrame]:
+        """Spark's cache holds dozens of rows at once, whatever their size, so whole documents go to a table instead."""
+        with passing_folder(responses.sparkSession) as folder:
+            responses.write.options(**CHECK_EVERY_ROW).parquet(table_path(folder, "feed_responses"))
+            yield read_table(responses.sparkSession, folder, "feed_responses")
+
     def apply(self, responses: DataFrame, batch: StreamBatch) -> None:
         polls = self.ingestion.run(responses, batch).polls
         touched = self.ingestion.ledger.read(dates_in(polls)).join(polls, PLACE, "left_semi")
@@ -44,7 +56,7 @@ class SilverStream(StreamJob):
         self._file_prefix = file_prefix
 
     def plan(self, documents: DataFrame) -> DataFrame:
-        return locate(documents, self._file_prefix)
+        return flatten_documents(locate(documents, self._file_prefix))
 
-    def apply(self, located_documents: DataFrame, batch: StreamBatch) -> None:
-        self.silver.append(located_documents, batch)
+    def apply(self, flattened: DataFrame, batch: StreamBatch) -> None:
+        self.silver.append(flattened, batch)

@@ -49,15 +49,22 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Give a function that works like `stored`. Its tables lie in a new folder, which goes when the block ends."""
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, which goes when the block ends."""
     folder = NewFolder(spark, shared_folder(spark))
     try:
-        yield lambda rows: _written(rows, f"{folder.path}/{uuid.uuid4().hex}")
+        yield folder.path
     finally:
         folder.remove()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function that works like `stored`, for tables that go when the block ends."""
+    with passing_folder(spark) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions inside a block. Lineage stays, so lost partitions are recomputed."""
