@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from transitpulse.llm.blocks import map_blocks, map_partitions, offsets_of, rows_of
 from transitpulse.llm.corpus import id_and_text
-from transitpulse.llm.tokenizing import ENCODING_BLOCK_BYTES, SharedTokenizer
+from transitpulse.llm.tokenizing import SharedTokenizer
 
 CAPACITY = 2048
 SHARD_DOCUMENTS = 8192
@@ -43,7 +43,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
         }
 
     schema = "doc_id long, piece int, start long, length long, token_bytes binary"
-    return map_blocks(id_and_text(documents), cut, schema, ENCODING_BLOCK_BYTES)
+    return map_blocks(id_and_text(documents), cut, schema)
 
 
 def shard_count(documents: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> int:
