@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import document_text, raw_path, values, write_raw_zone
@@ -9,6 +10,7 @@ from transitpulse.session import session_settings
 from transitpulse.sinks.raw_zone import land_documents
 from transitpulse.sources import raw_zone
 from transitpulse.streaming.landing import SilverStream
+from transitpulse.tasks.files import land_files, put_file
 
 FILES = {
     raw_path(): "one\r\n\ntwo\n",
@@ -18,6 +20,7 @@ FILES = {
     raw_path(name="_SUCCESS"): "",
     "/data/pt/raw/loose.json": "x",
 }
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def by_path(frame, folder: Path, column: str) -> dict:
@@ -92,3 +95,39 @@ def test_landing_cannot_leave_the_output_root_and_goes_on(spark, root, tmp_path)
     outcomes = values(land_documents(documents, root), "kept_id", "landing_error")
     assert outcomes == [(1, "the path leads out of its folder"), (2, None)]
     assert [file for file in tmp_path.rglob("*") if file.is_file()] == [Path(root, "c")]
+
+
+@pytest.mark.parametrize("own_settings", [{}, {BATCH_SETTING: "64m"}])
+def test_landing_takes_a_few_megabytes_at_a_time_and_restores_the_session(spark, root, monkeypatch, own_settings):
+    def land_small_batches(batches, uri, write):
+        for batch in batches:
+            assert batch.nbytes < 5_000_000
+            yield from land_files([batch], uri, write)
+
+    monkeypatch.setattr("transitpulse.sinks.raw_zone.land_files", land_small_batches)
+    own_session = spark.newSession()
+    documents = own_session.range(200, numPartitions=1).selectExpr(
+        "'/' || id AS hdfs_path", "id AS kept_id", "lpad(id, 100000, 'x') AS content"
+    )
+    with session_settings(own_session, own_settings):
+        outcomes = land_documents(documents, root)
+        assert own_session.conf.get(BATCH_SETTING, None) == own_settings.get(BATCH_SETTING)
+    assert values(outcomes, "kept_id", "landing_error") == [(number, None) for number in range(200)]
+    expected = {str(number): str(number).rjust(100_000, "x") for number in range(200)}
+    assert {file.name: file.read_text() for file in Path(root).iterdir()} == expected
+
+
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+@pytest.mark.parametrize("texts", [["one", "", "é🚌"], ["", ""]])
+def test_landing_writes_documents_without_copying_them(tmp_path, text_type, texts):
+    contents = pa.array(["before the batch", *texts], text_type)[1:]
+    batch = pa.record_batch({"hdfs_path": [f"/{number}" for number in range(len(texts))], "content": contents})
+    held = contents.buffers()[2]
+
+    def write_in_place(file_system, path, content) -> None:
+        assert held.address <= content.address <= held.address + held.size
+        put_file(file_system, path, content)
+
+    (outcomes,) = land_files([batch], tmp_path.as_uri(), write_in_place)
+    assert outcomes["error"].to_pylist() == [None] * len(texts)
+    assert [file.read_bytes().decode() for file in sorted(tmp_path.iterdir())] == texts

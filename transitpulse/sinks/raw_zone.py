@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitpulse.session import session_settings
 from transitpulse.storage import Folder
 from transitpulse.tasks.files import FileWriter, land_files, put_file
 from transitpulse.workspace import materialize
 
+# By default Spark hands Python 64 MB at a time and each task holds several such batches, to write one file at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def land_documents(documents: DataFrame, root: str, write: FileWriter = put_file) -> DataFrame:
     """Write each `content` to its `hdfs_path` under `root` now. A write that fails stops no other.
 
     Returns each `hdfs_path` with its `kept_id`, and either the `hdfs_ms` that landing took or a `landing_error`.
     Documents are written by the task that holds them, without a shuffle. Rows that share a path must be copies.
+    A task takes them a few megabytes at a time, however many it has; a larger document comes whole.
     """
     uri = Folder(documents.sparkSession, root).uri
     attempts = documents.select("hdfs_path", "kept_id", "content").mapInArrow(
@@ -20,4 +25,5 @@ def land_documents(documents: DataFrame, root: str, write: FileWriter = put_file
     )
     took = F.max("hdfs_ms")
     error = F.when(took.isNull(), F.max("error")).alias("landing_error")
-    return materialize(attempts.groupBy("hdfs_path", "kept_id").agg(took.alias("hdfs_ms"), error))
+    with session_settings(documents.sparkSession, _SMALL_BATCHES):
+        return materialize(attempts.groupBy("hdfs_path", "kept_id").agg(took.alias("hdfs_ms"), error))

@@ -44,7 +44,7 @@ def land_files(batches: Iterator[pa.RecordBatch], root_uri: str, write: FileWrit
 
     for batch in batches:
         paths = batch["hdfs_path"].to_pylist()
-        results = {path: attempt(path, text.as_buffer()) for path, text in dict(zip(paths, batch["content"])).items()}
+        results = {path: attempt(path, text) for path, text in dict(zip(paths, _in_place(batch["content"]))).items()}
         took = pa.array([results[path][0] for path in paths], pa.int64())
         errors = pa.array([results[path][1] for path in paths], pa.string())
         yield batch.drop_columns("content").append_column("hdfs_ms", took).append_column("error", errors)
@@ -75,6 +75,15 @@ def list_folders(batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bo
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
+def _in_place(texts: pa.Array) -> Iterator[pa.Buffer | None]:
+    """The bytes of each text where they lie. Iterating over the array itself would copy them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    edges = pa.Array.from_buffers(pa.int64(), len(texts) + 1, [None, offsets], offset=texts.offset).to_pylist()
+    for start, end, is_valid in zip(edges, edges[1:], texts.is_valid().to_pylist()):
+        yield data[start:end] if is_valid else None
+
+
 def _contents(file_system: fs.FileSystem, path: str, recursive: bool) -> list[fs.FileInfo]:
     own = file_system.get_file_info(path)
     return [own] if own.is_file else file_system.get_file_info(fs.FileSelector(own.path, recursive=recursive))
