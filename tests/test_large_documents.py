@@ -92,3 +92,27 @@ def test_the_profile_descends_to_any_depth(spark):
     assert len(profile) == 82 and {row[2:] for row in profile} == {(70, 70)}
     innermost = ".".join(["a[]"] * 40)
     assert [row[:2] for row in profile[-3:]] == [(innermost, kind) for kind in ("null", "number", "string")]
+
+
+def test_the_profile_skips_what_is_no_object_and_counts_a_repeated_name_each_time(spark):
+    # Made-up texts, some of them broken on purpose.
+    unreadable = [None, "", "null", '[{"a": 1}]', '{"a": 1', '{"a": 1} {"a": 2}', '{"a": NaN}']
+    readable = ["{}", '{"a": 1e999, "": {}, "b.c": "", "b": {"c": "Infinity"}}', '{"a": 1, "a": 2, "a": [null]}']
+    files = table(spark, "raw_documents", [{"content": text} for text in (*readable, *unreadable)] * 2)
+    assert values(profiling.member_profile(files.coalesce(1))) == [
+        ("", "object", 2, 2),
+        ("a", "array", 2, 2),
+        ("a", "number", 6, 4),
+        ("a[]", "null", 2, 2),
+        ("b", "object", 2, 2),
+        ("b.c", "string", 4, 2),
+    ]
+
+
+def test_the_profile_counts_each_document_once_on_either_side_of_the_variant_depth(spark):
+    depths = [profiling.VARIANT_LEVELS + more for more in (-1, 0, 1, 2)]
+    files = table(spark, "raw_documents", [{"content": '{"a":' * depth + "1e999" + "}" * depth} for depth in depths])
+    numbers = [(".".join("a" * depth), "number", 1, 1) for depth in depths]
+    deeper = {level: sum(depth > level for depth in depths) for level in range(1, max(depths))}
+    objects = [(".".join("a" * level), "object", count, count) for level, count in deeper.items()]
+    assert values(profiling.member_profile(files.coalesce(1))) == sorted(numbers + objects)

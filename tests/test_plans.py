@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from transitpulse.plans import activity, calls, documents, flat_tables, volume
+from transitpulse.plans import activity, calls, documents, flat_tables, profiling, volume
 from transitpulse.queries.inputs import read_journeys
 from transitpulse.sources.tables import read_located, read_table
+from transitpulse.workspace import materialize
 
 
 @pytest.fixture
@@ -65,3 +66,18 @@ def test_documents_are_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_t
     plan = explain(flatten(read_table(spark, sample_tables, table_name)))
     assert plan.count("from_json(ArrayType(VariantType") == 1
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
+
+
+def test_the_profile_parses_a_document_once_and_not_at_every_level(spark, sample_tables, explain, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(explain(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(profiling, "materialize", explained)
+    profiling.member_profile(read_table(spark, sample_tables, "raw_documents"))
+    (plan,) = plans
+    assert plan.count("from_json(ArrayType(VariantType") == 1
+    assert "from_json(MapType" not in plan and "regexp_replace" not in plan
+    assert "HashAggregate" in before_first_shuffle(plan)

Profile a document's members from a single parse

Symptom: schema_probe_job took 3117 CPU seconds per GB of input.
Evidence: The member profile's stage took 58 s of JVM CPU against 5 s for the outlines; it validated each document twice, rewrote it with two regular expressions and parsed every object and list again at each level.
Fix: Parse each document once into a VARIANT and descend with variant_explode. Documents that are too large or too deep for that, or repeat a name, still take the text walk, so the profile is unchanged.
Effect: at 1 GB of input CPU 832 -> 454 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4284 -> 1346 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 181 -> 47 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 872 -> 476 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 58 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -29,13 +29,14 @@ def stream_json(text: ColumnOrName, schema: str | DataType, max_depth: int = MAX
     return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **limits})
 
 
-def parse_strictly(text: ColumnOrName) -> Column:
+def parse_strictly(text: ColumnOrName, max_depth: int = MAX_DEPTH) -> Column:
     """Parse `text` for `read_json`; null unless the whole text is exactly one well-formed JSON value that fits.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
-    element of a list whose second element is its own hash, which is only found there if nothing came between.
+    element of a list whose second element is its own hash, which is only found there if nothing came between. That
+    list is one of the `max_depth` levels.
 
-    That seal starts with a letter outside ASCII, because Spark reads the strings of a VARIANT in the JVM's default
+    The seal starts with a letter outside ASCII, because Spark reads the strings of a VARIANT in the JVM's default
     charset. Where that is not UTF-8, the task fails instead of returning garbled names.
     """
     digest = F.xxhash64(text).cast("string")
@@ -45,7 +46,7 @@ def parse_strictly(text: ColumnOrName) -> Column:
         found = F.get(pair, 1).cast("string")
         return F.when(found == seal, True).when(found.endswith(digest), F.raise_error(_WRONG_CHARSET))
 
-    sealed = stream_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<variant>")
+    sealed = stream_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<variant>", max_depth)
     return F.get(F.filter(F.array(sealed), is_sealed), 0)
 
 
@@ -63,8 +64,12 @@ def is_well_formed(text: ColumnOrName, max_depth: int = MAX_DEPTH) -> Column:
     return reaches_seal("", "") & reaches_seal("[", "]")
 
 
+def starts_as_object(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(r"\A\s*\{")
+
+
 def is_json_object(text: ColumnOrName) -> Column:
-    return as_column(text).rlike(r"\A\s*\{") & is_well_formed(text)
+    return starts_as_object(text) & is_well_formed(text)
 
 
 def read_json(parsed: ColumnOrName, schema: str = "variant", member: str = "") -> Column:

@@ -5,7 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitpulse.functions.json_values import decode_json, is_json_object, stream_json
+from transitpulse.functions.json_values import (
+    decode_json,
+    is_json_object,
+    parse_strictly,
+    starts_as_object,
+    stream_json,
+)
 from transitpulse.operators.barrier import bind, evaluate_once
 from transitpulse.operators.ranking import top_per_group
 from transitpulse.plans.documents import entries_of, monitored_journey_columns, numbered_journeys
@@ -16,6 +22,8 @@ from transitpulse.workspace import materialize
 
 SAMPLE_SIZE = 5
 LEVELS_PER_PASS = 14
+# The members of a SIRI call lie up to 14 levels deep; the rest is room for extensions.
+VARIANT_LEVELS = 18
 _SAMPLED_BRANCHES = ("VMD", "SMD")
 
 # A member's name with its colon, or else a string value with its closing quote.
@@ -63,31 +71,18 @@ def first_journeys(document_outlines: DataFrame, size: int = SAMPLE_SIZE) -> Dat
 def member_profile(documents: DataFrame, levels_per_pass: int = LEVELS_PER_PASS) -> DataFrame:
     """Every member path of the documents with each JSON type it takes, and how often. No schema is assumed.
 
-    Objects and lists are opened level by level into the texts of their members, which needs no VARIANT and so has no
-    limit on size. Values are blanked first, so a text's first character tells its type, and the thousands of entries
-    of a list shrink to their few shapes. A pass descends `levels_per_pass` levels without a shuffle; passes follow
-    until nothing is left to open. Documents are counted in bitmaps of 64, so they need no shuffle of their own.
+    A document is parsed once, into a VARIANT, and walked by the task that read it. If some are too large or too deep
+    for that, or repeat a name, a second scan opens those as text, `levels_per_pass` levels at a time. Documents are
+    counted in bitmaps of 64, so they need no shuffle of their own.
     """
-    unopened = documents.withColumn("number", F.monotonically_increasing_id()).select(
-        F.shiftright("number", 6).alias("block"),
-        F.expr("shiftleft(1L, int(number & 63))").alias("holders"),
-        F.lit(1).cast("long").alias("occurrences"),
-        F.lit("").alias("path"),
-        F.when(is_json_object("content"), _skeleton("content")).alias("text"),
-    )
-    one_level, passes = F.inline(_value_and_members()), []
-    sums = F.bit_or("holders").alias("holders"), F.sum("occurrences").alias("occurrences")
-    while not passes or not unopened.isEmpty():
-        for _ in range(levels_per_pass):
-            unopened = unopened.select("block", "holders", one_level)
-        counted = materialize(unopened.groupBy("block", "path", "text").agg(*sums))
-        passes.append(counted.where(~_is_unopened() & (F.col("path") != "")))
-        unopened = counted.where(_is_unopened())
+    counted, is_root = _count_as_variants(documents), F.col("path") == ""
+    if not counted.where(is_root & F.isnull("text")).isEmpty():
+        counted = counted.union(_count_as_texts(documents.where(_root_variant().isNull()), levels_per_pass))
     by_start = (F.when(F.col("text") == start, name) for start, name in _TYPE_BY_START.items())
     json_type = F.coalesce(*by_start, F.when(F.isnull("text"), "null").otherwise("number")).alias("json_type")
-    blocks = reduce(DataFrame.union, passes).groupBy(F.substr("path", F.lit(2)).alias("field_path"), json_type, "block")
+    blocks = counted.where(~is_root).groupBy(F.substr("path", F.lit(2)).alias("field_path"), json_type, "block")
     totals = F.sum("occurrences").alias("occurrences"), F.sum(F.bit_count("holders")).alias("documents")
-    return blocks.agg(*sums).groupBy("field_path", "json_type").agg(*totals)
+    return blocks.agg(*_block_sums()).groupBy("field_path", "json_type").agg(*totals)
 
 
 def schema_tree(profile: DataFrame) -> DataFrame:
@@ -113,6 +108,87 @@ def member_drift(located_lines: DataFrame) -> DataFrame:
     return _compare_with_neighbouring_days(shown)
 
 
+def _roots(documents: DataFrame, number: Column, *columns: Column) -> DataFrame:
+    """A row at the empty path for each document, with the block and the bit that stand for its `number`."""
+    return documents.withColumn("number", number).select(
+        F.shiftright("number", 6).alias("block"),
+        F.expr("shiftleft(1L, int(number & 63))").alias("holders"),
+        F.lit(1).cast("long").alias("occurrences"),
+        F.lit("").alias("path"),
+        *columns,
+    )
+
+
+def _block_sums() -> list[Column]:
+    return [F.bit_or("holders").alias("holders"), F.sum("occurrences").alias("occurrences")]
+
+
+def _root_variant() -> Column:
+    """A document's content as a VARIANT; null unless it is an object that fits one and has VARIANT_LEVELS at most."""
+    return F.when(starts_as_object("content"), F.get(parse_strictly("content", VARIANT_LEVELS + 1), 0))
+
+
+def _count_as_variants(documents: DataFrame) -> DataFrame:
+    """Count values by block, path and blank first character. An object that gives no VARIANT has only a null root."""
+    objects = evaluate_once(documents, "node", _root_variant()).where(F.isnotnull("node") | is_json_object("content"))
+    nothing_above = F.array().cast("array<struct<path: string, text: string>>").alias("above")
+    nodes = _roots(objects, F.monotonically_increasing_id(), F.col("node"), nothing_above)
+    members = documents.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+    kept, one_level = ["block", "holders", "occurrences"], _member_or_leaf()
+    for _ in range(VARIANT_LEVELS):
+        nodes = nodes.lateralJoin(members).select(*kept, *one_level)
+    leaves = nodes.withColumn("kind", F.schema_of_variant("node"))
+    leaf = F.struct("path", _blank_start(F.col("kind")).alias("text"))
+    values = leaves.select(*kept, F.inline(F.concat("above", F.array(leaf))))
+    return materialize(values.groupBy("block", "path", "text").agg(*_block_sums()))
+
+
+def _member_or_leaf() -> list[Column]:
+    """Step from an exploded `node` to its member, or stay at a leaf, which has none.
+
+    An object or list needs no row of its own on the way down: its first member takes it along in `above`.
+    """
+    path, above, is_leaf, in_list = F.col("path"), F.col("above"), F.isnull("pos"), F.isnull("key")
+    parent = F.struct(path, F.when(in_list, "[").otherwise("{").alias("text"))
+    taken_along = F.when(F.col("pos") == 0, F.concat(above, F.array(parent))).otherwise(F.array())
+    member_path = F.when(in_list, F.concat(path, F.lit("[]"))).otherwise(F.concat(path, F.lit("."), "key"))
+    return [
+        F.when(is_leaf, above).otherwise(taken_along).alias("above"),
+        F.when(is_leaf, path).otherwise(member_path).alias("path"),
+        F.coalesce("value", "node").alias("node"),
+    ]
+
+
+def _blank_start(kind: Column) -> Column:
+    """How a blanked value of a VARIANT's `kind` starts; null for JSON null."""
+    return (
+        F.when(kind == "STRING", "")
+        .when(kind == "BOOLEAN", "t")
+        .when(kind.startswith("OBJECT"), "{")
+        .when(kind.startswith("ARRAY"), "[")
+        .when(kind != "VOID", "0")
+    )
+
+
+def _count_as_texts(documents: DataFrame, levels_per_pass: int) -> DataFrame:
+    """Like `_count_as_variants`, at any size and depth but several times the cost. Its blocks have negative numbers.
+
+    Objects and lists are opened level by level into the texts of their members. Values are blanked first, so a text's
+    first character tells its type, and the thousands of entries of a list shrink to their few shapes. A pass descends
+    `levels_per_pass` levels without a shuffle; passes follow until nothing is left to open.
+    """
+    skeleton = F.when(is_json_object("content"), _skeleton("content")).alias("text")
+    unopened = _roots(documents, -1 - F.monotonically_increasing_id(), skeleton)
+    one_level, passes = F.inline(_value_and_members()), []
+    while not passes or not unopened.isEmpty():
+        for _ in range(levels_per_pass):
+            unopened = unopened.select("block", "holders", one_level)
+        counted = materialize(unopened.groupBy("block", "path", "text").agg(*_block_sums()))
+        passes.append(counted.where(~_is_unopened()))
+        unopened = counted.where(_is_unopened())
+    return reduce(DataFrame.union, passes)
+
+
 def _skeleton(content: str) -> Column:
     """Well-formed JSON with every string value emptied and every number made 0."""
     without_strings = F.regexp_replace(F.btrim(content, F.lit(" \t\r\n")), _NAME_OR_STRING, "$1$2$2")
