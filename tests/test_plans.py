@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from transitpulse.plans import activity, calls, documents, flat_tables, profiling, volume
+from transitpulse.plans import activity, calls, documents, flat_tables, profiling, service, volume
 from transitpulse.queries.inputs import read_journeys
 from transitpulse.sources.tables import read_located, read_table
 from transitpulse.workspace import materialize
@@ -28,6 +28,11 @@ def before_first_shuffle(plan: str) -> list[str]:
     return steps(plan)[: steps(plan).index("Exchange")]
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_line_counts_read_two_columns_and_filter_in_the_scan(spark, sample_tables, explain):
     plan = explain(activity.line_counts(read_journeys(spark, sample_tables)))
     assert "ReadSchema: struct<ingest_time:timestamp,line_ref:struct<value:string>>" in plan
@@ -46,6 +51,13 @@ def test_a_task_sends_on_one_report_of_each_call(spark, sample_tables, explain):
     assert steps(plan).count("Exchange") == 1
 
 
+def test_boards_shuffle_few_and_narrow_rows(spark, sample_tables, explain):
+    plan = explain(service.departure_boards(read_table(spark, sample_tables, "stop_calls")))
+    shown = {"stop_ref", "quarter", "line_ref", "journey_ref", "stop_order", "wait_us"}
+    assert shuffled_columns(plan) == [shown | {"ingest_time", "report_id"}, shown]
+    assert " ".join(steps(plan)).count("WindowGroupLimit Exchange") == 2
+
+
 def test_hourly_volume_shuffles_only_partial_sums(spark, sample_tables, explain):
     plan = explain(volume.hourly_volume(read_located(spark, sample_tables, "raw_files")))
     assert "HashAggregate" in before_first_shuffle(plan)

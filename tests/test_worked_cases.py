@@ -95,6 +95,27 @@ def test_a_poll_exactly_on_a_quarter_hour_feeds_the_next_board(calls):
     ]
 
 
+def test_an_older_report_never_stands_in_on_a_board(calls):
+    withdrawn = [CANCELLED, {"stop_ref": None}, {"stop_ref": ""}, {"expected_departure": None}, {"delay": -900.5}]
+    changes = [*withdrawn, {"stop_ref": "moved", "line_ref": None}]
+    polls = [{"journey": f"j{n}", **one} for n, change in enumerate(changes) for one in ({"seconds": 60, **change}, {})]
+    same_poll = [{"journey": "twice"}, {"journey": "twice", **CANCELLED}]
+    assert values(service.departure_boards(calls(*polls, *same_poll).repartition(4))) == [
+        ("moved", at(minutes=15), 1, None, "j5", at(minutes=30))
+    ]
+
+
+def test_a_board_shows_copies_once_and_keeps_every_microsecond(calls):
+    no_calls = [{"journey": None, "delay": -60}, {"journey": "", "delay": -60}, {"stop_order": None, "delay": -60}]
+    loop = [{"journey": "loop", "order": n, "stop_ref": "stop 1", "line_ref": line} for n, line in ((7, "A"), (2, "B"))]
+    reports = calls(*no_calls, *loop, {"journey": "z", "delay": -0.000001}, {"journey": "now", "delay": -900})
+    assert values(service.departure_boards(reports.union(reports)).drop("stop_ref", "board_time")) == [
+        (1, "A", "now", at(minutes=15)),
+        (2, "A", "z", at(minutes=30, microseconds=-1)),
+        (3, "B", "loop", at(minutes=30)),
+    ]
+
+
 def test_a_gap_of_exactly_six_minutes_is_no_outage(spark):
     log = [poll(1, 0), poll(2, 360), poll(3, 720.5), *[poll(4, 800, "error")] * 2]
     log += [poll(5, 1_200), poll(6, 9_000, "error")]

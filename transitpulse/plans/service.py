@@ -94,15 +94,32 @@ def peak_running(reports: DataFrame) -> DataFrame:
 
 
 def departure_boards(reports: DataFrame, slots: int = BOARD_SLOTS) -> DataFrame:
-    """What each stop's display showed at every quarter hour, using only the polls of the quarter before."""
-    board_time = F.timestamp_seconds((period_number("ingest_time", QUARTER_HOUR_S) + 1) * QUARTER_HOUR_S)
-    shown = ["stop_ref", "line_ref", "expected_departure", "departure_status"]
-    polled = reports.where(is_call()).select(*CALL_KEY, *REPORT_ORDER, *shown, board_time.alias("board_time"))
-    upcoming = latest_per_key(polled, [*CALL_KEY, "board_time"], REPORT_ORDER).where(
-        non_empty("stop_ref") & (F.col("expected_departure") >= F.col("board_time")) & ~is_cancelled()
+    """What each stop's display showed at every quarter hour, using only the polls of the quarter before.
+
+    Both rankings shuffle their rows, so these are kept small. A report that cannot be shown carries only what it needs
+    to supersede older ones, and a departure travels as the wait after its board's quarter hour. The keys lead with the
+    journey or the stop, so that neighbouring rows share their texts and compress well.
+    """
+    board_time = F.timestamp_seconds(F.col("quarter") * QUARTER_HOUR_S)
+    can_be_shown = non_empty("stop_ref") & (F.col("expected_departure") >= board_time) & ~is_cancelled()
+    wait_us = F.unix_micros("expected_departure") - F.unix_micros(board_time)
+    shown = {"line_ref": F.col("line_ref"), "stop_ref": F.col("stop_ref"), "wait_us": wait_us}
+    polled = (
+        reports.where(is_call())
+        .withColumn("quarter", period_number("ingest_time", QUARTER_HOUR_S) + 1)
+        .withColumns({name: F.when(can_be_shown, value) for name, value in shown.items()})
+        .select("line_ref", "journey_ref", "stop_ref", "stop_order", "wait_us", "report_id", "ingest_time", "quarter")
+    )
+    latest = latest_per_key(polled, ["journey_ref", "quarter", "stop_order"], REPORT_ORDER)
+    upcoming = latest.where(F.col("wait_us").isNotNull())
+    return top_per_group(upcoming, ["stop_ref", "quarter"], ["wait_us", *CALL_KEY], slots, "slot").select(
+        "stop_ref",
+        board_time.alias("board_time"),
+        "slot",
+        "line_ref",
+        "journey_ref",
+        F.timestamp_micros(F.unix_micros(board_time) + F.col("wait_us")).alias("expected_departure"),
     )
-    boards = top_per_group(upcoming, ["board_time", "stop_ref"], ["expected_departure", *CALL_KEY], slots, "slot")
-    return boards.select("stop_ref", "board_time", "slot", "line_ref", "journey_ref", "expected_departure")
 
 
 def _gap_since(previous_time: Column, time: Column, in_order: WindowSpec) -> Column:
