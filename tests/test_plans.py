@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from transitpulse.plans import activity, calls, documents, flat_tables, profiling, service, volume
+from transitpulse.plans import activity, calls, delays, documents, flat_tables, profiling, service, volume
 from transitpulse.queries.inputs import read_journeys
 from transitpulse.sources.tables import read_located, read_table
 from transitpulse.workspace import materialize
@@ -51,6 +51,12 @@ def test_a_task_sends_on_one_report_of_each_call(spark, sample_tables, explain):
     assert steps(plan).count("Exchange") == 1
 
 
+def test_departed_calls_shuffle_the_delay_in_place_of_estimate_and_status(spark, sample_tables, explain):
+    plan = explain(delays.departed_calls(read_table(spark, sample_tables, "stop_calls")))
+    assert shuffled_columns(plan) == [{*calls.CALL_KEY, *calls.REPORT_ORDER, "aimed_departure", "delay"}]
+    assert "WindowGroupLimit" in before_first_shuffle(plan)
+
+
 def test_boards_shuffle_few_and_narrow_rows(spark, sample_tables, explain):
     plan = explain(service.departure_boards(read_table(spark, sample_tables, "stop_calls")))
     shown = {"stop_ref", "quarter", "line_ref", "journey_ref", "stop_order", "wait_us"}

@@ -69,6 +69,16 @@ def test_delay_is_gained_only_between_consecutive_stops(calls):
     assert values(delays.segment_gains(reports)) == [("A", "stop 1", "stop 2", 1, 120, 30, 30)]
 
 
+def test_a_passage_needs_two_usable_final_reports_of_one_line_and_counts_once(calls):
+    missing = [{name: None} for name in ("line_ref", "stop_ref", "aimed_departure", "expected_departure")]
+    finals = [*missing, CANCELLED, {"line_ref": ""}, {"line_ref": "B"}, {"stop_ref": ""}, {"delay": 7.5}]
+    rows = [{"journey": journey, "order": order} for journey in (None, "") for order in (1, 2)]
+    for n, final in enumerate(finals):
+        rows += [{"journey": f"j{n}", **one} for one in ({"order": 2, "seconds": 60, **final}, {"order": 2}, {})]
+    reports = calls(*rows)
+    assert values(delays.segment_gains(reports.union(reports))) == [("A", "stop 1", "stop 2", 1, 0, 7.5, 7.5)]
+
+
 def test_an_hour_of_exactly_five_minutes_or_of_four_reports_ends_an_alert(calls):
     hours = [(301, 5), (400, 5), (300, 5), (301, 5), (900, 4), (301, 5)]
     rows = [{"seconds": 3_600 * hour, "delay": delay} for hour, (delay, n) in enumerate(hours) for _ in range(n)]

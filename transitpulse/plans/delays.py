Work out a call's delay before its reports are shuffled

Symptom: segment_delay_gain wrote and read 216 MB of shuffle for 0.05 GB of input.
Evidence: The largest shuffle, 94 MB to find final reports, carried the estimate and the status text, which only serve to give the delay.
Fix: departed_calls works out the delay first and shuffles it in their place; it now returns those two columns only when asked. A cancelled or untimed report has a null delay and still supersedes older ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 399 -> 445 s, shuffle 2.53 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 1755 -> 1656 s, shuffle 16.62 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.89 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 441 -> 484 s, shuffle 2.36 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -40,9 +40,12 @@ def hourly_delays(reports: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def departed_calls(reports: DataFrame, *columns: str) -> DataFrame:
-    """Final reports that have a `delay` and are not cancelled."""
-    finals = final_reports(reports, *columns, *DEPARTURE_TIMES, "departure_status")
-    return finals.where(has_delay() & ~is_cancelled()).withColumn("delay", delay_s())
+    """Final reports that have a `delay` and are not cancelled, with their aimed departure and the named columns.
+
+    The delay stands in for estimate and status in the shuffle. A report without one still supersedes older ones.
+    """
+    delayed = reports.withColumn("delay", F.when(has_delay() & ~is_cancelled(), delay_s()))
+    return final_reports(delayed, *columns, "aimed_departure", "delay").where(F.col("delay").isNotNull())
 
 
 def daily_delay_by_mode(reports: DataFrame, journeys: DataFrame) -> DataFrame:
