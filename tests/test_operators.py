@@ -17,6 +17,7 @@ from transitpulse.operators.lookup import join_lookup
 from transitpulse.operators.percentiles import summarize, summarize_columns
 from transitpulse.operators.ranking import latest_per_key, latest_with_totals, most_frequent
 from transitpulse.operators.sequences import collapse_runs, with_previous
+from transitpulse.operators.shards import SHARD, KeyShards
 from transitpulse.session import session_settings
 
 
@@ -42,6 +43,17 @@ def test_percentiles_equal_numpy(spark):
         assert found[key] == pytest.approx(expected)
 
 
+def test_percentiles_are_the_same_for_whole_and_for_sharded_groups(spark):
+    chance = random.Random(5)
+    keys = [*["large"] * 3_000, *[None] * 20, *(str(chance.randrange(100)) for _ in range(2_000))]
+    pairs = [(key, chance.choice([None, chance.randint(-30, 30) / 4, chance.randint(-9, 9) * 1.0])) for key in keys]
+    rows = spark.createDataFrame([*pairs, ("no values", None), ("one value", 2.5)], "k string, v double")
+    spread = KeyShards(rows, ["k"]).spread(rows, ["v"])
+    assert values(spread.where(F.isnotnull(SHARD)).select("k").distinct(), "k") == ["large"]
+    wanted = ["k"], "v", {"least": 0.0, "median": 0.5, "p95": 0.95}, {"rows": F.lit(1), "positive": F.col("v") > 0}
+    assert values(summarize(spread, *wanted, shard=SHARD)) == values(summarize(rows, *wanted))
+
+
 def test_a_group_without_values_keeps_its_totals(spark):
     rows = spark.createDataFrame([("a", None), ("a", None)], "k string, v double")
     assert dicts(summarize(rows, ["k"], "v", {"median": 0.5}, {"rows": F.lit(1)})) == [
@@ -127,6 +139,14 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, lopsided):
     assert max(rows) < sum(rows) / 6
 
 
+def test_large_and_null_keys_are_dealt_into_shards_and_small_ones_stay_whole(lopsided):
+    spread = KeyShards(lopsided, ["k"]).spread(lopsided, ["id"])
+    tasks = spread.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*"), F.count(SHARD))
+    rows, sharded = zip(*values(tasks.drop("task")))
+    assert (sum(rows), sum(sharded)) == (lopsided.count(), lopsided.count() * 2 / 3)
+    assert max(rows) < sum(rows) / 6
+
+
 def test_rows_are_only_gathered_if_no_key_is_hot(lopsided):
     assert HotKeys(lopsided, ["k"]).gather(lopsided) is lopsided
     even = lopsided.where("k > 0")

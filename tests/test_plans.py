@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from transitpulse.operators import percentiles
 from transitpulse.plans import activity, calls, delays, documents, flat_tables, profiling, service, volume
 from transitpulse.queries.inputs import read_journeys
 from transitpulse.sources.tables import read_located, read_table
@@ -19,6 +20,23 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def materialized_plans(explain, monkeypatch):
+    """Give the list in which the plans of all that a module materializes will be gathered."""
+
+    def watch(module) -> list[str]:
+        plans = []
+
+        def explained(rows):
+            plans.append(explain(rows))
+            return materialize(rows)
+
+        monkeypatch.setattr(module, "materialize", explained)
+        return plans
+
+    return watch
+
+
 def steps(plan: str) -> list[str]:
     """The operators in the order in which rows pass them."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -57,6 +75,18 @@ def test_departed_calls_shuffle_the_delay_in_place_of_estimate_and_status(spark,
     assert "WindowGroupLimit" in before_first_shuffle(plan)
 
 
+def test_gains_are_ranked_by_the_task_that_pairs_their_calls(spark, sample_tables, materialized_plans):
+    plans = materialized_plans(percentiles)
+    delays.segment_gains(read_table(spark, sample_tables, "stop_calls"))
+    (plan,) = plans
+    after_shuffle_by_line = before_first_shuffle(plan.partition("Arguments: hashpartitioning(line_ref")[2])
+    assert [step for step in after_shuffle_by_line if step in ("Sort", "HashAggregate")] == [
+        "Sort",
+        "Sort",
+        "HashAggregate",
+    ]
+
+
 def test_boards_shuffle_few_and_narrow_rows(spark, sample_tables, explain):
     plan = explain(service.departure_boards(read_table(spark, sample_tables, "stop_calls")))
     shown = {"stop_ref", "quarter", "line_ref", "journey_ref", "stop_order", "wait_us"}
@@ -86,14 +116,8 @@ def test_documents_are_parsed_once_in_the_jvm_and_never_shuffled(spark, sample_t
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
 
 
-def test_the_profile_parses_a_document_once_and_not_at_every_level(spark, sample_tables, explain, monkeypatch):
-    plans = []
-
-    def explained(rows):
-        plans.append(explain(rows))
-        return materialize(rows)
-
-    monkeypatch.setattr(profiling, "materialize", explained)
+def test_the_profile_parses_a_document_once_and_not_at_every_level(spark, sample_tables, materialized_plans):
+    plans = materialized_plans(profiling)
     profiling.member_profile(read_table(spark, sample_tables, "raw_documents"))
     (plan,) = plans
     assert plan.count("from_json(ArrayType(VariantType") == 1

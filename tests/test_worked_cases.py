@@ -79,6 +79,15 @@ def test_a_passage_needs_two_usable_final_reports_of_one_line_and_counts_once(ca
     assert values(delays.segment_gains(reports.union(reports))) == [("A", "stop 1", "stop 2", 1, 0, 7.5, 7.5)]
 
 
+def test_a_long_journey_of_a_sharded_line_gives_each_passage_once(calls):
+    long = [{"journey": "long", "order": n, "stop_ref": "ring", "delay": 2 * n} for n in range(-5, 3_006)]
+    short = [{"journey": "short", "line_ref": "B", "order": n, "stop_ref": "ring", "delay": n * n} for n in range(22)]
+    assert values(delays.segment_gains(calls(*long, *short))) == [
+        ("A", "ring", "ring", 3_010, 0, 2, 2),
+        ("B", "ring", "ring", 21, 0, 21, 39),
+    ]
+
+
 def test_an_hour_of_exactly_five_minutes_or_of_four_reports_ends_an_alert(calls):
     hours = [(301, 5), (400, 5), (300, 5), (301, 5), (900, 4), (301, 5)]
     rows = [{"seconds": 3_600 * hour, "delay": delay} for hour, (delay, n) in enumerate(hours) for _ in range(n)]

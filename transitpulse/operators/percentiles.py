Rank a segment's gains in the task that pairs its calls

Symptom: segment_delay_gain still wrote and read 202 MB of shuffle for 0.05 GB of input.
Evidence: Pairing by journey scattered each segment over all tasks, so the percentiles shuffled 1,143,940 and then 842,117 band counts (34 and 31 MB) for 31,879 segments.
Fix: Pair calls by line, and there merge the bands that hold no wanted rank. A count of line_ref finds the large lines, which are dealt into shards and ranked as before; at most 1,000 shard counts are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 399 -> 445 s, shuffle 2.53 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 1755 -> 1656 s, shuffle 16.62 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.89 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 441 -> 484 s, shuffle 2.36 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -19,6 +19,7 @@ def summarize(
     percentiles: Mapping[str, float],
     totals: Mapping[str, Column] | None = None,
     copies: str | None = None,
+    shard: str | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated `percentiles` of `value` for each group, with `value_count` and `mean`.
 
@@ -31,11 +32,15 @@ def summarize(
     limited by the range of its values (seconds of delay, say) and not by its rows. Running counts tell which bands
     hold the wanted ranks. If those are all whole numbers, one pass over `rows` is enough; otherwise a second pass
     sorts just the values inside the wanted intervals.
+
+    If `KeyShards` has spread the rows by some of the keys, name its column in `shard`. A group that it left whole is
+    then ranked where it lies, and sends only a few bands into the shuffles.
     """
     totals = dict(totals or {})
     number = as_column(value).cast("double")
     banded = rows.select(
         *keys,
+        *([shard] if shard else []),
         number.alias("_value"),
         (F.floor(number) + F.ceil(number)).alias("_band"),
         F.when(number.isNotNull(), F.col(copies) if copies else 1).otherwise(0).alias("_copies"),
@@ -46,7 +51,9 @@ def summarize(
         (F.col("_below") <= F.ceil(position)) & (F.col("_below") + F.col("_size") > F.floor(position))
         for position in positions.values()
     ]
-    bands = _ranked_bands(banded, keys, list(totals)).where(reduce(operator.or_, wanted, F.col("value_count") == 0))
+    is_wanted = reduce(operator.or_, wanted, F.col("value_count") == 0)
+    merged = _merge_unwanted_bands(banded, keys, shard, is_wanted) if shard else banded
+    bands = _ranked_bands(merged, keys, list(totals)).where(is_wanted)
     return (
         _values_in_bands(materialize(bands), banded, keys)
         .groupBy(*keys)
@@ -71,6 +78,17 @@ def summarize_columns(
     return summaries.withColumns(own).groupBy(*keys).agg(*[F.max(name).alias(name) for name in (*totals, *shares)])
 
 
+def _merge_unwanted_bands(banded: DataFrame, keys: Sequence[str], shard: str, is_wanted: Column) -> DataFrame:
+    """In groups without a `shard`, make one band of each run of unwanted ones. Wanted bands keep their ranks."""
+    band, in_order = F.col("_band"), Window.partitionBy(*keys, shard).orderBy("_band")
+    below = F.coalesce(F.sum("_copies").over(in_order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("_copies").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counts = {"_below": below, "_size": F.sum("_copies").over(in_order) - below, "value_count": total}
+    stays = is_wanted | F.col(shard).isNotNull()
+    start_of_run = F.coalesce(F.max(F.when(stays, band)).over(in_order) + 1, F.min(band).over(in_order))
+    return banded.withColumns(counts).withColumn("_band", F.when(stays, band).otherwise(start_of_run)).drop(*counts)
+
+
 def _ranked_bands(banded: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """One row per group and band: its size, the number of values below it and the whole group's sums."""
     types = dict(banded.dtypes)

@@ -13,6 +13,7 @@ from transitpulse.operators.hot_keys import HotKeys
 from transitpulse.operators.percentiles import summarize
 from transitpulse.operators.ranking import latest_per_key
 from transitpulse.operators.sequences import collapse_runs
+from transitpulse.operators.shards import KeyShards
 
 CALL_KEY = ["journey_ref", "stop_order"]
 REPORT_ORDER = ["ingest_time", "report_id"]
@@ -63,22 +64,22 @@ def with_final_report(reports: DataFrame, *columns: str) -> DataFrame:
     return reports.withColumns({**from_newest, "_is_copy": is_copy}).where(~F.col("_is_copy")).drop("_is_copy")
 
 
-def with_next_call(calls: DataFrame) -> DataFrame:
+def with_next_call(calls: DataFrame, within: KeyShards | None = None) -> DataFrame:
     """The calls that are directly followed in their journey, with the follower's columns in the struct `next`.
 
     Journeys are cut into stretches, so that none ends up in a single task however long it is. The first call of a
     stretch is also shown to the stretch before it.
+
+    If `within` is given, a follower must agree in its keys, and the result is spread by them for later steps to use.
     """
     order = F.col("stop_order").cast("long")
     stretches = F.sequence(F.floor((order - 1) / _STRETCH_CALLS), F.floor(order / _STRETCH_CALLS))
-    in_order = Window.partitionBy("journey_ref", "_stretch").orderBy("stop_order")
+    rows, together = calls.withColumn("_stretch", F.explode(stretches)), ["journey_ref", "_stretch"]
+    if within is not None:
+        rows, together = within.spread(rows, together), [*within.columns, *together]
+    in_order = Window.partitionBy(*together).orderBy("stop_order")
     follower = F.struct(*[F.lead(name).over(in_order).alias(name) for name in calls.columns])
-    return (
-        calls.withColumn("_stretch", F.explode(stretches))
-        .withColumn("next", follower)
-        .where(F.col("next.stop_order") == order + 1)
-        .drop("_stretch")
-    )
+    return rows.withColumn("next", follower).where(F.col("next.stop_order") == order + 1).drop("_stretch")
 
 
 def estimate_history(reports: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from transitpulse.functions.text import non_empty
 from transitpulse.operators.hot_keys import HotKeys
 from transitpulse.operators.percentiles import summarize
 from transitpulse.operators.ranking import latest_per_key, top_per_group
+from transitpulse.operators.shards import SHARD, KeyShards
 from transitpulse.plans.calls import (
     CALL_KEY,
     DEPARTURE_TIMES,
@@ -106,22 +107,23 @@ def worst_stops(reports: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 
 def segment_gains(reports: DataFrame) -> DataFrame:
-    """The delay that each line gains between one stop and the next."""
+    """The delay that each line gains between one stop and the next.
+
+    Calls are paired line by line, so that the same task can rank a segment's gains. Only a large line is dealt out.
+    """
     calls = departed_calls(reports, "line_ref", "stop_ref").where(non_empty("line_ref", "stop_ref"))
-    passages = (
-        with_next_call(calls.select(*CALL_KEY, "line_ref", "stop_ref", "aimed_departure", "delay"))
-        .where(F.col("next.line_ref") == F.col("line_ref"))
-        .select(
-            "line_ref",
-            F.col("stop_ref").alias("from_stop"),
-            F.col("next.stop_ref").alias("to_stop"),
-            seconds_between("aimed_departure", "next.aimed_departure").alias("planned"),
-            (F.col("next.delay") - F.col("delay")).alias("gain"),
-        )
+    lines = KeyShards(reports, ["line_ref"])
+    pairs = with_next_call(calls.select(*CALL_KEY, "line_ref", "stop_ref", "aimed_departure", "delay"), within=lines)
+    passages = pairs.select(
+        *lines.columns,
+        F.col("stop_ref").alias("from_stop"),
+        F.col("next.stop_ref").alias("to_stop"),
+        seconds_between("aimed_departure", "next.aimed_departure").alias("planned"),
+        (F.col("next.delay") - F.col("delay")).alias("gain"),
     )
     keys = ["line_ref", "from_stop", "to_stop"]
     percentiles = {"median_gain_s": 0.5, "p95_gain_s": 0.95}
-    return summarize(passages, keys, "gain", percentiles, {"planned_sum": F.col("planned")}).select(
+    return summarize(passages, keys, "gain", percentiles, {"planned_sum": F.col("planned")}, shard=SHARD).select(
         *keys,
         F.col("value_count").alias("passages"),
         (F.col("planned_sum") / F.col("value_count")).alias("avg_planned_s"),
